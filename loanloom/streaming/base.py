@@ -1,0 +1,113 @@
+"""What the streaming jobs share: their source, their pace, and sinks that survive a replay."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from loanloom.sources import filesystem
+from loanloom.sources.folders import Folder
+from loanloom.sources.schemas import Table
+
+# Payment IDs are remembered for good, so their state belongs on disk and not in the executors' heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session lacks while a query starts and takes its copy of them."""
+    lacking = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, STATE_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs. By default it works off what has arrived and then stops.
+
+    With an ``interval`` such as "1 minute" it keeps running. ``files_per_step`` sizes its micro-batches.
+    """
+
+    interval: str | None = None
+    files_per_step: int | None = None
+
+    def read(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
+        """The Parquet files that arrive in a folder, or a single such file, as a stream."""
+        reader = spark.readStream.schema(table.schema)
+        if self.files_per_step:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_step)
+        if filesystem.is_file(spark, path):
+            # The file source takes folders and patterns, so a file is named by a pattern that only it matches.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder or '.'}/{{{name}}}"
+        return reader.parquet(path).selectExpr(*table.columns)
+
+    def append(self, stream: DataFrame, output: Folder, name: str) -> StreamingQuery:
+        """Append a stream to a table. Spark's file sink commits each row exactly once."""
+        return self._start(stream.writeStream.format("parquet").option("path", output.location(name)), output, name)
+
+    def each_step(
+        self, stream: DataFrame, output: Folder, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each micro-batch's new or changed rows to a function, which may see a step again after a stop."""
+        return self._start(stream.writeStream.outputMode("update").foreachBatch(handle), output, name)
+
+    def _start(self, writer: DataStreamWriter, output: Folder, name: str) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _state_defaults(output.spark):
+            return writer.trigger(**trigger).option("checkpointLocation", output.location(name, "checkpoint")).start()
+
+
+def wait_for(queries: Iterable[StreamingQuery]) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class StepTable:
+    """A table with one partition per micro-batch. A replayed step replaces its own rows and no others."""
+
+    folder: Folder
+    name: str
+    schema: str
+
+    def write(self, rows: DataFrame, step: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder.location(self.name)}/step={step}")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Add rows that count as older than every step."""
+        rows.write.mode("append").parquet(f"{self.folder.location(self.name)}/step=-1")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all steps, or of those before a given one."""
+        steps = self._with_steps()
+        return (steps if before is None else steps.where(F.col("step") < before)).drop("step")
+
+    def current(self, key: Sequence[str]) -> DataFrame:
+        """The table read as upserts: for each key, the rows of the last step that wrote it."""
+        newest = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("step")))
+        return self._with_steps().withColumn("step", newest).where("step = 1").drop("step")
+
+    def _with_steps(self) -> DataFrame:
+        spark, path = self.folder.spark, self.folder.location(self.name)
+        written = [path] if filesystem.exists(spark, path) else []
+        return spark.read.schema(f"{self.schema}, step bigint").parquet(*written)
