@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import ledger
 from loanloom.plans.posting import post_events
-from loanloom.plans.servicing import build_general_ledger
+from loanloom.plans.servicing import build_general_ledger, service_loans
 from loanloom.queries.book_dates import AS_OF
 from loanloom.queries.inputs import tables
 from loanloom.runtime import scratch_dir
@@ -46,6 +46,11 @@ def general_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_general_ledger(spark, data_dir, scratch_dir(spark), AS_OF)
 
 
+def loan_servicing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per boarded loan, summing up the five core tables that servicing wrote for them."""
+    return service_loans(spark, data_dir, scratch_dir(spark), AS_OF)
+
+
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger by account and accounting month, with running balances."""
     return ledger.trial_balance(*tables(spark, data_dir, LEDGER, ACCOUNTS))

@@ -15,11 +15,6 @@ def _serviced_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.assign_status(*tables(spark, data_dir, BOARDED_LOANS), standings)
 
 
-def loan_servicing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per boarded loan, summing up the five core tables that servicing wrote for them."""
-    return servicing.service_loans(spark, data_dir, scratch_dir(spark), AS_OF)
-
-
 def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boarded loans' monthly installments, with even principal and flat interest."""
     return schedules.build(*tables(spark, data_dir, BOARDED_LOANS))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.functions.money import zero
 from loanloom.operators import ledger, payments, schedules
 from loanloom.operators.payments import PAYMENT_ID
 from loanloom.policy import SUCCESSFUL
@@ -56,7 +57,8 @@ def start_schedule_updates(
     """
     table = _schedule_table(spark, output_dir)
     entered = table.read().select("loan_id").distinct()
-    table.seed(schedules.build(read_table(spark, loans_path, BOARDED_LOANS).join(entered, "loan_id", "left_anti")))
+    new_loans = read_table(spark, loans_path, BOARDED_LOANS).join(entered, "loan_id", "left_anti")
+    table.seed(schedules.build_paid(new_loans.withColumns({"principal_pool": zero(), "interest_pool": zero()})))
 
     def upsert(changed: DataFrame, step: int) -> None:
         loans = read_table(changed.sparkSession, loans_path, BOARDED_LOANS)
