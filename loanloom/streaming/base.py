@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -67,7 +69,7 @@ class Pace:
 
     def _start(self, writer: DataStreamWriter, output: Folder, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(output.spark):
+        with _STARTING, _state_defaults(output.spark):
             return writer.trigger(**trigger).option("checkpointLocation", output.location(name, "checkpoint")).start()
 
 

@@ -175,7 +175,7 @@ _AWKWARD_CELLS = {
     "transaction_date": [None, "2025-02-30", "2025-2-3", " 2024-02-29\t", "2025-01-01T00:00"],
     "accounting_date": ["\xa0", "2025-02", "20250101", "2024-02-29 "],
     "disbursement_amount": [None, "", "\t", "0", "-0.0", "+7.", ".5", "1e4", "0.004", "0.005", "1e13", "7500d", "NaN", "1_0"],
-    "interest_rate": [None, "　", "0", "0.36", "0.36004", "3.6e-1", "0.360000000000000000001", "0.00004", "100", "inf"],
+    "interest_rate": [None, "\N{IDEOGRAPHIC SPACE}", "0", "0.36", "0.36004", "3.6e-1", "0.360000000000000000001", "0.00004", "100", "inf"],
     "term_months": [None, "0", "-6", "+1", " 120 ", "12.0", "2147483648"],
     "loan_status": ["", "ACTIVE", "written_off"],
     "region": [None, "", " " * 7, "Calif.", "😀" * 5],

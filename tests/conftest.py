@@ -1,9 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from loanloom.operators import skew
 from loanloom.runtime import build_session
+from loanloom.sources.folders import Folder
+from tests.books import awkward_book, write_book
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +30,46 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample books ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_book(tmp_path_factory.mktemp("awkward"), awkward_book())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_book(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """A job's output folder, which does not exist yet."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a job stops, as if its cluster were lost, when it comes to write a given table."""
+
+    @contextmanager
+    def stopping(table_name: str):
+        write = Folder.write
+
+        def write_or_stop(folder, name, rows):
+            if name == table_name:
+                raise InterruptedError(name)
+            return write(folder, name, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Folder, "write", write_or_stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def small_keys_are_hot(monkeypatch):
+    """Treat any key with three rows as hot, so that small tables take the paths meant for skew."""
+    monkeypatch.setattr(skew, "HOT_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_SIGHTINGS", 3)
