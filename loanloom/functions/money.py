@@ -17,7 +17,7 @@ def zero() -> Column:
 
 def at_least_zero(amount: Column) -> Column:
     """The amount, or 0 if it is negative or null."""
-    return F.greatest(amount, zero())
+    return F.greatest(amount, F.lit(0))
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -30,15 +30,37 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
-def rounded_quotient(numerator: Column, denominator: Column | int, places: int = 2) -> Column:
-    """The exact quotient rounded once, half away from zero; null if the denominator is 0.
+def to_cents(amount: Column) -> Column:
+    """An amount as a whole number of cents, which Spark adds and compares several times faster.
 
-    Decimal division already rounds, and rounding its result again can be off by one in the last place.
+    Sums of cents hold 92 quadrillion. That is ample for one loan or transaction; totals over a whole
+    book stay decimal.
+    """
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column, money_type: str = MONEY) -> Column:
+    """A whole number of cents as an amount."""
+    return (cents * F.lit(Decimal("0.01"))).cast(money_type)
+
+
+def divided(amount: Column, parts: Column | int) -> Column:
+    """An amount of up to nine decimal places divided by an integer, to the cent and half away from zero.
+
+    At this width Spark keeps enough places in the quotient that rounding it is exact.
+    """
+    return F.round(F.try_divide(amount.cast("decimal(27,9)"), F.lit(parts)), 2).cast(MONEY)
+
+
+def rounded_quotient(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """The quotient of two totals, rounded once and half away from zero; null if the denominator is 0.
+
+    Dividing wide decimals already rounds, and rounding that again can be off by one in the last place.
     Cutting the quotient one place further down keeps exactly the digit that decides.
     """
     kept = places + 1
     scaled = numerator * F.lit(Decimal(10**kept))
-    cut = F.call_function("div", scaled, F.nullif(F.lit(denominator), F.lit(0)))
+    cut = F.call_function("div", scaled, F.nullif(denominator, F.lit(0)))
     return F.round(cut * F.lit(Decimal(1).scaleb(-kept)), places)
 
 

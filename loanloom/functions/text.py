@@ -17,6 +17,7 @@ WHITE_SPACE = (
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_PLAIN_NUMBER = r"\A[0-9]++\.?+[0-9]*+\z"
 _INTEGER = r"[+-]?+[0-9]++"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -36,7 +37,9 @@ def is_empty(cell: Column) -> Column:
 
 def is_blank(cell: Column) -> Column:
     """Null, empty or nothing but white space."""
-    return cell.isNull() | (F.ltrim(cell, F.lit(WHITE_SPACE)) == "")
+    # Text that starts with a visible ASCII character is settled by two comparisons, without trimming it.
+    starts_oddly = (cell < "!") | (cell > "~")
+    return cell.isNull() | (starts_oddly & (_stripped(cell) == ""))
 
 
 def is_number(cell: Column) -> Column:
@@ -67,7 +70,7 @@ def to_decimal(cell: Column, decimal_type: str) -> Column:
     size = F.abs(text.try_cast("double"))
     # Extreme exponents never reach the decimal cast, which would expand them digit by digit.
     tame = F.when(size < 1e-39, "0").when(size < 1e38, text)
-    return F.when(is_number(cell), tame.try_cast(decimal_type))
+    return F.when(cell.rlike(_PLAIN_NUMBER), cell).when(is_number(cell), tame).try_cast(decimal_type)
 
 
 def to_int(cell: Column) -> Column:

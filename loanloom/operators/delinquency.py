@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import month_label
 from loanloom.functions.labels import band
-from loanloom.functions.money import or_zero, ratio, total
+from loanloom.functions.money import or_zero, ratio, to_cents, total
 from loanloom.operators.payments import each_once, has_status
 from loanloom.policy import AGING_BUCKETS, SEVERE_BUCKET, SUCCESSFUL
 
@@ -59,10 +59,6 @@ def month_ends(first: date, last: date) -> list[date]:
     return [date(year, month + 1, calendar.monthrange(year, month + 1)[1]) for year, month in months]
 
 
-def _cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("bigint")
-
-
 def roll_rates(loans: DataFrame, schedule: DataFrame, payments: DataFrame, first: date, last: date) -> DataFrame:
     """How loans moved between delinquency buckets from each month-end to the next.
 
@@ -77,12 +73,12 @@ def roll_rates(loans: DataFrame, schedule: DataFrame, payments: DataFrame, first
     )
     repaid_by = (
         each_once(repaid, "loan_id", "transaction_date", "repayment_principal")
-        .withColumn("cents", _cents("repayment_principal"))
+        .withColumn("cents", to_cents(F.col("repayment_principal")))
         .groupBy("loan_id")
         .agg(*[F.expr(f"sum(IF(transaction_date <= DATE '{end}', cents, 0)) AS repaid_{n}") for n, end in enumerate(ends)])
     )
     # An installment is open while less has been repaid than it and its predecessors claim together.
-    claimed = F.sum(_cents("due_principal")).over(Window.partitionBy("loan_id").orderBy("installment_no"))
+    claimed = F.sum(to_cents(F.col("due_principal"))).over(Window.partitionBy("loan_id").orderBy("installment_no"))
     oldest_open = (
         schedule.withColumn("due_principal", F.greatest("due_principal", F.lit(0)))
         .select("loan_id", F.when(F.col("due_principal") > 0, F.col("due_date")).alias("due_date"), claimed.alias("claimed"))

@@ -61,7 +61,7 @@ def loan_rules(rate_cap: Decimal = RATE_CAP) -> list[Rule]:
             "disbursement_amount",
             INVALID_AMOUNT,
             "must be greater than 0.",
-            text.is_number(amount) & ~text.is_positive(amount),
+            ~text.is_positive(amount) & text.is_number(amount),
         ),
         Rule(
             "interest_rate",

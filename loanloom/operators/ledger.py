@@ -143,8 +143,16 @@ def all_transactions(loans: DataFrame, schedule: DataFrame, payments: DataFrame,
 
 
 def unposted(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The transactions of which the ledger holds no leg."""
-    return transactions.join(ledger.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    """The transactions of which the ledger holds no leg.
+
+    IDs of one kind of event lie close together. Only legs within their range can match, which spares most
+    of the ledger the shuffle.
+    """
+    identity = F.col("transaction_id")
+    lowest, highest = transactions.agg(F.min(identity), F.max(identity)).first()
+    posted = ledger.select(identity).where(identity.between(lowest, highest)).distinct()
+    # The join needs this shuffle unless the posted IDs are few, and then it still spreads the writing of legs.
+    return transactions.repartition(identity).join(posted, "transaction_id", "left_anti")
 
 
 def entries(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

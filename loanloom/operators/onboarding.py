@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import total
 from loanloom.operators import constraints, gate
-from loanloom.operators.frames import any_of, stack
+from loanloom.operators.frames import any_of
 from loanloom.sources.schemas import INCOMING, LOAN_FIELDS
 
 BAD_TYPE = "bad_type"
@@ -19,11 +19,15 @@ def screen(judged: DataFrame) -> DataFrame:
 
     The gate asks only that dates, terms and codes are present. The loan table also needs them to be valid.
     """
-    loan = F.col("loan")
-    typed = F.struct(*[constraints.typed_cell(field).alias(field.name) for field in LOAN_FIELDS])
+    # The gate has made sure that required cells are not blank, so required text needs no conversion.
+    as_is = [field for field in LOAN_FIELDS if field.required and field.width]
+    typed = F.struct(*[f.name if f in as_is else constraints.typed_cell(f).alias(f.name) for f in LOAN_FIELDS])
+    misfits = [
+        F.length(f.name) > f.width if f in as_is else constraints.misfits(f, F.col("loan")[f.name]) for f in LOAN_FIELDS
+    ]
     obstacle = (
         F.when(F.col("validation_status") == gate.REJECTED, gate.REJECTED)
-        .when(any_of(constraints.misfits(field, loan[field.name]) for field in LOAN_FIELDS), BAD_TYPE)
+        .when(any_of(misfits), BAD_TYPE)
         .when(any_of(constraints.breaks_check(f, f"loan.{f.name}") for f in LOAN_FIELDS if f.check), BAD_VALUE)
     )
     return judged.withColumn("loan", typed).withColumn("obstacle", obstacle)
@@ -49,18 +53,13 @@ def bookable(screened: DataFrame, booked_loans: DataFrame) -> DataFrame:
 
 def booking_totals(new_loans: DataFrame, schedule: DataFrame, entries: DataFrame) -> DataFrame:
     """Per newly booked record: the size and sums of its schedule, and the number of its ledger legs."""
-    return (
-        stack([new_loans.select("loan_id", "row_index"), schedule, entries.select("loan_id", F.lit(1).alias("leg"))])
-        .groupBy("loan_id")
-        .agg(
-            F.max("row_index").alias("row_index"),
-            F.count("installment_no").alias("installment_count"),
-            total("due_principal").alias("scheduled_principal"),
-            total("due_interest").alias("scheduled_interest"),
-            F.count("leg").alias("ledger_legs"),
-        )
-        .drop("loan_id")
+    installments = schedule.groupBy("loan_id").agg(
+        F.count("*").alias("installment_count"),
+        total("due_principal").alias("scheduled_principal"),
+        total("due_interest").alias("scheduled_interest"),
     )
+    legs = entries.groupBy("loan_id").agg(F.count("*").alias("ledger_legs"))
+    return new_loans.select("loan_id", "row_index").join(installments, "loan_id").join(legs, "loan_id").drop("loan_id")
 
 
 def with_outcome(screened: DataFrame, bookings: DataFrame) -> DataFrame:

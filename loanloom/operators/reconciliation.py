@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.labels import constant_rows, tags
-from loanloom.functions.money import MONEY, MONEY_TOTAL, or_zero, total
+from loanloom.functions.money import MONEY, MONEY_TOTAL, from_cents, or_zero, to_cents, total
 from loanloom.operators.constraints import key_text
 from loanloom.operators.frames import stack
 from loanloom.operators.ledger import CASH
-from loanloom.operators.payments import PAYMENT_ID, each_once, has_status
+from loanloom.operators.payments import PAYMENT_ID, each_once, has_status, pools
 from loanloom.operators.schedules import COMPONENTS
 from loanloom.operators.skew import HotKeys, running_totals
 from loanloom.policy import AUDIT_TOLERANCE, SOFT, STRONG, SUCCESSFUL, WRITTEN_OFF
@@ -71,35 +71,42 @@ def principal_mismatches(loans: DataFrame, schedule: DataFrame, tolerance: Decim
     )
 
 
-def transaction_balances(ledger: DataFrame) -> DataFrame:
-    """Every transaction with its totals. It ``fails`` if its sides differ or its signs do not cancel."""
-    return (
-        ledger.groupBy("transaction_id")
-        .agg(
-            total("debit_amount").alias("total_debit"),
-            total("credit_amount").alias("total_credit"),
-            total("signed_amount").alias("net_signed_amount"),
-            F.min("transaction_date").alias("first_date"),
-        )
-        .withColumn("debit_credit_difference", _minus("total_debit", "total_credit"))
-        .withColumn("fails", F.expr("total_debit != total_credit OR net_signed_amount != 0"))
+def _leg_sums(ledger: DataFrame, *key: str) -> DataFrame:
+    """Sums of legs in cents, because there are nearly as many groups as legs. Callers pay only for those they use."""
+    debit, credit = F.col("debit_amount"), F.col("credit_amount")
+    return ledger.groupBy(*key).agg(
+        F.sum(to_cents(debit)).alias("debit"),
+        F.sum(to_cents(debit - credit)).alias("gap"),
+        F.sum(to_cents(or_zero("signed_amount"))).alias("signed"),
+        F.min("transaction_date").alias("first_date"),
     )
 
 
+def _side_totals() -> list[Column]:
+    debit = F.col("debit")
+    return [_amount(debit, "total_debit"), _amount(debit - F.col("gap"), "total_credit")]
+
+
+def _amount(cents: Column, name: str) -> Column:
+    return from_cents(cents, MONEY_TOTAL).alias(name)
+
+
+def transaction_balances(ledger: DataFrame) -> DataFrame:
+    """Every transaction with its ``first_date``. It ``fails`` if its sides differ or its signs do not cancel."""
+    return _leg_sums(ledger, "transaction_id").withColumn("fails", F.expr("gap != 0 OR signed != 0"))
+
+
 def unbalanced_transactions(ledger: DataFrame) -> DataFrame:
     """Transactions that do not balance to the cent."""
-    return transaction_balances(ledger).where("fails").drop("fails", "first_date")
+    gaps = [_amount(F.col("signed"), "net_signed_amount"), _amount(F.col("gap"), "debit_credit_difference")]
+    return transaction_balances(ledger).where("fails").select("transaction_id", *_side_totals(), *gaps)
 
 
 def imbalances_by_loan(ledger: DataFrame, tolerance: Decimal = AUDIT_TOLERANCE) -> DataFrame:
     """Transactions whose debits and credits under one loan differ by more than the tolerance."""
-    return (
-        ledger.groupBy("transaction_id", "loan_id")
-        .agg(total("debit_amount").alias("total_debit"), total("credit_amount").alias("total_credit"))
-        .withColumn("imbalance", F.abs(_minus("total_debit", "total_credit")))
-        .where(F.col("imbalance") > tolerance)
-        .select("*", *tags(error_code=ACCOUNTING_IMBALANCE, rule_type=STRONG))
-    )
+    key, labels = ["transaction_id", "loan_id"], tags(error_code=ACCOUNTING_IMBALANCE, rule_type=STRONG)
+    beyond = _leg_sums(ledger, *key).where(F.abs("gap") > int(tolerance * 100))
+    return beyond.select(*key, *_side_totals(), _amount(F.abs("gap"), "imbalance"), *labels)
 
 
 def component_failures(payments: DataFrame) -> DataFrame:
@@ -188,16 +195,15 @@ def payments_beyond_balance(loans: DataFrame, payments: DataFrame) -> DataFrame:
 
 def schedule_payment_gaps(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     """Loans whose schedule shows other paid amounts than their successful payments brought in."""
-    received = each_once(payments.where(has_status(SUCCESSFUL)), "loan_id", "repayment_principal", "repayment_interest")
+    successful = each_once(payments.where(has_status(SUCCESSFUL)), "loan_id", *[f"repayment_{c}" for c in COMPONENTS])
+    paid = schedule.groupBy("loan_id").agg(*[F.sum(f"paid_{c}").alias(f"paid_{c}") for c in COMPONENTS])
     measures = []
-    for component in COMPONENTS:
-        came_in, applied = total(f"repayment_{component}"), total(f"paid_{component}")
-        measures += [
-            came_in.alias(f"received_{component}"),
-            applied.alias(f"applied_{component}"),
-            (came_in - applied).cast(MONEY_TOTAL).alias(f"{component}_gap"),
-        ]
-    return stack([received, schedule]).groupBy("loan_id").agg(*measures).where("principal_gap != 0 OR interest_gap != 0")
+    for c in COMPONENTS:
+        received, applied = or_zero(f"{c}_pool"), or_zero(f"paid_{c}")
+        gap = (received - applied).cast(MONEY_TOTAL)
+        measures += [received.alias(f"received_{c}"), applied.alias(f"applied_{c}"), gap.alias(f"{c}_gap")]
+    both_sides = pools(successful).join(paid, "loan_id", "full")
+    return both_sides.select("loan_id", *measures).where("principal_gap != 0 OR interest_gap != 0")
 
 
 def cash_gaps(

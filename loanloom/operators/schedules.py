@@ -12,25 +12,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import month_number
-from loanloom.functions.money import MONEY, at_least_zero, or_zero, rounded_quotient, share_of_pool, zero
+from loanloom.functions.money import MONEY, at_least_zero, divided, from_cents, or_zero, share_of_pool, to_cents, zero
 from loanloom.operators import payments
 from loanloom.operators.payments import PAYMENT_ID
 from loanloom.operators.skew import HotKeys, running_totals
 from loanloom.policy import DAYS_PER_YEAR, PENALTY_MULTIPLIER
+from loanloom.runtime import parallelism
 from loanloom.sources.schemas import SCHEDULE
 
 # Payments fill these two independently of each other.
 COMPONENTS = ("principal", "interest")
 
 
+def _spread(loans: DataFrame) -> DataFrame:
+    """Deal loans over all tasks before each becomes dozens of rows. Later steps by loan reuse this shuffle."""
+    return loans.repartition(parallelism(loans.sparkSession), "loan_id")
+
+
 def _with_terms(loans: DataFrame) -> DataFrame:
     """Add the number of ``installments``, 0 if the loan cannot be scheduled, and their amounts."""
     amount, term = F.col("disbursement_amount"), F.col("term_months")
     regular = loans.withColumns(
         {
             "installments": F.when((term >= 1) & F.isnotnull("accounting_date"), term).otherwise(0),
-            "monthly_principal": rounded_quotient(amount, term).cast(MONEY),
-            "monthly_interest": rounded_quotient(amount * F.col("interest_rate"), 12).cast(MONEY),
+            "monthly_principal": divided(amount, term),
+            "monthly_interest": divided(amount * F.col("interest_rate"), 12),
         }
     )
     remainder = amount - F.col("monthly_principal") * (F.col("installments") - 1)
@@ -42,27 +48,35 @@ def _with_terms(loans: DataFrame) -> DataFrame:
     )
 
 
-def _due(component: str) -> Column:
-    is_final = F.col("installment_no") == F.col("installments")
-    return F.when(is_final, F.col(f"final_{component}")).otherwise(F.col(f"monthly_{component}"))
+def _due(component: str, number: Column) -> Column:
+    return F.when(number == F.col("installments"), F.col(f"final_{component}")).otherwise(F.col(f"monthly_{component}"))
+
+
+def _claimed_before(component: str, number: Column) -> Column:
+    """What the installments before a given one claim from a pool."""
+    return at_least_zero(F.col(f"monthly_{component}")) * (number - 1)
 
 
-def _claimed_by_first(count: Column, component: str) -> Column:
-    """What the first ``count`` installments of a regular schedule claim from a pool, for count < term."""
-    return at_least_zero(F.col(f"monthly_{component}")) * count
+def _claimed_through(component: str, number: Column) -> Column:
+    """What the installments up to and including a given one claim from a pool."""
+    claimed = _claimed_before(component, number) + at_least_zero(_due(component, number))
+    return F.when(number > 0, claimed).otherwise(0)
 
 
-def _claimed_by_all(component: str) -> Column:
-    return _claimed_by_first(F.col("installments") - 1, component) + at_least_zero(F.col(f"final_{component}"))
+def _installment_at(component: str, paid: Column) -> Column:
+    """The installment that is next in line once so much is paid; the last one if all are covered."""
+    monthly = F.col(f"monthly_{component}")
+    covered = F.when(monthly > 0, F.call_function("div", paid, monthly))
+    return F.least(covered + 1, "installments").cast("int")
 
 
 def _expand(termed: DataFrame) -> DataFrame:
     """One row per installment, with its number, due date and due amounts."""
-    numbered = termed.where(F.col("installments") > 0).withColumn(
-        "installment_no", F.explode(F.sequence(F.lit(1), "installments"))
-    )
-    dues = {f"due_{component}": _due(component) for component in COMPONENTS}
-    return numbered.withColumns({"due_date": F.add_months("accounting_date", "installment_no"), **dues})
+    number = F.col("installment_no")
+    numbers = F.when(F.col("installments") > 0, F.sequence(F.lit(1), "installments"))
+    dues = {f"due_{component}": _due(component, number) for component in COMPONENTS}
+    numbered = termed.withColumn("installment_no", F.explode(numbers))
+    return numbered.withColumns({"due_date": F.add_months("accounting_date", number), **dues})
 
 
 def _is_paid_up() -> Column:
@@ -71,33 +85,40 @@ def _is_paid_up() -> Column:
 
 def build(loans: DataFrame) -> DataFrame:
     """Unpaid monthly installments with even principal and flat interest. The last takes the remainder."""
-    return SCHEDULE.conform(_expand(_with_terms(loans)))
+    return SCHEDULE.conform(_expand(_with_terms(_spread(loans))))
 
 
 def build_declining(loans: DataFrame) -> DataFrame:
     """Monthly installments with even principal, and interest on the principal still outstanding."""
     repaid = F.col("monthly_principal") * (F.col("installment_no") - 1)
-    interest = rounded_quotient(F.col("opening_principal") * F.col("interest_rate"), 12)
     return (
-        _expand(_with_terms(loans))
+        _expand(_with_terms(_spread(loans)))
         .withColumn("opening_principal", (F.col("disbursement_amount") - repaid).cast(MONEY))
-        .withColumn("due_interest", interest.cast(MONEY))
+        .withColumn("due_interest", divided(F.col("opening_principal") * F.col("interest_rate"), 12))
         .select("loan_id", "installment_no", "due_date", "opening_principal", "due_principal", "due_interest")
     )
 
 
 def _expand_paid(funded: DataFrame) -> DataFrame:
-    earlier = F.col("installment_no") - 1
-    paid = {
-        f"paid_{c}": share_of_pool(F.col(f"{c}_pool"), _claimed_by_first(earlier, c), F.col(f"due_{c}"))
-        for c in COMPONENTS
-    }
-    return _expand(funded).withColumns(paid).withColumn("installment_settled_flag", _is_paid_up())
+    """Installments with their paid amounts. A pool covers all before its ``front``, and that one in part."""
+    number = F.col("installment_no")
+    fronts, remainders, paid = {}, {}, {}
+    for c in COMPONENTS:
+        pool, front = F.col(f"{c}_pool"), F.col(f"front_{c}")
+        fronts[f"front_{c}"] = _installment_at(c, pool)
+        remainders[f"remainder_{c}"] = share_of_pool(pool, _claimed_before(c, front), _due(c, front))
+        paid[f"paid_{c}"] = (
+            F.when(number < front, at_least_zero(F.col(f"monthly_{c}")))
+            .when(number == front, F.col(f"remainder_{c}"))
+            .otherwise(zero())
+        )
+    installments = _expand(funded.withColumns(fronts).withColumns(remainders))
+    return installments.withColumns(paid).withColumn("installment_settled_flag", _is_paid_up())
 
 
 def build_paid(funded: DataFrame) -> DataFrame:
     """The schedules of loans that carry their two pools, filled oldest installment first and not aged."""
-    return SCHEDULE.conform(_expand_paid(_with_terms(funded)))
+    return SCHEDULE.conform(_expand_paid(_with_terms(_spread(funded))))
 
 
 def build_serviced(
@@ -108,13 +129,13 @@ def build_serviced(
     Loans meet their pools before they are expanded, so no installment is ever shuffled or sorted.
     """
     months = month_number(F.lit(as_of)) - month_number("accounting_date")
-    fallen_due = months - (F.add_months("accounting_date", months) >= as_of).cast("int")
-    owed = F.when(fallen_due >= F.col("installments"), _claimed_by_all("principal")).otherwise(
-        _claimed_by_first(fallen_due, "principal")
+    fallen_due = F.least(months - (F.add_months("accounting_date", months) >= as_of).cast("int"), "installments")
+    funded = (
+        _with_terms(payments.with_pools(_spread(loans), pools))
+        .withColumn("fallen_due", fallen_due)
+        .withColumn("loan_overdue_flag", F.col("principal_pool") < _claimed_through("principal", F.col("fallen_due")))
     )
-    funded = _with_terms(payments.with_pools(loans, pools))
-    installments = _expand_paid(funded.withColumn("loan_overdue_flag", F.col("principal_pool") < owed))
-    return SCHEDULE.conform(_with_overdue(installments, as_of, penalty_multiplier))
+    return SCHEDULE.conform(_with_overdue(_expand_paid(funded), as_of, penalty_multiplier))
 
 
 def _with_overdue(installments: DataFrame, as_of: date, penalty_multiplier: Decimal) -> DataFrame:
@@ -122,13 +143,12 @@ def _with_overdue(installments: DataFrame, as_of: date, penalty_multiplier: Deci
     unpaid = F.col("due_principal") - F.col("paid_principal")
     days = F.datediff(F.lit(as_of), "due_date")
     overdue = F.col("installment_overdue_flag")
-    penalty = rounded_quotient(unpaid * F.col("interest_rate") * F.lit(penalty_multiplier) * days, DAYS_PER_YEAR)
-    return installments.withColumn(
-        "installment_overdue_flag", ~F.col("installment_settled_flag") & (days > 0) & (unpaid > 0)
-    ).withColumns(
+    penalty = divided(unpaid * F.col("interest_rate") * F.lit(penalty_multiplier) * days, DAYS_PER_YEAR)
+    is_late = (days > 0) & F.expr("paid_principal < due_principal AND NOT installment_settled_flag")
+    return installments.withColumn("installment_overdue_flag", is_late).withColumns(
         {
             "overdue_days": F.when(overdue, days).otherwise(0),
-            "overdue_interest_due": F.when(overdue, penalty.cast(MONEY)).otherwise(zero()),
+            "overdue_interest_due": F.when(overdue, penalty).otherwise(zero()),
         }
     )
 
@@ -180,37 +200,35 @@ def trace_payments(loans: DataFrame, feed: DataFrame) -> DataFrame:
     installments under a payment follow by division, so payments are never paired with the schedule.
     """
     applicable = feed.where(payments.is_applicable())
-    amounts = payments.each_once(applicable, "loan_id", "transaction_date", "repayment_principal", "repayment_interest")
-    terms = _with_terms(loans).select(
-        "loan_id", "installments", *[f"{kind}_{c}" for kind in ("monthly", "final") for c in COMPONENTS]
-    )
+    amounts = payments.each_once(applicable, "loan_id", "transaction_date", *[f"repayment_{c}" for c in COMPONENTS])
+    dues = [f"{kind}_{c}" for kind in ("monthly", "final") for c in COMPONENTS]
+    terms = _with_terms(loans).select("loan_id", "installments", *[to_cents(F.col(due)).alias(due) for due in dues])
+    cents = {c: to_cents(F.col(f"repayment_{c}")) for c in COMPONENTS}
     laid_out = running_totals(
         HotKeys.find(applicable, "loan_id").join(amounts, terms, "inner", [PAYMENT_ID]),
         group_by=["loan_id"],
         order_by=["transaction_date", PAYMENT_ID],
-        **{f"end_{c}": F.col(f"repayment_{c}") for c in COMPONENTS},
-    ).withColumns({f"start_{c}": F.col(f"end_{c}") - F.col(f"repayment_{c}") for c in COMPONENTS})
-    count, number = F.col("installments"), F.col("installment_no")
-
-    def reached(component: str) -> Column:
-        monthly = F.col(f"monthly_{component}")
-
-        def installment_at(edge: str) -> Column:
-            filled = F.when(monthly > 0, F.call_function("div", F.col(f"{edge}_{component}"), monthly))
-            return F.least(filled + 1, count).cast("int")
+        **{f"end_{c}": cents[c] for c in COMPONENTS},
+    ).withColumns({f"start_{c}": F.col(f"end_{c}") - cents[c] for c in COMPONENTS})
+    number = F.col("installment_no")
 
-        return F.sequence(installment_at("start"), installment_at("end"))
+    def reached(c: str) -> Column:
+        return F.sequence(_installment_at(c, F.col(f"start_{c}")), _installment_at(c, F.col(f"end_{c}")))
 
-    def applied(component: str) -> Column:
-        start, end = F.col(f"start_{component}"), F.col(f"end_{component}")
-        opens = _claimed_by_first(number - 1, component)
-        within = F.least(end, opens + _due(component)) - F.greatest(start, opens)
-        beyond = end - F.greatest(start, F.when(count > 0, _claimed_by_all(component)))
-        return at_least_zero(F.when(number > 0, within).otherwise(beyond)).cast(MONEY)
+    def applied(c: str) -> Column:
+        start, end = F.col(f"start_{c}"), F.col(f"end_{c}")
+        within = F.least(end, _claimed_through(c, number)) - F.greatest(start, _claimed_before(c, number))
+        return at_least_zero(F.when(number > 0, within).otherwise(F.col(f"surplus_{c}")))
 
+    surpluses = {
+        f"surplus_{c}": F.col(f"end_{c}") - F.greatest(f"start_{c}", _claimed_through(c, F.col("installments")))
+        for c in COMPONENTS
+    }
     candidates = F.array_distinct(F.concat(*map(reached, COMPONENTS), F.array(F.lit(0))))
     return (
-        laid_out.withColumn("installment_no", F.explode(candidates))
+        laid_out.withColumns(surpluses)
+        .withColumn("installment_no", F.explode(candidates))
         .select(PAYMENT_ID, "loan_id", number, *[applied(c).alias(f"applied_{c}") for c in COMPONENTS])
         .where(received_anything())
+        .withColumns({f"applied_{c}": from_cents(F.col(f"applied_{c}")) for c in COMPONENTS})
     )

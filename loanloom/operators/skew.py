@@ -24,6 +24,8 @@ MAX_HOT_KEYS = 1000
 PARTS_PER_TASK = 4
 MAX_PARTS = 16_384
 SAMPLES_PER_SLICE = 20
+# One task sorts this many rows in less time than cutting them into slices takes.
+MAX_UNSLICED_ROWS = 100_000
 
 SLOT = "_slot"
 
@@ -81,30 +83,32 @@ def running_totals(
     """Add, for each named amount, its sum over the rows of the group up to and including this one.
 
     ``order_by`` ascends and must be unique within a group. A plain window would sort a whole group in one
-    task. Here all rows are cut into ordered slices of about equal size, a window runs inside each slice,
-    and a group that continues from earlier slices adds what it gathered there.
+    task. So unless the rows are counted to be few, they are cut into ordered slices of about equal size, a
+    window runs inside each slice, and a group that continues from earlier slices adds what it gathered there.
     """
     rows, count = materialize_counted(frame.withColumns({name: or_zero(v) for name, v in amounts.items()}))
-    sort_key = F.struct(*group_by, *order_by)
-    sliced = rows.withColumn("_slice", _slice_number(rows, count, sort_key))
-    group = F.struct(*group_by)
 
-    earlier_slices = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    def summed_within(*partition: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*partition).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(name).over(so_far) for name in amounts}
+
+    if count <= MAX_UNSLICED_ROWS:
+        return rows.withColumns(summed_within(*group_by))
+
+    sliced = rows.withColumn("_slice", _slice_number(rows, count, F.struct(*group_by, *order_by)))
+    group = F.struct(*group_by).alias("_group")
+    earlier = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy(*group_by, "_slice")
         .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            "_slice",
-            group.alias("_group"),
-            *[F.sum(name).over(earlier_slices).alias(f"_carry_{name}") for name in amounts],
-        )
+        .select("_slice", group, *[F.sum(name).over(earlier).alias(f"_carry_{name}") for name in amounts])
         .dropna()
     )
-    so_far = Window.partitionBy("_slice", *group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumns({"_group": group, **{name: F.sum(name).over(so_far) for name in amounts}})
     # Only the first group of a slice can have begun earlier, so there are at most MAX_PARTS carries.
     return (
-        within.join(F.broadcast(carries), ["_slice", "_group"], "left")
+        sliced.withColumns(summed_within("_slice", *group_by))
+        .select("*", group)
+        .join(F.broadcast(carries), ["_slice", "_group"], "left")
         .withColumns({name: F.col(name) + or_zero(f"_carry_{name}") for name in amounts})
         .select(*rows.columns)
     )

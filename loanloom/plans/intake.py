@@ -41,7 +41,8 @@ def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str
     rejected = F.col("validation_status") == REJECTED
     tables = {
         schemas.ACCEPTED.name: (gate.accepted, ~rejected),
-        schemas.REJECTED.name: (gate.rejected, rejected),
+        # Rejections are few, so they are gathered into a few files and not left one sliver per task and batch.
+        schemas.REJECTED.name: (lambda rows: gate.rejected(rows).hint("rebalance", "batch_date"), rejected),
         schemas.ERROR_LOG.name: (gate.error_log, rejected | F.col("has_soft_warning")),
     }
     # One row per calendar day on which a batch came.

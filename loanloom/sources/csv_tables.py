@@ -1,9 +1,9 @@
 """Typed tables as CSV with a header. Text survives the trip unchanged, except that empty text turns null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.sources.schemas import Table
+from loanloom.sources.schemas import Field, Table
 
 _DIALECT = {
     "header": True,
@@ -31,10 +31,13 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Columns match by name. Unknown ones are ignored and absent ones take their defaults. Flags may be
     spelled 0/1 or True/False. A value that does not fit its type fails the read.
     """
-    header = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    types = {column.name: column.type for column in table.fields if column.type != "boolean"}
-    schema = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    texts = [name for name in header if types.get(name) == "string"]
-    rows = reader.schema(schema).csv(path).withColumns({name: F.nullif(name, F.lit("")) for name in texts})
-    return table.conform(rows)
+    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    header = set(cells.columns)
+    return table.conform(cells.select(*[_typed(field) for field in table.fields if field.name in header]))
+
+
+def _typed(field: Field) -> Column:
+    """Convert a column of text. Casts are faster than the CSV reader's own number and date parsers."""
+    cell = F.col(field.name)
+    misfit = F.raise_error(F.concat(F.lit(f"{field.name} must be of type {field.type}, but holds: "), cell))
+    return F.when(cell != "", F.coalesce(cell.try_cast(field.type), misfit)).alias(field.name)

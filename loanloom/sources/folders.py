@@ -13,6 +13,13 @@ from loanloom.sources.csv_tables import read_csv
 from loanloom.sources.schemas import Table
 
 
+# These columns hardly repeat, so a Parquet dictionary for them would be built only to be thrown away.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("entry_id", "transaction_id", "repayment_transaction_id", "disbursement_id", "row_index")
+}
+
+
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a table with its declared schema: as CSV if the path ends in ``.csv``, else as Parquet."""
     if path.rstrip("/").endswith(".csv"):
@@ -43,7 +50,7 @@ class Folder:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table, and return it as written so that later steps do not compute it again."""
-        frame.write.mode("overwrite").parquet(self.location(name))
+        frame.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(self.location(name))
         return self._read_like(name, frame)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -56,11 +63,14 @@ class Folder:
 
         The partitions of the values in ``emptied`` are replaced by a file with the columns and no rows.
         """
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.location(name))
-        nothing = frame.drop(column).limit(0)
-        for value in emptied:
-            nothing.write.mode("overwrite").parquet(f"{self.location(name)}/{column}={value}")
+        path = self.location(name)
+        filled = frame.write.mode("overwrite").options(**PARQUET_OPTIONS, partitionOverwriteMode="dynamic")
+
+        def empty(value) -> None:
+            frame.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+        writes = [partial(filled.partitionBy(column).parquet, path), *[partial(empty, value) for value in emptied]]
+        concurrently(self.spark, writes)
         return self._read_like(name, frame)
 
     def _read_like(self, name: str, frame: DataFrame) -> DataFrame:

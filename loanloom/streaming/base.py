@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.sources import filesystem
-from loanloom.sources.folders import Folder
+from loanloom.sources.folders import PARQUET_OPTIONS, Folder
 from loanloom.sources.schemas import Table
 
 # Payment IDs are remembered for good, so their state belongs on disk and not in the executors' heap.
@@ -59,7 +59,8 @@ class Pace:
 
     def append(self, stream: DataFrame, output: Folder, name: str) -> StreamingQuery:
         """Append a stream to a table. Spark's file sink commits each row exactly once."""
-        return self._start(stream.writeStream.format("parquet").option("path", output.location(name)), output, name)
+        writer = stream.writeStream.format("parquet").options(**PARQUET_OPTIONS, path=output.location(name))
+        return self._start(writer, output, name)
 
     def each_step(
         self, stream: DataFrame, output: Folder, name: str, handle: Callable[[DataFrame, int], None]

@@ -73,3 +73,4 @@ def small_keys_are_hot(monkeypatch):
     """Treat any key with three rows as hot, so that small tables take the paths meant for skew."""
     monkeypatch.setattr(skew, "HOT_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_SIGHTINGS", 3)
+    monkeypatch.setattr(skew, "MAX_UNSLICED_ROWS", 0)

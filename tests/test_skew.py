@@ -38,7 +38,7 @@ def test_salted_join_equals_the_plain_join(spark, how):
 
 @pytest.mark.parametrize("group_by", [[], ["key"]])
 @pytest.mark.parametrize("size", [0, 1, 5000])
-def test_running_totals_equal_a_plain_window(spark, group_by, size):
+def test_running_totals_equal_a_plain_window(spark, small_keys_are_hot, group_by, size):
     rows = skewed(spark, size)
     so_far = Window.partitionBy(*group_by).orderBy("label", "id")
     expected = rows.select("*", F.coalesce(F.sum("amount").over(so_far), F.lit(0)), F.count("*").over(so_far))
@@ -58,8 +58,10 @@ def test_running_totals_equal_a_plain_window(spark, group_by, size):
         "foreign_key_audit",
         "dictionary_rules_audit",
         "general_ledger",
+        "roc_curve",
+        "auc_and_confusion",
     ],
 )
-def test_results_are_the_same_when_keys_are_salted(spark, awkward_dir, small_keys_are_hot, name):
+def test_results_are_the_same_when_keys_are_salted_and_groups_sliced(spark, awkward_dir, small_keys_are_hot, name):
     query, sql = queries_with_sql()[name]
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
