@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loanloom.plans import audit, intake, monitoring, portfolio, posting, risk, servicing
+from loanloom.queries.catalog import run_query
 from loanloom.runtime import build_session
 from loanloom.streaming import intake as intake_streams
 from loanloom.streaming import loans as loan_streams
@@ -31,7 +32,8 @@ JOBS: dict[str, Callable] = {
     "post": posting.post_events,
     "reconcile": audit.reconcile,
     "audit": audit.run_audit_rules,
-    "export-csv": audit.export_core_csv,
+    "export-core": audit.export_core_csv,
+    "export-outputs": audit.export_outputs_csv,
     "analyse-portfolio": portfolio.analyse_portfolio,
     "standardize": risk.standardize_features,
     "fit-scorecard": risk.fit_scorecard,
@@ -44,6 +46,7 @@ JOBS: dict[str, Callable] = {
     "stream-repayments": payment_streams.start_repayment_ledger,
     "stream-schedule": payment_streams.start_schedule_updates,
     "stream-collections": payment_streams.start_daily_collections,
+    "query": run_query,
 }
 
 _OPTION_KINDS = {

@@ -1,4 +1,7 @@
-"""Calendar months as labels and as numbers."""
+"""Calendar months as labels, as numbers and by their last days."""
+
+import calendar
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +15,9 @@ def month_label(day: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """A count of months, so that a difference of two is the number of calendar months between them."""
     return F.year(day) * 12 + F.month(day)
+
+
+def month_ends(first: date, last: date) -> list[date]:
+    """The last days of all months from that of ``first`` to that of ``last``."""
+    months = (divmod(n, 12) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month))
+    return [date(year, month + 1, calendar.monthrange(year, month + 1)[1]) for year, month in months]

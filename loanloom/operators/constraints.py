@@ -1,6 +1,6 @@
 """Table constraints as audits. No database enforces them on files, so these report the rows that break them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import text
 from loanloom.functions.labels import tags
+from loanloom.functions.money import or_zero
 from loanloom.operators.frames import any_of, failed_checks, stack
-from loanloom.operators.skew import HotKeys
-from loanloom.runtime import materialize_counted
+from loanloom.operators.skew import HotKeys, join_short_list
 from loanloom.sources.schemas import LEDGER, LOAN_FIELDS, LOANS, PAYMENTS, SCHEDULE, TRANSFERS, Field, Table
 
 Book = Mapping[Table, DataFrame]
@@ -19,8 +19,6 @@ Check = tuple[Column, dict[str, str]]
 
 # Largest gap between a sale's stated discount and the one that its price implies.
 DISCOUNT_TOLERANCE = Decimal("0.0001")
-# Up to this many unknown loan IDs are broadcast, as 8-byte hashes, to pick out the rows that name them.
-MAX_BROADCAST_ORPHANS = 2_000_000
 
 CENSUS_CATEGORIES = {
     LOANS: "loan_status",
@@ -28,6 +26,7 @@ CENSUS_CATEGORIES = {
     PAYMENTS: "payment_status",
     TRANSFERS: "transfer_type",
 }
+_MISFIT_NAMES = {"string": "TOO_LONG", "date": "NOT_A_DATE", "int": "NOT_AN_INTEGER"}
 
 
 def key_text(columns: Iterable[str]) -> Column:
@@ -72,21 +71,19 @@ def check_violations(book: Book) -> DataFrame:
 
 def repeated_keys(book: Book) -> DataFrame:
     """The values of primary and unique keys that more than one row holds."""
-    return stack(
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("occurrence_count"))
-        .where(F.col("occurrence_count") > 1)
-        .select(*tags(table_name=table.name, constraint_name=name), key_text(key).alias("key_value"), "occurrence_count")
-        for table, rows in book.items()
-        for name, key in {f"pk_{table.name}": table.primary_key, **table.unique}.items()
-    )
 
+    def repeats(table: Table, constraint: str, key: Sequence[str]) -> DataFrame:
+        labels = tags(table_name=table.name, constraint_name=constraint)
+        repeated = book[table].groupBy(*key).count().where(F.col("count") > 1)
+        return repeated.select(*labels, key_text(key).alias("key_value"), F.col("count").alias("occurrence_count"))
+
+    return stack(repeats(table, constraint, key) for table in book for constraint, key in table.keys.items())
 
-def orphan_rows(book: Book, max_broadcast: int = MAX_BROADCAST_ORPHANS) -> DataFrame:
+
+def orphan_rows(book: Book) -> DataFrame:
     """Rows of the child tables whose loan is not booked.
 
-    The unknown IDs are found from each table's distinct loan IDs, which is cheap and immune to hot loans.
-    If they are few, their hashes pick out the rows during the scan, and sound rows are never shuffled.
+    The unknown IDs are found among the tables' distinct loan IDs, which is cheap and immune to hot loans.
     """
     children = stack(
         rows.select(
@@ -97,13 +94,8 @@ def orphan_rows(book: Book, max_broadcast: int = MAX_BROADCAST_ORPHANS) -> DataF
         for table, rows in book.items()
         if table.loan_link
     )
-    named = children.select("loan_id").dropna().distinct()
-    unknown, count = materialize_counted(named.join(book[LOANS], "loan_id", "left_anti"))
-    if count <= max_broadcast:
-        hashes = F.broadcast(unknown.select(F.xxhash64("loan_id").alias("hash")))
-        children, _ = materialize_counted(children.join(hashes, F.xxhash64("loan_id") == F.col("hash"), "left_semi"))
-    hot = HotKeys.find(children, "loan_id")
-    return hot.join(children.distinct(), unknown, "left_semi", ["row_key"]).select(*children.columns)
+    unknown = children.select("loan_id").distinct().join(book[LOANS], "loan_id", "left_anti")
+    return join_short_list(children, unknown, "loan_id", "left_semi", ["row_key"]).select(*children.columns)
 
 
 def typed_cell(field: Field) -> Column:
@@ -126,17 +118,17 @@ def misfits(field: Field, typed: Column) -> Column:
 
 def type_violations(incoming: DataFrame) -> DataFrame:
     """The incoming cells that would not fit the loan table's widths, dates and number types."""
-
-    def finding(field: Field) -> Column:
-        cell = F.col(field.name)
-        kind = {"string": "TOO_LONG", "date": "NOT_A_DATE", "int": "NOT_AN_INTEGER"}.get(field.type)
-        violation = F.lit(kind) if kind else F.when(text.is_number(cell), "OUT_OF_RANGE").otherwise("NOT_A_NUMBER")
-        details = F.struct(*tags(column_name=field.name), violation.alias("violation"), cell.alias("raw_value"))
-        return F.when(F.col("column_name") == field.name, details)
-
-    checks = [(misfits(field, typed_cell(field)), {"column_name": field.name}) for field in LOAN_FIELDS]
-    found = F.coalesce(*[finding(field) for field in LOAN_FIELDS])
-    return failed_checks(incoming, checks).select("row_index", found.alias("found")).select("row_index", "found.*")
+    checks = []
+    for field in LOAN_FIELDS:
+        misfit = misfits(field, typed_cell(field))
+        if field.type in _MISFIT_NAMES:
+            violations = {_MISFIT_NAMES[field.type]: misfit}
+        else:
+            numeric = text.is_number(F.col(field.name))
+            violations = {"NOT_A_NUMBER": ~numeric & misfit, "OUT_OF_RANGE": misfit & numeric}
+        checks += [(fails, {"column_name": field.name, "violation": name}) for name, fails in violations.items()]
+    raw_value = F.coalesce(*[F.when(F.col("column_name") == field.name, F.col(field.name)) for field in LOAN_FIELDS])
+    return failed_checks(incoming, checks).select("row_index", "column_name", "violation", raw_value.alias("raw_value"))
 
 
 def dictionary_violations(loans: DataFrame, ledger: DataFrame, transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -147,18 +139,20 @@ def dictionary_violations(loans: DataFrame, ledger: DataFrame, transfers: DataFr
     eligible = any_of(
         [(kind == policy.NPL) & (status == policy.WRITTEN_OFF), (kind == policy.ABS) & (status == policy.DEFAULTED)]
     )
+    misstated = (face != 0) & (discount_gap > F.abs(face) * DISCOUNT_TOLERANCE)
     sales = HotKeys.find(transfers, "loan_id").join(transfers, loans, "inner", ["transfer_id"])
-    # The chart of accounts does not grow with the book, and Spark broadcasts it by its measured size.
+    legs = ledger.select("entry_id", "loan_id", "account_code")
+    off_chart = join_short_list(legs, accounts.select("account_code"), "account_code", "left_anti", ["entry_id"])
     findings = [
         ("MISSING_CHARGE_OFF_DATE", LOANS, loans.where((status == policy.WRITTEN_OFF) & F.isnull("charge_off_date"))),
-        ("UNKNOWN_ACCOUNT", LEDGER, ledger.join(accounts, "account_code", "left_anti")),
-        ("DISCOUNT_MISMATCH", TRANSFERS, transfers.where((face != 0) & (discount_gap > F.abs(face) * DISCOUNT_TOLERANCE))),
+        ("UNKNOWN_ACCOUNT", LEDGER, off_chart),
+        ("DISCOUNT_MISMATCH", TRANSFERS, transfers.where(misstated)),
         ("INELIGIBLE_TRANSFER", TRANSFERS, sales.where(~eligible)),
     ]
     return stack(
         rows.select(*tags(error_code=code, table_name=table.name), F.col(table.columns[0]).alias("row_key"), "loan_id")
         for code, table, rows in findings
-    ).distinct()
+    )
 
 
 def census(book: Book) -> DataFrame:
@@ -181,10 +175,12 @@ def control_totals(table: Table, rows: DataFrame) -> DataFrame:
     as_number = {"string": "length({})", "boolean": "int({})", "date": "unix_date({})"}
 
     def totals(field: Field) -> Column:
-        number = as_number.get(field.type, "{}").format(field.name)
-        return F.expr(
-            f"struct('{field.name}' AS column_name, count(*) AS row_count, count(*) - count({field.name}) AS null_count,"
-            f" CAST(coalesce(sum({number}), 0) AS decimal(38,4)) AS control_total)"
+        number = F.expr(as_number.get(field.type, "{}").format(field.name))
+        return F.struct(
+            *tags(column_name=field.name),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(field.name)).alias("null_count"),
+            or_zero(F.sum(number)).cast("decimal(38,4)").alias("control_total"),
         )
 
     per_column = rows.agg(F.array(*map(totals, table.fields)).alias("columns"))

@@ -1,14 +1,15 @@
 """How late the book is: installments by days past due, and loans moving between those buckets."""
 
-import calendar
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import month_label
+from loanloom.functions.dates import month_ends, month_label
 from loanloom.functions.labels import band
-from loanloom.functions.money import or_zero, ratio, to_cents, total
+from loanloom.functions.money import at_least_zero, or_zero, ratio, to_cents, total
 from loanloom.operators.payments import each_once, has_status
 from loanloom.policy import AGING_BUCKETS, SEVERE_BUCKET, SUCCESSFUL
 
@@ -41,6 +42,7 @@ def overdue_aging(schedule: DataFrame) -> DataFrame:
     measures = buckets.columns[1:]
     labels = [label for _, label in AGING_BUCKETS] + [SEVERE_BUCKET]
     found, whole = F.try_element_at("found", "aging_bucket"), F.col("whole")
+    share = F.when(whole > 0, 100 * ratio(F.col("overdue_principal"), whole)).otherwise(0.0)
     return (
         buckets.agg(
             F.map_from_entries(F.collect_list(F.struct("aging_bucket", F.struct(*measures)))).alias("found"),
@@ -48,17 +50,11 @@ def overdue_aging(schedule: DataFrame) -> DataFrame:
         )
         .withColumn("aging_bucket", F.explode(F.lit(labels)))
         .select("aging_bucket", *[or_zero(found[name]).alias(name) for name in measures], whole)
-        .withColumn("principal_share_pct", F.when(whole > 0, 100 * ratio(F.col("overdue_principal"), whole)).otherwise(0.0))
+        .withColumn("principal_share_pct", share)
         .drop("whole")
     )
 
 
-def month_ends(first: date, last: date) -> list[date]:
-    """The last days of all months from that of ``first`` to that of ``last``."""
-    months = (divmod(n, 12) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month))
-    return [date(year, month + 1, calendar.monthrange(year, month + 1)[1]) for year, month in months]
-
-
 def roll_rates(loans: DataFrame, schedule: DataFrame, payments: DataFrame, first: date, last: date) -> DataFrame:
     """How loans moved between delinquency buckets from each month-end to the next.
 
@@ -68,40 +64,53 @@ def roll_rates(loans: DataFrame, schedule: DataFrame, payments: DataFrame, first
     ends = month_ends(first, last)
     if len(ends) < 2:
         raise ValueError("Roll rates need at least two month-ends.")
-    repaid = payments.where(
-        has_status(SUCCESSFUL) & (F.col("repayment_principal") > 0) & (F.col("transaction_date") <= ends[-1])
-    )
-    repaid_by = (
-        each_once(repaid, "loan_id", "transaction_date", "repayment_principal")
-        .withColumn("cents", to_cents(F.col("repayment_principal")))
-        .groupBy("loan_id")
-        .agg(*[F.expr(f"sum(IF(transaction_date <= DATE '{end}', cents, 0)) AS repaid_{n}") for n, end in enumerate(ends)])
-    )
-    # An installment is open while less has been repaid than it and its predecessors claim together.
-    claimed = F.sum(to_cents(F.col("due_principal"))).over(Window.partitionBy("loan_id").orderBy("installment_no"))
-    oldest_open = (
-        schedule.withColumn("due_principal", F.greatest("due_principal", F.lit(0)))
-        .select("loan_id", F.when(F.col("due_principal") > 0, F.col("due_date")).alias("due_date"), claimed.alias("claimed"))
-        .join(repaid_by, "loan_id", "left")
-        .groupBy("loan_id")
-        .agg(*[F.expr(f"min(IF(claimed > coalesce(repaid_{n}, 0), due_date, NULL)) AS open_{n}") for n in range(len(ends))])
-    )
     steps = [
-        F.expr(f"struct(DATE '{ends[n - 1]}' AS from_day, open_{n - 1} AS from_open, DATE '{end}' AS to_day, open_{n} AS to_open)")
-        for n, end in enumerate(ends)
-        if n > 0
+        F.expr(f"struct(DATE '{before}' AS start, DATE '{after}' AS end, days_{n} AS was, days_{n + 1} AS now)")
+        for n, (before, after) in enumerate(pairwise(ends))
     ]
 
-    def bucket(side: str) -> Column:
-        late = band(F.datediff(f"{side}_day", f"{side}_open"), ((0, CURRENT), *AGING_BUCKETS), SEVERE_BUCKET)
-        return F.coalesce(late, F.lit(PAID)).alias(f"{side}_bucket")
+    def bucket(days: str) -> Column:
+        return F.coalesce(band(F.col(days), ((0, CURRENT), *AGING_BUCKETS), SEVERE_BUCKET), F.lit(PAID))
 
     leaving = F.sum("loan_count").over(Window.partitionBy("month", "from_bucket"))
     return (
-        oldest_open.join(loans.select("loan_id", "accounting_date"), "loan_id")
+        _days_past_due_at(ends, schedule, _repaid_by(ends, payments))
+        .join(loans.select("loan_id", "accounting_date"), "loan_id")
         .select("accounting_date", F.inline(F.array(*steps)))
-        .where("accounting_date <= from_day")
-        .groupBy(F.col("to_day").alias("month"), bucket("from"), bucket("to"))
+        .where(F.col("accounting_date") <= F.col("start"))
+        .groupBy(F.col("end").alias("month"), bucket("was").alias("from_bucket"), bucket("now").alias("to_bucket"))
         .agg(F.count("*").alias("loan_count"))
         .withColumns({"month": month_label("month"), "roll_rate": ratio(F.col("loan_count"), leaving)})
     )
+
+
+def _repaid_by(ends: Sequence[date], payments: DataFrame) -> DataFrame:
+    """Per loan, in ``repaid_<n>``: the cents of principal repaid up to the n-th month-end."""
+    principal = F.col("repayment_principal")
+    repaid = payments.where(has_status(SUCCESSFUL) & (principal > 0) & (F.col("transaction_date") <= ends[-1]))
+    sums = [f"sum(IF(transaction_date <= DATE '{end}', cents, 0)) AS repaid_{n}" for n, end in enumerate(ends)]
+    return (
+        each_once(repaid, "loan_id", "transaction_date", "repayment_principal")
+        .withColumn("cents", to_cents(principal))
+        .groupBy("loan_id")
+        .agg(*map(F.expr, sums))
+    )
+
+
+def _days_past_due_at(ends: Sequence[date], schedule: DataFrame, repaid: DataFrame) -> DataFrame:
+    """Per loan, in ``days_<n>``: the age of its oldest open installment at the n-th month-end, null if none is open.
+
+    An installment is open while less has been repaid than it and its predecessors claim together.
+    """
+    principal = F.col("due_principal")
+    so_far = Window.partitionBy("loan_id").orderBy("installment_no").rowsBetween(Window.unboundedPreceding, 0)
+    claims = schedule.select(
+        "loan_id",
+        F.when(principal > 0, F.col("due_date")).alias("due_date"),
+        F.sum(at_least_zero(to_cents(principal))).over(so_far).alias("claimed"),
+    )
+    ages = [
+        f"datediff(DATE '{end}', min(IF(claimed > coalesce(repaid_{n}, 0), due_date, NULL))) AS days_{n}"
+        for n, end in enumerate(ends)
+    ]
+    return claims.join(repaid, "loan_id", "left").groupBy("loan_id").agg(*map(F.expr, ages))

@@ -113,7 +113,8 @@ def classification_report(counts: DataFrame) -> DataFrame:
     loans = tn + fp + fn + tp
 
     def scores(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
-        return [_rate(hits, hits + false_alarms), _rate(hits, hits + misses), _rate(2 * hits, 2 * hits + false_alarms + misses)]
+        predicted, actual = hits + false_alarms, hits + misses
+        return [_rate(hits, predicted), _rate(hits, actual), _rate(2 * hits, predicted + actual)]
 
     def line(label: str, values: Sequence[Column], support: Column) -> Column:
         named = [value.alias(f"{name}_score") for name, value in zip(("precision", "recall", "f1"), values)]

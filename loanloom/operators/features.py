@@ -102,16 +102,16 @@ def holdout_condition(loans: DataFrame, share: float = policy.TEST_SHARE, seed:
     the cut-off lies, and only that bucket is ranked.
     """
     draw = F.xxhash64(F.lit(seed), "loan_id")
+    bucket = F.shiftright(draw, 64 - SPLIT_BUCKET_BITS)
     drawn = loans.where(is_complete()).select(
-        label().alias("is_bad"), "loan_id", draw.alias("draw"), F.shiftright(draw, 64 - SPLIT_BUCKET_BITS).alias("bucket")
+        label().alias("is_bad"), "loan_id", draw.alias("draw"), bucket.alias("bucket")
     )
     by_class = Window.partitionBy("is_bad")
     held_out = F.round(F.sum("count").over(by_class) * share)
     before = F.sum("count").over(by_class.orderBy("bucket")) - F.col("count")
-    # One bucket per class survives this filter.
-    cut_buckets = (
-        drawn.groupBy("is_bad", "bucket").count().withColumn("cut_at", held_out - before).where("cut_at BETWEEN 1 AND count")
-    )
+    buckets = drawn.groupBy("is_bad", "bucket").count().withColumn("cut_at", held_out - before)
+    # One bucket per class passes this filter, so two rows are broadcast and two are fetched.
+    cut_buckets = buckets.where("cut_at BETWEEN 1 AND count")
     cut_offs = (
         drawn.join(F.broadcast(cut_buckets), ["is_bad", "bucket"])
         .withColumn("place", F.row_number().over(Window.partitionBy("is_bad", "bucket").orderBy("draw", "loan_id")))
@@ -167,11 +167,13 @@ def profile(loans: DataFrame, training: Column) -> Profile:
 def standardized(loans: DataFrame, learned: Profile) -> DataFrame:
     """One row per complete loan and feature, with the feature's scale and the loan's scaled value."""
     scales = constant([vars(scale) for scale in learned.scales], f"array<struct<{SCALE_SCHEMA}>>")
-    place, numeric = F.col("place"), len(NUMERIC_FEATURES)
-    value = F.coalesce(F.get("numbers", place), _indicator(place - numeric + 1 == F.col("region_place")))
+    # The scales list the numeric features first and then the regions.
+    own_region = len(NUMERIC_FEATURES) + region_place(learned.regions) - 1
+    value = F.coalesce(F.get("numbers", "place"), _indicator(F.col("place") == F.col("own_region")))
+    scaled = (value - F.col("scale.feature_mean")) / F.col("scale.feature_scale")
     return (
-        model_inputs(loans.where(is_complete()))
-        .select("loan_id", F.array(*NUMERIC_FEATURES).alias("numbers"), region_place(learned.regions).alias("region_place"))
+        loans.where(is_complete())
+        .select("loan_id", F.array(*numeric_features().values()).alias("numbers"), own_region.alias("own_region"))
         .select("*", F.posexplode(scales).alias("place", "scale"))
-        .select("loan_id", "scale.*", ((value - F.col("scale.feature_mean")) / F.col("scale.feature_scale")).alias("scaled_value"))
+        .select("loan_id", "scale.*", scaled.alias("scaled_value"))
     )

@@ -108,7 +108,7 @@ def screen_feed(feed: DataFrame, known_loans: DataFrame) -> DataFrame:
 
 
 def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert valid payments by ID, and tell in ``merge_action`` what became of each row.
+    """Upsert valid payments, given once each, and tell in ``merge_action`` what became of each row.
 
     A column that the updates lack keeps its stored value, or takes its default in a new row.
     """
@@ -116,14 +116,14 @@ def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
     values = [name for name in PAYMENTS.columns if name != PAYMENT_ID]
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.distinct().select(PAYMENT_ID, F.struct(*values).alias(name))
+        return rows.select(PAYMENT_ID, F.struct(*values).alias(name))
 
     old, new = F.col("old"), F.col("new")
     updated = F.struct(*[(new if name in given else old)[name].alias(name) for name in values])
     row = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(updated)
     action = F.when(old.isNull(), "inserted").when(F.col("row") == old, "unchanged").otherwise("updated")
     return (
-        packed(stored, "old")
+        packed(stored.dropDuplicates([PAYMENT_ID]), "old")
         .join(packed(PAYMENTS.conform(updates), "new"), PAYMENT_ID, "full")
         .withColumn("row", row)
         .select(PAYMENT_ID, "row.*", action.alias("merge_action"))

@@ -16,7 +16,6 @@ from loanloom.functions.dates import month_label, month_number
 from loanloom.functions.labels import constant_rows, tags
 from loanloom.functions.money import MONEY_TOTAL, or_zero, ratio, rounded_percent, total
 from loanloom.operators import payments
-from loanloom.operators.frames import stack
 from loanloom.operators.lifecycle import is_bad
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -254,10 +253,6 @@ def collection_rate(schedule: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def _transfer_loss() -> Column:
-    return total(F.col("face_value") - F.col("transfer_price"))
-
-
 def transfer_summary(transfers: DataFrame) -> DataFrame:
     """Face value, proceeds, mean discount and loss per type of sale, and overall (null type)."""
     return transfers.rollup("transfer_type").agg(
@@ -265,11 +260,13 @@ def transfer_summary(transfers: DataFrame) -> DataFrame:
         total("face_value").alias("total_face_value"),
         total("transfer_price").alias("total_transfer_price"),
         rounded_percent(F.sum("discount_rate"), F.count("discount_rate")).alias("avg_discount_rate_pct"),
-        _transfer_loss().alias("total_loss_on_transfer"),
+        total(F.col("face_value") - F.col("transfer_price")).alias("total_loss_on_transfer"),
     )
 
 
-def headline(loans: DataFrame, terms: DataFrame, aging: DataFrame, repayments: DataFrame, sales: DataFrame) -> DataFrame:
+def headline(
+    loans: DataFrame, terms: DataFrame, aging: DataFrame, repayments: DataFrame, sales: DataFrame
+) -> DataFrame:
     """The book in one row, from the loans and four small detail tables.
 
     These are the results of :func:`term_distribution`, :func:`delinquency.overdue_aging`,

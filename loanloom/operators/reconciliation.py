@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from loanloom.functions.labels import constant_rows, tags
 from loanloom.functions.money import MONEY, MONEY_TOTAL, from_cents, or_zero, to_cents, total
 from loanloom.operators.constraints import key_text
-from loanloom.operators.frames import stack
+from loanloom.operators.frames import failed_checks, stack
 from loanloom.operators.ledger import CASH
+from loanloom.operators.lifecycle import standing
 from loanloom.operators.payments import PAYMENT_ID, each_once, has_status, pools
-from loanloom.operators.schedules import COMPONENTS
-from loanloom.operators.skew import HotKeys, running_totals
+from loanloom.operators.schedules import COMPONENTS, is_paid_up, penalty
+from loanloom.operators.skew import join_short_list, running_totals
 from loanloom.policy import AUDIT_TOLERANCE, SOFT, STRONG, SUCCESSFUL, WRITTEN_OFF
 
 ACCOUNTING_IMBALANCE = "ACCOUNTING_IMBALANCE"
@@ -160,13 +161,66 @@ def missing_penalties(schedule: DataFrame) -> DataFrame:
     )
 
 
+def schedule_contradictions(schedule: DataFrame, loans: DataFrame) -> DataFrame:
+    """Where a stored schedule contradicts itself or its loan. Findings on a whole loan have no installment."""
+    days, overdue, term = F.col("overdue_days"), F.col("installment_overdue_flag"), F.col("term_months")
+
+    def findings(rows: DataFrame, **conditions: Column) -> DataFrame:
+        return failed_checks(rows, [(fails, {"error_code": code}) for code, fails in conditions.items()])
+
+    per_loan = schedule.groupBy("loan_id").agg(
+        F.count("*").alias("count"),
+        F.min("installment_no").alias("first"),
+        F.max("installment_no").alias("last"),
+        F.count_if("loan_overdue_flag").alias("flagged"),
+        F.bool_or(overdue).alias("any_overdue"),
+    )
+    parts = [
+        findings(
+            schedule,
+            SETTLED_FLAG_MISMATCH=F.col("installment_settled_flag") != is_paid_up(),
+            OVERDUE_FLAG_MISMATCH=overdue != (days > 0),
+        ),
+        findings(
+            schedule.where(overdue).join(loans, "loan_id"),
+            PENALTY_MISMATCH=F.col("overdue_interest_due") != penalty(days),
+        ),
+        findings(
+            per_loan.join(loans, "loan_id", "left"),
+            LOAN_FLAG_MISMATCH=F.col("flagged") != F.when(F.col("any_overdue"), F.col("count")).otherwise(0),
+            INSTALLMENTS_INCOMPLETE=F.expr("first != 1 OR last != count") | (F.col("count") != term),
+        ),
+    ]
+    return stack(parts).select("loan_id", "installment_no", "error_code")
+
+
+def status_contradictions(loans: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each stored status, charge-off date and charge-off amount that the loan's stored schedule does not bear out."""
+    fields = ("loan_status", "charge_off_date", "charge_off_amount")
+    implied = standing(schedule).withColumnRenamed("new_status", "loan_status")
+    pairs = [
+        F.struct(
+            *tags(field=name),
+            *[F.col(f"{side}.{name}").cast("string").alias(f"{side}_value") for side in ("stored", "implied")],
+        )
+        for name in fields
+    ]
+    return (
+        loans.alias("stored")
+        .join(implied.alias("implied"), "loan_id")
+        .select("loan_id", F.inline(F.array(*pairs)))
+        .where("stored_value IS DISTINCT FROM implied_value")
+    )
+
+
 def payments_beyond_balance(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Successful payments that bring a loan's repaid principal above the amount paid out.
 
     Only loans whose payments, copies included, sum to more than that amount can have any. A sum finds
     these loans first, so that only their payments are put in order.
     """
-    principal, amount, so_far = F.col("repayment_principal"), F.col("disbursement_amount"), F.col("cumulative_principal")
+    principal, so_far = F.col("repayment_principal"), F.col("cumulative_principal")
+    amount = F.col("disbursement_amount")
     repaid = payments.where(has_status(SUCCESSFUL) & (principal > 0))
     suspects = (
         repaid.groupBy("loan_id")
@@ -175,9 +229,8 @@ def payments_beyond_balance(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .where(F.col("at_most") > amount)
         .select("loan_id", amount)
     )
-    candidates = HotKeys.find(repaid, "loan_id").join(
-        each_once(repaid, "loan_id", "transaction_date", "repayment_principal"), suspects, "inner", [PAYMENT_ID]
-    )
+    dated = repaid.select(PAYMENT_ID, "loan_id", "transaction_date", principal)
+    candidates = join_short_list(dated, suspects, "loan_id", "inner", [PAYMENT_ID])
     return (
         running_totals(candidates, ["loan_id"], ["transaction_date", PAYMENT_ID], cumulative_principal=principal)
         .where(so_far > amount)

@@ -79,7 +79,8 @@ def _expand(termed: DataFrame) -> DataFrame:
     return numbered.withColumns({"due_date": F.add_months("accounting_date", number), **dues})
 
 
-def _is_paid_up() -> Column:
+def is_paid_up() -> Column:
+    """Whether an installment's principal and interest are both paid in full."""
     return F.expr("paid_principal >= due_principal AND paid_interest >= due_interest")
 
 
@@ -106,14 +107,14 @@ def _expand_paid(funded: DataFrame) -> DataFrame:
     for c in COMPONENTS:
         pool, front = F.col(f"{c}_pool"), F.col(f"front_{c}")
         fronts[f"front_{c}"] = _installment_at(c, pool)
-        remainders[f"remainder_{c}"] = share_of_pool(pool, _claimed_before(c, front), _due(c, front))
+        remainders[f"remainder_{c}"] = share_of_pool(pool, _claimed_before(c, front), _due(c, front)).cast(MONEY)
         paid[f"paid_{c}"] = (
             F.when(number < front, at_least_zero(F.col(f"monthly_{c}")))
             .when(number == front, F.col(f"remainder_{c}"))
             .otherwise(zero())
         )
     installments = _expand(funded.withColumns(fronts).withColumns(remainders))
-    return installments.withColumns(paid).withColumn("installment_settled_flag", _is_paid_up())
+    return installments.withColumns(paid).withColumn("installment_settled_flag", is_paid_up())
 
 
 def build_paid(funded: DataFrame) -> DataFrame:
@@ -138,17 +139,20 @@ def build_serviced(
     return SCHEDULE.conform(_with_overdue(_expand_paid(funded), as_of, penalty_multiplier))
 
 
+def penalty(days: Column, multiplier: Decimal = PENALTY_MULTIPLIER) -> Column:
+    """The interest on an installment's unpaid principal for so many days, at a multiple of the loan's rate."""
+    unpaid = F.col("due_principal") - F.col("paid_principal")
+    return divided(unpaid * F.col("interest_rate") * F.lit(multiplier) * days, DAYS_PER_YEAR)
+
+
 def _with_overdue(installments: DataFrame, as_of: date, penalty_multiplier: Decimal) -> DataFrame:
     """Set the overdue flag, days and penalty. Unpaid interest alone never makes an installment overdue."""
-    unpaid = F.col("due_principal") - F.col("paid_principal")
-    days = F.datediff(F.lit(as_of), "due_date")
-    overdue = F.col("installment_overdue_flag")
-    penalty = divided(unpaid * F.col("interest_rate") * F.lit(penalty_multiplier) * days, DAYS_PER_YEAR)
+    days, overdue = F.datediff(F.lit(as_of), "due_date"), F.col("installment_overdue_flag")
     is_late = (days > 0) & F.expr("paid_principal < due_principal AND NOT installment_settled_flag")
     return installments.withColumn("installment_overdue_flag", is_late).withColumns(
         {
             "overdue_days": F.when(overdue, days).otherwise(0),
-            "overdue_interest_due": F.when(overdue, penalty).otherwise(zero()),
+            "overdue_interest_due": F.when(overdue, penalty(days, penalty_multiplier)).otherwise(zero()),
         }
     )
 
@@ -160,18 +164,21 @@ def allocate(schedule: DataFrame, pools: DataFrame) -> DataFrame:
     """
     earlier = Window.partitionBy("loan_id").orderBy("installment_no").rowsBetween(Window.unboundedPreceding, -1)
     settled = F.col("installment_settled_flag")
-
-    def applied(component: str) -> Column:
-        pool, gap = F.col(f"{component}_pool"), F.col(f"due_{component}") - F.col(f"paid_{component}")
-        claim = F.when(~settled & (pool > 0) & (gap > 0), gap)
-        return share_of_pool(pool, or_zero(F.sum(claim).over(earlier)), or_zero(claim))
-
+    cents, applied, paid = {}, {}, {}
+    for c in COMPONENTS:
+        pool, gap, share = F.col(f"{c}_pool"), F.col(f"due_{c}") - F.col(f"paid_{c}"), F.col(f"cents_{c}")
+        claim = F.when(~settled & (pool > 0) & (gap > 0), to_cents(gap)).otherwise(0)
+        cents[f"cents_{c}"] = share_of_pool(or_zero(pool), or_zero(F.sum(claim).over(earlier)), claim)
+        applied[f"applied_{c}"] = F.when(share > 0, from_cents(share)).otherwise(zero())
+        paid[f"paid_{c}"] = (F.col(f"paid_{c}") + F.col(f"applied_{c}")).cast(MONEY)
+    pools_in_cents = pools.withColumns({f"{c}_pool": to_cents(F.col(f"{c}_pool")) for c in COMPONENTS})
     return (
-        payments.with_pools(schedule, pools)
-        .withColumns({f"applied_{c}": applied(c) for c in COMPONENTS})
-        .withColumns({f"paid_{c}": (F.col(f"paid_{c}") + F.col(f"applied_{c}")).cast(MONEY) for c in COMPONENTS})
-        .withColumn("installment_settled_flag", F.when(received_anything(), _is_paid_up()).otherwise(settled))
-        .select(*schedule.columns, "applied_principal", "applied_interest")
+        schedule.join(pools_in_cents, "loan_id", "left")
+        .withColumns(cents)
+        .withColumns(applied)
+        .withColumns(paid)
+        .withColumn("installment_settled_flag", F.when(received_anything(), is_paid_up()).otherwise(settled))
+        .select(*schedule.columns, *applied)
     )
 
 

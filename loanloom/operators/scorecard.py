@@ -124,9 +124,10 @@ def fit(loans: DataFrame, held_out: Column | None = None) -> Scorecard | None:
     if not (learned.bad_count and learned.good_count):
         return None
     size = learned.bad_count + learned.good_count
-    weight = size / (2 * F.when(F.col("is_bad") == 1, learned.bad_count).otherwise(learned.good_count).cast("double"))
+    class_size = F.when(F.col("is_bad") == 1, learned.bad_count).otherwise(learned.good_count)
+    examples = _with_vectors(features.model_inputs(loans.where(training)), learned)
     # MLlib averages the loss where the objective above sums it, hence the penalty of 1 / size.
-    model = LogisticRegression(
+    regression = LogisticRegression(
         labelCol="is_bad",
         weightCol="weight",
         regParam=1 / size,
@@ -134,7 +135,8 @@ def fit(loans: DataFrame, held_out: Column | None = None) -> Scorecard | None:
         family="binomial",
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
-    ).fit(_with_vectors(features.model_inputs(loans.where(training)), learned).select("features", "is_bad", weight.alias("weight")))
+    )
+    model = regression.fit(examples.select("features", "is_bad", (size / 2 / class_size).alias("weight")))
     terms = [Term(**vars(scale), coefficient=float(value)) for scale, value in zip(learned.scales, model.coefficients)]
     intercept = Term(INTERCEPT, 0.0, 1.0, model.intercept - sum(term.effect(0.0) for term in terms))
     return Scorecard(replace(t, coefficient=round(t.coefficient, COEFFICIENT_PLACES)) for t in (intercept, *terms))

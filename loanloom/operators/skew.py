@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loanloom.functions.money import or_zero
-from loanloom.runtime import materialize_counted, parallelism
+from loanloom.runtime import materialize_measured, parallelism
 
 # A key is hot from about HOT_SIGHTINGS / HOT_SAMPLE_FRACTION rows. Only the heaviest are listed, so a key
 # that is left out holds less than 1 / MAX_HOT_KEYS of the rows and takes the ordinary path.
@@ -27,6 +27,8 @@ SAMPLES_PER_SLICE = 20
 # One task sorts this many rows in less time than cutting them into slices takes.
 MAX_UNSLICED_ROWS = 100_000
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 SLOT = "_slot"
 
 
@@ -77,6 +79,20 @@ class HotKeys:
         return self.deal(rows, spread_by).join(self.replicate(lookup), self.join_columns, how).drop(SLOT)
 
 
+def join_short_list(
+    rows: DataFrame, listed: DataFrame, column: str, how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join a large table, without its copies of rows, to a list that should be short, such as unknown loans.
+
+    The list is computed and measured first. If it is short, it is broadcast, and the rows that the join
+    drops are never shuffled. Otherwise the join is salted.
+    """
+    stored, size = materialize_measured(listed, F.octet_length(F.to_json(F.struct("*"))))
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), column, how).distinct()
+    return HotKeys.find(rows, column).join(rows.distinct(), stored, how, spread_by)
+
+
 def running_totals(
     frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **amounts: Column
 ) -> DataFrame:
@@ -86,7 +102,8 @@ def running_totals(
     task. So unless the rows are counted to be few, they are cut into ordered slices of about equal size, a
     window runs inside each slice, and a group that continues from earlier slices adds what it gathered there.
     """
-    rows, count = materialize_counted(frame.withColumns({name: or_zero(v) for name, v in amounts.items()}))
+    summands = frame.withColumns({name: or_zero(amount) for name, amount in amounts.items()})
+    rows, count = materialize_measured(summands, size=F.lit(1))
 
     def summed_within(*partition: str) -> dict[str, Column]:
         so_far = Window.partitionBy(*partition).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
@@ -95,39 +112,40 @@ def running_totals(
     if count <= MAX_UNSLICED_ROWS:
         return rows.withColumns(summed_within(*group_by))
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, count, F.struct(*group_by, *order_by)))
-    group = F.struct(*group_by).alias("_group")
-    earlier = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _in_slices(rows.withColumn("_group", F.struct(*group_by)), order_by, count)
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(*group_by, "_slice")
+        sliced.where("_group_is_cut")
+        .groupBy("_group", "_slice")
         .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select("_slice", group, *[F.sum(name).over(earlier).alias(f"_carry_{name}") for name in amounts])
-        .dropna()
+        .select("_group", "_slice", *[F.sum(name).over(earlier).alias(f"_carry_{name}") for name in amounts])
     )
-    # Only the first group of a slice can have begun earlier, so there are at most MAX_PARTS carries.
+    # A cut passes through one group, so there are at most two carries for each of the MAX_PARTS slices.
     return (
         sliced.withColumns(summed_within("_slice", *group_by))
-        .select("*", group)
+        .withColumn("_group", F.struct(*group_by))
         .join(F.broadcast(carries), ["_slice", "_group"], "left")
         .withColumns({name: F.col(name) + or_zero(f"_carry_{name}") for name in amounts})
         .select(*rows.columns)
     )
 
 
-def _slice_number(rows: DataFrame, count: int, sort_key: Column) -> Column:
-    """A number that rises with the sort key, found by binary search among sampled cut points.
+def _in_slices(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """Add a ``_slice`` number that rises with group and order, and whether the ``_group_is_cut`` at its edges.
 
-    The cut points enter the plan as a constant, so a retried task sends each row to the same slice.
+    Rows find their slice by binary search among sampled cut points. These enter the plan as a constant, so
+    a retried task sends each row to the same slice.
     """
-    slices = _part_count(rows)
-    keys = rows.select(sort_key.alias("key"))
-    sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)
-    evenly = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
+    slices, key, number = _part_count(rows), F.col("_key"), F.col("_slice")
+    keyed = rows.withColumn("_key", F.struct("_group", *order_by))
+    sample = keyed.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
+    evenly = F.filter(F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
     cuts_as_text = sample.agg(F.to_json(F.slice(evenly, 1, slices - 1))).first()[0]
-    cuts = F.from_json(F.lit(cuts_as_text), ArrayType(keys.schema["key"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
-
-    steps = F.lit([1 << bit for bit in reversed(range((slices - 1).bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance)
+    cuts = F.from_json(F.lit(cuts_as_text), ArrayType(keyed.schema["_key"].dataType))
+
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = number + (1 << bit)
+        sliced = sliced.withColumn("_slice", F.when(F.get(cuts, further - 1) <= key, further).otherwise(number))
+    edge_groups = [F.get(cuts, edge)["_group"] for edge in (number - 1, number)]
+    return sliced.withColumn("_group_is_cut", F.col("_group").isin(*edge_groups))

@@ -13,7 +13,7 @@ from loanloom.operators import constraints, gate, reconciliation
 from loanloom.operators.frames import stack
 from loanloom.policy import SOFT, STRONG
 from loanloom.runtime import concurrently, materialize
-from loanloom.sources.csv_tables import read_csv, write_csv
+from loanloom.sources.csv_tables import read_csv
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import CORE_TABLES, INCOMING, LEDGER, LOANS, PAYMENTS, SCHEDULE, TRANSFERS, Table
 
@@ -56,9 +56,13 @@ AUDIT_RULES = {
     "V-005": AuditRule(STRONG, gate.DUPLICATE_IN_BATCH, (INCOMING,), gate.repeated_ids),
     "V-006": AuditRule(STRONG, gate.DUPLICATE_WITH_HISTORY, (INCOMING, LOANS), _already_booked),
     "V-007": AuditRule(STRONG, reconciliation.ACCOUNTING_IMBALANCE, (LEDGER,), reconciliation.imbalances_by_loan),
-    "V-008": AuditRule(STRONG, reconciliation.SCHEDULE_PRINCIPAL_MISMATCH, (LOANS, SCHEDULE), reconciliation.principal_mismatches),
+    "V-008": AuditRule(
+        STRONG, reconciliation.SCHEDULE_PRINCIPAL_MISMATCH, (LOANS, SCHEDULE), reconciliation.principal_mismatches
+    ),
     "V-009": AuditRule(STRONG, reconciliation.MISSING_CHARGE_OFF_AMOUNT, (LOANS,), reconciliation.missing_charge_offs),
-    "V-010": AuditRule(STRONG, reconciliation.TRANSFER_PRICE_EXCEEDS_FACE, (TRANSFERS,), reconciliation.sales_without_discount),
+    "V-010": AuditRule(
+        STRONG, reconciliation.TRANSFER_PRICE_EXCEEDS_FACE, (TRANSFERS,), reconciliation.sales_without_discount
+    ),
     "V-101": AuditRule(SOFT, gate.MISSING_OPTIONAL_FIELD, (INCOMING,), _without_region),
     "V-102": AuditRule(SOFT, reconciliation.MISSING_OVERDUE_INTEREST, (SCHEDULE,), reconciliation.missing_penalties),
 }
@@ -99,11 +103,17 @@ def reconcile(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
 
 def export_core_csv(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export the five core tables as CSV, and return the control totals of the files as read back."""
-    data, output = Folder(spark, data_dir), Folder(spark, output_dir)
+    data = Folder(spark, data_dir)
+    output = data.apart(output_dir)
 
     def round_trip(table: Table) -> DataFrame:
-        path = output.location(table.name, "csv")
-        write_csv(data.read(table), path)
+        path = output.write_csv(table.name, data.read(table))
         return constraints.control_totals(table, read_csv(spark, path, table))
 
     return stack(concurrently(spark, [partial(round_trip, table) for table in CORE_TABLES]))
+
+
+def export_outputs_csv(spark: SparkSession, data_dir: str, output_dir: str, tables: Sequence[str]) -> None:
+    """Export tables that other jobs wrote, such as accepted, rejected or quality_metrics, as CSV."""
+    data, output = Folder(spark, data_dir), Folder(spark, output_dir)
+    concurrently(spark, [partial(output.write_csv, name, spark.read.parquet(data.location(name))) for name in tables])

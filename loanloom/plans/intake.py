@@ -1,6 +1,5 @@
 """Jobs that take in deliveries: validate batches, ingest raw files, and book what was accepted."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from loanloom.operators.frames import stack
 from loanloom.operators.gate import REJECTED, Gate
 from loanloom.runtime import concurrently, materialize
 from loanloom.sources import deliveries, schemas
-from loanloom.sources.csv_tables import write_csv
 from loanloom.sources.folders import Folder, Runs, read_table
 
 MALFORMED_LINES = "malformed_lines"
@@ -38,22 +36,26 @@ def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str
     """
     gate, output = Gate(), Folder(spark, output_dir)
     judged = materialize(_judge(spark, gate, incoming_path, history_path))
-    rejected = F.col("validation_status") == REJECTED
-    tables = {
-        schemas.ACCEPTED.name: (gate.accepted, ~rejected),
-        # Rejections are few, so they are gathered into a few files and not left one sliver per task and batch.
-        schemas.REJECTED.name: (lambda rows: gate.rejected(rows).hint("rebalance", "batch_date"), rejected),
-        schemas.ERROR_LOG.name: (gate.error_log, rejected | F.col("has_soft_warning")),
+    is_rejected = F.col("validation_status") == REJECTED
+    fills = {
+        schemas.ACCEPTED.name: ~is_rejected,
+        schemas.REJECTED.name: is_rejected,
+        schemas.ERROR_LOG.name: is_rejected | F.col("has_soft_warning"),
     }
-    # One row per calendar day on which a batch came.
-    batches = judged.groupBy("batch_date").agg(*[F.bool_or(feeds).alias(n) for n, (_, feeds) in tables.items()]).collect()
+    # One row per calendar day on which a batch came, telling which tables get any of its rows.
+    batches = judged.groupBy("batch_date").agg(*[F.bool_or(test).alias(name) for name, test in fills.items()]).collect()
 
-    def replace(name: str) -> DataFrame:
-        rows_of, _ = tables[name]
-        emptied = tuple(batch.batch_date for batch in batches if not batch[name])
-        return output.replace_partitions(name, rows_of(judged), "batch_date", emptied)
+    def replace(table: schemas.Table, rows: DataFrame) -> DataFrame:
+        emptied = [batch.batch_date for batch in batches if not batch[table.name]]
+        return output.replace_partitions(table.name, rows, "batch_date", emptied)
 
-    return GateOutputs(*concurrently(spark, [partial(replace, name) for name in tables]))
+    writes = [
+        lambda: replace(schemas.ACCEPTED, gate.accepted(judged)),
+        # Rejections are few, so they are gathered into a few files and not left one sliver per task and batch.
+        lambda: replace(schemas.REJECTED, gate.rejected(judged).hint("rebalance", "batch_date")),
+        lambda: replace(schemas.ERROR_LOG, gate.error_log(judged)),
+    ]
+    return GateOutputs(*concurrently(spark, writes))
 
 
 def export_error_log(spark: SparkSession, incoming_path: str, history_path: str, output_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def export_error_log(spark: SparkSession, incoming_path: str, history_path: str,
     log = gate.error_log(_judge(spark, gate, incoming_path, history_path))
     ordered = materialize(log.orderBy("batch_date", "log_position"))
     in_file_order = ordered.sortWithinPartitions("batch_date", "log_position")
-    write_csv(in_file_order, Folder(spark, output_dir).location(schemas.ERROR_LOG.name, "csv"), ("batch_date",))
+    Folder(spark, output_dir).write_csv(schemas.ERROR_LOG.name, in_file_order, ["batch_date"])
     return ordered
 
 
@@ -118,26 +120,29 @@ def onboard_loans(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     data, runs, gate = Folder(spark, data_dir), Runs(spark, output_dir), Gate()
     loans = (runs.latest() or data).read(schemas.LOANS)
     screened = materialize(onboarding.screen(gate.judge(data.read(schemas.INCOMING), loans)))
-
+    judged = screened.drop("loan", "obstacle")
     with runs.new() as run:
-
-        def report_rejections() -> None:
-            judged = screened.drop("loan", "obstacle")
-            run.write_all({schemas.REJECTED.name: gate.rejected(judged), schemas.ERROR_LOG.name: gate.error_log(judged)})
-
-        def book() -> DataFrame:
-            new_loans = materialize(onboarding.bookable(screened, loans))
-            schedule = schedules.build(new_loans)
-            legs = ledger.entries(ledger.booking_transactions(new_loans, schedule), data.read(schemas.ACCOUNTS))
-            written = run.write_all(
-                {
-                    schemas.LEDGER.name: legs,
-                    schemas.SCHEDULE.name: schedule,
-                    schemas.LOANS.name: stack([loans, schemas.LOANS.conform(new_loans)]),
-                    "quarantine": onboarding.unbookable(screened, new_loans),
-                }
-            )
-            return onboarding.booking_totals(new_loans, written[schemas.SCHEDULE.name], written[schemas.LEDGER.name])
-
-        totals, _ = concurrently(spark, [book, report_rejections])
+        totals, *_ = concurrently(
+            spark,
+            [
+                lambda: _book(run, screened, loans, data.read(schemas.ACCOUNTS)),
+                lambda: run.write(schemas.REJECTED.name, gate.rejected(judged)),
+                lambda: run.write(schemas.ERROR_LOG.name, gate.error_log(judged)),
+            ],
+        )
     return onboarding.with_outcome(screened, totals).select("row_index", "loan_id", "outcome", *totals.columns[1:])
+
+
+def _book(run: Folder, screened: DataFrame, loans: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Write the new loans with their schedules and legs, quarantine the rest, and total what was written."""
+    new_loans = materialize(onboarding.bookable(screened, loans))
+    schedule = schedules.build(new_loans)
+    written = run.write_all(
+        {
+            schemas.LEDGER.name: ledger.entries(ledger.booking_transactions(new_loans, schedule), accounts),
+            schemas.SCHEDULE.name: schedule,
+            schemas.LOANS.name: stack([loans, schemas.LOANS.conform(new_loans)]),
+            "quarantine": onboarding.unbookable(screened, new_loans),
+        }
+    )
+    return onboarding.booking_totals(new_loans, written[schemas.SCHEDULE.name], written[schemas.LEDGER.name])

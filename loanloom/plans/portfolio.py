@@ -1,11 +1,8 @@
 """The job that analyses the core book."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import delinquency, portfolio, quality
-from loanloom.runtime import concurrently
 from loanloom.sources import filesystem
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import ERROR_LOG, LOANS, PAYMENTS, SCHEDULE, TRANSFERS
@@ -19,23 +16,18 @@ def analyse_portfolio(spark: SparkSession, data_dir: str, output_dir: str, error
     data, output = Folder(spark, data_dir), Folder(spark, output_dir)
     loans = data.read(LOANS)
     details = {
-        "monthly_repayments": (portfolio.monthly_repayments, data.read(PAYMENTS)),
-        "overdue_aging": (delinquency.overdue_aging, data.read(SCHEDULE)),
-        "transfer_summary": (portfolio.transfer_summary, data.read(TRANSFERS)),
-        "value_histograms": (portfolio.histograms, loans),
-        "term_distribution": (portfolio.term_distribution, loans),
-        "status_distribution": (portfolio.status_distribution, loans),
-        "vintage_status": (portfolio.vintage_status, loans),
-        "region_exposure": (portfolio.region_exposure, loans),
-        "source_comparison": (portfolio.source_comparison, loans),
+        "monthly_repayments": portfolio.monthly_repayments(data.read(PAYMENTS)),
+        "overdue_aging": delinquency.overdue_aging(data.read(SCHEDULE)),
+        "transfer_summary": portfolio.transfer_summary(data.read(TRANSFERS)),
+        "value_histograms": lambda: portfolio.histograms(loans),
+        "term_distribution": portfolio.term_distribution(loans),
+        "status_distribution": portfolio.status_distribution(loans),
+        "vintage_status": portfolio.vintage_status(loans),
+        "region_exposure": portfolio.region_exposure(loans),
+        "source_comparison": portfolio.source_comparison(loans),
     }
     if error_log_path and filesystem.exists(spark, error_log_path):
-        details["issues_by_code"] = (quality.issues_by_code, read_table(spark, error_log_path, ERROR_LOG))
-
-    def write(name: str) -> DataFrame:
-        analysis, source = details[name]
-        return output.write(name, analysis(source))
-
-    written = dict(zip(details, concurrently(spark, [partial(write, name) for name in details])))
+        details["issues_by_code"] = quality.issues_by_code(read_table(spark, error_log_path, ERROR_LOG))
+    written = output.write_all(details)
     sources = ("term_distribution", "overdue_aging", "monthly_repayments", "transfer_summary")
     return output.write("headline", portfolio.headline(loans, *[written[name] for name in sources]))

@@ -1,15 +1,11 @@
 """Jobs that train, evaluate and apply the default scorecard."""
 
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.labels import constant_rows
 from loanloom.operators import evaluation, features, scorecard
 from loanloom.operators.scorecard import Scorecard
-from loanloom.runtime import concurrently
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import LOANS, SCORECARD
 
@@ -17,16 +13,6 @@ SCORED_PORTFOLIO = "scored_portfolio"
 COEFFICIENTS = "coefficients"
 
 
-class _Holdout(NamedTuple):
-    model: Scorecard | None
-    is_test: Column
-
-
-def _fit_with_holdout(loans: DataFrame) -> _Holdout:
-    is_test = features.holdout_condition(loans)
-    return _Holdout(scorecard.fit(loans, held_out=is_test), is_test)
-
-
 def standardize_features(spark: SparkSession, loans_path: str, output_dir: str) -> DataFrame:
     """Save each feature's mean and scale over the complete loans, and return these loans' scaled values."""
     loans = read_table(spark, loans_path, LOANS)
@@ -59,10 +45,13 @@ def evaluate_holdout(spark: SparkSession, loans_path: str) -> DataFrame:
     The measures are null if either set lacks a class.
     """
     loans = read_table(spark, loans_path, LOANS)
-    model, is_test = _fit_with_holdout(loans)
+    is_test = features.holdout_condition(loans)
+    model = scorecard.fit(loans, held_out=is_test)
     measures = evaluation.auc_and_confusion(scorecard.score(loans.where(is_test), model).dropna(subset="default_prob"))
     sizes = F.struct(
-        F.count("*").alias("model_rows"), F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("test_rows")
+        F.count("*").alias("model_rows"),
+        F.count_if(~is_test).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
     )
     return measures.withColumn("sizes", loans.where(features.is_complete()).agg(sizes).scalar()).select(
         "sizes.*", *[F.when(F.isnotnull("auc"), F.col(name)).alias(name) for name in measures.columns]
@@ -72,7 +61,8 @@ def evaluate_holdout(spark: SparkSession, loans_path: str) -> DataFrame:
 def score_portfolio(spark: SparkSession, loans_path: str, scorecard_path: str, output_dir: str) -> DataFrame:
     """Score and grade every loan with a stored scorecard, and write the result."""
     model = Scorecard.from_table(read_table(spark, scorecard_path, SCORECARD))
-    return Folder(spark, output_dir).write(SCORED_PORTFOLIO, scorecard.score(read_table(spark, loans_path, LOANS), model))
+    scored = scorecard.score(read_table(spark, loans_path, LOANS), model)
+    return Folder(spark, output_dir).write(SCORED_PORTFOLIO, scored)
 
 
 def train_and_score(spark: SparkSession, loans_path: str, output_dir: str) -> DataFrame:
@@ -81,19 +71,21 @@ def train_and_score(spark: SparkSession, loans_path: str, output_dir: str) -> Da
     If the training loans lack a class, probabilities and grades are null and the model has no rows.
     """
     loans, output = read_table(spark, loans_path, LOANS), Folder(spark, output_dir)
-    model, is_test = _fit_with_holdout(loans)
+    is_test = features.holdout_condition(loans)
+    model = scorecard.fit(loans, held_out=is_test)
     scored = output.write(SCORED_PORTFOLIO, scorecard.score(loans, model))
     model = model or Scorecard([])
     graded = scored.dropna(subset="default_prob")
     tested = graded.where(is_test)
-    reports = {
-        "holdout_metrics": lambda: evaluation.auc_and_confusion(tested),
-        "holdout_roc_curve": lambda: evaluation.roc_curve(tested),
-        "holdout_class_report": lambda: evaluation.classification_report(evaluation.confusion(tested)),
-        "calibration": lambda: evaluation.calibration(graded),
-        "grade_summary": lambda: evaluation.grade_summary(graded),
-        SCORECARD.name: lambda: model.to_table(spark),
-        COEFFICIENTS: lambda: model.ranking(spark),
-    }
-    concurrently(spark, [partial(lambda name: output.write(name, reports[name]()), name) for name in reports])
+    output.write_all(
+        {
+            "holdout_metrics": lambda: evaluation.auc_and_confusion(tested),
+            "holdout_roc_curve": lambda: evaluation.roc_curve(tested),
+            "holdout_class_report": evaluation.classification_report(evaluation.confusion(tested)),
+            "calibration": lambda: evaluation.calibration(graded),
+            "grade_summary": evaluation.grade_summary(graded),
+            SCORECARD.name: model.to_table(spark),
+            COEFFICIENTS: model.ranking(spark),
+        }
+    )
     return scored

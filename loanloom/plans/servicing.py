@@ -1,7 +1,6 @@
 """Jobs that service loans: boarded ones from scratch, and the core book onwards from its last close."""
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.operators import ledger, lifecycle, payments, schedules
 from loanloom.operators.frames import stack
 from loanloom.operators.payments import PAYMENT_ID
-from loanloom.runtime import concurrently, materialize
+from loanloom.runtime import materialize
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import (
     ACCOUNTS,
@@ -35,8 +34,8 @@ def service_loans(spark: SparkSession, data_dir: str, output_dir: str, as_of: da
     Each step reads the tables that the steps before it wrote. The output is a core book in its own right,
     which the audit, portfolio and risk jobs can read.
     """
-    data, output = Folder(spark, data_dir), Folder(spark, output_dir)
-    boarded = data.read(BOARDED_LOANS)
+    data = Folder(spark, data_dir)
+    output, boarded = data.apart(output_dir), data.read(BOARDED_LOANS)
     attempts = output.write(PAYMENTS.name, payments.of_loans(data.read(PAYMENT_FEED), boarded))
     pools = payments.pools(attempts.where(payments.is_applicable()))
     schedule = output.write(SCHEDULE.name, schedules.build_serviced(boarded, pools, as_of))
@@ -50,14 +49,14 @@ def service_loans(spark: SparkSession, data_dir: str, output_dir: str, as_of: da
 def build_general_ledger(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> DataFrame:
     """Write the complete ledger of the boarded loans up to a date, without the other four tables."""
     data = Folder(spark, data_dir)
-    boarded = data.read(BOARDED_LOANS)
+    output, boarded = data.apart(output_dir), data.read(BOARDED_LOANS)
     received = materialize(payments.of_loans(data.read(PAYMENT_FEED).where(payments.is_applicable()), boarded))
     # Expanding a loan again is cheaper than storing its installments, so only the pools are kept.
     schedule = schedules.build_serviced(boarded, materialize(payments.pools(received)), as_of)
     loans = materialize(lifecycle.assign_status(boarded, lifecycle.standing(schedule)))
     transfers = lifecycle.price_transfers(loans, data.read(OFFERS))
     entries = ledger.entries(ledger.all_transactions(loans, schedule, received, transfers), data.read(ACCOUNTS))
-    return Folder(spark, output_dir).write(LEDGER.name, entries)
+    return output.write(LEDGER.name, entries)
 
 
 def merge_payment_feed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -71,21 +70,20 @@ def merge_payment_feed(spark: SparkSession, data_dir: str, output_dir: str) -> D
     screened = materialize(payments.screen_feed(data.read(PAYMENT_FEED), known_loans))
     merged = payments.merge((runs.latest() or data).read(PAYMENTS), screened.where(F.isnull("reason")))
     with runs.new() as run:
-        return run.write_all({PAYMENTS.name: merged, "quarantine": screened.where(F.isnotnull("reason"))})[PAYMENTS.name]
-
+        written = run.write_all({PAYMENTS.name: merged, "quarantine": screened.where(F.isnotnull("reason"))})
+    return written[PAYMENTS.name]
 
-class _Allocation(NamedTuple):
-    schedule: DataFrame
-    applied_payments: DataFrame
 
+def _allocate_unseen(data: Folder, previous: Folder | None) -> tuple[DataFrame, DataFrame]:
+    """Apply the feed's payments that neither the core book nor an earlier run has seen.
 
-def _allocate_unseen(data: Folder, previous: Folder | None) -> _Allocation:
-    """Apply the feed's payments that neither the core book nor an earlier run has seen."""
+    Returns the schedule, and the IDs of all the feed's payments that it now contains.
+    """
     applied_before = previous.read(APPLIED_PAYMENTS) if previous else None
     seen = stack([data.read(PAYMENTS), applied_before])
     new = materialize(payments.unseen(payments.applicable_amounts(data.read(PAYMENT_FEED)), seen))
     schedule = schedules.allocate((previous or data).read(SCHEDULE), payments.pools(new))
-    return _Allocation(schedule, stack([applied_before, new.select(PAYMENT_ID)]))
+    return schedule, stack([applied_before, new.select(PAYMENT_ID)])
 
 
 def allocate_new_payments(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -94,9 +92,9 @@ def allocate_new_payments(spark: SparkSession, data_dir: str, output_dir: str) -
     A run completes its schedule together with the IDs of the payments in it, so none is applied twice.
     """
     runs = Runs(spark, output_dir)
-    allocation = _allocate_unseen(Folder(spark, data_dir), runs.latest())
+    schedule, applied = _allocate_unseen(Folder(spark, data_dir), runs.latest())
     with runs.new() as run:
-        written = run.write_all({SCHEDULE.name: allocation.schedule, APPLIED_PAYMENTS.name: allocation.applied_payments})
+        written = run.write_all({SCHEDULE.name: schedule, APPLIED_PAYMENTS.name: applied})
     return (
         written[SCHEDULE.name]
         .where(schedules.received_anything())
@@ -120,10 +118,11 @@ def roll_forward(spark: SparkSession, data_dir: str, output_dir: str, as_of: dat
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
     previous = runs.latest()
     loans = (previous or data).read(LOANS)
-    allocation = _allocate_unseen(data, previous)
-    aged = SCHEDULE.conform(schedules.age(allocation.schedule, loans, as_of))
+    schedule, applied = _allocate_unseen(data, previous)
+    aged = SCHEDULE.conform(schedules.age(schedule, loans, as_of))
     with runs.new() as run:
-        written = run.write_all({SCHEDULE.name: aged, APPLIED_PAYMENTS.name: allocation.applied_payments})
-        changes = run.write("status_changes", lifecycle.status_changes(loans, lifecycle.standing(written[SCHEDULE.name])))
+        written = run.write_all({SCHEDULE.name: aged, APPLIED_PAYMENTS.name: applied})
+        standings = lifecycle.standing(written[SCHEDULE.name])
+        changes = run.write("status_changes", lifecycle.status_changes(loans, standings))
         run.write(LOANS.name, lifecycle.apply_changes(loans, changes))
     return changes

@@ -38,7 +38,8 @@ def _not_negative(names: str) -> dict[str, str]:
 _CHECKS = {
     "loan_transactions": LOAN_CHECKS,
     "repayment_schedule": _not_negative(
-        "due_principal paid_principal due_interest paid_interest overdue_days overdue_interest_due overdue_interest_paid"
+        "due_principal paid_principal due_interest paid_interest"
+        " overdue_days overdue_interest_due overdue_interest_paid"
     ),
     "repayment_transactions": {
         "repayment_total_amount": "repayment_total_amount > 0",
@@ -133,7 +134,8 @@ WHERE face_value <> 0
 UNION
 SELECT 'INELIGIBLE_TRANSFER', 'loan_transfers', transfer_id, loan_id
 FROM loan_transfers JOIN loan_transactions USING (loan_id)
-WHERE NOT (transfer_type = 'NPL' AND loan_status = 'written_off' OR transfer_type = 'ABS' AND loan_status = 'defaulted')"""
+WHERE NOT (transfer_type = 'NPL' AND loan_status = 'written_off'
+           OR transfer_type = 'ABS' AND loan_status = 'defaulted')"""
 
 TABLE_CENSUS = """
 SELECT 'loan_transactions' AS table_name, loan_status AS category, count(*) AS row_count

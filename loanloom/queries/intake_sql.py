@@ -150,7 +150,8 @@ _CELLS = ",\n".join(
 READ_INCOMING_FILES = rf"""
 WITH files AS (
     SELECT file_name,
-           list_filter(string_split_regex(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n'), lambda l: l <> '') AS lines
+           list_filter(string_split_regex(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n'), lambda l: l <> '')
+               AS lines
     FROM incoming_files
 ), raw AS (
     SELECT file_name, generate_subscripts(lines, 1) AS line_no,

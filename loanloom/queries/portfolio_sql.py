@@ -17,7 +17,8 @@ def _bucket(days: str, beyond: str = "120+ DPD") -> str:
 VALUE_HISTOGRAMS = union_all(
     f"""
 WITH units AS (SELECT ({column}::DECIMAL(25,4) * 10000)::HUGEINT AS v FROM loan_transactions),
-span AS (SELECT min(v) AS low, max(v) - min(v) AS width, if(min(v) = max(v), 1, {bins}) AS n FROM units HAVING count(*) > 0),
+span AS (SELECT min(v) AS low, max(v) - min(v) AS width, if(min(v) = max(v), 1, {bins}) AS n
+         FROM units HAVING count(*) > 0),
 bins AS (SELECT *, unnest(generate_series(1, n))::INTEGER AS bin_no FROM span)
 SELECT '{measure}' AS measure, bin_no, (low + width * (bin_no - 1) / n) / {per_unit} AS lower_edge,
        (low + width * bin_no / n) / {per_unit} AS upper_edge,
@@ -47,14 +48,17 @@ WITH dated AS (
     SELECT month, unnest((SELECT list(DISTINCT loan_status) FROM dated)) AS loan_status
     FROM (SELECT DISTINCT month FROM dated)
 )
-SELECT month, loan_status, count(loan_id) AS loan_count FROM grid LEFT JOIN dated USING (month, loan_status) GROUP BY ALL"""
+SELECT month, loan_status, count(loan_id) AS loan_count
+FROM grid LEFT JOIN dated USING (month, loan_status) GROUP BY ALL"""
 
 VINTAGE_LOSS_CURVES = f"""
 WITH aged AS (
-    SELECT *, unnest(generate_series(0, date_diff('month', transaction_date, DATE '2026-03-31')))::INTEGER AS months_on_book
+    SELECT *, unnest(generate_series(0, date_diff('month', transaction_date, DATE '2026-03-31')))::INTEGER
+                  AS months_on_book
     FROM loan_transactions
 ), marked AS (
-    SELECT *, loan_status = 'written_off' AND date_diff('month', transaction_date, charge_off_date) <= months_on_book AS lost
+    SELECT *, loan_status = 'written_off'
+              AND date_diff('month', transaction_date, charge_off_date) <= months_on_book AS lost
     FROM aged
 )
 SELECT {month("transaction_date")} AS vintage, months_on_book, {total("disbursement_amount")} AS disbursed,
@@ -95,7 +99,8 @@ WITH buckets AS (
     SELECT aging_bucket, count(loan_id) AS installment_count, {total("due_principal")} AS overdue_principal,
            {total("overdue_interest_due")} AS overdue_interest
     FROM (SELECT unnest(['1-30 DPD', '31-60 DPD', '61-90 DPD', '91-120 DPD', '120+ DPD']) AS aging_bucket)
-    LEFT JOIN (SELECT *, {_bucket("overdue_days")} AS aging_bucket FROM repayment_schedule WHERE installment_overdue_flag)
+    LEFT JOIN (SELECT *, {_bucket("overdue_days")} AS aging_bucket
+               FROM repayment_schedule WHERE installment_overdue_flag)
     USING (aging_bucket) GROUP BY aging_bucket
 )
 SELECT *, if(sum(overdue_principal) OVER () > 0, 100 * overdue_principal::DOUBLE / sum(overdue_principal) OVER (), 0)
@@ -140,7 +145,8 @@ FROM {_PAYMENTS} LEFT JOIN loan_transactions USING (loan_id) GROUP BY loan_statu
 COLLECTION_RATE = f"""
 SELECT *, {rounded("100 * total_collected", "total_due", _PERCENT)} AS collection_rate_pct
 FROM (
-    SELECT loan_status, count(DISTINCT loan_id) AS loan_count, {total("paid_principal + paid_interest")} AS total_collected,
+    SELECT loan_status, count(DISTINCT loan_id) AS loan_count,
+           {total("paid_principal + paid_interest")} AS total_collected,
            {total("due_principal + due_interest")} AS total_due
     FROM repayment_schedule JOIN loan_transactions USING (loan_id) GROUP BY loan_status
 )"""

@@ -65,6 +65,16 @@ def missing_overdue_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.missing_penalties(*tables(spark, data_dir, SCHEDULE))
 
 
+def schedule_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing installments, flags that disagree with amounts, and penalties that do not follow the formula."""
+    return reconciliation.schedule_contradictions(*tables(spark, data_dir, SCHEDULE, LOANS))
+
+
+def status_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statuses and charge-offs that the stored schedule does not bear out."""
+    return reconciliation.status_contradictions(*tables(spark, data_dir, LOANS, SCHEDULE))
+
+
 def repayment_exceeds_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that repay more principal than the loan still owed."""
     return reconciliation.payments_beyond_balance(*tables(spark, data_dir, LOANS, PAYMENTS))

@@ -1,7 +1,8 @@
 """The results of the reconciliation queries, stated in DuckDB SQL."""
 
 from loanloom.queries.intake_sql import DUPLICATE_DISBURSEMENT_IDS, ERRORS, FIRST_MISSING_FIELD
-from loanloom.queries.shared_sql import total, union_all
+from loanloom.queries.servicing_sql import standing_of
+from loanloom.queries.shared_sql import rounded, total, union_all
 
 _SUCCESSFUL = "(SELECT DISTINCT * FROM repayment_transactions WHERE payment_status = 'successful')"
 
@@ -10,7 +11,8 @@ SELECT loan_id, disbursement_amount, scheduled AS scheduled_principal_total,
        (scheduled - disbursement_amount)::DECIMAL(25,2) AS principal_difference,
        coalesce(abs(scheduled - disbursement_amount) > 0.01, false) AS beyond_tolerance
 FROM loan_transactions
-LEFT JOIN (SELECT loan_id, {total("due_principal")} AS scheduled FROM repayment_schedule GROUP BY loan_id) USING (loan_id)
+LEFT JOIN (SELECT loan_id, {total("due_principal")} AS scheduled FROM repayment_schedule GROUP BY loan_id)
+USING (loan_id)
 WHERE scheduled IS DISTINCT FROM disbursement_amount"""
 
 SCHEDULE_PRINCIPAL_MISMATCH = f"""
@@ -70,6 +72,32 @@ MISSING_OVERDUE_INTEREST = _findings(
     "overdue_interest_due",
 )
 
+_PENALTY = rounded("(due_principal - paid_principal)::DECIMAL(25,2) * interest_rate * 1.5 * overdue_days", "365")
+
+SCHEDULE_INTEGRITY_AUDIT = f"""
+WITH installments AS (FROM repayment_schedule LEFT JOIN loan_transactions USING (loan_id))
+SELECT loan_id, installment_no, 'SETTLED_FLAG_MISMATCH' AS error_code FROM installments
+WHERE installment_settled_flag <> (paid_principal >= due_principal AND paid_interest >= due_interest)
+UNION SELECT loan_id, installment_no, 'OVERDUE_FLAG_MISMATCH' FROM installments
+WHERE installment_overdue_flag <> (overdue_days > 0)
+UNION SELECT loan_id, installment_no, 'PENALTY_MISMATCH' FROM installments
+WHERE installment_overdue_flag AND overdue_interest_due <> {_PENALTY}
+UNION SELECT loan_id, NULL, 'LOAN_FLAG_MISMATCH' FROM installments
+QUALIFY loan_overdue_flag <> bool_or(installment_overdue_flag) OVER (PARTITION BY loan_id)
+UNION SELECT loan_id, NULL, 'INSTALLMENTS_INCOMPLETE' FROM installments GROUP BY loan_id, term_months
+HAVING list(installment_no ORDER BY installment_no) <> generate_series(1, coalesce(term_months, count(*)))"""
+
+STATUS_CONSISTENCY_AUDIT = union_all(
+    f"""SELECT loan_id, '{field}' AS field, l.{field}::VARCHAR AS stored_value, s.{implied}::VARCHAR AS implied_value
+        FROM loan_transactions l JOIN ({standing_of("FROM repayment_schedule")}) s USING (loan_id)
+        WHERE l.{field} IS DISTINCT FROM s.{implied}"""
+    for field, implied in [
+        ("loan_status", "new_status"),
+        ("charge_off_date", "charge_off_date"),
+        ("charge_off_amount", "charge_off_amount"),
+    ]
+)
+
 REPAYMENT_EXCEEDS_BALANCE = f"""
 SELECT *, least(repayment_principal, cumulative_principal - disbursement_amount)::DECIMAL(15,2) AS excess_principal
 FROM (

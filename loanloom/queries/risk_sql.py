@@ -27,7 +27,8 @@ SELECT loan_id, 1 / (1 + exp(-coalesce(z, 0))) AS default_prob,
 FROM {loans} LEFT JOIN odds USING (loan_id)"""
 
 
-_REGIONS = "(SELECT coalesce(list(DISTINCT region ORDER BY region), [])[2:] FROM loan_transactions WHERE region NOT NULL)"
+_REGIONS = """(
+SELECT coalesce(list(DISTINCT region ORDER BY region), [])[2:] FROM loan_transactions WHERE region IS NOT NULL)"""
 
 RISK_FEATURES = f"""
 SELECT loan_id, ({IS_BAD})::INTEGER AS is_bad, disbursement_amount::DOUBLE AS disbursement_amount,
@@ -58,11 +59,14 @@ FROM loan_transactions JOIN ({scores_of("loan_transactions")}) USING (loan_id)""
 
 ROC_CURVE = f"""
 WITH steps AS (
-    SELECT round(default_prob::DECIMAL(38,20), 8)::DECIMAL(9,8) AS threshold, sum(is_bad) AS bad, sum(1 - is_bad) AS good
+    SELECT round(default_prob::DECIMAL(38,20), 8)::DECIMAL(9,8) AS threshold,
+           sum(is_bad) AS bad, sum(1 - is_bad) AS good
     FROM ({SCORE_PORTFOLIO}) GROUP BY threshold
 )
-SELECT row_number() OVER down AS point_no, threshold, (sum(bad) OVER down)::BIGINT AS tp, (sum(good) OVER down)::BIGINT AS fp,
-       sum(bad) OVER down / nullif(sum(bad) OVER (), 0) AS tpr, sum(good) OVER down / nullif(sum(good) OVER (), 0) AS fpr
+SELECT row_number() OVER down AS point_no, threshold,
+       (sum(bad) OVER down)::BIGINT AS tp, (sum(good) OVER down)::BIGINT AS fp,
+       sum(bad) OVER down / nullif(sum(bad) OVER (), 0) AS tpr,
+       sum(good) OVER down / nullif(sum(good) OVER (), 0) AS fpr
 FROM steps WINDOW down AS (ORDER BY threshold DESC)
 UNION ALL SELECT 0, NULL, 0, 0, 0, 0"""
 

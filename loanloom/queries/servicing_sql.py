@@ -61,7 +61,8 @@ FROM (
 )"""
 
 
-def _standing_of(schedule: str) -> str:
+def standing_of(schedule: str) -> str:
+    """The status and charge-off that follow from each loan's installments."""
     return f"""
 SELECT loan_id, new_status, max_overdue_days, if(new_status = 'written_off', lost_on, NULL) AS charge_off_date,
        if(new_status = 'written_off', loss, NULL)::DECIMAL(15,2) AS charge_off_amount
@@ -87,13 +88,14 @@ FROM (
 )"""
 
 _PAID_SCHEDULE = f"""(
-SELECT * REPLACE ({_PAID_UP} AS installment_settled_flag) FROM ({_allocation_of(f"({BUILD_SCHEDULE})", _APPLICABLE)}))"""
+SELECT * REPLACE ({_PAID_UP} AS installment_settled_flag)
+FROM ({_allocation_of(f"({BUILD_SCHEDULE})", _APPLICABLE)}))"""
 
 SERVICED_SCHEDULE = _aging_of(_PAID_SCHEDULE, "boarded_loans")
 
 ASSIGN_LOAN_STATUS = f"""
 SELECT loan_id, coalesce(new_status, loan_status) AS loan_status, max_overdue_days, charge_off_date, charge_off_amount
-FROM boarded_loans LEFT JOIN ({_standing_of(SERVICED_SCHEDULE)}) USING (loan_id)"""
+FROM boarded_loans LEFT JOIN ({standing_of(SERVICED_SCHEDULE)}) USING (loan_id)"""
 
 PRICE_TRANSFERS = f"""
 WITH for_sale AS (
@@ -132,7 +134,7 @@ FROM ({_aging_of("repayment_schedule", "loan_transactions")})"""
 
 ROLL_FORWARD_CORE_BOOK = f"""
 SELECT loan_id, loan_status AS old_status, new_status, s.charge_off_date, s.charge_off_amount
-FROM loan_transactions JOIN ({_standing_of(_aging_of(_UPDATED_SCHEDULE, "loan_transactions"))}) s USING (loan_id)
+FROM loan_transactions JOIN ({standing_of(_aging_of(_UPDATED_SCHEDULE, "loan_transactions"))}) s USING (loan_id)
 WHERE loan_status <> new_status"""
 
 PAYMENT_INSTALLMENT_TRACE = f"""

@@ -14,8 +14,8 @@ def stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming record's verdict when the IDs accepted in earlier batches count as history."""
     output = Folder(spark, scratch_dir(spark))
     wait_for(intake.start_gate(spark, *paths(spark, data_dir, INCOMING, LOANS), output.path))
-    verdicts = intake.GateTables(output).verdicts()
-    return verdicts.select("row_index", "batch_date", "disbursement_id", "validation_status", "has_soft_warning", "in_history")
+    columns = ("row_index", "batch_date", "disbursement_id", "validation_status", "has_soft_warning", "in_history")
+    return intake.GateTables(output).verdicts().select(*columns)
 
 
 def stream_loan_booking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # IDs share their first bytes and so sort slowly; hash joins replace the sort where partitions fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job has more stages than the default cache has room for, and code compiled anew starts out slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,11 +62,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows in the same pass."""
+def materialize_measured(frame: DataFrame, size: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and sum a size over the rows in the same pass."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(frame.observe(observation, F.sum(size).alias("size")))
+    return stored, observation.get["size"] or 0
 
 
 def parallelism(spark: SparkSession) -> int:

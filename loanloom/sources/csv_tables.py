@@ -12,17 +12,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A quoted cell may span lines, so one task must read a whole file. This keeps that task small.
-ROWS_PER_FILE = 2_000_000
-
-
-def write_csv(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a frame as CSV files, replacing the table or, if it is partitioned, the partitions written."""
-    (
-        frame.write.mode("overwrite")
-        .options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="dynamic")
-        .partitionBy(*partition_by)
-        .csv(path)
-    )
+ROWS_PER_FILE = 1_000_000
+CSV_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name the same place."""
+    first, second = (system.makeQualified(location) for system, location in (_locate(spark, p) for p in (path, other)))
+    return first.equals(second)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
     system, location = _locate(spark, folder)

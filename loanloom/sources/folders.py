@@ -1,6 +1,6 @@
 """Folders of named tables. Inputs and outputs share one layout, so one job's output can feed the next."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.runtime import concurrently
 from loanloom.sources import filesystem
-from loanloom.sources.csv_tables import read_csv
+from loanloom.sources.csv_tables import CSV_WRITE_OPTIONS, read_csv
 from loanloom.sources.schemas import Table
 
 
@@ -45,7 +45,14 @@ class Folder:
                 return self.location(table.name, extension)
         raise FileNotFoundError(f"{self.path} holds neither {table.name}.parquet nor {table.name}.csv.")
 
+    def apart(self, path: str) -> "Folder":
+        """Another folder, for outputs that are named like this folder's tables and must not replace them."""
+        if filesystem.is_same(self.spark, self.path, path):
+            raise ValueError(f"The output would replace the tables in {self.path}. Choose another folder.")
+        return Folder(self.spark, path)
+
     def read(self, table: Table) -> DataFrame:
+        """A table, with its declared schema."""
         return read_table(self.spark, self.find(table), table)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
@@ -53,12 +60,25 @@ class Folder:
         frame.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(self.location(name))
         return self._read_like(name, frame)
 
-    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables at the same time."""
-        writes = [partial(self.write, name, frame) for name, frame in frames.items()]
-        return dict(zip(frames, concurrently(self.spark, writes)))
+    def write_all(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Replace several independent tables at the same time.
+
+        Pass a function for a frame whose construction already runs Spark jobs, so that these overlap too.
+        """
+
+        def write(name: str) -> DataFrame:
+            frame = frames[name]
+            return self.write(name, frame if isinstance(frame, DataFrame) else frame())
+
+        return dict(zip(frames, concurrently(self.spark, [partial(write, name) for name in frames])))
+
+    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Replace a table's CSV form, or the partitions of it that the frame holds, and return its location."""
+        writer = frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.partitionBy(*partition_by).csv(self.location(name, "csv"))
+        return self.location(name, "csv")
 
-    def replace_partitions(self, name: str, frame: DataFrame, column: str, emptied: tuple = ()) -> DataFrame:
+    def replace_partitions(self, name: str, frame: DataFrame, column: str, emptied: Sequence = ()) -> DataFrame:
         """Replace the partitions for which a frame has rows, keep the others and return the whole table.
 
         The partitions of the values in ``emptied`` are replaced by a file with the columns and no rows.

@@ -40,6 +40,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.fields)
 
+    @property
+    def keys(self) -> dict[str, tuple[str, ...]]:
+        """The primary key and the further unique keys, by the names of their constraints."""
+        return {f"pk_{self.name}": self.primary_key, **self.unique}
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Give a frame exactly the declared columns, in order and typed.
 

@@ -92,13 +92,15 @@ class StepTable:
     folder: Folder
     name: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, step: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder.location(self.name)}/step={step}")
+        """Store what a step has produced."""
+        self._save(rows, step, "overwrite")
 
     def seed(self, rows: DataFrame) -> None:
         """Add rows that count as older than every step."""
-        rows.write.mode("append").parquet(f"{self.folder.location(self.name)}/step=-1")
+        self._save(rows, -1, "append")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all steps, or of those before a given one."""
@@ -110,6 +112,10 @@ class StepTable:
         newest = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("step")))
         return self._with_steps().withColumn("step", newest).where("step = 1").drop("step")
 
+    def _save(self, rows: DataFrame, step: int, mode: str) -> None:
+        writer = rows.write.mode(mode).options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
+        writer.parquet(f"{self.folder.location(self.name)}/step={step}")
+
     def _with_steps(self) -> DataFrame:
         spark, path = self.folder.spark, self.folder.location(self.name)
         written = [path] if filesystem.exists(spark, path) else []

@@ -17,9 +17,10 @@ class GateTables:
     """The tables that the streaming gate keeps in its output folder."""
 
     def __init__(self, output: Folder):
-        self.accepted = StepTable(output, ACCEPTED.name, f"{ACCEPTED.schema}, in_history boolean")
-        self.rejected = StepTable(output, REJECTED.name, f"{REJECTED.schema}, in_history boolean")
-        self.error_log = StepTable(output, ERROR_LOG.name, ERROR_LOG.schema)
+        by_batch = ["batch_date"]
+        self.accepted = StepTable(output, ACCEPTED.name, f"{ACCEPTED.schema}, in_history boolean", by_batch)
+        self.rejected = StepTable(output, REJECTED.name, f"{REJECTED.schema}, in_history boolean", by_batch)
+        self.error_log = StepTable(output, ERROR_LOG.name, ERROR_LOG.schema, by_batch)
         self.history = StepTable(output, "accepted_ids", "disbursement_id string")
 
     def verdicts(self) -> DataFrame:

@@ -74,7 +74,9 @@ def current_schedule(spark: SparkSession, output_dir: str) -> DataFrame:
     return _schedule_table(spark, output_dir).current(["loan_id"])
 
 
-def start_daily_collections(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = Pace()) -> list[StreamingQuery]:
+def start_daily_collections(
+    spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = Pace()
+) -> list[StreamingQuery]:
     """Keep collections and failure rates per payment day. :func:`current_daily_collections` reads them."""
     table = _daily_table(spark, output_dir)
     feed = pace.read(spark, feed_path, PAYMENT_FEED)

@@ -46,7 +46,8 @@ def _typed(value, kind: str):
 def arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a table's declared types. Dates and amounts may be given as text."""
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
-    return pa.Table.from_pylist([{f.name: _typed(row.get(f.name), f.type) for f in table.fields} for row in rows], schema)
+    typed = [{field.name: _typed(row.get(field.name), field.type) for field in table.fields} for row in rows]
+    return pa.Table.from_pylist(typed, schema)
 
 
 def frame(spark, table: Table, rows: Iterable[Mapping]):
@@ -166,16 +167,26 @@ CHART = [
     for code in ("1002", "1301", "1311", "1320", "1321", "4610", "4611", "7111", "7120")
 ]
 
-_AWKWARD_TEXT = ["", " ", 'a "b", c', "line\nbreak", "cr\r\nlf", "back\\slash\\", "#note", " padded ", "é" * 70, "😀" * 5]
+_AWKWARD_TEXT = ["", " ", 'a "b", c', "line\nbreak", "cr\r\nlf", "back\\slash\\", "#note", " padded "]
+_AWKWARD_TEXT += ["é" * 70, "😀" * 5]
 _AWKWARD_CELLS = {
     "loan_id": [None, "", "\N{EM SPACE}", "LN1", "NEW7", "NEW8", "L" * 21],
-    "disbursement_id": [None, "", " ", "DISB20250131000001", "DISB20250131000002\n", "DISB" + "１" * 14, "DISB" + "0" * 14],
+    "disbursement_id": [
+        *(None, "", " ", "DISB20250131000002\n", "DISB" + "１" * 14),
+        *("DISB20250131000001", "DISB" + "0" * 14),
+    ],
     "customer_id": [None, "\t", "C" * 3000],
     "source_system": [None, "", "Partner_Platform", "internal_core ", "partner_platform"],
     "transaction_date": [None, "2025-02-30", "2025-2-3", " 2024-02-29\t", "2025-01-01T00:00"],
     "accounting_date": ["\xa0", "2025-02", "20250101", "2024-02-29 "],
-    "disbursement_amount": [None, "", "\t", "0", "-0.0", "+7.", ".5", "1e4", "0.004", "0.005", "1e13", "7500d", "NaN", "1_0"],
-    "interest_rate": [None, "\N{IDEOGRAPHIC SPACE}", "0", "0.36", "0.36004", "3.6e-1", "0.360000000000000000001", "0.00004", "100", "inf"],
+    "disbursement_amount": [
+        *(None, "", "\t", "7500d", "NaN", "1_0"),
+        *("0", "-0.0", "+7.", ".5", "1e4", "0.004", "0.005", "1e13"),
+    ],
+    "interest_rate": [
+        *(None, "\N{IDEOGRAPHIC SPACE}", "inf"),
+        *("0", "0.36", "0.36004", "3.6e-1", "0.360000000000000000001", "0.00004", "100"),
+    ],
     "term_months": [None, "0", "-6", "+1", " 120 ", "12.0", "2147483648"],
     "loan_status": ["", "ACTIVE", "written_off"],
     "region": [None, "", " " * 7, "Calif.", "😀" * 5],
@@ -265,6 +276,18 @@ def awkward_book(seed: int = 7, size: int = 90) -> dict[Table, list[dict]]:
             for suffix, (debit, credit) in sides.items()
         ]
 
+    def any_transfer(number: int) -> dict:
+        return transfer(
+            number,
+            face=mostly("1000", "0", "-1000"),
+            price=pick(["200", "200.10", "200.11", "1000", "1200"]),
+            discount=mostly("0.8", "1", "-0.2"),
+            loan_id=some_loan(),
+            transfer_date=day(),
+            transfer_type=pick(["NPL", "ABS", "npl"]),
+            counterparty=pick([None, *_AWKWARD_TEXT]),
+        )
+
     def any_record(number: int) -> dict:
         row = record(1000 + chance.randrange(3 * size), loan_id=f"NEW{chance.randrange(4 * size)}")
         row |= {"row_index": number * 7919 - 10**4, "batch_date": date(2025, 2 + number % 5, 1)}
@@ -277,8 +300,12 @@ def awkward_book(seed: int = 7, size: int = 90) -> dict[Table, list[dict]]:
 
         header = chance.sample([*schemas.LOAN_COLUMNS, "desk", "region"], k=mostly(13, 9))
         lines = [",".join(cell(row.get(name)) for name in header) for row in map(any_record, range(number))]
-        lines = [mostly(line, line + ",x", line.rpartition(",")[0], line + ',"cut ""off', "", " ", lines[0]) for line in lines]
-        content = pick(["", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]) + pick(["\n", "\r\n"]).join([",".join(header), *lines])
+        lines = [
+            mostly(line, line + ",x", line.rpartition(",")[0], line + ',"cut ""off', "", " ", lines[0])
+            for line in lines
+        ]
+        start, line_end = pick(["", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]), pick(["\n", "\r\n"])
+        content = start + line_end.join([",".join(header), *lines])
         return {"file_name": f"upload {number}.csv", "received_at": datetime(2025, 1, 1), "content": content}
 
     loans = [any_loan(number) for number in range(size)]
@@ -288,10 +315,23 @@ def awkward_book(seed: int = 7, size: int = 90) -> dict[Table, list[dict]]:
     posted = [
         *[row["disbursement_id"] for row in loans[::2]],
         *[f"PAY{number}" for number in range(0, 5 * size, 2)],
-        *[name for n in range(0, size, 3) for name in (f"ACCRUAL_LN{n}_01", f"OD_ACCRUAL_LN{n}_02", f"CHARGEOFF_LN{n}", f"TRF{n}")],
+        *[
+            pattern.format(number)
+            for number in range(0, size, 3)
+            for pattern in ("ACCRUAL_LN{}_01", "OD_ACCRUAL_LN{}_02", "CHARGEOFF_LN{}", "TRF{}")
+        ],
+    ]
+    feed = [row | {"loan_id": mostly(row["loan_id"], row["loan_id"], None)} for row in feed]
+    faultless_batch = record(999_999, row_index=2**62, batch_date="2026-06-01")
+    weights = [
+        ("intercept", 5, 0, -0.3),
+        ("interest_rate", 0.15, 0.1, 0.4),
+        ("monthly_payment", 400, 900, 0.2),
+        ("is_partner", 0.5, 0, 0.3),
+        ("region_NY", 0.3, 0.4, -0.2),
+        ("region_", 0, 1, 1),
+        ("shoe_size", 1, 2, 0.1),
     ]
-    weights = [("intercept", 5, 0, -0.3), ("interest_rate", 0.15, 0.1, 0.4), ("monthly_payment", 400, 900, 0.2)]
-    weights += [("is_partner", 0.5, 0, 0.3), ("region_NY", 0.3, 0.4, -0.2), ("region_", 0, 1, 1), ("shoe_size", 1, 2, 0.1)]
     return {
         schemas.LOANS: loans,
         schemas.SCHEDULE: [
@@ -301,20 +341,11 @@ def awkward_book(seed: int = 7, size: int = 90) -> dict[Table, list[dict]]:
         ],
         schemas.PAYMENTS: with_copies(payments),
         schemas.LEDGER: with_copies([row for transaction_id in posted for row in any_legs(transaction_id)]),
-        schemas.TRANSFERS: [
-            transfer(number, mostly("1000", "0", "-1000"), pick(["200", "200.10", "200.11", "1000", "1200"]), mostly("0.8", "1", "-0.2"))
-            | {
-                "loan_id": some_loan(),
-                "transfer_date": day(),
-                "transfer_type": pick(["NPL", "ABS", "npl"]),
-                "counterparty": pick([None, *_AWKWARD_TEXT]),
-            }
-            for number in range(size)
-        ],
-        schemas.INCOMING: [*map(any_record, range(8 * size)), record(999_999, row_index=2**62, batch_date="2026-06-01")],
+        schemas.TRANSFERS: [any_transfer(number) for number in range(size)],
+        schemas.INCOMING: [*map(any_record, range(8 * size)), faultless_batch],
         schemas.UPLOADS: [*map(any_upload, range(25)), any_upload(0) | {"file_name": "empty.csv", "content": ""}],
         schemas.BOARDED_LOANS: [any_loan(number) for number in range(size)],
-        schemas.PAYMENT_FEED: with_copies([row | {"loan_id": mostly(row["loan_id"], row["loan_id"], None)} for row in feed]),
+        schemas.PAYMENT_FEED: with_copies(feed),
         schemas.OFFERS: [
             offer(number, some_loan(), pick(["NPL", "ABS"]), mostly(pick(["0.5", "0.8125"]), None, "1", "-0.1"))
             | {"lag_days": mostly(30, None, -5), "counterparty": mostly(f"Buyer {number}", None)}

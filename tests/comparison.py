@@ -1,29 +1,23 @@
 """Compare a named query with the DuckDB SQL that stands beside it."""
 
 import importlib
-import inspect
 import math
-import pkgutil
 from pathlib import Path
 
 import duckdb
 
-from loanloom import queries
+from loanloom.queries.catalog import QUERIES
 
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer", "array<string>": "varchar[]", "array<int>": "integer[]"}
 
 
 def queries_with_sql() -> dict[str, tuple]:
     """Each query that has a statement, as ``name: (function, sql)``."""
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = importlib.import_module(module.name)
-            functions = inspect.getmembers(importlib.import_module(module.name.removesuffix("_sql")), inspect.isfunction)
-            for name, function in functions:
-                if not name.startswith("_") and hasattr(statements, name.upper()):
-                    found[name] = (function, getattr(statements, name.upper()))
-    return found
+    statements = {
+        name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+        for name, query in QUERIES.items()
+    }
+    return {name: (QUERIES[name], sql) for name, sql in statements.items() if sql}
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:

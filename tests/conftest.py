@@ -74,3 +74,4 @@ def small_keys_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "HOT_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_SIGHTINGS", 3)
     monkeypatch.setattr(skew, "MAX_UNSLICED_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)

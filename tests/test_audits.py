@@ -4,16 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from loanloom.operators import constraints, quality, reconciliation
+from loanloom.operators import quality, reconciliation
 from loanloom.operators.gate import Gate
 from loanloom.plans import audit, servicing
 from loanloom.queries import constraints as constraint_queries
 from loanloom.queries import reconciliation as reconciliation_queries
-from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import (
     ACCOUNTS,
     BOARDED_LOANS,
-    CORE_TABLES,
     INCOMING,
     LEDGER,
     LOANS,
@@ -35,9 +33,9 @@ def sound_dir(spark, tmp_path_factory) -> str:
         ACCOUNTS: CHART,
         INCOMING: [record(3)],
     }
-    folder = write_book(tmp_path_factory.mktemp("sound"), tables)
-    servicing.service_loans(spark, folder, folder, AS_OF)
-    return folder
+    inputs, book = (write_book(tmp_path_factory.mktemp(name), tables) for name in ("boarded", "sound"))
+    servicing.service_loans(spark, inputs, book, AS_OF)
+    return book
 
 
 @pytest.mark.parametrize(
@@ -75,7 +73,8 @@ def test_reconciliation_reports_ten_rows_of_each_failed_check(spark, awkward_dir
     verdict = audit.reconcile(spark, awkward_dir, out).collect()
     samples = spark.read.parquet(f"{out}/sample_failures.parquet")
     assert all(row.issue_count > 10 and len(row.sample_keys) == 10 and not row.all_passed for row in verdict)
-    assert rows_of(samples, "check_name", "row_key") == sorted((r.check_name, k) for r in verdict for k in r.sample_keys)
+    named = sorted((row.check_name, key) for row in verdict for key in row.sample_keys)
+    assert rows_of(samples, "check_name", "row_key") == named
 
 
 def test_one_cent_fails_the_exact_checks_but_passes_the_audit_rules(spark):
@@ -92,7 +91,8 @@ def test_one_cent_fails_the_exact_checks_but_passes_the_audit_rules(spark):
 
 
 def test_only_the_share_of_a_payment_beyond_the_balance_is_excess(spark):
-    paid = [payment("P1", "LN1", "9000", 0), payment("P2", "LN1", "1500", 0), payment("P0", "LN1", "7", 0, "2025-03-01")]
+    paid = [payment("P1", "LN1", "9000", 0), payment("P2", "LN1", "1500", 0)]
+    paid.append(payment("P0", "LN1", "7", 0, "2025-03-01"))
     copies = [payment("P9", "LN2", "10000", 0)] * 3
     excess = reconciliation.payments_beyond_balance(
         frame(spark, LOANS, [loan(1), loan(2)]), frame(spark, PAYMENTS, paid + copies)
@@ -103,11 +103,6 @@ def test_only_the_share_of_a_payment_beyond_the_balance_is_excess(spark):
     ]
 
 
-def test_orphans_are_the_same_when_there_are_too_many_to_broadcast(spark, awkward_dir, small_keys_are_hot):
-    book = {table: Folder(spark, awkward_dir).read(table) for table in CORE_TABLES}
-    assert rows_of(constraints.orphan_rows(book, max_broadcast=0)) == rows_of(constraints.orphan_rows(book)) != []
-
-
 def test_a_rate_exactly_at_its_ceiling_misses_the_target(spark):
     records = [record(0, loan_id=None), record(1, region=None), *map(record, range(2, 20))]
     loans, schedule, ledger = (frame(spark, table, []) for table in (LOANS, SCHEDULE, LEDGER))

@@ -32,3 +32,12 @@ def test_streaming_job_runs_until_it_has_caught_up(spark, awkward_dir, out):
     paths = ["--loans-path", data.find(BOARDED_LOANS), "--scorecard-path", data.find(SCORECARD)]
     cli.main(["stream-scoring", *paths, "--output-dir", out, "--files-per-step", "1"])
     assert Folder(spark, out).read(LOAN_SCORES).count() == data.read(BOARDED_LOANS).count()
+
+
+def test_named_query_is_kept_and_exported_as_csv(spark, awkward_dir, out):
+    cli.main(["query", "--name", "overdue_aging", "--data-dir", awkward_dir, "--output-dir", out])
+    cli.main(["export-outputs", "--data-dir", out, "--output-dir", out, "--tables", "overdue_aging"])
+    exported = spark.read.csv(f"{out}/overdue_aging.csv", header=True)
+    assert exported.count() == 5 and exported.columns[0] == "aging_bucket"
+    with pytest.raises(ValueError, match="Choose from"):
+        cli.main(["query", "--name", "nothing", "--data-dir", awkward_dir])

@@ -67,7 +67,7 @@ def test_numeric_text_is_judged_like_exact_decimals(spark):
         (text.to_int, {" +12 ": 12, "0" * 50 + "7": 7, "-2147483648": -(2**31), "2147483648": None, "12.0": None}),
         (
             text.to_date,
-            {" 2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-2-3": None, "2025-02": None, "0000-01-01": None},
+            {" 2024-02-29": date(2024, 2, 29), **dict.fromkeys(("2025-02-29", "2025-2-3", "2025-02", "0000-01-01"))},
         ),
     ],
     ids=["decimal", "int", "date"],
@@ -88,6 +88,15 @@ def test_quotients_are_rounded_once_and_half_away_from_zero(spark):
     assert [row[0] for row in rows.select(money.rounded_quotient(rows.top, rows.bottom)).collect()] == [*expected, None]
 
 
+def test_amounts_are_divided_exactly_even_by_the_largest_term(spark):
+    most = 2**31 - 1
+    pairs = [(Decimal("0.05"), 2), (Decimal("-0.05"), 2), (Decimal("9999999999999.99"), 7), (Decimal(1), -8)]
+    pairs += [(Decimal(most) / 200 + nudge * Decimal("1e-9"), most) for nudge in (-1, 0, 1)]
+    rows = spark.createDataFrame(pairs, "amount decimal(27,9), parts int")
+    expected = [(amount / parts).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount, parts in pairs]
+    assert [row[0] for row in rows.select(money.divided(rows.amount, rows.parts)).collect()] == expected
+
+
 def test_lines_split_like_the_csv_module(spark):
     lines = ["".join(parts) for size in range(1, 7) for parts in itertools.product('a," ', repeat=size)]
     lines.append('"' + 'long ""cell"", ' * 20_000 + '",\\')

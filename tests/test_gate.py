@@ -99,7 +99,10 @@ def test_every_copy_in_a_batch_fails_but_absent_ids_and_other_batches_do_not(spa
 
 def test_in_sequence_only_accepted_ids_become_history(spark):
     amounts = ["-1", "100", "100", "-1"]
-    records = [record(1, row_index=n, batch_date=f"2025-0{n + 2}-01", disbursement_amount=a) for n, a in enumerate(amounts)]
+    records = [
+        record(1, row_index=number, batch_date=f"2025-0{number + 2}-01", disbursement_amount=amount)
+        for number, amount in enumerate(amounts)
+    ]
     judged = judge(spark, records, in_sequence=True).withColumn("known", Gate().breaks(gate.DUPLICATE_WITH_HISTORY))
     assert rows_of(judged, "row_index", "validation_status", "known") == [
         (0, "rejected", False),
@@ -121,8 +124,10 @@ def test_users_can_change_the_cap_and_add_rules(spark):
 
 
 def test_a_loan_counts_as_corrected_only_by_a_later_batch(spark):
-    history = [("2025-02-01", "1"), ("2025-03-01", "-1"), ("2025-03-01", "1"), ("2025-04-01", "-1"), ("2025-05-01", "1")]
-    records = [record(n, loan_id="A", batch_date=day, disbursement_amount=a) for n, (day, a) in enumerate(history)]
+    records = [
+        record(number, loan_id="A", batch_date=f"2025-0{month}-01", disbursement_amount=amount)
+        for number, (month, amount) in enumerate([(2, "1"), (3, "-1"), (3, "1"), (4, "-1"), (5, "1")])
+    ]
     records += [record(7, loan_id="B", interest_rate="2"), record(8, loan_id=" "), record(9)]
     assert rows_of(quality.resubmissions(judge(spark, records))) == [
         ("A", "2025-03-01", 2, "2025-05-01", 61),

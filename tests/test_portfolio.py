@@ -33,14 +33,9 @@ def test_histogram_edges_belong_to_the_bin_above_and_a_constant_has_one_bin(spar
 
 
 def test_aging_buckets_close_at_the_top(spark):
-    schedule = frame(
-        spark,
-        SCHEDULE,
-        [
-            installment("LN1", days, "2025-02-28", 10, 1, paid_principal=4, overdue_days=days, installment_overdue_flag=days > 0)
-            for days in (0, 1, 30, 31, 120, 121)
-        ],
-    )
+    part_paid = installment("LN1", 1, "2025-02-28", 10, 1, paid_principal=4)
+    ages = [{"overdue_days": days, "installment_overdue_flag": days > 0} for days in (0, 1, 30, 31, 120, 121)]
+    schedule = frame(spark, SCHEDULE, [part_paid | age for age in ages])
     assert rows_of(delinquency.aging_buckets(schedule), "aging_bucket", "unpaid_principal") == [
         ("1-30 DPD", "12.00"),
         ("120+ DPD (Charge-off)", "6.00"),

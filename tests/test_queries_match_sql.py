@@ -30,7 +30,9 @@ def test_query_matches_its_sql(comparisons, name):
     assert row_count > 0 or book == "empty", "two empty results prove little"
 
 
-@pytest.mark.parametrize("sql", ["SELECT 2 AS n", "SELECT 1 AS m", "SELECT 1::BIGINT AS n", "SELECT 1 AS n FROM range(2)"])
+@pytest.mark.parametrize(
+    "sql", ["SELECT 2 AS n", "SELECT 1 AS m", "SELECT 1::BIGINT AS n", "SELECT 1 AS n FROM range(2)"]
+)
 def test_comparison_notices_other_values_names_types_and_counts(spark, empty_dir, sql):
     with pytest.raises(AssertionError):
         assert_matches_sql(spark.sql("SELECT 1 AS n"), sql, empty_dir)

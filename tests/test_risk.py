@@ -134,7 +134,7 @@ def test_jobs_end_on_an_empty_book(spark, empty_dir):
 def test_features_rank_by_size_and_then_by_name(spark):
     sizes = {"intercept": 9.0, "b": -0.5, "a": -0.5, "c": -0.7, "d": 0.0}
     ranking = Scorecard(Term(name, 0.0, 1.0, size) for name, size in sizes.items()).ranking(spark)
-    assert rows_of(ranking, "importance_rank", "feature") == [(None, "intercept"), (1, "c"), (2, "a"), (3, "b"), (4, "d")]
+    assert rows_of(ranking, "importance_rank", "feature") == [(None, "intercept"), *enumerate("cabd", 1)]
     assert rows_of(scorecard.strongest_features(ranking), "direction", "feature") == [("negative", "c")]
 
 

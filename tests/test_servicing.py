@@ -141,7 +141,8 @@ def test_best_usable_bid_wins_and_sales_are_numbered_by_loan(spark):
 def test_sales_post_a_loss_a_gain_or_neither(spark):
     sales = frame(spark, TRANSFERS, [transfer(n, "100", price, "0") for n, price in enumerate(("80", "100", "130"))])
     entries = ledger.entries(ledger.sales(sales), frame(spark, ACCOUNTS, CHART))
-    assert rows_of(entries.where(~F.col("account_code").isin("1002", "1301")), "entry_id", "account_name", "signed_amount") == [
+    differences = entries.where(~F.col("account_code").isin("1002", "1301"))
+    assert rows_of(differences, "entry_id", "account_name", "signed_amount") == [
         ("AE_TRF0_DR_LOSS", "Account 7120", "20.00"),
         ("AE_TRF2_CR_GAIN", None, "-30.00"),
     ]

@@ -43,6 +43,11 @@ def test_servicing_writes_a_book_that_reconciles_and_a_rerun_writes_the_same(spa
     assert rows_of(verdict, "issue_count", "passed", "all_passed", "sample_keys") == [(0, True, True, [])] * 4
 
 
+def test_servicing_refuses_to_replace_the_core_book_beside_its_inputs(spark, empty_dir):
+    with pytest.raises(ValueError, match="would replace"):
+        servicing.service_loans(spark, empty_dir, f"file://{empty_dir}/", AS_OF)
+
+
 def test_merge_upserts_quarantines_and_is_all_or_nothing(spark, tmp_path, out, stop_at):
     stored = [payment("P1", "LN1", "9", "1", repayment_overdue_interest="3"), payment("P2", "LN1", None, "1")]
     feed = [
@@ -92,8 +97,9 @@ def test_no_payment_is_allocated_twice(spark, tmp_path, out, stop_at):
 
 
 def test_roll_forward_writes_off_recovers_and_restarts_to_the_same_tables(spark, tmp_path, out, stop_at):
+    written_off = loan(1, loan_status="written_off", charge_off_date="2025-06-28", charge_off_amount="9")
     tables = {
-        LOANS: [loan(1, loan_status="written_off", charge_off_date="2025-06-28", charge_off_amount="9"), loan(2), loan(3)],
+        LOANS: [written_off, loan(2), loan(3)],
         SCHEDULE: [*TWO_INSTALLMENTS, installment("LN2", 1, "2025-03-31", "1333.34", "10")],
         PAYMENT_FEED: [payment("P1", "LN1", "200", "20")],
     }
@@ -106,7 +112,10 @@ def test_roll_forward_writes_off_recovers_and_restarts_to_the_same_tables(spark,
     with stop_at(LOANS.name):
         roll()
     changes, book = roll()
-    assert changes == [("LN1", "written_off", "closed", None, None), ("LN2", "active", "written_off", "2025-07-29", "1412.24")]
+    assert changes == [
+        ("LN1", "written_off", "closed", None, None),
+        ("LN2", "active", "written_off", "2025-07-29", "1412.24"),
+    ]
     assert [row[-4:] for row in book[0]] == [
         ("closed", "CA", None, None),
         ("written_off", "CA", "2025-07-29", "1412.24"),

@@ -6,7 +6,7 @@ import pytest
 
 from loanloom import runtime
 from loanloom.plans import audit
-from loanloom.sources.csv_tables import read_csv, write_csv
+from loanloom.sources.csv_tables import read_csv
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import ACCOUNTS, CORE_TABLES, LOANS, SCHEDULE
 from tests.books import frame, rows_of
@@ -21,10 +21,11 @@ def test_core_tables_survive_csv_cell_for_cell_and_a_rerun_replaces_the_export(s
 
 
 def test_text_that_troubles_csv_readers_survives(spark, out):
-    texts = ['"', '""', '"a', 'a"', '" "', "\r", "\n", "a\rb", "\r\n", "\\", '\\"', ",", "#", "\t", "NULL", "0010", "\0"]
+    texts = ['"', '""', '"a', 'a"', '" "', "\r", "\n", "a\rb", "\r\n", "\\", '\\"', ",", "#", "\t", "\0"]
+    texts += ["NULL", "0010"]
     accounts = frame(spark, ACCOUNTS, [dict.fromkeys(ACCOUNTS.columns, text) for text in texts] + [{}])
-    write_csv(accounts, out)
-    assert rows_of(read_csv(spark, out, ACCOUNTS)) == rows_of(accounts)
+    path = Folder(spark, out).write_csv("texts", accounts)
+    assert rows_of(read_csv(spark, path, ACCOUNTS)) == rows_of(accounts)
 
 
 def test_csv_matches_columns_by_name_and_defaults_only_absent_ones(spark, tmp_path):
