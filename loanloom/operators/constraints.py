@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import text
 from loanloom.functions.labels import tags
-from loanloom.functions.money import or_zero
 from loanloom.operators.frames import any_of, failed_checks, stack
 from loanloom.operators.skew import HotKeys, join_short_list
 from loanloom.sources.schemas import LEDGER, LOAN_FIELDS, LOANS, PAYMENTS, SCHEDULE, TRANSFERS, Field, Table
@@ -174,14 +173,13 @@ def control_totals(table: Table, rows: DataFrame) -> DataFrame:
     """
     as_number = {"string": "length({})", "boolean": "int({})", "date": "unix_date({})"}
 
-    def totals(field: Field) -> Column:
-        number = F.expr(as_number.get(field.type, "{}").format(field.name))
-        return F.struct(
-            *tags(column_name=field.name),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(field.name)).alias("null_count"),
-            or_zero(F.sum(number)).cast("decimal(38,4)").alias("control_total"),
-        )
+    def totals(field: Field) -> str:
+        number = as_number.get(field.type, "{}").format(field.name)
+        return f"""struct(
+            '{field.name}' AS column_name,
+            count(*) AS row_count,
+            count(*) - count({field.name}) AS null_count,
+            CAST(coalesce(sum({number}), 0) AS decimal(38,4)) AS control_total)"""
 
-    per_column = rows.agg(F.array(*map(totals, table.fields)).alias("columns"))
-    return per_column.select(*tags(table_name=table.name), F.inline("columns"))
+    per_column = rows.selectExpr(f"array({', '.join(map(totals, table.fields))}) AS totals")
+    return per_column.select(*tags(table_name=table.name), F.inline("totals"))

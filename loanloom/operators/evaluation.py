@@ -39,13 +39,19 @@ def _auc() -> Column:
     return _share_of_pairs(F.expr("bad * (good_so_far - good / 2)"))
 
 
+def _per_score(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """The ``bad`` and ``good`` loans at each distinct score, and the ``good_so_far`` up to it."""
+    counts = scored.groupBy(*group_by, "default_prob").agg(*_class_counts())
+    return running_totals(counts, group_by, ["default_prob"], good_so_far=F.col("good"))
+
+
+def _sizes_and_auc() -> list[Column]:
+    return [F.sum("bad").alias("bad_count"), F.sum("good").alias("good_count"), _auc().alias("auc")]
+
+
 def auc(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """The class sizes and the exact area under the ROC curve, which is null if a class is absent."""
-    counts = scored.groupBy(*group_by, "default_prob").agg(*_class_counts())
-    ranked = running_totals(counts, group_by, ["default_prob"], good_so_far=F.col("good"))
-    return ranked.groupBy(*group_by).agg(
-        F.sum("bad").alias("bad_count"), F.sum("good").alias("good_count"), _auc().alias("auc")
-    )
+    return _per_score(scored, group_by).groupBy(*group_by).agg(*_sizes_and_auc())
 
 
 def approximate_auc(scored: DataFrame, group_by: Sequence[str], tolerance: float = AUC_TOLERANCE) -> DataFrame:
@@ -61,12 +67,7 @@ def approximate_auc(scored: DataFrame, group_by: Sequence[str], tolerance: float
     estimates = materialize(
         bins.withColumn("good_so_far", F.sum("good").over(Window.partitionBy(*group_by).orderBy("bin")))
         .groupBy(*group_by)
-        .agg(
-            F.sum("bad").alias("bad_count"),
-            F.sum("good").alias("good_count"),
-            _auc().alias("auc"),
-            _share_of_pairs(F.expr("IF(is_mixed, bad * (good / 2), 0)")).alias("error_bound"),
-        )
+        .agg(*_sizes_and_auc(), _share_of_pairs(F.expr("IF(is_mixed, bad * (good / 2), 0)")).alias("error_bound"))
     )
     if estimates.where(F.col("error_bound") > tolerance).isEmpty():
         return estimates.drop("error_bound")
@@ -92,19 +93,26 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     return stack([curve, constant_rows(scored.sparkSession, [origin], schema)])
 
 
+def _confusion_columns(threshold: float) -> list[Column]:
+    """Aggregates over rows that each hold a score and the numbers of ``bad`` and ``good`` loans that have it."""
+    flagged = F.col("default_prob") >= threshold
+    cells = {"tn": ("good", ~flagged), "fp": ("good", flagged), "fn": ("bad", ~flagged), "tp": ("bad", flagged)}
+    count = {name: or_zero(F.sum(F.when(side, F.col(loans)))) for name, (loans, side) in cells.items()}
+    return [
+        *[count[name].alias(name) for name in cells],
+        _rate(count["tp"], count["tp"] + count["fp"]).alias("bad_precision"),
+        _rate(count["tp"], count["tp"] + count["fn"]).alias("bad_recall"),
+    ]
+
+
 def confusion(scored: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The four counts of the confusion matrix, with bad as positive, and that class's precision and recall."""
-    bad, flagged = F.col("is_bad") == 1, F.col("default_prob") >= threshold
-    cells = {"tn": ~bad & ~flagged, "fp": ~bad & flagged, "fn": bad & ~flagged, "tp": bad & flagged}
-    tp = F.col("tp")
-    return scored.agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()]).withColumns(
-        {"bad_precision": _rate(tp, tp + F.col("fp")), "bad_recall": _rate(tp, tp + F.col("fn"))}
-    )
+    return scored.selectExpr("default_prob", "is_bad AS bad", "1 - is_bad AS good").agg(*_confusion_columns(threshold))
 
 
 def auc_and_confusion(scored: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """One row with the exact ``auc`` and the columns of :func:`confusion`."""
-    return confusion(scored, threshold).select(auc(scored).select("auc").scalar().alias("auc"), "*")
+    return _per_score(scored).agg(_auc().alias("auc"), *_confusion_columns(threshold))
 
 
 def classification_report(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Composition and performance of the loan book.
 
-A figure over a whole table, such as a total or a leader, reaches the rows as a scalar subquery.
+A figure over a whole table, such as a total or a leader, reaches the rows as a scalar subquery. Groups that
+are compared in this way are stored first, so that the loans are read once.
 """
 
 from collections.abc import Sequence
@@ -17,10 +18,11 @@ from loanloom.functions.labels import constant_rows, tags
 from loanloom.functions.money import MONEY_TOTAL, or_zero, ratio, rounded_percent, total
 from loanloom.operators import payments
 from loanloom.operators.lifecycle import is_bad
+from loanloom.runtime import materialize
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 # An estimated percentile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 
 class Histogram(NamedTuple):
@@ -121,7 +123,7 @@ def approximate_quantiles(loans: DataFrame, percentiles: Sequence[int] = PERCENT
 
 def vintage_status(loans: DataFrame) -> DataFrame:
     """Loans per origination month and status, with a 0 wherever a month lacks a status that occurs."""
-    counts = (
+    counts = materialize(
         loans.where(F.isnotnull("transaction_date"))
         .groupBy(month_label("transaction_date").alias("month"), "loan_status")
         .agg(_loan_count())
@@ -169,7 +171,7 @@ def vintage_loss_curves(loans: DataFrame, through: date) -> DataFrame:
 
 def region_exposure(loans: DataFrame) -> DataFrame:
     """Exposure and bad-loan rate per region, marking the largest, the worst and the best one."""
-    regions = (
+    regions = materialize(
         loans.where(F.isnotnull("region"))
         .groupBy("region")
         .agg(_loan_count(), _exposure(), _share(is_bad()).alias("bad_rate"))
@@ -184,9 +186,8 @@ def region_exposure(loans: DataFrame) -> DataFrame:
 def source_comparison(loans: DataFrame) -> DataFrame:
     """Volume, loan size and bad-loan rate per channel, and the gap between partner and own lending."""
     source, bad_rate = F.col("source_system"), F.col("bad_rate")
-    sources = loans.groupBy(source).agg(
-        _loan_count(), _mean("disbursement_amount").alias("avg_amount"), _share(is_bad()).alias("bad_rate")
-    )
+    measures = [_loan_count(), _mean("disbursement_amount").alias("avg_amount"), _share(is_bad()).alias("bad_rate")]
+    sources = materialize(loans.groupBy(source).agg(*measures))
     partner, internal = (F.max(F.when(source == name, bad_rate)) for name in (policy.PARTNER, policy.INTERNAL))
     overall = _overall(
         sources,

@@ -84,11 +84,8 @@ class Scorecard:
     def ranking(self, spark: SparkSession) -> DataFrame:
         """Coefficients and odds ratios, the features ranked by absolute size. The intercept has no rank."""
         by_size = sorted((t for t in self.terms if t.feature != INTERCEPT), key=lambda t: -abs(t.coefficient))
-        ranks = {term.feature: rank for rank, term in enumerate(by_size, 1)}
-        rows = [
-            {**vars(term), "odds_ratio": exp(term.coefficient), "importance_rank": ranks.get(term.feature)}
-            for term in self.terms
-        ]
+        ranked = [*enumerate(by_size, 1), *[(None, term) for term in self.terms if term.feature == INTERCEPT]]
+        rows = [{**vars(term), "odds_ratio": exp(term.coefficient), "importance_rank": rank} for rank, term in ranked]
         return constant_rows(spark, rows, "feature string, coefficient double, odds_ratio double, importance_rank int")
 
 

@@ -23,11 +23,6 @@ class GateOutputs(NamedTuple):
     error_log: DataFrame
 
 
-def _judge(spark: SparkSession, gate: Gate, incoming_path: str, history_path: str) -> DataFrame:
-    incoming = read_table(spark, incoming_path, schemas.INCOMING)
-    return gate.judge(incoming, read_table(spark, history_path, schemas.LOANS))
-
-
 def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str, output_dir: str) -> GateOutputs:
     """Split incoming batches into accepted records, rejected records and an error log.
 
@@ -35,7 +30,8 @@ def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str
     others. Where a batch has nothing for a table, an empty partition replaces whatever it had before.
     """
     gate, output = Gate(), Folder(spark, output_dir)
-    judged = materialize(_judge(spark, gate, incoming_path, history_path))
+    incoming = read_table(spark, incoming_path, schemas.INCOMING)
+    judged = materialize(gate.judge(incoming, read_table(spark, history_path, schemas.LOANS)))
     is_rejected = F.col("validation_status") == REJECTED
     fills = {
         schemas.ACCEPTED.name: ~is_rejected,
@@ -46,8 +42,10 @@ def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str
     batches = judged.groupBy("batch_date").agg(*[F.bool_or(test).alias(name) for name, test in fills.items()]).collect()
 
     def replace(table: schemas.Table, rows: DataFrame) -> DataFrame:
-        emptied = [batch.batch_date for batch in batches if not batch[table.name]]
-        return output.replace_partitions(table.name, rows, "batch_date", emptied)
+        # With no batch at all, an empty partition without a date keeps the table's columns.
+        emptied = [batch.batch_date for batch in batches if not batch[table.name]] if batches else [None]
+        output.replace_partitions(table.name, rows, "batch_date", emptied)
+        return output.read(table)
 
     writes = [
         lambda: replace(schemas.ACCEPTED, gate.accepted(judged)),
@@ -62,12 +60,19 @@ def export_error_log(spark: SparkSession, incoming_path: str, history_path: str,
     """Write each batch's error log as CSV, for partners to correct and resubmit their records.
 
     A long log is written by many tasks; its files, taken by name, continue each other in log order.
+    A faultless batch gets a file with only the header.
     """
-    gate = Gate()
-    log = gate.error_log(_judge(spark, gate, incoming_path, history_path))
+    gate, incoming = Gate(), read_table(spark, incoming_path, schemas.INCOMING)
+    log = gate.error_log(gate.judge(incoming, read_table(spark, history_path, schemas.LOANS)))
     ordered = materialize(log.orderBy("batch_date", "log_position"))
-    in_file_order = ordered.sortWithinPartitions("batch_date", "log_position")
-    Folder(spark, output_dir).write_csv(schemas.ERROR_LOG.name, in_file_order, ["batch_date"])
+    all_batches, faulty = (rows.select("batch_date").distinct() for rows in (incoming, ordered))
+    Folder(spark, output_dir).replace_partitions(
+        schemas.ERROR_LOG.name,
+        ordered.sortWithinPartitions("batch_date", "log_position"),
+        "batch_date",
+        emptied=[batch.batch_date for batch in all_batches.subtract(faulty).collect()],
+        file_format="csv",
+    )
     return ordered
 
 

@@ -11,6 +11,8 @@ from loanloom.operators.frames import stack
 from loanloom.sources import filesystem, schemas
 from loanloom.sources.folders import Folder
 
+MONTHLY_MONITORING = "monthly_monitoring"
+
 _REJECTION_FINDINGS = {
     "high": "Rejections are high. Review the batch before anything downstream relies on it.",
     "some": "Some records were rejected. Return them to their source for correction.",
@@ -87,7 +89,8 @@ def _report_text(batch: Row, report_date: date) -> str:
 
 def monitor_month_end(spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> DataFrame:
     """Write fault and mismatch rates for every month before the run date's, replacing these months' rows."""
-    data = Folder(spark, data_dir)
+    data, output = Folder(spark, data_dir), Folder(spark, output_dir)
     inputs = map(data.read, (schemas.INCOMING, schemas.LOANS, schemas.SCHEDULE, schemas.LEDGER))
     months = quality.monthly_monitoring(*inputs, run_date)
-    return Folder(spark, output_dir).replace_partitions("monthly_monitoring", months, "month")
+    output.replace_partitions(MONTHLY_MONITORING, months, "month")
+    return output.read_like(MONTHLY_MONITORING, months)

@@ -18,6 +18,11 @@ POSTING_RULES = {
 }
 
 
+def current_ledger(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The core book's entries, and all that :func:`post_events` has appended to them in ``output_dir``."""
+    return stack([Folder(spark, data_dir).read(LEDGER), Runs(spark, output_dir).read_all(LEDGER.name)])
+
+
 def post_events(spark: SparkSession, data_dir: str, output_dir: str, transaction_type: str) -> DataFrame:
     """Append the events of one type that are not posted yet to the ledger, and return their legs.
 
@@ -28,7 +33,7 @@ def post_events(spark: SparkSession, data_dir: str, output_dir: str, transaction
         raise ValueError(f"The transaction type must be one of {', '.join(POSTING_RULES)}.")
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
     events, rule = POSTING_RULES[transaction_type]
-    posted = stack([data.read(LEDGER), runs.read_all(LEDGER.name)])
+    posted = current_ledger(spark, data_dir, output_dir)
     legs = ledger.entries(ledger.unposted(rule(data.read(events)), posted), data.read(ACCOUNTS))
     with runs.new() as run:
         return run.write(LEDGER.name, legs)

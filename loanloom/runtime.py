@@ -21,7 +21,7 @@ SESSION_DEFAULTS = {
     # IDs share their first bytes and so sort slowly; hash joins replace the sort where partitions fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job has more stages than the default cache has room for, and code compiled anew starts out slow.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

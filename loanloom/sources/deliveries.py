@@ -50,7 +50,10 @@ class Delivery:
 
 
 def from_uploads(uploads: DataFrame, skip: DataFrame | None = None) -> Delivery:
-    """Read files stored whole as ``(file_name, content)`` rows, except those named in ``skip``."""
+    """Read files stored whole as ``(file_name, content)`` rows, except those named in ``skip``.
+
+    One task splits a file, which the size of a cell bounds. Larger files belong in :func:`from_folder`.
+    """
     if skip is not None:
         uploads = uploads.join(skip, "file_name", "left_anti")
     content = F.col("content")
@@ -59,10 +62,8 @@ def from_uploads(uploads: DataFrame, skip: DataFrame | None = None) -> Delivery:
         "file_name",
         F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "").alias("lines"),
     )
-    lines = (
-        _with_layout(split, header=F.get("lines", 0))
-        .select("file_name", "width", "places", F.posexplode_outer("lines").alias("line_no", "line"))
-    )
+    files = _with_layout(split, header=F.get("lines", 0))
+    lines = files.select("file_name", "width", "places", F.posexplode_outer("lines").alias("line_no", "line"))
     return Delivery(uploads.select("file_name"), _parse(lines))
 
 

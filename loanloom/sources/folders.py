@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanloom.runtime import concurrently
 from loanloom.sources import filesystem
@@ -18,6 +18,12 @@ PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{name}": "false"
     for name in ("entry_id", "transaction_id", "repayment_transaction_id", "disbursement_id", "row_index")
 }
+_WRITE_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": CSV_WRITE_OPTIONS}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _replacing(frame: DataFrame, file_format: str) -> DataFrameWriter:
+    return frame.write.format(file_format).mode("overwrite").options(**_WRITE_OPTIONS[file_format])
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -34,15 +40,15 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def location(self, name: str, extension: str = "parquet") -> str:
+    def location(self, name: str, file_format: str = "parquet") -> str:
         """Where a table of this name and format belongs."""
-        return f"{self.path.rstrip('/')}/{name}.{extension}"
+        return f"{self.path.rstrip('/')}/{name}.{file_format}"
 
     def find(self, table: Table) -> str:
         """Where a table is: its Parquet form if there is one, else its CSV form."""
-        for extension in ("parquet", "csv"):
-            if filesystem.exists(self.spark, self.location(table.name, extension)):
-                return self.location(table.name, extension)
+        for file_format in ("parquet", "csv"):
+            if filesystem.exists(self.spark, self.location(table.name, file_format)):
+                return self.location(table.name, file_format)
         raise FileNotFoundError(f"{self.path} holds neither {table.name}.parquet nor {table.name}.csv.")
 
     def apart(self, path: str) -> "Folder":
@@ -57,8 +63,8 @@ class Folder:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table, and return it as written so that later steps do not compute it again."""
-        frame.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(self.location(name))
-        return self._read_like(name, frame)
+        _replacing(frame, "parquet").save(self.location(name))
+        return self.read_like(name, frame)
 
     def write_all(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time.
@@ -72,28 +78,29 @@ class Folder:
 
         return dict(zip(frames, concurrently(self.spark, [partial(write, name) for name in frames])))
 
-    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Replace a table's CSV form, or the partitions of it that the frame holds, and return its location."""
-        writer = frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-        writer.partitionBy(*partition_by).csv(self.location(name, "csv"))
+    def write_csv(self, name: str, frame: DataFrame) -> str:
+        """Replace a table's CSV form, and return its location."""
+        _replacing(frame, "csv").save(self.location(name, "csv"))
         return self.location(name, "csv")
 
-    def replace_partitions(self, name: str, frame: DataFrame, column: str, emptied: Sequence = ()) -> DataFrame:
-        """Replace the partitions for which a frame has rows, keep the others and return the whole table.
+    def replace_partitions(
+        self, name: str, frame: DataFrame, column: str, emptied: Sequence = (), file_format: str = "parquet"
+    ) -> None:
+        """Replace the partitions for which a frame has rows, and keep the others.
 
         The partitions of the values in ``emptied`` are replaced by a file with the columns and no rows.
         """
-        path = self.location(name)
-        filled = frame.write.mode("overwrite").options(**PARQUET_OPTIONS, partitionOverwriteMode="dynamic")
+        path = self.location(name, file_format)
+        filled = _replacing(frame, file_format).partitionBy(column).option("partitionOverwriteMode", "dynamic")
 
         def empty(value) -> None:
-            frame.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+            partition = f"{column}={_NULL_PARTITION if value is None else value}"
+            _replacing(frame.drop(column).limit(0), file_format).save(f"{path}/{partition}")
 
-        writes = [partial(filled.partitionBy(column).parquet, path), *[partial(empty, value) for value in emptied]]
-        concurrently(self.spark, writes)
-        return self._read_like(name, frame)
+        concurrently(self.spark, [partial(filled.save, path), *[partial(empty, value) for value in emptied]])
 
-    def _read_like(self, name: str, frame: DataFrame) -> DataFrame:
+    def read_like(self, name: str, frame: DataFrame) -> DataFrame:
+        """A table, with the columns of the frame from which it was written."""
         return self.spark.read.schema(frame.schema).parquet(self.location(name)).selectExpr(*frame.columns)
 
 

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions.money import MONEY, RATE
@@ -54,12 +53,8 @@ class Table:
         lacking = [c.name for c in self.fields if c.name not in present and c.required and c.default is None]
         if lacking:
             raise ValueError(f"{self.name} needs the columns {', '.join(lacking)}.")
-        return frame.select(
-            *[
-                (F.col(c.name) if c.name in present else F.lit(c.default)).cast(c.type).alias(c.name)
-                for c in self.fields
-            ]
-        )
+        fallbacks = {c.name: "NULL" if c.default is None else c.default for c in self.fields if c.name not in present}
+        return frame.selectExpr(*[f"CAST({fallbacks.get(c.name, c.name)} AS {c.type}) {c.name}" for c in self.fields])
 
 
 def _one_of(codes: Iterable[str]) -> str:

@@ -39,6 +39,19 @@ def test_faultless_batch_keeps_its_columns_scores_100_and_says_so(spark, tmp_pat
     assert "No issues were found." in Path(out, "quality-report-2025-02-01.md").read_text()
 
 
+def test_outputs_keep_their_columns_when_nothing_came_in(spark, tmp_path, out):
+    validate(spark, tmp_path / "nothing", [], out)
+    assert set(spark.read.parquet(f"{out}/error_log.parquet").columns) == set(ERROR_LOG.columns)
+    assert rows_of(validate(spark, tmp_path / "data", [record(1)], out).accepted, "batch_date") == [("2025-02-01",)]
+
+
+def test_exported_log_of_a_corrected_batch_is_only_a_header(spark, tmp_path, out):
+    for name, delivered in (("faulty", record(1, loan_id=None)), ("corrected", record(1))):
+        intake.export_error_log(spark, *gate_inputs(write_book(tmp_path / name, {INCOMING: [delivered]})), out)
+    (file,) = Path(out).rglob("part-*.csv")
+    assert file.read_text().splitlines() == [",".join(ERROR_LOG.columns[1:])]
+
+
 def test_report_shows_metrics_issues_and_findings(spark, tmp_path, out):
     validate(spark, tmp_path / "data", [record(1), record(1, row_index=2), record(3, region=None), record(4)], out)
     monitoring.monitor_quality(spark, out, out)

@@ -129,7 +129,8 @@ def test_rerun_posts_nothing(spark, awkward_dir, out, transaction_type):
     posted = posting.post_events(spark, awkward_dir, out, transaction_type).count()
     assert posted > 0
     assert posting.post_events(spark, awkward_dir, out, transaction_type).isEmpty()
-    assert Runs(spark, out).read_all(LEDGER.name).count() == posted
+    stored = Folder(spark, awkward_dir).read(LEDGER).count()
+    assert posting.current_ledger(spark, awkward_dir, out).count() == stored + posted
 
 
 def test_one_stored_leg_marks_its_transaction_as_posted(spark, tmp_path, out):
