@@ -25,7 +25,6 @@ CENSUS_CATEGORIES = {
     PAYMENTS: "payment_status",
     TRANSFERS: "transfer_type",
 }
-_MISFIT_NAMES = {"string": "TOO_LONG", "date": "NOT_A_DATE", "int": "NOT_AN_INTEGER"}
 
 
 def key_text(columns: Iterable[str]) -> Column:
@@ -109,23 +108,26 @@ def typed_cell(field: Field) -> Column:
     return F.when(~text.is_blank(cell), cell)
 
 
-def misfits(field: Field, typed: Column) -> Column:
-    """Whether a text cell does not fit its declaration, given its :func:`typed_cell`. Blank cells fit."""
+def _type_faults(field: Field) -> dict[str, Column]:
+    """The ways in which a cell that is not blank can fail to fit a field."""
     cell = F.col(field.name)
-    return (F.length(cell) > field.width if field.width else typed.isNull()) & ~text.is_blank(cell)
+    if field.width:
+        return {"TOO_LONG": F.length(cell) > field.width}
+    lost = typed_cell(field).isNull()
+    if field.type == "date":
+        return {"NOT_A_DATE": lost}
+    if field.type == "int":
+        return {"NOT_AN_INTEGER": lost}
+    return {"NOT_A_NUMBER": ~text.is_number(cell), "OUT_OF_RANGE": lost & text.is_number(cell)}
 
 
 def type_violations(incoming: DataFrame) -> DataFrame:
-    """The incoming cells that would not fit the loan table's widths, dates and number types."""
-    checks = []
-    for field in LOAN_FIELDS:
-        misfit = misfits(field, typed_cell(field))
-        if field.type in _MISFIT_NAMES:
-            violations = {_MISFIT_NAMES[field.type]: misfit}
-        else:
-            numeric = text.is_number(F.col(field.name))
-            violations = {"NOT_A_NUMBER": ~numeric & misfit, "OUT_OF_RANGE": misfit & numeric}
-        checks += [(fails, {"column_name": field.name, "violation": name}) for name, fails in violations.items()]
+    """The incoming cells that would not fit the loan table's widths, dates and number types. Blank ones fit."""
+    checks = [
+        (fails & ~text.is_blank(F.col(field.name)), {"column_name": field.name, "violation": violation})
+        for field in LOAN_FIELDS
+        for violation, fails in _type_faults(field).items()
+    ]
     raw_value = F.coalesce(*[F.when(F.col("column_name") == field.name, F.col(field.name)) for field in LOAN_FIELDS])
     return failed_checks(incoming, checks).select("row_index", "column_name", "violation", raw_value.alias("raw_value"))
 

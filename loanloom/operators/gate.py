@@ -192,10 +192,10 @@ class Gate:
         facts = [F.min(name).alias(name) for name in taken.columns if name != "_key"]
         taken = hot.replicate(taken).groupBy(*hot.join_columns).agg(*facts)
 
+        # Counting first lets the join reuse both the window's shuffle and its sort.
         copies = F.count("_key").over(Window.partitionBy(*hot.join_columns, self.batch))
-        return dealt.join(taken, hot.join_columns, "left").withColumns(
-            {"_repeated": flooded | (copies > 1), "_known": known}
-        )
+        counted = dealt.repartition(*hot.join_columns).withColumn("_repeated", flooded | (copies > 1))
+        return counted.join(taken, hot.join_columns, "left").withColumn("_known", known)
 
     def _passing_ids(self, keyed: DataFrame) -> DataFrame:
         """The batches in which an ID would be accepted if it were new: it occurs once, on a sound record."""

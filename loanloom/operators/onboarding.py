@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.money import total
 from loanloom.operators import constraints, gate
 from loanloom.operators.frames import any_of
-from loanloom.sources.schemas import INCOMING, LOAN_FIELDS
+from loanloom.sources.schemas import INCOMING, LOAN_FIELDS, Field
 
 BAD_TYPE = "bad_type"
 BAD_VALUE = "bad_value"
@@ -14,23 +14,29 @@ DUPLICATE = "duplicate"
 BOOKED = "booked"
 
 
+def _typed(field: Field) -> Column:
+    """An accepted record's cell in its declared type. Required text stays as it is: it cannot be blank."""
+    return F.col(field.name) if field.required and field.width else constraints.typed_cell(field).alias(field.name)
+
+
+def _misfits(field: Field) -> Column:
+    """Whether an accepted record's typed cell is too wide, or was lost in conversion."""
+    value = F.col("loan")[field.name]
+    return F.length(value) > field.width if field.width else value.isNull()
+
+
 def screen(judged: DataFrame) -> DataFrame:
     """Add the typed ``loan`` to each judged record, and its first ``obstacle``, if it has one.
 
     The gate asks only that dates, terms and codes are present. The loan table also needs them to be valid.
     """
-    # The gate has made sure that required cells are not blank, so required text needs no conversion.
-    as_is = [field for field in LOAN_FIELDS if field.required and field.width]
-    typed = F.struct(*[f.name if f in as_is else constraints.typed_cell(f).alias(f.name) for f in LOAN_FIELDS])
-    misfits = [
-        F.length(f.name) > f.width if f in as_is else constraints.misfits(f, F.col("loan")[f.name]) for f in LOAN_FIELDS
-    ]
+    bad_values = [constraints.breaks_check(field, f"loan.{field.name}") for field in LOAN_FIELDS if field.check]
     obstacle = (
         F.when(F.col("validation_status") == gate.REJECTED, gate.REJECTED)
-        .when(any_of(misfits), BAD_TYPE)
-        .when(any_of(constraints.breaks_check(f, f"loan.{f.name}") for f in LOAN_FIELDS if f.check), BAD_VALUE)
+        .when(any_of(map(_misfits, LOAN_FIELDS)), BAD_TYPE)
+        .when(any_of(bad_values), BAD_VALUE)
     )
-    return judged.withColumn("loan", typed).withColumn("obstacle", obstacle)
+    return judged.withColumn("loan", F.struct(*map(_typed, LOAN_FIELDS))).withColumn("obstacle", obstacle)
 
 
 def bookable(screened: DataFrame, booked_loans: DataFrame) -> DataFrame:

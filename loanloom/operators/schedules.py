@@ -164,17 +164,19 @@ def allocate(schedule: DataFrame, pools: DataFrame) -> DataFrame:
     """
     earlier = Window.partitionBy("loan_id").orderBy("installment_no").rowsBetween(Window.unboundedPreceding, -1)
     settled = F.col("installment_settled_flag")
-    cents, applied, paid = {}, {}, {}
+    claims, claimed, applied, paid = {}, {}, {}, {}
     for c in COMPONENTS:
-        pool, gap, share = F.col(f"{c}_pool"), F.col(f"due_{c}") - F.col(f"paid_{c}"), F.col(f"cents_{c}")
-        claim = F.when(~settled & (pool > 0) & (gap > 0), to_cents(gap)).otherwise(0)
-        cents[f"cents_{c}"] = share_of_pool(or_zero(pool), or_zero(F.sum(claim).over(earlier)), claim)
+        gap, claim = F.col(f"due_{c}") - F.col(f"paid_{c}"), F.col(f"claim_{c}")
+        claims[f"claim_{c}"] = F.when(~settled & (gap > 0), to_cents(gap)).otherwise(0)
+        claimed[f"claimed_{c}"] = F.sum(claim).over(earlier)
+        share = share_of_pool(or_zero(f"{c}_pool"), or_zero(f"claimed_{c}"), claim)
         applied[f"applied_{c}"] = F.when(share > 0, from_cents(share)).otherwise(zero())
         paid[f"paid_{c}"] = (F.col(f"paid_{c}") + F.col(f"applied_{c}")).cast(MONEY)
     pools_in_cents = pools.withColumns({f"{c}_pool": to_cents(F.col(f"{c}_pool")) for c in COMPONENTS})
     return (
-        schedule.join(pools_in_cents, "loan_id", "left")
-        .withColumns(cents)
+        schedule.withColumns(claims)
+        .withColumns(claimed)
+        .join(pools_in_cents, "loan_id", "left")
         .withColumns(applied)
         .withColumns(paid)
         .withColumn("installment_settled_flag", F.when(received_anything(), is_paid_up()).otherwise(settled))

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from loanloom.functions.money import or_zero
 from loanloom.runtime import materialize_measured, parallelism
@@ -112,40 +111,42 @@ def running_totals(
     if count <= MAX_UNSLICED_ROWS:
         return rows.withColumns(summed_within(*group_by))
 
-    sliced = _in_slices(rows.withColumn("_group", F.struct(*group_by)), order_by, count)
+    group = F.struct(*group_by)
+    slice_number, group_is_cut = _slicing(rows, count, group, F.struct(*group_by, *order_by))
+    sliced = rows.withColumn("_slice", slice_number)
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.where("_group_is_cut")
-        .groupBy("_group", "_slice")
+        sliced.where(group_is_cut)
+        .groupBy(group.alias("_group"), "_slice")
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select("_group", "_slice", *[F.sum(name).over(earlier).alias(f"_carry_{name}") for name in amounts])
     )
     # A cut passes through one group, so there are at most two carries for each of the MAX_PARTS slices.
     return (
         sliced.withColumns(summed_within("_slice", *group_by))
-        .withColumn("_group", F.struct(*group_by))
+        .withColumn("_group", group)
         .join(F.broadcast(carries), ["_slice", "_group"], "left")
         .withColumns({name: F.col(name) + or_zero(f"_carry_{name}") for name in amounts})
         .select(*rows.columns)
     )
 
 
-def _in_slices(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
-    """Add a ``_slice`` number that rises with group and order, and whether the ``_group_is_cut`` at its edges.
+def _slicing(rows: DataFrame, count: int, group: Column, sort_key: Column) -> tuple[Column, Column]:
+    """A row's slice number, which rises with its sort key, and whether its group may span several slices.
 
-    Rows find their slice by binary search among sampled cut points. These enter the plan as a constant, so
-    a retried task sends each row to the same slice.
+    The cuts between slices are evenly spaced keys of a bounded sample. They enter the plan as a constant,
+    so a retried task sends each row to the same slice.
     """
-    slices, key, number = _part_count(rows), F.col("_key"), F.col("_slice")
-    keyed = rows.withColumn("_key", F.struct("_group", *order_by))
-    sample = keyed.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
-    evenly = F.filter(F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-    cuts_as_text = sample.agg(F.to_json(F.slice(evenly, 1, slices - 1))).first()[0]
-    cuts = F.from_json(F.lit(cuts_as_text), ArrayType(keyed.schema["_key"].dataType))
-
-    sliced = keyed.withColumn("_slice", F.lit(0))
-    for bit in reversed(range((slices - 1).bit_length())):
-        further = number + (1 << bit)
-        sliced = sliced.withColumn("_slice", F.when(F.get(cuts, further - 1) <= key, further).otherwise(number))
-    edge_groups = [F.get(cuts, edge)["_group"] for edge in (number - 1, number)]
-    return sliced.withColumn("_group_is_cut", F.col("_group").isin(*edge_groups))
+    slices = _part_count(rows)
+    keys = rows.select(F.struct(sort_key.alias("key"), F.xxhash64(group).alias("group_hash")).alias("drawn"))
+    sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
+    evenly = F.filter(F.sort_array(F.collect_list("drawn")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
+    chosen = sample.agg(F.slice(evenly, 1, slices - 1).alias("cuts")).select("cuts.key", "cuts.group_hash")
+    cuts_as_text, cut_groups = chosen.select(F.to_json("key"), F.array_distinct("group_hash")).first()
+    cuts = F.from_json(F.lit(cuts_as_text), chosen.schema["key"].dataType)
+
+    def search_step(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed)
+
+    halving_strides = F.lit([1 << bit for bit in reversed(range((slices - 1).bit_length()))])
+    return F.aggregate(halving_strides, F.lit(0), search_step), F.xxhash64(group).isin(cut_groups)

@@ -26,6 +26,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 12
 
 
@@ -35,6 +36,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -43,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="loanloom-")
     if not context.getCheckpointDir():
@@ -70,8 +75,14 @@ def materialize_measured(frame: DataFrame, size: Column) -> tuple[DataFrame, int
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle can feed."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to use where Spark cannot adapt their number: its shuffle partitions, or one per core.
+
+    Spark's default of 200 is meant for clusters, so on a single machine only a stated number counts.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

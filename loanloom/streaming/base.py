@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom.runtime import SHUFFLE_PARTITIONS, parallelism
 from loanloom.sources import filesystem
 from loanloom.sources.folders import PARQUET_OPTIONS, Folder
 from loanloom.sources.schemas import Table
@@ -26,9 +27,10 @@ _STARTING = Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks while a query starts and takes its copy of them."""
-    lacking = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    lacking = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in lacking:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Generated code that grows too large to compile should fail a test, not just run slowly.
+            "spark.sql.codegen.fallback": "false",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -46,6 +46,23 @@ def test_running_totals_equal_a_plain_window(spark, small_keys_are_hot, group_by
     assert rows_of(actual) == rows_of(expected)
 
 
+def test_running_totals_give_no_task_a_whole_hot_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = running_totals(skewed(session, 300_000), ["key"], ["label", "id"], position=F.lit(1))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("position").alias("last"))
+    busiest, last = tasks.agg(F.max("rows"), F.max("last")).first()
+    assert last == 100_000 and busiest < 25_000
+
+
+def test_running_totals_with_the_partitions_of_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    numbered = running_totals(session.range(150_000), [], ["id"], position=F.lit(1))
+    assert numbered.where("position = id + 1").count() == 150_000
+
+
 @pytest.mark.parametrize(
     "name",
     [
