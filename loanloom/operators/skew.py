@@ -37,7 +37,7 @@ def _part_count(frame: DataFrame) -> int:
 
 def hot_values(frame: DataFrame, key: Column) -> list:
     """The hot non-null values of a key. Each is certain to occur at least ``HOT_SIGHTINGS`` times."""
-    sample = frame.select(key.alias("key")).sample(HOT_SAMPLE_FRACTION, seed=0).dropna()
+    sample = frame.sample(HOT_SAMPLE_FRACTION, seed=0).select(key.alias("key")).dropna()
     hot = sample.groupBy("key").count().where(F.col("count") >= HOT_SIGHTINGS)
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
@@ -78,9 +78,7 @@ class HotKeys:
         return self.deal(rows, spread_by).join(self.replicate(lookup), self.join_columns, how).drop(SLOT)
 
 
-def join_short_list(
-    rows: DataFrame, listed: DataFrame, column: str, how: str, spread_by: Sequence[str]
-) -> DataFrame:
+def join_short_list(rows: DataFrame, listed: DataFrame, column: str, how: str, spread_by: Sequence[str]) -> DataFrame:
     """Join a large table, without its copies of rows, to a list that should be short, such as unknown loans.
 
     The list is computed and measured first. If it is short, it is broadcast, and the rows that the join
