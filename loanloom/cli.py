@@ -13,7 +13,7 @@ from loanloom.runtime import build_session
 from loanloom.streaming import intake as intake_streams
 from loanloom.streaming import loans as loan_streams
 from loanloom.streaming import payments as payment_streams
-from loanloom.streaming.base import Pace, wait_for
+from loanloom.streaming.running import Pace, wait_for
 
 JOBS: dict[str, Callable] = {
     "validate": intake.validate_incoming,
@@ -75,8 +75,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description="Run a loan data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        about = inspect.getdoc(job).replace(":func:", "").replace("`", "")
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_options(command, job)
     return parser
 
 

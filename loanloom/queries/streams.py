@@ -7,7 +7,7 @@ from loanloom.runtime import scratch_dir
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, INCOMING, LEDGER, LOANS, PAYMENT_FEED, SCORECARD
 from loanloom.streaming import intake, loans, payments
-from loanloom.streaming.base import wait_for
+from loanloom.streaming.running import wait_for
 
 
 def stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:

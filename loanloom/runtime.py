@@ -12,28 +12,37 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # IDs share their first bytes and so sort slowly; hash joins replace the sort where partitions fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more stages than the default cache has room for, and code compiled anew starts out slow.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+TUNING_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # IDs share their first bytes and so sort slowly; hash joins replace the sort where partitions fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create a session with the settings that suit these jobs. ``settings`` override them."""
-    builder = SparkSession.builder.appName("loanloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Create a session that suits these jobs. Its tuning yields to ``settings`` and to the cluster's own."""
+    builder = SparkSession.builder.appName("loanloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    supply_settings(spark, TUNING_DEFAULTS)
+    return spark
+
+
+def supply_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that nobody has stated, and return their keys."""
+    lacking = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, defaults[key])
+    return lacking
 
 
 def _is_single_machine(spark: SparkSession) -> bool:

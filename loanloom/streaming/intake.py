@@ -1,8 +1,7 @@
 """Validate batches as they arrive, with a history that grows by every accepted ID."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.operators.frames import stack
@@ -10,7 +9,8 @@ from loanloom.operators.gate import DUPLICATE_WITH_HISTORY, Gate
 from loanloom.runtime import concurrently, materialize
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import ACCEPTED, ERROR_LOG, INCOMING, LOANS, REJECTED
-from loanloom.streaming.base import Pace, StepTable
+from loanloom.streaming.running import Pace
+from loanloom.streaming.tables import StepTable
 
 
 class GateTables:
@@ -43,14 +43,15 @@ def start_gate(
     def judge_step(incoming: DataFrame, step: int) -> None:
         session = incoming.sparkSession
         tables = GateTables(Folder(session, output_dir))
-        history = stack([read_table(session, history_path, LOANS), tables.history.read(before=step)])
+        accepted_earlier = tables.history.read().where(F.col("step") < step)
+        history = stack([read_table(session, history_path, LOANS), accepted_earlier])
         verdicts = gate.judge(incoming, history, in_sequence=True)
         judged = materialize(verdicts.withColumn("in_history", gate.breaks(DUPLICATE_WITH_HISTORY)))
         writes = [
             lambda: tables.error_log.write(gate.error_log(judged), step),
-            partial(tables.accepted.write, gate.accepted(judged), step),
-            partial(tables.rejected.write, gate.rejected(judged), step),
-            partial(tables.history.write, gate.accepted(judged).select("disbursement_id"), step),
+            lambda: tables.accepted.write(gate.accepted(judged), step),
+            lambda: tables.rejected.write(gate.rejected(judged).hint("rebalance", "batch_date"), step),
+            lambda: tables.history.write(gate.accepted(judged).select("disbursement_id"), step),
         ]
         concurrently(session, writes)
 

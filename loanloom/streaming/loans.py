@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.operators import ledger, schedules, scorecard
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, LEDGER, SCHEDULE, SCORECARD, Field, Table
-from loanloom.streaming.base import Pace
+from loanloom.streaming.running import Pace
 
 LOAN_SCORES = Table("loan_scores", (Field("loan_id"), Field("default_prob", "double"), Field("risk_grade")))
 

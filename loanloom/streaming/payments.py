@@ -8,26 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.money import zero
 from loanloom.operators import ledger, payments, schedules
 from loanloom.operators.payments import PAYMENT_ID
 from loanloom.policy import SUCCESSFUL
+from loanloom.runtime import concurrently, materialize
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, LEDGER, PAYMENT_FEED, SCHEDULE
-from loanloom.streaming.base import Pace, StepTable
+from loanloom.streaming.running import Pace
+from loanloom.streaming.tables import StepTable, UpsertTable
 
+_POOL_SCHEMA = "loan_id string, principal_pool decimal(25,2), interest_pool decimal(25,2)"
 _DAILY_SCHEMA = (
     "transaction_date date, attempt_count bigint, successful_count bigint, failed_count bigint,"
     " late_count bigint, collected_amount decimal(25,2), failure_rate double"
 )
 
 
-def _schedule_table(spark: SparkSession, output_dir: str) -> StepTable:
-    return StepTable(Folder(spark, output_dir), SCHEDULE.name, SCHEDULE.schema)
+def _schedule_table(output: Folder) -> UpsertTable:
+    return UpsertTable(StepTable(output, SCHEDULE.name, SCHEDULE.schema), key="loan_id")
 
 
-def _daily_table(spark: SparkSession, output_dir: str) -> StepTable:
-    return StepTable(Folder(spark, output_dir), "daily_collections", _DAILY_SCHEMA)
+def _daily_table(output: Folder) -> UpsertTable:
+    return UpsertTable(StepTable(output, "daily_collections", _DAILY_SCHEMA), key="transaction_date")
 
 
 def start_repayment_ledger(
@@ -53,38 +55,39 @@ def start_schedule_updates(
     """Keep the loans' schedules filled with the payments so far. :func:`current_schedule` reads them.
 
     The state of a loan is two running sums. Each step rebuilds and upserts the schedules of the loans
-    whose sums changed. Loans that the table lacks at the start are entered as unpaid.
+    whose sums changed. Each start enters the loans that are new, with any payments that came before them.
     """
-    table = _schedule_table(spark, output_dir)
-    entered = table.read().select("loan_id").distinct()
-    new_loans = read_table(spark, loans_path, BOARDED_LOANS).join(entered, "loan_id", "left_anti")
-    table.seed(schedules.build_paid(new_loans.withColumns({"principal_pool": zero(), "interest_pool": zero()})))
+    output = Folder(spark, output_dir)
+    schedule, pools = _schedule_table(output), UpsertTable(StepTable(output, "loan_pools", _POOL_SCHEMA), "loan_id")
+    new_loans = read_table(spark, loans_path, BOARDED_LOANS).join(schedule.seeded_keys(), "loan_id", "left_anti")
+    schedule.seed(schedules.build_paid(payments.with_pools(new_loans, pools.current())))
 
-    def upsert(changed: DataFrame, step: int) -> None:
-        loans = read_table(changed.sparkSession, loans_path, BOARDED_LOANS)
-        table.write(schedules.build_paid(loans.join(changed, "loan_id")), step)
+    def upsert(changed_pools: DataFrame, step: int) -> None:
+        changed = materialize(changed_pools)
+        funded = read_table(changed.sparkSession, loans_path, BOARDED_LOANS).join(changed, "loan_id")
+        writes = [lambda: schedule.upsert(schedules.build_paid(funded), step), lambda: pools.upsert(changed, step)]
+        concurrently(changed.sparkSession, writes)
 
     applicable = pace.read(spark, feed_path, PAYMENT_FEED).where(payments.is_applicable() & F.isnotnull("loan_id"))
     amounts = applicable.select(PAYMENT_ID, "loan_id", "repayment_principal", "repayment_interest")
-    return [pace.each_step(payments.pools(amounts.dropDuplicates([PAYMENT_ID])), table.folder, table.name, upsert)]
+    return [pace.each_step(payments.pools(amounts.dropDuplicates([PAYMENT_ID])), output, "schedule_updates", upsert)]
 
 
 def current_schedule(spark: SparkSession, output_dir: str) -> DataFrame:
     """The schedules as :func:`start_schedule_updates` has left them."""
-    return _schedule_table(spark, output_dir).current(["loan_id"])
+    return _schedule_table(Folder(spark, output_dir)).current()
 
 
 def start_daily_collections(
     spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
     """Keep collections and failure rates per payment day. :func:`current_daily_collections` reads them."""
-    table = _daily_table(spark, output_dir)
-    feed = pace.read(spark, feed_path, PAYMENT_FEED)
+    output, feed = Folder(spark, output_dir), pace.read(spark, feed_path, PAYMENT_FEED)
     attempts = feed.select(PAYMENT_ID, "transaction_date", "payment_status", "repayment_total_amount", "received_at")
     days = payments.daily_collections(attempts.dropDuplicates([PAYMENT_ID]))
-    return [pace.each_step(days, table.folder, table.name, table.write)]
+    return [pace.each_step(days, output, "daily_collections", _daily_table(output).upsert)]
 
 
 def current_daily_collections(spark: SparkSession, output_dir: str) -> DataFrame:
     """The days as :func:`start_daily_collections` has left them."""
-    return _daily_table(spark, output_dir).current(["transaction_date"])
+    return _daily_table(Folder(spark, output_dir)).current()

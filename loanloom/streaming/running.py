@@ -1,15 +1,14 @@
-"""What the streaming jobs share: their source, their pace, and sinks that survive a replay."""
+"""Start streams, at a chosen pace and with lasting checkpoints, and wait for them."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanloom.runtime import SHUFFLE_PARTITIONS, parallelism
+from loanloom.runtime import SHUFFLE_PARTITIONS, parallelism, supply_settings
 from loanloom.sources import filesystem
 from loanloom.sources.folders import PARQUET_OPTIONS, Folder
 from loanloom.sources.schemas import Table
@@ -27,14 +26,11 @@ _STARTING = Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks while a query starts and takes its copy of them."""
-    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
-    lacking = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, defaults[key])
+    supplied = supply_settings(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(spark))})
     try:
         yield
     finally:
-        for key in lacking:
+        for key in supplied:
             spark.conf.unset(key)
 
 
@@ -85,40 +81,3 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-@dataclass(frozen=True)
-class StepTable:
-    """A table with one partition per micro-batch. A replayed step replaces its own rows and no others."""
-
-    folder: Folder
-    name: str
-    schema: str
-    partition_by: Sequence[str] = ()
-
-    def write(self, rows: DataFrame, step: int) -> None:
-        """Store what a step has produced."""
-        self._save(rows, step, "overwrite")
-
-    def seed(self, rows: DataFrame) -> None:
-        """Add rows that count as older than every step."""
-        self._save(rows, -1, "append")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all steps, or of those before a given one."""
-        steps = self._with_steps()
-        return (steps if before is None else steps.where(F.col("step") < before)).drop("step")
-
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """The table read as upserts: for each key, the rows of the last step that wrote it."""
-        newest = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("step")))
-        return self._with_steps().withColumn("step", newest).where("step = 1").drop("step")
-
-    def _save(self, rows: DataFrame, step: int, mode: str) -> None:
-        writer = rows.write.mode(mode).options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
-        writer.parquet(f"{self.folder.location(self.name)}/step={step}")
-
-    def _with_steps(self) -> DataFrame:
-        spark, path = self.folder.spark, self.folder.location(self.name)
-        written = [path] if filesystem.exists(spark, path) else []
-        return spark.read.schema(f"{self.schema}, step bigint").parquet(*written)

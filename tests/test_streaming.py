@@ -13,8 +13,9 @@ from loanloom.queries.servicing_sql import BUILD_SCHEDULE
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, INCOMING, LEDGER, LOANS, PAYMENT_FEED, SCHEDULE, SCORECARD
 from loanloom.streaming import intake, loans, payments
-from loanloom.streaming.base import STATE_DEFAULTS, Pace, wait_for
-from tests.books import arrow, payment, rows_of
+from loanloom.streaming.running import STATE_DEFAULTS, Pace, wait_for
+from loanloom.streaming.tables import StepTable, UpsertTable
+from tests.books import arrow, loan, payment, rows_of
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -27,8 +28,9 @@ def forget_last_commits(output_dir: str) -> None:
 
 
 @pytest.fixture
-def deliver(spark, awkward_dir, tmp_path, out):
+def deliver(spark, awkward_dir, tmp_path, out, monkeypatch):
     """Run a stream over a table that arrives in three files, with a stop and a replay before the last."""
+    monkeypatch.setattr("loanloom.streaming.tables.STEPS_PER_SNAPSHOT", 1)
 
     def run(start, table, *static_tables) -> None:
         data, landing = Folder(spark, awkward_dir), tmp_path / "landing"
@@ -58,7 +60,7 @@ def test_gate_keeps_its_history_and_a_replayed_batch_does_not_reject_itself(spar
     deliver(intake.start_gate, INCOMING, LOANS)
     tables = intake.GateTables(Folder(spark, out))
     assert_holds(tables.verdicts(), streams_sql.STREAM_GATE, awkward_dir)
-    history = rows_of(tables.history.read())
+    history = rows_of(tables.history.read(), "disbursement_id")
     assert history == rows_of(tables.accepted.read(), "disbursement_id") and len(history) == len(set(history))
     logged = tables.error_log.read().where("rule_type = 'strong'").select("row_index").distinct()
     assert rows_of(logged) == rows_of(tables.rejected.read(), "row_index")
@@ -93,6 +95,36 @@ def test_daily_totals_take_late_and_repeated_messages_once(spark, deliver, awkwa
     assert_holds(payments.current_daily_collections(spark, out), streams_sql.STREAM_DAILY_COLLECTIONS, awkward_dir)
 
 
+def test_upserts_hold_across_snapshots_and_readers_need_no_older_step(spark, out, monkeypatch):
+    monkeypatch.setattr("loanloom.streaming.tables.STEPS_PER_SNAPSHOT", 2)
+    table = UpsertTable(StepTable(Folder(spark, out), "values", "id bigint, value int"), key="id")
+    table.seed(spark.range(4).selectExpr("id", "-1 AS value"))
+    expected = dict.fromkeys(range(4), -1)
+    for step, key in enumerate((0, 1, 1, 7, 2, 1)):
+        table.upsert(spark.range(key, key + 1).selectExpr("id", f"{step} AS value"), step)
+        expected[key] = step
+        assert dict(rows_of(table.current())) == expected
+    for superseded in range(4):
+        table.steps.write(spark.range(99, 100).selectExpr("id", "0 AS value"), superseded)
+    assert dict(rows_of(table.current())) == expected
+
+
+def test_payments_that_come_before_their_loan_are_not_lost(spark, tmp_path, out):
+    feed, boarded = tmp_path / "feed", tmp_path / "boarded"
+    for folder in (feed, boarded):
+        folder.mkdir()
+
+    def arrive(number: int, new_loans: list, new_payments: list) -> list:
+        pq.write_table(arrow(BOARDED_LOANS, new_loans), boarded / f"{number}.parquet")
+        pq.write_table(arrow(PAYMENT_FEED, new_payments), feed / f"{number}.parquet")
+        wait_for(payments.start_schedule_updates(spark, str(feed), str(boarded), out))
+        return rows_of(payments.current_schedule(spark, out), "loan_id", "paid_principal")
+
+    assert arrive(1, [], [payment("P1", "LN1", 30, 0)]) == []
+    assert arrive(2, [loan(1, term_months=1)], []) == [("LN1", "30.00")]
+    assert arrive(3, [], [payment("P1", "LN1", 30, 0), payment("P2", "LN1", 5, 0)]) == [("LN1", "35.00")]
+
+
 def test_running_stream_takes_new_files_and_keeps_its_state_on_disk(spark, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
