@@ -75,5 +75,5 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def share_of_pool(pool: Column, claimed_before: Column, claim: Column) -> Column:
-    """What a claim gets from a pool that serves earlier claims first. A negative claim gets nothing."""
-    return at_least_zero(F.least(claim, pool - claimed_before))
+    """What a claim gets from a pool that serves earlier claims first. A null or negative claim gets nothing."""
+    return F.least(at_least_zero(claim), at_least_zero(pool - claimed_before))

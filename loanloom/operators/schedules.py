@@ -169,7 +169,7 @@ def allocate(schedule: DataFrame, pools: DataFrame) -> DataFrame:
         gap, claim = F.col(f"due_{c}") - F.col(f"paid_{c}"), F.col(f"claim_{c}")
         claims[f"claim_{c}"] = F.when(~settled & (gap > 0), to_cents(gap)).otherwise(0)
         claimed[f"claimed_{c}"] = F.sum(claim).over(earlier)
-        share = share_of_pool(or_zero(f"{c}_pool"), or_zero(f"claimed_{c}"), claim)
+        share = share_of_pool(F.col(f"{c}_pool"), or_zero(f"claimed_{c}"), claim)
         applied[f"applied_{c}"] = F.when(share > 0, from_cents(share)).otherwise(zero())
         paid[f"paid_{c}"] = (F.col(f"paid_{c}") + F.col(f"applied_{c}")).cast(MONEY)
     pools_in_cents = pools.withColumns({f"{c}_pool": to_cents(F.col(f"{c}_pool")) for c in COMPONENTS})

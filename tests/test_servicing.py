@@ -76,6 +76,12 @@ def test_loan_that_cannot_be_scheduled_keeps_its_status(spark):
     assert rows_of(loans, "loan_status", "max_overdue_days") == [("in_review", None)] * 4
 
 
+def test_receipts_beyond_the_largest_amount_are_only_surplus(spark):
+    feed = [payment(f"P{number}", f"LN{number % 2}", "9999999999999.99", 0) for number in range(6)]
+    schedule, _ = service(spark, [loan(0, term_months=0), loan(1, term_months=1)], feed, AS_OF)
+    assert rows_of(schedule, "loan_id", "paid_principal") == [("LN1", "10000.00")]
+
+
 def test_declining_interest_follows_the_outstanding_principal(spark):
     schedule = schedules.build_declining(frame(spark, BOARDED_LOANS, [loan(1, term_months=3)]))
     assert rows_of(schedule, "installment_no", "opening_principal", "due_principal", "due_interest") == [
