@@ -11,6 +11,7 @@ from loanloom.functions.dates import month_ends, month_label
 from loanloom.functions.labels import band
 from loanloom.functions.money import at_least_zero, or_zero, ratio, to_cents, total
 from loanloom.operators.payments import each_once, has_status
+from loanloom.operators.skew import HotKeys
 from loanloom.policy import AGING_BUCKETS, SEVERE_BUCKET, SUCCESSFUL
 
 CURRENT = "Current"
@@ -102,15 +103,16 @@ def _days_past_due_at(ends: Sequence[date], schedule: DataFrame, repaid: DataFra
 
     An installment is open while less has been repaid than it and its predecessors claim together.
     """
-    principal = F.col("due_principal")
-    so_far = Window.partitionBy("loan_id").orderBy("installment_no").rowsBetween(Window.unboundedPreceding, 0)
-    claims = schedule.select(
+    by_loan, principal = HotKeys.find(schedule, "loan_id"), F.col("due_principal")
+    dues = schedule.select(
         "loan_id",
+        "installment_no",
         F.when(principal > 0, F.col("due_date")).alias("due_date"),
-        F.sum(at_least_zero(to_cents(principal))).over(so_far).alias("claimed"),
+        at_least_zero(to_cents(principal)).alias("claim"),
     )
+    claims = by_loan.running_totals(dues, ["installment_no"], claimed=F.col("claim"))
     ages = [
         f"datediff(DATE '{end}', min(IF(claimed > coalesce(repaid_{n}, 0), due_date, NULL))) AS days_{n}"
         for n, end in enumerate(ends)
     ]
-    return claims.join(repaid, "loan_id", "left").groupBy("loan_id").agg(*map(F.expr, ages))
+    return by_loan.join(claims, repaid, "left", ["installment_no"]).groupBy("loan_id").agg(*map(F.expr, ages))

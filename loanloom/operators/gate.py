@@ -181,7 +181,7 @@ class Gate:
         key = F.col("_key")
         hot = HotKeys.find(keyed, "_key")
         key_in_batch = F.when(key.isin(hot.values), F.to_json(F.struct(self.batch, "_key")))
-        flooded = key_in_batch.isin(hot_values(keyed, key_in_batch)) if hot.values else F.lit(False)
+        flooded = key_in_batch.isin(hot_values(keyed, key_in_batch)) if any(hot.values) else F.lit(False)
         dealt = hot.deal(keyed, [self.batch, F.when(key.isNull() | flooded, F.col("row_index"))])
 
         taken = history.select(F.col(_ID).alias("_key"), F.lit(True).alias("_booked"))

@@ -15,7 +15,7 @@ from loanloom.operators.ledger import CASH
 from loanloom.operators.lifecycle import standing
 from loanloom.operators.payments import PAYMENT_ID, each_once, has_status, pools
 from loanloom.operators.schedules import COMPONENTS, is_paid_up, penalty
-from loanloom.operators.skew import join_short_list, running_totals
+from loanloom.operators.skew import HotKeys, join_short_list, running_totals
 from loanloom.policy import AUDIT_TOLERANCE, SOFT, STRONG, SUCCESSFUL, WRITTEN_OFF
 
 ACCOUNTING_IMBALANCE = "ACCOUNTING_IMBALANCE"
@@ -175,6 +175,7 @@ def schedule_contradictions(schedule: DataFrame, loans: DataFrame) -> DataFrame:
         F.count_if("loan_overdue_flag").alias("flagged"),
         F.bool_or(overdue).alias("any_overdue"),
     )
+    late = schedule.where(overdue)
     parts = [
         findings(
             schedule,
@@ -182,7 +183,7 @@ def schedule_contradictions(schedule: DataFrame, loans: DataFrame) -> DataFrame:
             OVERDUE_FLAG_MISMATCH=overdue != (days > 0),
         ),
         findings(
-            schedule.where(overdue).join(loans, "loan_id"),
+            HotKeys.find(late, "loan_id").join(late, loans, "inner", ["installment_no"]),
             PENALTY_MISMATCH=F.col("overdue_interest_due") != penalty(days),
         ),
         findings(

@@ -1,18 +1,18 @@
 """Repayment schedules: build them from loan terms, fill them with payments and age them.
 
 A schedule that is built here is regular, so what falls due before installment n is a product, and all of
-servicing is arithmetic on one row. A stored schedule may be irregular and needs a window per loan. Such a
-window holds at most one row per month of the loan's term, never a loan's payments.
+servicing is arithmetic on one row. A stored schedule may be irregular and needs running totals per loan.
+Unless some loan has a runaway number of installments, all its steps share one shuffle.
 """
 
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import month_number
-from loanloom.functions.money import MONEY, at_least_zero, divided, from_cents, or_zero, share_of_pool, to_cents, zero
+from loanloom.functions.money import MONEY, at_least_zero, divided, from_cents, share_of_pool, to_cents, zero
 from loanloom.operators import payments
 from loanloom.operators.payments import PAYMENT_ID
 from loanloom.operators.skew import HotKeys, running_totals
@@ -157,26 +157,25 @@ def _with_overdue(installments: DataFrame, as_of: date, penalty_multiplier: Deci
     )
 
 
-def allocate(schedule: DataFrame, pools: DataFrame) -> DataFrame:
+def allocate(schedule: DataFrame, pools: DataFrame, hot_loans: HotKeys | None = None) -> DataFrame:
     """Fill the open amounts of a stored schedule from new pools, oldest unsettled installment first.
 
     Returns every installment, with what it received in ``applied_principal`` and ``applied_interest``.
+    Pass ``hot_loans`` if the schedule has been scanned for them already.
     """
-    earlier = Window.partitionBy("loan_id").orderBy("installment_no").rowsBetween(Window.unboundedPreceding, -1)
-    settled = F.col("installment_settled_flag")
+    by_loan, settled = hot_loans or HotKeys.find(schedule, "loan_id"), F.col("installment_settled_flag")
     claims, claimed, applied, paid = {}, {}, {}, {}
     for c in COMPONENTS:
         gap, claim = F.col(f"due_{c}") - F.col(f"paid_{c}"), F.col(f"claim_{c}")
         claims[f"claim_{c}"] = F.when(~settled & (gap > 0), to_cents(gap)).otherwise(0)
-        claimed[f"claimed_{c}"] = F.sum(claim).over(earlier)
-        share = share_of_pool(F.col(f"{c}_pool"), or_zero(f"claimed_{c}"), claim)
+        claimed[f"claimed_{c}"] = claim
+        share = share_of_pool(F.col(f"{c}_pool"), F.col(f"claimed_{c}") - claim, claim)
         applied[f"applied_{c}"] = F.when(share > 0, from_cents(share)).otherwise(zero())
         paid[f"paid_{c}"] = (F.col(f"paid_{c}") + F.col(f"applied_{c}")).cast(MONEY)
+    in_line = by_loan.running_totals(schedule.withColumns(claims), ["installment_no"], **claimed)
     pools_in_cents = pools.withColumns({f"{c}_pool": to_cents(F.col(f"{c}_pool")) for c in COMPONENTS})
     return (
-        schedule.withColumns(claims)
-        .withColumns(claimed)
-        .join(pools_in_cents, "loan_id", "left")
+        by_loan.join(in_line, pools_in_cents, "left", ["installment_no"])
         .withColumns(applied)
         .withColumns(paid)
         .withColumn("installment_settled_flag", F.when(received_anything(), is_paid_up()).otherwise(settled))
@@ -190,16 +189,22 @@ def received_anything() -> Column:
 
 
 def age(
-    schedule: DataFrame, loans: DataFrame, as_of: date, penalty_multiplier: Decimal = PENALTY_MULTIPLIER
+    schedule: DataFrame,
+    loans: DataFrame,
+    as_of: date,
+    penalty_multiplier: Decimal = PENALTY_MULTIPLIER,
+    hot_loans: HotKeys | None = None,
 ) -> DataFrame:
     """Recompute a stored schedule's overdue flags, days and penalties for a new date.
 
     The penalty of an overdue installment is null if its loan, and so its rate, is unknown.
+    Pass ``hot_loans`` if the schedule has been scanned for them already.
     """
-    rated = schedule.join(loans.select("loan_id", "interest_rate"), "loan_id", "left")
-    any_overdue = F.bool_or("installment_overdue_flag").over(Window.partitionBy("loan_id"))
-    aged = _with_overdue(rated, as_of, penalty_multiplier).withColumn("loan_overdue_flag", any_overdue)
-    return aged.select(*schedule.columns)
+    by_loan = hot_loans or HotKeys.find(schedule, "loan_id")
+    rated = by_loan.join(schedule, loans.select("loan_id", "interest_rate"), "left", ["installment_no"])
+    aged = _with_overdue(rated, as_of, penalty_multiplier)
+    flagged = by_loan.flag_groups(aged, "loan_overdue_flag", F.col("installment_overdue_flag"), ["installment_no"])
+    return flagged.select(*schedule.columns)
 
 
 def trace_payments(loans: DataFrame, feed: DataFrame) -> DataFrame:

@@ -36,15 +36,15 @@ def _part_count(frame: DataFrame) -> int:
 
 
 def hot_values(frame: DataFrame, key: Column) -> list:
-    """The hot non-null values of a key. Each is certain to occur at least ``HOT_SIGHTINGS`` times."""
-    sample = frame.sample(HOT_SAMPLE_FRACTION, seed=0).select(key.alias("key")).dropna()
+    """The hot values of a key, which may include null. Each is certain to occur at least ``HOT_SIGHTINGS`` times."""
+    sample = frame.sample(HOT_SAMPLE_FRACTION, seed=0).select(key.alias("key"))
     hot = sample.groupBy("key").count().where(F.col("count") >= HOT_SIGHTINGS)
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Salting for one join column: rows of its hot values, and of null, are dealt over ``ways`` slots."""
+    """Joins and windows on one column, split over ``ways`` slots for its hot values and plain if it has none."""
 
     column: str
     values: Sequence
@@ -74,9 +74,24 @@ class HotKeys:
         return salted.withColumn(SLOT, F.xxhash64(key, SLOT))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        """An inner, left, semi or anti join on the column, with the same result as the plain join."""
+        """An inner, left, semi or anti join on the column."""
+        if not self.values:
+            return rows.join(lookup, self.column, how)
         return self.deal(rows, spread_by).join(self.replicate(lookup), self.join_columns, how).drop(SLOT)
 
+    def running_totals(self, rows: DataFrame, order_by: Sequence[str], **amounts: Column) -> DataFrame:
+        """:func:`running_totals` per key."""
+        if not self.values:
+            return rows.withColumns(_sums_so_far([self.column], order_by, amounts))
+        return running_totals(rows, [self.column], order_by, **amounts)
+
+    def flag_groups(self, rows: DataFrame, name: str, condition: Column, spread_by: Sequence[str]) -> DataFrame:
+        """Set a flag on all rows of a key if any of them meets a condition."""
+        if not self.values:
+            return rows.withColumn(name, F.bool_or(condition).over(Window.partitionBy(self.column)))
+        flags = rows.groupBy(self.column).agg(F.bool_or(condition).alias(name))
+        return self.join(rows.drop(name), flags, "left", spread_by)
+
 
 def join_short_list(rows: DataFrame, listed: DataFrame, column: str, how: str, spread_by: Sequence[str]) -> DataFrame:
     """Join a large table, without its copies of rows, to a list that should be short, such as unknown loans.
@@ -99,15 +114,10 @@ def running_totals(
     task. So unless the rows are counted to be few, they are cut into ordered slices of about equal size, a
     window runs inside each slice, and a group that continues from earlier slices adds what it gathered there.
     """
-    summands = frame.withColumns({name: or_zero(amount) for name, amount in amounts.items()})
-    rows, count = materialize_measured(summands, size=F.lit(1))
-
-    def summed_within(*partition: str) -> dict[str, Column]:
-        so_far = Window.partitionBy(*partition).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return {name: F.sum(name).over(so_far) for name in amounts}
-
+    rows, count = materialize_measured(frame.withColumns(amounts), size=F.lit(1))
+    stored_amounts = {name: F.col(name) for name in amounts}
     if count <= MAX_UNSLICED_ROWS:
-        return rows.withColumns(summed_within(*group_by))
+        return rows.withColumns(_sums_so_far(group_by, order_by, stored_amounts))
 
     group = F.struct(*group_by)
     slice_number, group_is_cut = _slicing(rows, count, group, F.struct(*group_by, *order_by))
@@ -121,7 +131,7 @@ def running_totals(
     )
     # A cut passes through one group, so there are at most two carries for each of the MAX_PARTS slices.
     return (
-        sliced.withColumns(summed_within("_slice", *group_by))
+        sliced.withColumns(_sums_so_far(["_slice", *group_by], order_by, stored_amounts))
         .withColumn("_group", group)
         .join(F.broadcast(carries), ["_slice", "_group"], "left")
         .withColumns({name: F.col(name) + or_zero(f"_carry_{name}") for name in amounts})
@@ -129,6 +139,11 @@ def running_totals(
     )
 
 
+def _sums_so_far(partition: Sequence[str], order_by: Sequence[str], amounts: dict[str, Column]) -> dict[str, Column]:
+    so_far = Window.partitionBy(*partition).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return {name: or_zero(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
+
+
 def _slicing(rows: DataFrame, count: int, group: Column, sort_key: Column) -> tuple[Column, Column]:
     """A row's slice number, which rises with its sort key, and whether its group may span several slices.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.operators import ledger, lifecycle, payments, schedules
 from loanloom.operators.frames import stack
 from loanloom.operators.payments import PAYMENT_ID
+from loanloom.operators.skew import HotKeys
 from loanloom.runtime import materialize
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import (
@@ -74,16 +75,15 @@ def merge_payment_feed(spark: SparkSession, data_dir: str, output_dir: str) -> D
     return written[PAYMENTS.name]
 
 
-def _allocate_unseen(data: Folder, previous: Folder | None) -> tuple[DataFrame, DataFrame]:
-    """Apply the feed's payments that neither the core book nor an earlier run has seen.
+def _new_pools(data: Folder, previous: Folder | None) -> tuple[DataFrame, DataFrame]:
+    """Pool the feed's payments that neither the core book nor an earlier run has seen.
 
-    Returns the schedule, and the IDs of all the feed's payments that it now contains.
+    Returns the pools, and the IDs of these payments together with those that earlier runs applied.
     """
     applied_before = previous.read(APPLIED_PAYMENTS) if previous else None
     seen = stack([data.read(PAYMENTS), applied_before])
     new = materialize(payments.unseen(payments.applicable_amounts(data.read(PAYMENT_FEED)), seen))
-    schedule = schedules.allocate((previous or data).read(SCHEDULE), payments.pools(new))
-    return schedule, stack([applied_before, new.select(PAYMENT_ID)])
+    return payments.pools(new), stack([applied_before, new.select(PAYMENT_ID)])
 
 
 def allocate_new_payments(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -91,8 +91,10 @@ def allocate_new_payments(spark: SparkSession, data_dir: str, output_dir: str) -
 
     A run completes its schedule together with the IDs of the payments in it, so none is applied twice.
     """
-    runs = Runs(spark, output_dir)
-    schedule, applied = _allocate_unseen(Folder(spark, data_dir), runs.latest())
+    data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
+    previous = runs.latest()
+    pools, applied = _new_pools(data, previous)
+    schedule = schedules.allocate((previous or data).read(SCHEDULE), pools)
     with runs.new() as run:
         written = run.write_all({SCHEDULE.name: schedule, APPLIED_PAYMENTS.name: applied})
     return (
@@ -117,9 +119,11 @@ def roll_forward(spark: SparkSession, data_dir: str, output_dir: str, as_of: dat
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
     previous = runs.latest()
-    loans = (previous or data).read(LOANS)
-    schedule, applied = _allocate_unseen(data, previous)
-    aged = SCHEDULE.conform(schedules.age(schedule, loans, as_of))
+    loans, schedule = map((previous or data).read, (LOANS, SCHEDULE))
+    pools, applied = _new_pools(data, previous)
+    hot_loans = HotKeys.find(schedule, "loan_id")
+    paid = schedules.allocate(schedule, pools, hot_loans)
+    aged = SCHEDULE.conform(schedules.age(paid, loans, as_of, hot_loans=hot_loans))
     with runs.new() as run:
         written = run.write_all({SCHEDULE.name: aged, APPLIED_PAYMENTS.name: applied})
         standings = lifecycle.standing(written[SCHEDULE.name])

@@ -23,7 +23,7 @@ def skewed(spark, size: int):
 def test_a_hot_key_is_found_and_dealt_over_many_slots(spark):
     rows = skewed(spark, 300_000)
     hot = HotKeys.find(rows, "key")
-    assert hot.values == ["hot"]
+    assert set(hot.values) - {None} == {"hot"}
     largest_slot = hot.deal(rows, ["id"]).groupBy(skew.SLOT).count().agg(F.max("count")).first()[0]
     assert largest_slot < 1.2 * 100_000 / hot.ways
 
@@ -75,6 +75,11 @@ def test_running_totals_with_the_partitions_of_a_large_cluster(spark):
         "foreign_key_audit",
         "dictionary_rules_audit",
         "general_ledger",
+        "allocate_new_payments",
+        "accrue_overdue",
+        "roll_forward_core_book",
+        "delinquency_roll_rates",
+        "schedule_integrity_audit",
         "roc_curve",
         "auc_and_confusion",
     ],
