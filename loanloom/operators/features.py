@@ -44,6 +44,7 @@ class Profile:
 
     @property
     def regions(self) -> list[str]:
+        """The regions that have a feature, in the order of the scales."""
         return [scale.feature.removeprefix(REGION_PREFIX) for scale in self.scales[len(NUMERIC_FEATURES) :]]
 
 

@@ -130,9 +130,11 @@ class Gate:
         return self._has_fault([rule.code in codes for rule in self.rules])
 
     def accepted(self, judged: DataFrame) -> DataFrame:
+        """The judged records that break no strong rule."""
         return judged.where(F.col("validation_status") == ACCEPTED).drop(_FAULTS)
 
     def rejected(self, judged: DataFrame) -> DataFrame:
+        """The judged records that break a strong rule, with their values unchanged."""
         return judged.where(F.col("validation_status") == REJECTED).drop(_FAULTS)
 
     def errors(self, judged: DataFrame) -> DataFrame:

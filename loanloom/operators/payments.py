@@ -17,6 +17,7 @@ PAYMENT_ID = "repayment_transaction_id"
 
 
 def has_status(status: str) -> Column:
+    """Whether a payment has exactly this status."""
     return F.col("payment_status") == status
 
 

@@ -60,9 +60,11 @@ class Scorecard:
 
     @classmethod
     def from_table(cls, weights: DataFrame) -> "Scorecard":
+        """Load a stored scorecard."""
         return cls(Term(*row) for row in features.model_terms(weights.select(*SCORECARD.columns)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The terms in the form in which a scorecard is stored."""
         return constant_rows(spark, [vars(term) for term in self.terms], SCORECARD.schema)
 
     def probability(self) -> Column:

@@ -41,6 +41,7 @@ class Delivery:
 
     @property
     def well_formed(self) -> DataFrame:
+        """The records that the gate can judge."""
         return self.lines.where(~F.col("is_malformed")).drop("is_malformed", "line")
 
     @property

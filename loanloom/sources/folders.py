@@ -12,7 +12,6 @@ from loanloom.sources import filesystem
 from loanloom.sources.csv_tables import CSV_WRITE_OPTIONS, read_csv
 from loanloom.sources.schemas import Table
 
-
 # These columns hardly repeat, so a Parquet dictionary for them would be built only to be thrown away.
 PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{name}": "false"

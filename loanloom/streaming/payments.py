@@ -25,11 +25,11 @@ _DAILY_SCHEMA = (
 
 
 def _schedule_table(output: Folder) -> UpsertTable:
-    return UpsertTable(StepTable(output, SCHEDULE.name, SCHEDULE.schema), key="loan_id")
+    return UpsertTable(StepTable(output, "schedule_upserts", SCHEDULE.schema), key="loan_id")
 
 
 def _daily_table(output: Folder) -> UpsertTable:
-    return UpsertTable(StepTable(output, "daily_collections", _DAILY_SCHEMA), key="transaction_date")
+    return UpsertTable(StepTable(output, "daily_collection_upserts", _DAILY_SCHEMA), key="transaction_date")
 
 
 def start_repayment_ledger(
@@ -58,7 +58,8 @@ def start_schedule_updates(
     whose sums changed. Each start enters the loans that are new, with any payments that came before them.
     """
     output = Folder(spark, output_dir)
-    schedule, pools = _schedule_table(output), UpsertTable(StepTable(output, "loan_pools", _POOL_SCHEMA), "loan_id")
+    schedule = _schedule_table(output)
+    pools = UpsertTable(StepTable(output, "pool_upserts", _POOL_SCHEMA), key="loan_id")
     new_loans = read_table(spark, loans_path, BOARDED_LOANS).join(schedule.seeded_keys(), "loan_id", "left_anti")
     schedule.seed(schedules.build_paid(payments.with_pools(new_loans, pools.current())))
 
