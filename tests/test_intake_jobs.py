@@ -98,6 +98,7 @@ def test_each_file_is_ingested_exactly_once_across_stops_and_new_arrivals(spark,
         metrics = intake.ingest_files(spark, str(landing), gate_inputs(empty_dir)[1], out)
         return rows_of(metrics, "file_name", "malformed_lines", "total_records", "overall_quality_score")
 
+    assert ingest() == []
     (landing / "a.csv").write_text(csv_text(record(1), record(2, interest_rate="N/A")) + '\nLN3,"cut')
     with stop_at("issue_summary"):
         ingest()

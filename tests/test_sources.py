@@ -40,6 +40,19 @@ def test_csv_matches_columns_by_name_and_defaults_only_absent_ones(spark, tmp_pa
     ]
 
 
+def test_csv_may_start_with_a_byte_order_mark(spark, tmp_path):
+    path = tmp_path / "accounts.csv"
+    path.write_text("account_code,account_name,account_type\n0100,Café,asset\n", encoding="utf-8-sig")
+    assert rows_of(read_csv(spark, str(path), ACCOUNTS)) == [("0100", "Café", "asset")]
+
+
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("account_code,account_name,account_type\n1,Cash,asset\n")
+    (tmp_path / "b.csv").write_text("account_name,account_code,account_type\nLoans,2,asset\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), ACCOUNTS).collect()
+
+
 def test_csv_with_an_unreadable_value_fails(spark, tmp_path):
     path = tmp_path / "schedule.csv"
     path.write_text("loan_id,installment_no,due_date,due_principal,due_interest\nLN1,1,2025-02-28,ten,1\n")
