@@ -34,11 +34,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it is there, and return its full address."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
