@@ -27,6 +27,8 @@ SAMPLES_PER_SLICE = 20
 MAX_UNSLICED_ROWS = 100_000
 
 MAX_BROADCAST_BYTES = 32 << 20
+# A Bloom filter has at most 2**20 words of 64 bits, whatever the number of its keys.
+FILTER_WORD_BITS = 20
 
 SLOT = "_slot"
 
@@ -105,16 +107,43 @@ def join_short_list(rows: DataFrame, listed: DataFrame, column: str, how: str, s
     return HotKeys.find(rows, column).join(rows.distinct(), stored, how, spread_by)
 
 
+def join_sized(rows: DataFrame, lookup: DataFrame, size: int, column: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a lookup table whose size in bytes is known: by broadcast if it is small, else salted."""
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), column, "left")
+    hot = HotKeys(column, [], 1) if rows.isStreaming else HotKeys.find(rows, column)
+    return hot.join(rows, lookup, "left", spread_by)
+
+
+def sift(
+    rows: DataFrame, keys: DataFrame, column: str, word_bits: int = FILTER_WORD_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may be among ``keys`` and those whose key is not.
+
+    The test is a broadcast Bloom filter of bounded size. The more keys there are, the more other rows land in the
+    first part, so an exact join must follow.
+    """
+    hashed = F.xxhash64(column)
+    word = F.shiftrightunsigned(hashed, 64 - min(word_bits, FILTER_WORD_BITS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {at}) & 63))" for at in (0, 6, 12)))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def running_totals(
-    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **amounts: Column
+    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int | None = None, /, **amounts: Column
 ) -> DataFrame:
     """Add, for each named amount, its sum over the rows of the group up to and including this one.
 
     ``order_by`` ascends and must be unique within a group. A plain window would sort a whole group in one
     task. So unless the rows are counted to be few, they are cut into ordered slices of about equal size, a
     window runs inside each slice, and a group that continues from earlier slices adds what it gathered there.
+    Pass the ``count`` of a frame that is already stored.
     """
-    rows, count = materialize_measured(frame.withColumns(amounts), size=F.lit(1))
+    rows = frame.withColumns(amounts)
+    if count is None:
+        rows, count = materialize_measured(rows, size=F.lit(1))
     stored_amounts = {name: F.col(name) for name in amounts}
     if count <= MAX_UNSLICED_ROWS:
         return rows.withColumns(_sums_so_far(group_by, order_by, stored_amounts))

@@ -1,15 +1,21 @@
 """Session set-up, durable intermediate results and concurrent Spark actions."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.sources import filesystem
+
 T = TypeVar("T")
 
 STARTUP_SETTINGS = {
@@ -28,6 +34,8 @@ TUNING_DEFAULTS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 12
 
+_SHIPPED_TO = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session that suits these jobs. Its tuning yields to ``settings`` and to the cluster's own."""
@@ -83,6 +91,34 @@ def materialize_measured(frame: DataFrame, size: Column) -> tuple[DataFrame, int
     return stored, observation.get["size"] or 0
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that each later step reads only the columns that it needs."""
+    path = scratch_dir(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library even if it is not installed on the executors."""
+    if spark.sparkContext in _SHIPPED_TO:
+        return
+
+    def sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
+        for entry in folder.iterdir():
+            if entry.is_dir():
+                yield from sources(entry, f"{prefix}/{entry.name}")
+            elif entry.name.endswith(".py"):
+                yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+    content, path = io.BytesIO(), f"{scratch_dir(spark)}.zip"
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in sources(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    filesystem.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED_TO.add(spark.sparkContext)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to use where Spark cannot adapt their number: its shuffle partitions, or one per core.
 

@@ -1,10 +1,15 @@
 """The few file operations that jobs need, on any file system that Spark can reach. None of them deletes."""
 
-from pyspark.sql import SparkSession
+import re
+from contextlib import closing
+from urllib.parse import quote, unquote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,11 +39,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def write_listing(spark: SparkSession, folder: str, path: str, separator: str) -> None:
+    """Write the addresses of a folder's entries to a text file, without fetching them from the JVM."""
+    java = spark._jvm
+    (system, location), (target_system, target) = _locate(spark, folder), _locate(spark, path)
+    entries = java.java.util.Arrays.asList(java.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    with closing(target_system.create(target, False)) as stream:
+        java.org.apache.commons.io.IOUtils.writeLines(entries, separator, stream, "UTF-8")
+
+
+def parquet_columns(scan: DataFrame) -> set[str] | None:
+    """The columns in the footer and the partition folders of a scan's first file; ``None`` if it has no files."""
+    spark, parquet = scan.sparkSession, scan.sparkSession._jvm.org.apache.parquet.hadoop
+    for file in map(unquote, scan._jdf.inputFiles()):
+        opened = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+        if opened.getLength():
+            with closing(parquet.ParquetFileReader.open(opened)) as reader:
+                schema = reader.getFileMetaData().getSchema().toString()
+            fields = re.findall(r"^  \w+ \S+ (\w+)", schema, re.MULTILINE)
+            return {name.lower() for name in (*fields, *re.findall(r"/(\w+)=", file))}
+    return None
+
+
+def address(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, as :func:`open_in_task` needs it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it is there, and return its full address."""
+    """Create a folder unless it is there, and return its :func:`address`."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+    return address(spark, path)
+
+
+def open_in_task(full_address: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for an address. Tasks have no JVM to ask."""
+    return FileSystem.from_uri(quote(full_address.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -49,8 +87,5 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
