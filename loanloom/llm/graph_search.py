@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, lists_as_matrix, matrix_as_lists, offsets_of
-from loanloom.llm.staging import lookup, measured, ship_library, written
+from loanloom.llm.staging import lookup, measured
 from loanloom.llm.vector_shards import best_rows, deal_shards, distinct_vectors, search_shards, usable_vectors
+from loanloom.runtime import ship_library, written
 
 ENTRY_POINTS = 32
 # Searches advance in lockstep, this many at a time, which bounds the table of the points that each has seen.

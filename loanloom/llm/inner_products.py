@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import lists_as_matrix
-from loanloom.llm.staging import lookup, measured, written
+from loanloom.llm.staging import lookup, measured
 from loanloom.llm.vector_shards import best_rows, deal_shards, distinct_vectors, search_shards, usable_vectors
+from loanloom.runtime import written
 
 # The lengths in one shard differ by at most this factor.
 BAND_RATIO = 1.25

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from loanloom.llm import setsketch
 from loanloom.llm.arrays import matrix_as_lists, text_slices
 from loanloom.llm.components import connect, with_component
-from loanloom.llm.staging import Measured, lookup, map_batches, measured, one_row_per_id, written
+from loanloom.llm.staging import Measured, lookup, map_batches, measured, one_row_per_id
+from loanloom.runtime import written
 
 SHINGLES_PER_CELL = 500_000
 VISITORS_PER_TASK = 500

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, offsets_of, owners, ranges, text_slices
-from loanloom.llm.staging import lookup, map_batches, measured, written
+from loanloom.llm.staging import lookup, map_batches, measured
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
 from loanloom.operators.skew import running_totals
+from loanloom.runtime import written
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids array<int>, run long, place long"
 

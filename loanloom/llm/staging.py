@@ -1,19 +1,14 @@
-"""Intermediate tables in the shared folder, joins that know their size, and the shipping of task code."""
+"""Intermediate tables in the shared folder, and joins that know their size."""
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from importlib import resources
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanloom.operators.skew import HotKeys
-from loanloom.runtime import materialize, scratch_dir
-from loanloom.sources import filesystem
+from loanloom.runtime import materialize, ship_library
 
 MAX_BROADCAST_BYTES = 32 << 20
 BYTES_PER_TASK = 4 << 20
@@ -37,13 +32,6 @@ def measured(frame: DataFrame, payload: Column | None = None) -> Measured:
     return Measured(stored.coalesce(max(1, math.ceil(size / BYTES_PER_TASK))), rows, size)
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """Compute a large frame once into Parquet, so that later steps read only the columns they need."""
-    path = scratch_dir(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def lookup(rows: DataFrame, table: Measured, key: str, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
     """Join rows to a measured table: by broadcast if it is small, else by shuffle.
 
@@ -85,23 +73,3 @@ def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], sche
     """``mapInArrow`` with a function of this library."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(function, schema)
-
-
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even if it is not installed on them."""
-
-    def sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
-        for entry in folder.iterdir():
-            if entry.is_dir():
-                yield from sources(entry, f"{prefix}/{entry.name}")
-            elif entry.name.endswith(".py"):
-                yield f"{prefix}/{entry.name}", entry.read_bytes()
-
-    package, content = __name__.partition(".")[0], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in sources(resources.files(package), package):
-            archive.writestr(name, source)
-    path = f"{scratch_dir(spark)}.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)

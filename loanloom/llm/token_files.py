@@ -7,19 +7,17 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import text_slices
-from loanloom.llm.staging import lookup, map_batches, measured, written
+from loanloom.llm.staging import lookup, map_batches, measured
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
-from loanloom.runtime import parallelism
+from loanloom.runtime import parallelism, written
 from loanloom.sources import filesystem
 
 
@@ -96,17 +94,13 @@ def write_token_files(
     return written(map_batches(texts, partial(write, broadcast_tokenizer(spark, tokenizer_path)), schema))
 
 
-def _locate(file: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(file.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _scan_blocks(
     token_format: TokenFormat, block_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Where documents end within each block. The end of a file closes an open document."""
     for block in chain.from_iterable(batch.to_pylist() for batch in batches):
         first, count = block["first"], min(block_tokens, block["file_tokens"] - block["first"])
-        system, path = _locate(block["file"])
+        system, path = filesystem.open_in_task(block["file"])
         with system.open_input_file(path) as file:
             ids = np.frombuffer(file.read_at(count * token_format.width, first * token_format.width), token_format.dtype)
         ends = first + np.flatnonzero(ids == token_format.separator_id)
@@ -119,7 +113,7 @@ def _write_file(
     folder: str, token_format: TokenFormat, tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, task = load_encoder(tokenizer.value, specials_as_text=True), TaskContext.get()
-    system, path = _locate(folder)
+    system, path = filesystem.open_in_task(folder)
     name, draft, ordinal = f"tokens-{task.partitionId():06d}.bin", f"{path}/_attempt-{task.taskAttemptId()}", 0
     with system.open_output_stream(draft) as file:
         for batch in text_slices(batches, ENCODING_BYTES):

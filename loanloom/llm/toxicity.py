@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import ALPHANUMERIC, GOLDEN, find_words, hash_spans, mix, owners, text_slices
-from loanloom.llm.staging import bounded_sample, lookup, measured, ship_library
+from loanloom.llm.staging import bounded_sample, lookup, measured
+from loanloom.runtime import ship_library
 
 BIAS = 0
 STEM_BYTES = (4, 6)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import offsets_of, ranges
-from loanloom.llm.staging import Measured, lookup, measured, one_row_per_id, ship_library
+from loanloom.llm.staging import Measured, lookup, measured, one_row_per_id
+from loanloom.runtime import ship_library
 
 QUERIES_PER_TASK = 8192
 
