@@ -85,7 +85,8 @@ def build_graph(texts: pa.Array) -> Graph:
     likeness = hash_spans(lowered, start, np.minimum(end, start + ALIKE_BYTES))
     order = np.flatnonzero(end - start >= 3)
     order = order[np.argsort(likeness[order], kind="stable")]
-    alike = np.flatnonzero((np.diff(likeness[order]) == 0) & (np.diff(rows[order]) == 0))
+    # A skip edge between neighbours would close a loop of two edges, in which a belief only echoes itself.
+    alike = np.flatnonzero((np.diff(likeness[order]) == 0) & (np.diff(rows[order]) == 0) & (np.diff(nodes[order]) > 1))
 
     continuations = np.flatnonzero(data >> 6 == 0b10)
     origin, start, end = (place - np.searchsorted(continuations, place) for place in (text_starts[rows], start, end))
@@ -154,8 +155,10 @@ class Tagger:
         return spans
 
     @classmethod
-    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 80, l2: float = 0.1) -> "Tagger":
-        """Maximise the likelihood of annotated texts by RMSProp, with expectations from belief propagation."""
+    def fit(
+        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 80, rate: float = 0.5, l2: float = 0.1
+    ) -> "Tagger":
+        """Maximise the likelihood of annotated texts by Adam, with expectations from belief propagation."""
         kinds = tuple(sorted({span.kind for annotations in spans for span in annotations}))
         graph, count = build_graph(pa.array(texts, pa.string())), len(kinds) + 1
         labels, places = np.zeros(len(graph.rows), int), graph.rows << 32 | graph.starts
@@ -172,14 +175,14 @@ class Tagger:
         slots, truth = tagger._slots(graph), np.eye(count)[:, labels]
         true_pairs = np.array([truth[:, one] @ truth[:, other].T for one, other in graph.edges])
         parameters = tagger.weights[:, :-1], tagger.potentials
-        squares = [np.ones_like(values) for values in parameters]
-        for _ in range(steps):
+        moments = [np.zeros((2, *values.shape)) for values in parameters]
+        for pace in np.linspace(rate, 0, steps):
             probabilities, pairs = tagger._infer(slots, graph)
             errors = np.tile(truth - probabilities, len(slots))
             by_feature = np.array([np.bincount(slots.ravel() + 1, row, len(features) + 1)[1:] for row in errors])
-            for values, seen, surplus in zip(parameters, squares, (by_feature, true_pairs - pairs)):
+            for values, (mean, square), surplus in zip(parameters, moments, (by_feature, true_pairs - pairs)):
                 gradient = surplus - l2 * values
-                seen *= 0.9
-                seen += gradient**2
-                values += 0.5 * gradient / np.sqrt(seen + 1)
+                mean += 0.3 * (gradient - mean)
+                square += 0.1 * (gradient**2 - square)
+                values += pace * mean / np.sqrt(square + 0.1)
         return tagger
