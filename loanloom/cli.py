@@ -3,32 +3,37 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from loanloom.plans import audit, intake, monitoring, portfolio, posting, risk, servicing
+from loanloom.plans import audit, closing, intake, monitoring, onboarding, portfolio, posting, risk, servicing
 from loanloom.queries.catalog import run_query
 from loanloom.runtime import build_session
 from loanloom.streaming import intake as intake_streams
 from loanloom.streaming import loans as loan_streams
 from loanloom.streaming import payments as payment_streams
-from loanloom.streaming.running import Pace, wait_for
+from loanloom.streaming.running import wait_for
 
 JOBS: dict[str, Callable] = {
     "validate": intake.validate_incoming,
     "export-error-log": intake.export_error_log,
     "read-files": intake.read_files,
     "ingest-files": intake.ingest_files,
-    "onboard": intake.onboard_loans,
+    "onboard": onboarding.onboard_loans,
+    "book-deliveries": onboarding.book_deliveries,
     "monitor-quality": monitoring.monitor_quality,
     "monthly-reports": monitoring.write_monthly_reports,
     "monitor-month-end": monitoring.monitor_month_end,
     "service": servicing.service_loans,
     "general-ledger": servicing.build_general_ledger,
+    "compare-policies": servicing.compare_policies,
     "merge-payments": servicing.merge_payment_feed,
     "allocate-payments": servicing.allocate_new_payments,
     "roll-forward": servicing.roll_forward,
+    "close-month": closing.close_month,
     "post": posting.post_events,
     "reconcile": audit.reconcile,
     "audit": audit.run_audit_rules,
@@ -41,6 +46,7 @@ JOBS: dict[str, Callable] = {
     "score": risk.score_portfolio,
     "train-and-score": risk.train_and_score,
     "stream-gate": intake_streams.start_gate,
+    "stream-deliveries": intake_streams.start_delivery_log,
     "stream-booking": loan_streams.start_booking,
     "stream-scoring": loan_streams.start_scoring,
     "stream-repayments": payment_streams.start_repayment_ledger,
@@ -52,20 +58,30 @@ JOBS: dict[str, Callable] = {
 _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
+    Decimal: {"type": Decimal},
+    float: {"type": float},
+    int: {"type": int},
+    int | None: {"type": int},
+}
+_OPTION_HELP = {
+    "interval": 'keep running and look for new files this often, e.g. "1 minute"',
+    "files_per_step": "the most files that one micro-batch takes",
 }
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    _, *parameters = inspect.signature(job).parameters.values()
-    for parameter in parameters:
-        if parameter.annotation is Pace:
-            command.add_argument("--interval", help='keep running and look for new files this often, e.g. "1 minute"')
-            command.add_argument("--files-per-step", type=int, help="the most files that one micro-batch takes")
-        else:
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """Add an option per parameter. A parameter that is a group of settings gives one per setting."""
+    for name, parameter in inspect.signature(target).parameters.items():
+        required = parameter.default is parameter.empty
+        if is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
+        elif name != "spark":
+            standard = None if required or not parameter.default else f"{parameter.default} if not given"
             command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                required=parameter.default is parameter.empty,
+                "--" + name.replace("_", "-"),
+                required=required,
                 default=argparse.SUPPRESS,
+                help=_OPTION_HELP.get(name, standard),
                 **_OPTION_KINDS.get(parameter.annotation, {}),
             )
 
@@ -87,8 +103,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job to its end, and show the first rows of what it returns."""
     options = vars(build_parser().parse_args(arguments))
     job, spark = JOBS[options.pop("job")], build_session()
-    if "interval" in options:
-        pace = Pace(options.pop("interval"), options.pop("files_per_step"))
-        wait_for(job(spark, pace=pace, **options))
-    elif isinstance(result := job(spark, **options), DataFrame):
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(group := parameter.annotation):
+            options[name] = group(**{f.name: options.pop(f.name) for f in fields(group) if f.name in options})
+    result = job(spark, **options)
+    if "pace" in options:
+        wait_for(result)
+    elif isinstance(result, DataFrame):
         result.show(truncate=40)

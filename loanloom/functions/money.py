@@ -33,8 +33,8 @@ def total(amount: Column | str) -> Column:
 def to_cents(amount: Column) -> Column:
     """An amount as a whole number of cents, which Spark adds and compares several times faster.
 
-    Sums of cents hold 92 quadrillion. That is ample for one loan or transaction; totals over a whole
-    book stay decimal.
+    Sums of cents hold 92 quadrillion. That is ample for one loan's installments; the totals of
+    transactions and of the book stay decimal.
     """
     return (amount * 100).cast("bigint")
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from loanloom.functions.labels import constant_rows, tags
 from loanloom.functions.money import or_zero, ratio, total
 from loanloom.operators.frames import stack
-from loanloom.operators.skew import running_totals
+from loanloom.operators.skew import join_sized, running_totals
 from loanloom.policy import DECISION_THRESHOLD
-from loanloom.runtime import materialize
+from loanloom.runtime import materialize_measured
 
 CALIBRATION_BINS = 10
 AUC_BINS = 4096
@@ -58,20 +58,25 @@ def approximate_auc(scored: DataFrame, group_by: Sequence[str], tolerance: float
     """Like :func:`auc`, to within a tolerance, from a fixed number of score bins per group.
 
     Pairs that share a bin count as ties, and each can be wrong by a half. That gives a certain bound on the
-    error. If scores crowd so closely that a group's bound exceeds the tolerance, the exact area is returned.
+    error. Only a group whose scores crowd so closely that its bound exceeds the tolerance is ranked exactly.
     """
     score = F.col("default_prob")
     bins = scored.groupBy(*group_by, F.floor(score * AUC_BINS).alias("bin")).agg(
         *_class_counts(), (F.min(score) < F.max(score)).alias("is_mixed")
     )
-    estimates = materialize(
+    group, is_vague = F.to_json(F.struct(*group_by)).alias("group"), or_zero("error_bound") > tolerance
+    estimates, size = materialize_measured(
         bins.withColumn("good_so_far", F.sum("good").over(Window.partitionBy(*group_by).orderBy("bin")))
         .groupBy(*group_by)
-        .agg(*_sizes_and_auc(), _share_of_pairs(F.expr("IF(is_mixed, bad * (good / 2), 0)")).alias("error_bound"))
+        .agg(*_sizes_and_auc(), _share_of_pairs(F.expr("IF(is_mixed, bad * (good / 2), 0)")).alias("error_bound")),
+        size=F.when(is_vague, F.octet_length(group)),
     )
-    if estimates.where(F.col("error_bound") > tolerance).isEmpty():
-        return estimates.drop("error_bound")
-    return auc(scored, group_by)
+    good_enough = estimates.where(~is_vague).drop("error_bound")
+    if not size:
+        return good_enough
+    vague = estimates.where(is_vague).select(group, "error_bound")
+    crowded = join_sized(scored.select("*", group), vague, size, "group", scored.columns).dropna(subset="error_bound")
+    return stack([good_enough, auc(crowded, group_by)])
 
 
 def roc_curve(scored: DataFrame) -> DataFrame:

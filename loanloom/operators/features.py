@@ -3,57 +3,58 @@
 Nothing that is learned after payout, such as payments or charge-offs, is a feature.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from math import sqrt
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom import policy
-from loanloom.functions.labels import constant
-from loanloom.operators.frames import any_of
+from loanloom.functions.labels import constant_rows
+from loanloom.operators.frames import any_of, stack
 from loanloom.operators.lifecycle import is_bad
+from loanloom.operators.skew import join_sized, running_totals
+from loanloom.runtime import materialize
 
 NUMERIC_FEATURES = ("disbursement_amount", "interest_rate", "term_months", "monthly_payment", "is_partner")
 REGION_PREFIX = "region_"
+SCALE_COLUMNS = ("feature", "feature_mean", "feature_scale")
 SCALE_SCHEMA = "feature string, feature_mean double, feature_scale double"
 
-# A model is held in memory as a whole, and has one term per region.
-MAX_MODEL_TERMS = 100_000
 # The search for a class's cut-off sorts only one of 2**SPLIT_BUCKET_BITS equal parts of that class.
 SPLIT_BUCKET_BITS = 14
 
 
-@dataclass(frozen=True)
-class Scale:
-    """How one feature is standardized."""
-
-    feature: str
-    feature_mean: float
-    feature_scale: float
-
-
 @dataclass(frozen=True)
 class Profile:
-    """What one pass learns of the training loans: each feature's scale, and the sizes of the classes."""
+    """What is learned of the training loans: the scales of the features, and the sizes of the classes.
+
+    Only the numeric scales are held in memory. ``regions`` has a row for each region but the first, the baseline,
+    with its ``place`` from 1 and its scale. There are ``region_count`` of them, in ``size`` bytes at most.
+    """
 
-    scales: list[Scale]
+    numeric_scales: list[dict]
+    regions: DataFrame
+    region_count: int
+    size: int
     bad_count: int
     good_count: int
 
     @property
-    def regions(self) -> list[str]:
-        """The regions that have a feature, in the order of the scales."""
-        return [scale.feature.removeprefix(REGION_PREFIX) for scale in self.scales[len(NUMERIC_FEATURES) :]]
+    def scales(self) -> DataFrame:
+        """All features by their ``position`` from 0: the numeric ones, and then the regions."""
+        numeric = [{"position": position, **scale} for position, scale in enumerate(self.numeric_scales)]
+        position = (F.col("place") + len(NUMERIC_FEATURES) - 1).alias("position")
+        regional = self.regions.select(position, "feature", "feature_mean", "feature_scale")
+        return stack([constant_rows(regional.sparkSession, numeric, f"position int, {SCALE_SCHEMA}"), regional])
+
+    def with_region(self, loans: DataFrame) -> DataFrame:
+        """Add the ``place`` and ``feature_scale`` of each loan's region; null for the baseline and for no region."""
+        return join_sized(loans, self.regions.select("region", "place", "feature_scale"), self.size, "region", ["loan_id"])
 
 
-def model_terms(terms: DataFrame) -> list[Row]:
-    """Fetch a frame that has one row per term of a model, and refuse one that is too large for that."""
-    rows = terms.limit(MAX_MODEL_TERMS + 1).collect()
-    if len(rows) > MAX_MODEL_TERMS:
-        raise ValueError(f"A scorecard cannot have more than {MAX_MODEL_TERMS:,} terms. Are the regions codes?")
-    return rows
+def name_bytes(column: str) -> Column:
+    """Aggregate: the size of a lookup table that has a name and a few numbers per row."""
+    return F.coalesce(F.sum(F.octet_length(column) + 64), F.lit(0))
 
 
 def _indicator(condition: Column) -> Column:
@@ -83,16 +84,12 @@ def model_inputs(loans: DataFrame, *extra: Column) -> DataFrame:
     return loans.select("loan_id", label().alias("is_bad"), *values, "region", *extra)
 
 
-def region_place(regions: Sequence[str]) -> Column:
-    """The place of a loan's region in the list, counted from 1; 0 if it is not listed or null."""
-    return F.coalesce(F.array_position(constant(regions, "array<string>"), F.col("region")).cast("int"), F.lit(0))
-
-
 def feature_table(loans: DataFrame) -> DataFrame:
     """Label and features of every loan, with one 0/1 flag per observed region but the first, the baseline."""
-    regions = sorted(row.region for row in model_terms(loans.select("region").dropna().distinct()))[1:]
-    flags = F.transform(constant(regions, "array<string>"), lambda region: _indicator(region == F.col("region")))
-    return model_inputs(loans, flags.alias("region_flags"), is_complete().alias("is_complete")).drop("region")
+    learned = profile(loans, is_complete())
+    flags = F.transform(F.array_repeat(F.lit(0), learned.region_count), lambda _, at: _indicator(F.col("place") == at + 1))
+    extra = flags.alias("region_flags"), is_complete().alias("is_complete")
+    return model_inputs(learned.with_region(loans), *extra).drop("region")
 
 
 def holdout_condition(loans: DataFrame, share: float = policy.TEST_SHARE, seed: int = policy.SPLIT_SEED) -> Column:
@@ -145,7 +142,7 @@ def profile(loans: DataFrame, training: Column) -> Profile:
             F.when(varies, F.stddev_pop(value)).otherwise(1.0).alias("scale"),
         ).alias(name)
 
-    groups = model_terms(
+    groups = materialize(
         model_inputs(loans, training.alias("training"))
         .rollup("region")
         .agg(
@@ -155,26 +152,32 @@ def profile(loans: DataFrame, training: Column) -> Profile:
             *map(moments, NUMERIC_FEATURES),
         )
     )
-    whole = next((group for group in groups if group.is_total), None)
-    if whole is None or whole.loans == 0:
-        return Profile([], 0, 0)
-    scales = [Scale(name, *whole[name]) for name in NUMERIC_FEATURES]
-    for region, loans in sorted((group.region, group.loans) for group in groups if group.region is not None)[1:]:
-        share = loans / whole.loans
-        scales.append(Scale(REGION_PREFIX + region, share, sqrt(share * (1 - share)) or 1.0))
-    return Profile(scales, whole.bad, whole.loans - whole.bad)
+    whole, observed, size = groups.agg(
+        F.first(F.when(F.col("is_total") == 1, F.struct("*")), True), F.count("region"), name_bytes("region")
+    ).first()
+    count, bad = (whole.loans, whole.bad) if whole else (0, 0)
+    numeric = [dict(zip(SCALE_COLUMNS, (name, *whole[name]))) for name in NUMERIC_FEATURES if count]
+
+    named, share = groups.select("region", "loans").dropna(), F.col("loans") / max(count, 1)
+    regions = running_totals(named, [], ["region"], observed, number=F.lit(1)).select(
+        "region",
+        (F.col("number") - 1).cast("int").alias("place"),
+        F.concat(F.lit(REGION_PREFIX), "region").alias("feature"),
+        share.alias("feature_mean"),
+        F.coalesce(F.nullif(F.sqrt(share * (1 - share)), F.lit(0.0)), F.lit(1.0)).alias("feature_scale"),
+    )
+    return Profile(numeric, regions.where("place > 0"), max(observed - 1, 0), size, bad, count - bad)
 
 
 def standardized(loans: DataFrame, learned: Profile) -> DataFrame:
     """One row per complete loan and feature, with the feature's scale and the loan's scaled value."""
-    scales = constant([vars(scale) for scale in learned.scales], f"array<struct<{SCALE_SCHEMA}>>")
-    # The scales list the numeric features first and then the regions.
-    own_region = len(NUMERIC_FEATURES) + region_place(learned.regions) - 1
-    value = F.coalesce(F.get("numbers", "place"), _indicator(F.col("place") == F.col("own_region")))
-    scaled = (value - F.col("scale.feature_mean")) / F.col("scale.feature_scale")
-    return (
-        loans.where(is_complete())
-        .select("loan_id", F.array(*numeric_features().values()).alias("numbers"), own_region.alias("own_region"))
-        .select("*", F.posexplode(scales).alias("place", "scale"))
-        .select("loan_id", "scale.*", scaled.alias("scaled_value"))
+    numeric, position = len(NUMERIC_FEATURES), F.col("position")
+    cells = (
+        learned.with_region(loans.where(is_complete()))
+        .select("loan_id", "place", F.array(*numeric_features().values()).alias("numbers"))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(numeric + learned.region_count - 1))))
     )
+    value = F.coalesce(F.get("numbers", position), _indicator(position == F.col("place") + numeric - 1))
+    scaled = (value - F.col("feature_mean")) / F.col("feature_scale")
+    with_scales = join_sized(cells, learned.scales, learned.size, "position", ["loan_id"])
+    return with_scales.select("loan_id", *SCALE_COLUMNS, scaled.alias("scaled_value"))

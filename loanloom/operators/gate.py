@@ -96,10 +96,11 @@ class Gate:
 
     A record is identified by its ``batch`` column and ``row_index``. Rules never suppress each other.
     :meth:`judge` notes all that a record breaks in one ``faults`` number, which the other methods read.
+    Batches come in the order of their ``arrival`` column, which is the batch column unless one is named.
     """
 
-    def __init__(self, rules: Sequence[Rule] | None = None, batch: str = "batch_date"):
-        self.batch = batch
+    def __init__(self, rules: Sequence[Rule] | None = None, batch: str = "batch_date", arrival: str | None = None):
+        self.batch, self.arrival = batch, arrival or batch
         self.row_rules = loan_rules() if rules is None else list(rules)
         self.duplicate_rules = [
             Rule(_ID, DUPLICATE_IN_BATCH, "is duplicated within the incoming batch.", F.col("_repeated")),
@@ -190,7 +191,7 @@ class Gate:
         known = F.col("_booked")
         if in_sequence:
             taken = stack([taken, self._passing_ids(keyed)])
-            known = known | (F.col("_passed_in") < F.col(self.batch))
+            known = known | (F.col("_passed_in") < F.col(self.arrival))
         facts = [F.min(name).alias(name) for name in taken.columns if name != "_key"]
         taken = hot.replicate(taken).groupBy(*hot.join_columns).agg(*facts)
 
@@ -202,7 +203,7 @@ class Gate:
     def _passing_ids(self, keyed: DataFrame) -> DataFrame:
         """The batches in which an ID would be accepted if it were new: it occurs once, on a sound record."""
         return (
-            keyed.groupBy("_key", F.col(self.batch).alias("_passed_in"))
+            keyed.groupBy("_key", F.col(self.arrival).alias("_passed_in"))
             .agg(((F.count("*") == 1) & ~F.bool_or(self._breaks_severity(STRONG))).alias("passes"))
             .where("passes")
             .drop("passes")

@@ -1,11 +1,13 @@
 """What becomes of a loan: its status, its charge-off and its sale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions.labels import zero_padded
-from loanloom.functions.money import MONEY, at_least_zero, or_zero, total
+from loanloom.functions.money import MONEY, MONEY_TOTAL, at_least_zero, or_zero, total
 from loanloom.operators.skew import running_totals
 from loanloom.sources.schemas import LOAN_COLUMNS, TRANSFERS
 
@@ -112,9 +114,14 @@ def price_transfers(loans: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def servicing_summary(loans: DataFrame, schedule: DataFrame, transfers: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per loan: its status, what was paid on it, its sale and the totals of its ledger legs."""
-    amounts = ["paid_principal", "paid_interest", "overdue_interest_due"]
+def servicing_summary(
+    loans: DataFrame,
+    schedule: DataFrame,
+    transfers: DataFrame,
+    entries: DataFrame,
+    amounts: Sequence[str] = ("paid_principal", "paid_interest", "overdue_interest_due"),
+) -> DataFrame:
+    """One row per loan: its status, the sums of its installments' ``amounts``, its sale and its ledger totals."""
     installments = schedule.groupBy("loan_id").agg(
         F.count("*").alias("installment_count"), *[total(name).alias(name) for name in amounts]
     )
@@ -130,3 +137,29 @@ def servicing_summary(loans: DataFrame, schedule: DataFrame, transfers: DataFram
         .join(transfers.select("loan_id", "transfer_type", "transfer_price"), "loan_id", "left")
         .join(legs, "loan_id", "left")
     )
+
+
+def policy_changes(standard: Sequence[DataFrame], proposed: Sequence[DataFrame]) -> DataFrame:
+    """Per loan, how two books of loans, schedule, transfers and entries differ: proposed minus standard."""
+    measures = {
+        "interest_change": "due_interest",
+        "penalty_change": "overdue_interest_due",
+        "charge_off_change": "charge_off_amount",
+        "proceeds_change": "transfer_price",
+        "debit_change": "total_debit",
+    }
+    old, new = (servicing_summary(*book, ["due_interest", "overdue_interest_due"]) for book in (standard, proposed))
+    return (
+        old.alias("standard")
+        .join(new.alias("proposed"), "loan_id")
+        .select(
+            "loan_id",
+            F.col("standard.loan_status").alias("standard_status"),
+            F.col("proposed.loan_status").alias("proposed_status"),
+            F.col("proposed.charge_off_date").alias("proposed_charge_off_date"),
+            *[
+                (or_zero(f"proposed.{amount}") - or_zero(f"standard.{amount}")).cast(MONEY_TOTAL).alias(name)
+                for name, amount in measures.items()
+            ],
+        )
+    )

@@ -1,18 +1,30 @@
 """From accepted text records to typed loans that the core book can take."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import total
-from loanloom.operators import constraints, gate
-from loanloom.operators.frames import any_of
-from loanloom.sources.schemas import INCOMING, LOAN_FIELDS, Field
+from loanloom.functions.money import or_zero, total
+from loanloom.operators import constraints, gate, ledger
+from loanloom.operators.frames import any_of, stack
+from loanloom.sources.schemas import LOAN_COLUMNS, LOAN_FIELDS, Field
 
 BAD_TYPE = "bad_type"
 BAD_VALUE = "bad_value"
 DUPLICATE = "duplicate"
 BOOKED = "booked"
 
+# A record that is corrected in place is another record.
+RECORD = ["row_index", "content_hash"]
+LOAN_IDS = ("loan_id", "disbursement_id")
+BOOKING_TOTALS = ("installment_count", "scheduled_principal", "scheduled_interest", "ledger_legs")
+
+
+def identified(records: DataFrame) -> DataFrame:
+    """Add the ``content_hash`` of a record's batch and cells, by which a later run knows it again."""
+    return records.withColumn("content_hash", F.xxhash64(*records.columns, *map(F.isnull, LOAN_COLUMNS)))
+
 
 def _typed(field: Field) -> Column:
     """An accepted record's cell in its declared type. Required text stays as it is: it cannot be blank."""
@@ -39,43 +51,60 @@ def screen(judged: DataFrame) -> DataFrame:
     return judged.withColumn("loan", F.struct(*map(_typed, LOAN_FIELDS))).withColumn("obstacle", obstacle)
 
 
-def bookable(screened: DataFrame, booked_loans: DataFrame) -> DataFrame:
-    """The typed loans to book, with their ``row_index``: sound, new, and first to bring both their IDs."""
-    arrival = ["batch_date", "row_index"]
-    # The gate lets a disbursement ID pass at most once per batch, which bounds the first window. The second
-    # keeps one row per loan, so every task discards the other rows of a hot loan before the shuffle.
-    by_disbursement = F.row_number().over(Window.partitionBy("disbursement_id").orderBy(*arrival))
-    by_loan = F.row_number().over(Window.partitionBy("loan_id").orderBy(*arrival))
-    return (
-        screened.where(F.isnull("obstacle"))
-        .select(*arrival, "loan.*")
-        .withColumn("disbursement_turn", by_disbursement)
-        .withColumn("loan_turn", by_loan)
-        .where("loan_turn = 1 AND disbursement_turn = 1")
-        .join(booked_loans, "loan_id", "left_anti")
-        .drop("batch_date", "disbursement_turn", "loan_turn")
-    )
+def bookable(screened: DataFrame, arrival: Sequence[str], taken: DataFrame) -> DataFrame:
+    """The typed loans to book, with their records' keys: sound, first to bring both their IDs, and neither taken.
+
+    Records count as earlier by the ``arrival`` columns and then by ``row_index``.
+    """
+    sound = screened.where(F.isnull("obstacle")).select(*arrival, *RECORD, "loan.*")
+
+    def first_with(name: str) -> DataFrame:
+        # Only one row per ID is kept, so every task discards the other rows of a hot ID before the shuffle.
+        turn = F.row_number().over(Window.partitionBy(name).orderBy(*arrival, "row_index"))
+        return sound.withColumn("turn", turn).where("turn = 1").join(taken.select(name), name, "left_anti")
 
+    return first_with("loan_id").join(first_with("disbursement_id"), RECORD, "left_semi").drop(*arrival, "turn")
 
-def booking_totals(new_loans: DataFrame, schedule: DataFrame, entries: DataFrame) -> DataFrame:
+
+def booking_totals(new_loans: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per newly booked record: the size and sums of its schedule, and the number of its ledger legs."""
     installments = schedule.groupBy("loan_id").agg(
         F.count("*").alias("installment_count"),
         total("due_principal").alias("scheduled_principal"),
         total("due_interest").alias("scheduled_interest"),
     )
-    legs = entries.groupBy("loan_id").agg(F.count("*").alias("ledger_legs"))
-    return new_loans.select("loan_id", "row_index").join(installments, "loan_id").join(legs, "loan_id").drop("loan_id")
+    transactions = ledger.booking_transactions(new_loans, schedule)
+    legs = transactions.groupBy("loan_id").agg(F.sum(F.size("legs.suffix")).alias("ledger_legs"))
+    return new_loans.select("loan_id", *RECORD).join(installments, "loan_id").join(legs, "loan_id").drop("loan_id")
 
 
 def with_outcome(screened: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Join the ``bookings`` by ``row_index`` and add each record's ``outcome``."""
+    """Join the ``bookings`` to their records and add each record's ``outcome``."""
     outcome = F.coalesce("obstacle", "booked", F.lit(DUPLICATE))
-    joined = screened.join(bookings.withColumn("booked", F.lit(BOOKED)), "row_index", "left")
+    joined = screened.join(bookings.withColumn("booked", F.lit(BOOKED)), RECORD, "left")
     return joined.withColumn("outcome", outcome).drop("obstacle", "booked")
 
 
-def unbookable(screened: DataFrame, new_loans: DataFrame) -> DataFrame:
+def unbookable(screened: DataFrame, arrival: Sequence[str], new_loans: DataFrame) -> DataFrame:
     """The records that passed the gate but were not booked, as delivered and with the ``reason``."""
-    outcomes = with_outcome(screened.where(F.col("validation_status") == gate.ACCEPTED), new_loans.select("row_index"))
-    return outcomes.where(F.col("outcome") != BOOKED).select(*INCOMING.columns, F.col("outcome").alias("reason"))
+    outcomes = with_outcome(screened.where(F.col("validation_status") == gate.ACCEPTED), new_loans.select(*RECORD))
+    refused = outcomes.where(F.col("outcome") != BOOKED)
+    return refused.select("row_index", *arrival, *LOAN_COLUMNS, F.col("outcome").alias("reason"))
+
+
+def totals_by_file(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What became of each file's accepted records, and the totals of the loans that were booked from it."""
+    outcome = F.col("outcome")
+    return (
+        stack([files.select("file_name"), outcomes])
+        .groupBy("file_name")
+        .agg(
+            F.count_if(outcome.isin(BAD_TYPE, BAD_VALUE)).alias("unfit_records"),
+            F.count_if(outcome == DUPLICATE).alias("duplicate_records"),
+            F.count_if(outcome == BOOKED).alias("booked_loans"),
+            total("scheduled_principal").alias("booked_amount"),
+            or_zero(F.sum("installment_count")).alias("installment_count"),
+            total("scheduled_interest").alias("scheduled_interest"),
+            or_zero(F.sum("ledger_legs")).alias("ledger_legs"),
+        )
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import or_zero, ratio, total
 from loanloom.operators.constraints import breaks_check
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.frames import stack
+from loanloom.operators.skew import HotKeys, sift
 from loanloom.policy import FAILED, SUCCESSFUL
 from loanloom.sources.schemas import PAYMENT_FEED, PAYMENTS
 
@@ -39,8 +40,9 @@ def applicable_amounts(payments: DataFrame) -> DataFrame:
 
 
 def unseen(payments: DataFrame, seen: DataFrame) -> DataFrame:
-    """The payments whose ID is not among those seen."""
-    return payments.join(each_once(seen), PAYMENT_ID, "left_anti")
+    """The payments whose ID is not among those seen. Of these, only the IDs that may match are shuffled."""
+    near, _ = sift(seen.select(PAYMENT_ID), payments, PAYMENT_ID)
+    return payments.join(each_once(near), PAYMENT_ID, "left_anti")
 
 
 def pools(amounts: DataFrame) -> DataFrame:
@@ -108,6 +110,12 @@ def screen_feed(feed: DataFrame, known_loans: DataFrame) -> DataFrame:
     return messages.select(*feed.columns, reason.alias("reason"))
 
 
+def split_for_merge(stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that :func:`merge` must see, as they may be updated or repeated, and those it need not."""
+    repeated = stored.groupBy(PAYMENT_ID).count().where(F.col("count") > 1)
+    return sift(stored, stack([repeated.select(PAYMENT_ID), updates.select(PAYMENT_ID)]), PAYMENT_ID)
+
+
 def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert valid payments, given once each, and tell in ``merge_action`` what became of each row.
 

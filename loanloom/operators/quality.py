@@ -10,7 +10,7 @@ from loanloom.functions.money import or_zero, ratio, rounded_percent, rounded_qu
 from loanloom.functions.text import is_blank
 from loanloom.operators import gate, reconciliation
 from loanloom.operators.frames import stack
-from loanloom.policy import HIGH_REJECTION_RATE, REJECTION_WEIGHT, SOFT, STRONG, WARNING_WEIGHT
+from loanloom.policy import HIGH_REJECTION_RATE, SOFT, STRONG, IntakePolicy
 
 TOP_ISSUES = 3
 
@@ -25,15 +25,15 @@ def _is_rejected() -> Column:
     return F.col("validation_status") == gate.REJECTED
 
 
-def _score_points(records: Column, rejected: Column, warned: Column) -> Column:
+def _score_points(records: Column, rejected: Column, warned: Column, policy: IntakePolicy) -> Column:
     """The quality score times the number of records, which is a whole number."""
-    return 100 * records - REJECTION_WEIGHT * rejected - WARNING_WEIGHT * warned
+    return 100 * records - policy.rejection_weight * rejected - policy.warning_weight * warned
 
 
-def _metric_columns() -> list[Column]:
+def _metric_columns(policy: IntakePolicy) -> list[Column]:
     """Aggregates over a batch's verdicts and errors. Without records, rates are 0 and the score is 100."""
     records, rejected, warned = F.count("validation_status"), F.count_if(_is_rejected()), F.count_if("has_soft_warning")
-    score = rounded_quotient(_score_points(records, rejected, warned), records)
+    score = rounded_quotient(_score_points(records, rejected, warned, policy), records)
 
     def share(count: Column) -> Column:
         return or_zero(rounded_quotient(count, records, places=4)).cast("decimal(5,4)")
@@ -51,15 +51,17 @@ def _metric_columns() -> list[Column]:
     ]
 
 
-def batch_metrics(verdicts: DataFrame, errors: DataFrame) -> DataFrame:
+def batch_metrics(verdicts: DataFrame, errors: DataFrame, policy: IntakePolicy = IntakePolicy()) -> DataFrame:
     """Counts, rates and the quality score of each batch."""
-    return stack([verdicts, errors]).groupBy("batch_date").agg(*_metric_columns())
+    return stack([verdicts, errors]).groupBy("batch_date").agg(*_metric_columns(policy))
 
 
-def file_metrics(files: DataFrame, malformed: DataFrame, verdicts: DataFrame, errors: DataFrame) -> DataFrame:
+def file_metrics(
+    files: DataFrame, malformed: DataFrame, verdicts: DataFrame, errors: DataFrame, policy: IntakePolicy
+) -> DataFrame:
     """The malformed lines and the batch metrics of each file, also of one that has no records."""
     facts = stack([files, malformed, verdicts, errors])
-    return facts.groupBy("file_name").agg(F.count("line").alias("malformed_lines"), *_metric_columns())
+    return facts.groupBy("file_name").agg(F.count("line").alias("malformed_lines"), *_metric_columns(policy))
 
 
 def issue_summary(errors: DataFrame, batch: str = "batch_date") -> DataFrame:
@@ -83,7 +85,7 @@ def issues_by_code(errors: DataFrame) -> DataFrame:
     )
 
 
-def report_findings(metrics: DataFrame, issues: DataFrame) -> DataFrame:
+def report_findings(metrics: DataFrame, issues: DataFrame, batch: str = "batch_date") -> DataFrame:
     """What a batch's report has to say: how heavy the rejections are, the top issues and their risks."""
     code, rate = F.col("error_code"), F.col("rejection_rate")
     ranked = F.struct("issue_rank", F.concat_ws(":", code, "field", "issue_count").alias("issue"))
@@ -96,8 +98,8 @@ def report_findings(metrics: DataFrame, issues: DataFrame) -> DataFrame:
     }
     band = F.when(rate >= HIGH_REJECTION_RATE, "high").when(rate > 0, "some").otherwise("none")
     return (
-        metrics.join(issues, "batch_date", "left")
-        .groupBy("batch_date", "overall_quality_score", "rejection_rate", band.alias("rejection_band"))
+        metrics.join(issues, batch, "left")
+        .groupBy(batch, "overall_quality_score", "rejection_rate", band.alias("rejection_band"))
         .agg(top["issue"].alias("top_issues"), *[(F.count_if(seen) > 0).alias(name) for name, seen in flags.items()])
     )
 
@@ -151,7 +153,9 @@ def _control_facts(loans: DataFrame, schedule: DataFrame, ledger: DataFrame) ->
     )
 
 
-def kpi_scorecard(verdicts: DataFrame, loans: DataFrame, schedule: DataFrame, ledger: DataFrame) -> DataFrame:
+def kpi_scorecard(
+    verdicts: DataFrame, loans: DataFrame, schedule: DataFrame, ledger: DataFrame, policy: IntakePolicy = IntakePolicy()
+) -> DataFrame:
     """The five quality indicators against their targets. Targets are tested on exact counts."""
     intake = verdicts.select(_is_rejected().alias("rejected"), F.col("has_soft_warning").alias("warned"))
     records, rejected, warned = F.count("rejected"), F.count_if("rejected"), F.count_if("warned")
@@ -169,7 +173,7 @@ def kpi_scorecard(verdicts: DataFrame, loans: DataFrame, schedule: DataFrame, le
         return indicator(name, 100 * F.count_if(~F.col(failure)), F.count(failure), RECONCILIATION_TARGET)
 
     indicators = F.array(
-        indicator("quality_score", _score_points(records, rejected, warned), records, SCORE_TARGET),
+        indicator("quality_score", _score_points(records, rejected, warned, policy), records, SCORE_TARGET),
         indicator("rejection_rate", 100 * rejected, records, REJECTION_TARGET, is_ceiling=True),
         indicator("soft_warning_rate", 100 * warned, records, WARNING_TARGET, is_ceiling=True),
         pass_rate("accounting_balance_pass_rate", "unbalanced"),
@@ -180,13 +184,18 @@ def kpi_scorecard(verdicts: DataFrame, loans: DataFrame, schedule: DataFrame, le
 
 
 def monthly_monitoring(
-    incoming: DataFrame, loans: DataFrame, schedule: DataFrame, ledger: DataFrame, run_date: date
+    incoming: DataFrame,
+    loans: DataFrame,
+    schedule: DataFrame,
+    ledger: DataFrame,
+    run_date: date,
+    policy: IntakePolicy = IntakePolicy(),
 ) -> DataFrame:
     """Intake fault rates, reconciliation mismatch rates and the score, for each month before the run's.
 
     A batch reports on the month that ended the day before it came.
     """
-    screen = gate.Gate()
+    screen = gate.Gate(gate.loan_rules(policy.rate_cap))
     intake = screen.judge(incoming, loans).select(
         F.date_sub("batch_date", 1).alias("day"),
         screen.breaks(gate.MISSING_REQUIRED_FIELD).alias("missing"),
@@ -195,7 +204,7 @@ def monthly_monitoring(
         F.col("has_soft_warning").alias("warned"),
     )
     records = F.count("rejected")
-    points = _score_points(records, F.count_if("rejected"), F.count_if("warned"))
+    points = _score_points(records, F.count_if("rejected"), F.count_if("warned"), policy)
 
     def share(flag: str) -> Column:
         return ratio(F.count_if(flag), F.count(flag))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.labels import constant_rows, tags
-from loanloom.functions.money import MONEY, MONEY_TOTAL, from_cents, or_zero, to_cents, total
+from loanloom.functions.money import MONEY, MONEY_TOTAL, or_zero, total
 from loanloom.operators.constraints import key_text
 from loanloom.operators.frames import failed_checks, stack
 from loanloom.operators.ledger import CASH
@@ -73,12 +73,11 @@ def principal_mismatches(loans: DataFrame, schedule: DataFrame, tolerance: Decim
 
 
 def _leg_sums(ledger: DataFrame, *key: str) -> DataFrame:
-    """Sums of legs in cents, because there are nearly as many groups as legs. Callers pay only for those they use."""
-    debit, credit = F.col("debit_amount"), F.col("credit_amount")
+    """Sums of legs. Callers pay only for those that they use."""
     return ledger.groupBy(*key).agg(
-        F.sum(to_cents(debit)).alias("debit"),
-        F.sum(to_cents(debit - credit)).alias("gap"),
-        F.sum(to_cents(or_zero("signed_amount"))).alias("signed"),
+        F.sum("debit_amount").alias("debit"),
+        F.sum(F.expr("debit_amount - credit_amount")).alias("gap"),
+        F.sum(or_zero("signed_amount")).alias("signed"),
         F.min("transaction_date").alias("first_date"),
     )
 
@@ -88,8 +87,8 @@ def _side_totals() -> list[Column]:
     return [_amount(debit, "total_debit"), _amount(debit - F.col("gap"), "total_credit")]
 
 
-def _amount(cents: Column, name: str) -> Column:
-    return from_cents(cents, MONEY_TOTAL).alias(name)
+def _amount(value: Column, name: str) -> Column:
+    return value.cast(MONEY_TOTAL).alias(name)
 
 
 def transaction_balances(ledger: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def unbalanced_transactions(ledger: DataFrame) -> DataFrame:
 def imbalances_by_loan(ledger: DataFrame, tolerance: Decimal = AUDIT_TOLERANCE) -> DataFrame:
     """Transactions whose debits and credits under one loan differ by more than the tolerance."""
     key, labels = ["transaction_id", "loan_id"], tags(error_code=ACCOUNTING_IMBALANCE, rule_type=STRONG)
-    beyond = _leg_sums(ledger, *key).where(F.abs("gap") > int(tolerance * 100))
+    beyond = _leg_sums(ledger, *key).where(F.abs("gap") > tolerance)
     return beyond.select(*key, *_side_totals(), _amount(F.abs("gap"), "imbalance"), *labels)
 
 
@@ -162,7 +161,10 @@ def missing_penalties(schedule: DataFrame) -> DataFrame:
 
 
 def schedule_contradictions(schedule: DataFrame, loans: DataFrame) -> DataFrame:
-    """Where a stored schedule contradicts itself or its loan. Findings on a whole loan have no installment."""
+    """Where a stored schedule contradicts itself or its loan. Findings on a whole loan have no installment.
+
+    A loan with a term and a booking date but no installments at all is incomplete too.
+    """
     days, overdue, term = F.col("overdue_days"), F.col("installment_overdue_flag"), F.col("term_months")
 
     def findings(rows: DataFrame, **conditions: Column) -> DataFrame:
@@ -176,6 +178,7 @@ def schedule_contradictions(schedule: DataFrame, loans: DataFrame) -> DataFrame:
         F.bool_or(overdue).alias("any_overdue"),
     )
     late = schedule.where(overdue)
+    lacks_all = F.isnull("count") & (term > 0) & F.isnotnull("accounting_date")
     parts = [
         findings(
             schedule,
@@ -187,9 +190,9 @@ def schedule_contradictions(schedule: DataFrame, loans: DataFrame) -> DataFrame:
             PENALTY_MISMATCH=F.col("overdue_interest_due") != penalty(days),
         ),
         findings(
-            per_loan.join(loans, "loan_id", "left"),
+            per_loan.join(loans, "loan_id", "full"),
             LOAN_FLAG_MISMATCH=F.col("flagged") != F.when(F.col("any_overdue"), F.col("count")).otherwise(0),
-            INSTALLMENTS_INCOMPLETE=F.expr("first != 1 OR last != count") | (F.col("count") != term),
+            INSTALLMENTS_INCOMPLETE=F.expr("first != 1 OR last != count") | (F.col("count") != term) | lacks_all,
         ),
     ]
     return stack(parts).select("loan_id", "installment_no", "error_code")

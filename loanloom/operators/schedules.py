@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import month_number
 from loanloom.functions.money import MONEY, at_least_zero, divided, from_cents, share_of_pool, to_cents, zero
 from loanloom.operators import payments
+from loanloom.operators.frames import stack
 from loanloom.operators.payments import PAYMENT_ID
-from loanloom.operators.skew import HotKeys, running_totals
-from loanloom.policy import DAYS_PER_YEAR, PENALTY_MULTIPLIER
+from loanloom.operators.skew import HotKeys, running_totals, sift
+from loanloom.policy import DAYS_PER_YEAR, DECLINING, PENALTY_MULTIPLIER, ServicingPolicy
 from loanloom.runtime import parallelism
 from loanloom.sources.schemas import SCHEDULE
 
 # Payments fill these two independently of each other.
 COMPONENTS = ("principal", "interest")
+# A term is expanded in stretches, so that no term, however absurd, becomes one large array.
+INSTALLMENTS_PER_STRETCH = 50_000
 
 
 def _spread(loans: DataFrame) -> DataFrame:
@@ -73,9 +76,11 @@ def _installment_at(component: str, paid: Column) -> Column:
 def _expand(termed: DataFrame) -> DataFrame:
     """One row per installment, with its number, due date and due amounts."""
     number = F.col("installment_no")
-    numbers = F.when(F.col("installments") > 0, F.sequence(F.lit(1), "installments"))
+    count, first = F.col("installments"), F.col("first_no")
+    firsts = F.when(count > 0, F.sequence(F.lit(1), count, F.lit(INSTALLMENTS_PER_STRETCH)))
+    stretch = F.sequence(first, first + F.least(count - first, F.lit(INSTALLMENTS_PER_STRETCH - 1)))
     dues = {f"due_{component}": _due(component, number) for component in COMPONENTS}
-    numbered = termed.withColumn("installment_no", F.explode(numbers))
+    numbered = termed.withColumn("first_no", F.explode(firsts)).withColumn("installment_no", F.explode(stretch))
     return numbered.withColumns({"due_date": F.add_months("accounting_date", number), **dues})
 
 
@@ -123,12 +128,14 @@ def build_paid(funded: DataFrame) -> DataFrame:
 
 
 def build_serviced(
-    loans: DataFrame, pools: DataFrame, as_of: date, penalty_multiplier: Decimal = PENALTY_MULTIPLIER
+    loans: DataFrame, pools: DataFrame, as_of: date, policy: ServicingPolicy = ServicingPolicy()
 ) -> DataFrame:
     """Schedules filled from each loan's pools and aged to a date. Any surplus in a pool is dropped.
 
-    Loans meet their pools before they are expanded, so no installment is ever shuffled or sorted.
+    With flat interest, loans meet their pools before they are expanded, so no installment is shuffled or sorted.
     """
+    if policy.interest_method == DECLINING:
+        return restate(build_declining(loans), loans, pools, as_of, policy.penalty_multiplier)
     months = month_number(F.lit(as_of)) - month_number("accounting_date")
     fallen_due = F.least(months - (F.add_months("accounting_date", months) >= as_of).cast("int"), "installments")
     funded = (
@@ -136,7 +143,17 @@ def build_serviced(
         .withColumn("fallen_due", fallen_due)
         .withColumn("loan_overdue_flag", F.col("principal_pool") < _claimed_through("principal", F.col("fallen_due")))
     )
-    return SCHEDULE.conform(_with_overdue(_expand_paid(funded), as_of, penalty_multiplier))
+    return SCHEDULE.conform(_with_overdue(_expand_paid(funded), as_of, policy.penalty_multiplier))
+
+
+def restate(
+    schedule: DataFrame, loans: DataFrame, pools: DataFrame, as_of: date, penalty_multiplier: Decimal
+) -> DataFrame:
+    """Fill and age any schedule afresh, from its due dates and due amounts alone."""
+    unpaid = SCHEDULE.conform(schedule.select("loan_id", "installment_no", "due_date", "due_principal", "due_interest"))
+    hot_loans = HotKeys.find(schedule, "loan_id")
+    paid = allocate(unpaid, pools, hot_loans).withColumn("installment_settled_flag", is_paid_up())
+    return SCHEDULE.conform(age(paid, loans, as_of, penalty_multiplier, hot_loans))
 
 
 def penalty(days: Column, multiplier: Decimal = PENALTY_MULTIPLIER) -> Column:
@@ -183,6 +200,13 @@ def allocate(schedule: DataFrame, pools: DataFrame, hot_loans: HotKeys | None =
     )
 
 
+def split_for_payments(schedule: DataFrame, new_payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The installments that some payments may reach, and the others, which can skip :func:`allocate`."""
+    settled = F.col("installment_settled_flag").eqNullSafe(True)
+    reachable, unreached = sift(schedule.where(~settled), new_payments, "loan_id")
+    return reachable, stack([unreached, schedule.where(settled)])
+
+
 def received_anything() -> Column:
     """Whether a row's ``applied_principal`` or ``applied_interest`` is above 0."""
     return F.expr("applied_principal > 0 OR applied_interest > 0")

@@ -1,19 +1,22 @@
-"""The logistic default scorecard: fitted with MLlib, kept as a small table, applied as a column expression."""
+"""The logistic default scorecard: fitted with MLlib, and kept and applied as a table of terms.
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
-from math import exp
+A term is a row of ``feature``, ``feature_mean``, ``feature_scale`` and ``coefficient``. The terms of regions, whose
+number has no bound, are joined to the loans and never collected.
+"""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Interaction, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.labels import band, constant, constant_rows
 from loanloom.functions.money import or_zero
 from loanloom.operators import features
 from loanloom.operators.features import NUMERIC_FEATURES, REGION_PREFIX
+from loanloom.operators.frames import stack
+from loanloom.operators.skew import join_sized, running_totals
 from loanloom.policy import RISK_GRADES, WORST_GRADE
+from loanloom.runtime import materialize
 from loanloom.sources.schemas import SCORECARD
 
 INTERCEPT = "intercept"
@@ -38,82 +41,64 @@ SCORED_COLUMNS = (
 )
 
 
-@dataclass(frozen=True, order=True)
-class Term:
-    """One feature's part in the log-odds of default."""
-
-    feature: str
-    feature_mean: float
-    feature_scale: float
-    coefficient: float
-
-    def effect(self, value):
-        """The log-odds that a raw value adds; it may be a number or a column. A zero scale counts as 1."""
-        return self.coefficient * (value - self.feature_mean) / (self.feature_scale or 1.0)
-
-
-class Scorecard:
-    """A set of terms. Their order does not matter."""
-
-    def __init__(self, terms: Iterable[Term]):
-        self.terms = sorted(terms)
-
-    @classmethod
-    def from_table(cls, weights: DataFrame) -> "Scorecard":
-        """Load a stored scorecard."""
-        return cls(Term(*row) for row in features.model_terms(weights.select(*SCORECARD.columns)))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The terms in the form in which a scorecard is stored."""
-        return constant_rows(spark, [vars(term) for term in self.terms], SCORECARD.schema)
-
-    def probability(self) -> Column:
-        """A loan's probability of going bad. Null values and unknown features are 0 before scaling."""
-        values = features.numeric_features()
-        fixed, varying, by_region = 0.0, [], {}
-        for term in self.terms:
-            if term.feature == INTERCEPT:
-                fixed += term.coefficient
-            elif term.feature in values:
-                varying.append(term.effect(or_zero(values[term.feature])))
-            else:
-                fixed += term.effect(0.0)
-                if term.feature.startswith(REGION_PREFIX):
-                    by_region[term.feature.removeprefix(REGION_PREFIX)] = term.effect(1.0) - term.effect(0.0)
-        region = or_zero(F.try_element_at(constant(by_region, "map<string,double>"), "region"))
-        return 1 / (1 + F.exp(-sum(varying, region + fixed)))
-
-    def ranking(self, spark: SparkSession) -> DataFrame:
-        """Coefficients and odds ratios, the features ranked by absolute size. The intercept has no rank."""
-        by_size = sorted((t for t in self.terms if t.feature != INTERCEPT), key=lambda t: -abs(t.coefficient))
-        ranked = [*enumerate(by_size, 1), *[(None, term) for term in self.terms if term.feature == INTERCEPT]]
-        rows = [{**vars(term), "odds_ratio": exp(term.coefficient), "importance_rank": rank} for rank, term in ranked]
-        return constant_rows(spark, rows, "feature string, coefficient double, odds_ratio double, importance_rank int")
-
-
-def strongest_features(ranking: DataFrame) -> DataFrame:
+def _slope() -> Column:
+    """The log-odds that a term adds per raw unit of its feature. A zero scale counts as 1."""
+    return F.col("coefficient") / F.coalesce(F.nullif("feature_scale", F.lit(0.0)), F.lit(1.0))
+
+
+def _exact_sum(value: Column) -> Column:
+    """Aggregate: a sum of doubles that does not depend on their order."""
+    return or_zero(F.sum(value.cast("decimal(38,18)"))).cast("double")
+
+
+def ranking(terms: DataFrame) -> DataFrame:
+    """Coefficients and odds ratios, the features ranked by absolute size. The intercept has no rank."""
+    is_feature = F.col("feature") != INTERCEPT
+    by_size = terms.withColumn("descent", -F.abs("coefficient"))
+    return running_totals(by_size, [], ["descent", "feature"], place=is_feature.cast("int")).select(
+        "feature",
+        "coefficient",
+        F.exp("coefficient").alias("odds_ratio"),
+        F.when(is_feature, F.col("place").cast("int")).alias("importance_rank"),
+    )
+
+
+def strongest_features(ranked: DataFrame) -> DataFrame:
     """The feature that raises risk most and the one that lowers it most, where there is one."""
     direction = F.when(F.col("coefficient") > 0, "positive").otherwise("negative")
     return (
-        ranking.where("importance_rank IS NOT NULL AND coefficient != 0")
+        ranked.where("importance_rank IS NOT NULL AND coefficient != 0")
         .groupBy(direction.alias("direction"))
         .agg(F.min_by(F.struct("feature", "coefficient", "odds_ratio"), "importance_rank").alias("strongest"))
         .select("direction", "strongest.*")
     )
 
 
-def score(loans: DataFrame, scorecard: Scorecard | None) -> DataFrame:
-    """Each loan with its label, ``default_prob`` and ``risk_grade``. Without a scorecard these two are null."""
-    probability = scorecard.probability() if scorecard else F.lit(None).cast("double")
+def score(loans: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each loan with its label, ``default_prob`` and ``risk_grade``. Without any terms these two are null.
+
+    Null values and unknown features are 0 before scaling.
+    """
+    feature, values = F.col("feature"), features.numeric_features()
+    at_zero = F.when(feature == INTERCEPT, F.col("coefficient")).otherwise(-_slope() * F.col("feature_mean"))
+    size, fixed, *slopes = terms.agg(
+        features.name_bytes("feature"), _exact_sum(at_zero), *[F.max(F.when(feature == name, _slope())) for name in values]
+    ).first()
+    regions = terms.where(feature.startswith(REGION_PREFIX)).select(
+        F.substr(feature, F.lit(len(REGION_PREFIX) + 1)).alias("region"), _slope().alias("regional")
+    )
+    effects = (slope * or_zero(value) for slope, value in zip(slopes, values.values()) if slope)
+    probability = 1 / (1 + F.exp(-sum(effects, or_zero("regional") + fixed)))
     return (
-        loans.withColumns({"is_bad": features.label(), "default_prob": probability})
+        join_sized(loans, regions, size, "region", ["loan_id"])
+        .withColumns({"is_bad": features.label(), "default_prob": probability if size else F.lit(None).cast("double")})
         .withColumn("risk_grade", band(F.col("default_prob"), RISK_GRADES, WORST_GRADE))
         .selectExpr(*SCORED_COLUMNS)
     )
 
 
-def fit(loans: DataFrame, held_out: Column | None = None) -> Scorecard | None:
-    """Fit the scorecard to the complete loans that are not held out; ``None`` if they lack a class.
+def fit(loans: DataFrame, held_out: Column | None = None) -> DataFrame:
+    """The terms fitted to the complete loans that are not held out; none if they lack a class.
 
     It minimizes the log-loss, weighted so that both classes count alike, plus half the sum of the squared
     coefficients of the standardized features.
@@ -121,7 +106,7 @@ def fit(loans: DataFrame, held_out: Column | None = None) -> Scorecard | None:
     training = features.is_complete() if held_out is None else features.is_complete() & ~held_out
     learned = features.profile(loans, training)
     if not (learned.bad_count and learned.good_count):
-        return None
+        return constant_rows(loans.sparkSession, [], SCORECARD.schema)
     size = learned.bad_count + learned.good_count
     class_size = F.when(F.col("is_bad") == 1, learned.bad_count).otherwise(learned.good_count)
     examples = _with_vectors(features.model_inputs(loans.where(training)), learned)
@@ -136,9 +121,11 @@ def fit(loans: DataFrame, held_out: Column | None = None) -> Scorecard | None:
         tol=TOLERANCE,
     )
     model = regression.fit(examples.select("features", "is_bad", (size / 2 / class_size).alias("weight")))
-    terms = [Term(**vars(scale), coefficient=float(value)) for scale, value in zip(learned.scales, model.coefficients)]
-    intercept = Term(INTERCEPT, 0.0, 1.0, model.intercept - sum(term.effect(0.0) for term in terms))
-    return Scorecard(replace(t, coefficient=round(t.coefficient, COEFFICIENT_PLACES)) for t in (intercept, *terms))
+    # MLlib holds one number per feature in memory; their names stay in the table.
+    fitted = F.get(constant(model.coefficients.toArray().tolist(), "array<double>"), "position")
+    terms = learned.scales.withColumn("coefficient", fitted).drop("position")
+    intercept = terms.agg(F.lit(INTERCEPT), F.lit(0.0), F.lit(1.0), model.intercept + _exact_sum(_slope() * F.col("feature_mean")))
+    return materialize(terms.union(intercept).withColumn("coefficient", F.round("coefficient", COEFFICIENT_PLACES)))
 
 
 def _with_vectors(inputs: DataFrame, learned: features.Profile) -> DataFrame:
@@ -148,14 +135,16 @@ def _with_vectors(inputs: DataFrame, learned: features.Profile) -> DataFrame:
     move the intercept, which is not penalized, and the caller moves it afterwards.
     """
     parts = list(NUMERIC_FEATURES)
-    if learned.regions:
-        baseline = len(learned.regions)
-        index = F.pmod(features.region_place(learned.regions) - 1, baseline + 1)
-        # Stating the number of categories spares the encoder a pass over the loans. It drops the last one.
-        categories = {"ml_attr": {"type": "nominal", "num_vals": baseline + 1}}
-        inputs = inputs.select("*", index.alias("region_index", metadata=categories))
-        inputs = OneHotEncoder(inputCol="region_index", outputCol="region_flags").fit(inputs).transform(inputs)
+    inputs = inputs.withColumns({s["feature"]: F.col(s["feature"]) / s["feature_scale"] for s in learned.numeric_scales})
+    if learned.region_count:
+        # The interaction of a category with a number is a sparse vector that holds the number at that category.
+        categories = {"ml_attr": {"type": "nominal", "num_vals": learned.region_count}}
+        inputs = learned.with_region(inputs).select(
+            "*",
+            or_zero(F.col("place") - 1).alias("region_index", metadata=categories),
+            or_zero(1 / F.col("feature_scale")).alias("region_value"),
+        )
+        factors = ["region_index", "region_value"] if learned.region_count > 1 else ["region_value"]
+        inputs = Interaction(inputCols=factors, outputCol="region_flags").transform(inputs)
         parts.append("region_flags")
-    assembled = VectorAssembler(inputCols=parts, outputCol="raw").transform(inputs)
-    factors = [1 / scale.feature_scale for scale in learned.scales]
-    return ElementwiseProduct(scalingVec=factors, inputCol="raw", outputCol="features").transform(assembled)
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(inputs)

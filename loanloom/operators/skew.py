@@ -132,7 +132,7 @@ def sift(
 
 
 def running_totals(
-    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int | None = None, /, **amounts: Column
+    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int | None = None, **amounts: Column
 ) -> DataFrame:
     """Add, for each named amount, its sum over the rows of the group up to and including this one.
 

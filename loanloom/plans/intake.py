@@ -1,14 +1,14 @@
-"""Jobs that take in deliveries: validate batches, ingest raw files, and book what was accepted."""
+"""Jobs that take in deliveries: validate batches and ingest raw files."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators import ledger, onboarding, quality, schedules
-from loanloom.operators.frames import stack
-from loanloom.operators.gate import REJECTED, Gate
-from loanloom.runtime import concurrently, materialize
+from loanloom.operators import quality
+from loanloom.operators.gate import REJECTED, Gate, loan_rules
+from loanloom.policy import IntakePolicy
+from loanloom.runtime import concurrently, materialize, written
 from loanloom.sources import deliveries, schemas
 from loanloom.sources.folders import Folder, Runs, read_table
 
@@ -23,15 +23,17 @@ class GateOutputs(NamedTuple):
     error_log: DataFrame
 
 
-def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str, output_dir: str) -> GateOutputs:
+def validate_incoming(
+    spark: SparkSession, incoming_path: str, history_path: str, output_dir: str, policy: IntakePolicy = IntakePolicy()
+) -> GateOutputs:
     """Split incoming batches into accepted records, rejected records and an error log.
 
     All three tables are partitioned by batch. A run replaces the batches that it is given and keeps the
     others. Where a batch has nothing for a table, an empty partition replaces whatever it had before.
     """
-    gate, output = Gate(), Folder(spark, output_dir)
+    gate, output = Gate(loan_rules(policy.rate_cap)), Folder(spark, output_dir)
     incoming = read_table(spark, incoming_path, schemas.INCOMING)
-    judged = materialize(gate.judge(incoming, read_table(spark, history_path, schemas.LOANS)))
+    judged = written(gate.judge(incoming, read_table(spark, history_path, schemas.LOANS)))
     is_rejected = F.col("validation_status") == REJECTED
     fills = {
         schemas.ACCEPTED.name: ~is_rejected,
@@ -56,13 +58,15 @@ def validate_incoming(spark: SparkSession, incoming_path: str, history_path: str
     return GateOutputs(*concurrently(spark, writes))
 
 
-def export_error_log(spark: SparkSession, incoming_path: str, history_path: str, output_dir: str) -> DataFrame:
+def export_error_log(
+    spark: SparkSession, incoming_path: str, history_path: str, output_dir: str, policy: IntakePolicy = IntakePolicy()
+) -> DataFrame:
     """Write each batch's error log as CSV, for partners to correct and resubmit their records.
 
     A long log is written by many tasks; its files, taken by name, continue each other in log order.
     A faultless batch gets a file with only the header.
     """
-    gate, incoming = Gate(), read_table(spark, incoming_path, schemas.INCOMING)
+    gate, incoming = Gate(loan_rules(policy.rate_cap)), read_table(spark, incoming_path, schemas.INCOMING)
     log = gate.error_log(gate.judge(incoming, read_table(spark, history_path, schemas.LOANS)))
     ordered = materialize(log.orderBy("batch_date", "log_position"))
     all_batches, faulty = (rows.select("batch_date").distinct() for rows in (incoming, ordered))
@@ -92,62 +96,39 @@ def read_files(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     return delivery.records
 
 
-def ingest_files(spark: SparkSession, source: str, history_path: str, output_dir: str) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, source: str, history_path: str, output_dir: str, policy: IntakePolicy = IntakePolicy()
+) -> DataFrame:
     """Validate every raw CSV file as a batch of its own, and return the quality metrics of all files so far.
 
-    ``source`` is a folder of CSV files, or a table of uploaded files if it ends in ``.parquet``. A run takes
-    the files that no complete run has measured, so each file's outputs exist exactly once.
+    ``source`` is a folder, whose files are all read whatever their names, or a table of uploaded files if it ends
+    in ``.parquet``. A run takes the files that no complete run has measured, so each file's outputs exist exactly
+    once. The output folder can be passed on to the jobs that write reports and that onboard loans.
     """
-    runs, gate = Runs(spark, output_dir), Gate(batch="file_name")
+    runs, gate = Runs(spark, output_dir), Gate(loan_rules(policy.rate_cap), batch="file_name")
     delivery = _open_delivery(spark, source, skip=runs.read_all(schemas.QUALITY_METRICS.name))
-    judged = materialize(gate.judge(delivery.well_formed, read_table(spark, history_path, schemas.LOANS)))
-    errors = gate.errors(judged)
-    with runs.new() as run:
-        run.write_all(
-            {
-                MALFORMED_LINES: delivery.malformed,
-                schemas.ACCEPTED.name: gate.accepted(judged),
-                schemas.REJECTED.name: gate.rejected(judged),
-                schemas.ERROR_LOG.name: errors,
-                schemas.QUALITY_METRICS.name: quality.file_metrics(delivery.files, delivery.malformed, judged, errors),
-                schemas.ISSUES.name: quality.issue_summary(errors, "file_name"),
-            }
-        )
+    verdicts = gate.judge(delivery.well_formed, read_table(spark, history_path, schemas.LOANS))
+    record_files(runs, delivery, gate, verdicts, policy)
     return runs.read_all(schemas.QUALITY_METRICS.name)
 
 
-def onboard_loans(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Book incoming records as loans with schedules and ledger entries, and return each record's outcome.
+def record_files(
+    runs: Runs, delivery: deliveries.Delivery, gate: Gate, verdicts: DataFrame, policy: IntakePolicy
+) -> None:
+    """Write all that the gate found in some files as one run. The error log is also written as CSV, in order."""
+    judged = written(verdicts)
+    errors = gate.errors(judged)
 
-    Each run writes the whole loan table and its own new schedules and legs. It starts from the loans of
-    the last complete run, or from the core book's, so no run books a loan that an earlier one has booked.
-    """
-    data, runs, gate = Folder(spark, data_dir), Runs(spark, output_dir), Gate()
-    loans = (runs.latest() or data).read(schemas.LOANS)
-    screened = materialize(onboarding.screen(gate.judge(data.read(schemas.INCOMING), loans)))
-    judged = screened.drop("loan", "obstacle")
+    def write_log() -> None:
+        log = run.write(schemas.ERROR_LOG.name, gate.error_log(judged))
+        run.write_csv(schemas.ERROR_LOG.name, log.orderBy("file_name", "log_position"))
+
+    tables = {
+        MALFORMED_LINES: delivery.malformed,
+        schemas.ACCEPTED.name: gate.accepted(judged),
+        schemas.REJECTED.name: gate.rejected(judged),
+        schemas.QUALITY_METRICS.name: quality.file_metrics(delivery.files, delivery.malformed, judged, errors, policy),
+        schemas.ISSUES.name: quality.issue_summary(errors, "file_name"),
+    }
     with runs.new() as run:
-        totals, *_ = concurrently(
-            spark,
-            [
-                lambda: _book(run, screened, loans, data.read(schemas.ACCOUNTS)),
-                lambda: run.write(schemas.REJECTED.name, gate.rejected(judged)),
-                lambda: run.write(schemas.ERROR_LOG.name, gate.error_log(judged)),
-            ],
-        )
-    return onboarding.with_outcome(screened, totals).select("row_index", "loan_id", "outcome", *totals.columns[1:])
-
-
-def _book(run: Folder, screened: DataFrame, loans: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Write the new loans with their schedules and legs, quarantine the rest, and total what was written."""
-    new_loans = materialize(onboarding.bookable(screened, loans))
-    schedule = schedules.build(new_loans)
-    written = run.write_all(
-        {
-            schemas.LEDGER.name: ledger.entries(ledger.booking_transactions(new_loans, schedule), accounts),
-            schemas.SCHEDULE.name: schedule,
-            schemas.LOANS.name: stack([loans, schemas.LOANS.conform(new_loans)]),
-            "quarantine": onboarding.unbookable(screened, new_loans),
-        }
-    )
-    return onboarding.booking_totals(new_loans, written[schemas.SCHEDULE.name], written[schemas.LEDGER.name])
+        concurrently(runs.spark, [write_log, lambda: run.write_all(tables)])

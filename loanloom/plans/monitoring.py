@@ -1,17 +1,23 @@
 """Jobs that watch data quality: batch metrics, the monthly report and month-end monitoring."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
+from hashlib import sha256
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators import quality
 from loanloom.operators.frames import stack
+from loanloom.policy import IntakePolicy
+from loanloom.runtime import ship_library
 from loanloom.sources import filesystem, schemas
-from loanloom.sources.folders import Folder
+from loanloom.sources.folders import Folder, Runs
 
 MONTHLY_MONITORING = "monthly_monitoring"
+MAX_REPORT_NAME = 160
 
 _REJECTION_FINDINGS = {
     "high": "Rejections are high. Review the batch before anything downstream relies on it.",
@@ -25,14 +31,16 @@ _FLAG_FINDINGS = {
 }
 
 
-def monitor_quality(spark: SparkSession, validated_dir: str, output_dir: str) -> DataFrame:
+def monitor_quality(
+    spark: SparkSession, validated_dir: str, output_dir: str, policy: IntakePolicy = IntakePolicy()
+) -> DataFrame:
     """Measure the batches that validation has written, and write their metrics and ranked issues."""
     validated = Folder(spark, validated_dir)
     verdicts = stack([validated.read(schemas.ACCEPTED), validated.read(schemas.REJECTED)])
     errors = validated.read(schemas.ERROR_LOG)
     written = Folder(spark, output_dir).write_all(
         {
-            schemas.QUALITY_METRICS.name: quality.batch_metrics(verdicts, errors),
+            schemas.QUALITY_METRICS.name: quality.batch_metrics(verdicts, errors, policy),
             schemas.ISSUES.name: quality.issue_summary(errors),
         }
     )
@@ -40,20 +48,37 @@ def monitor_quality(spark: SparkSession, validated_dir: str, output_dir: str) ->
 
 
 def write_monthly_reports(spark: SparkSession, quality_dir: str, output_dir: str, report_date: date) -> DataFrame:
-    """Write one Markdown report per measured batch, and return the findings behind them."""
-    measured, output = Folder(spark, quality_dir), Folder(spark, output_dir)
-    metrics, issues = measured.read(schemas.QUALITY_METRICS), measured.read(schemas.ISSUES)
-    findings = output.write("report_findings", quality.report_findings(metrics, issues))
+    """Write one Markdown report per measured batch, and return the findings behind them.
+
+    ``quality_dir`` holds the measures of dated batches, or the runs of the ingestion of files.
+    """
+    measured, ingested, output = Folder(spark, quality_dir), Runs(spark, quality_dir), Folder(spark, output_dir)
+    tables = schemas.QUALITY_METRICS, schemas.ISSUES
+    if ingested.latest():
+        batch, (metrics, issues) = "file_name", (ingested.read_all(table.name) for table in tables)
+    else:
+        batch, (metrics, issues) = "batch_date", map(measured.read, tables)
+    findings = output.write("report_findings", quality.report_findings(metrics, issues, batch))
     issue = F.struct("issue_rank", "rule_type", "field", "error_code", "issue_count")
-    issue_lists = issues.groupBy("batch_date").agg(F.sort_array(F.collect_list(issue)).alias("issues"))
-    reports = findings.drop("overall_quality_score", "rejection_rate").join(metrics, "batch_date")
-    # One row per batch day, with at most one issue per rule.
-    for batch in reports.join(issue_lists, "batch_date", "left").collect():
-        path = output.location(f"quality-report-{batch.batch_date}", "md")
-        filesystem.write_text(spark, path, _report_text(batch, report_date))
+    # A batch has at most one issue per rule.
+    issue_lists = issues.groupBy(batch).agg(F.sort_array(F.collect_list(issue)).alias("issues"))
+    reports = findings.drop("overall_quality_score", "rejection_rate").join(metrics, batch)
+    ship_library(spark)
+    write = partial(_write_reports, filesystem.address(spark, output_dir), report_date)
+    reports.join(issue_lists, batch, "left").withColumnRenamed(batch, "name").foreachPartition(write)
     return findings
 
 
+def _write_reports(folder: str, report_date: date, batches: Iterable[Row]) -> None:
+    store, root = filesystem.open_in_task(folder)
+    for batch in batches:
+        name = quote(str(batch.name), safe="")
+        if len(name) > MAX_REPORT_NAME:
+            name = f"{name[:MAX_REPORT_NAME]}-{sha256(name.encode()).hexdigest()}"
+        with store.open_output_stream(f"{root}/quality-report-{name}.md") as file:
+            file.write(_report_text(batch, report_date).encode())
+
+
 def _markdown_table(header: Sequence[str], rows: Sequence[Sequence]) -> str:
     return "\n".join("| " + " | ".join(map(str, cells)) + " |" for cells in (header, ["---"] * len(header), *rows))
 
@@ -75,7 +100,7 @@ def _report_text(batch: Row, report_date: date) -> str:
         leaders = (f"{i.error_code} in `{i.field}` ({i.issue_count:,})" for i in batch.issues[: quality.TOP_ISSUES])
         findings.append(f"Most frequent: {', '.join(leaders)}.")
     sections = (
-        f"# Data quality of the batch of {batch.batch_date}",
+        f"# Data quality of the batch {batch.name}",
         f"Reported on {report_date}.",
         "## Metrics",
         _markdown_table(("Measure", "Value"), metrics),
@@ -87,10 +112,12 @@ def _report_text(batch: Row, report_date: date) -> str:
     return "\n\n".join(sections) + "\n"
 
 
-def monitor_month_end(spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> DataFrame:
+def monitor_month_end(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, policy: IntakePolicy = IntakePolicy()
+) -> DataFrame:
     """Write fault and mismatch rates for every month before the run date's, replacing these months' rows."""
     data, output = Folder(spark, data_dir), Folder(spark, output_dir)
     inputs = map(data.read, (schemas.INCOMING, schemas.LOANS, schemas.SCHEDULE, schemas.LEDGER))
-    months = quality.monthly_monitoring(*inputs, run_date)
+    months = quality.monthly_monitoring(*inputs, run_date, policy)
     output.replace_partitions(MONTHLY_MONITORING, months, "month")
-    return output.read_like(MONTHLY_MONITORING, months)
+    return output.read_like(MONTHLY_MONITORING, months).where(F.col("month") < run_date.isoformat()[:7])

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.labels import constant_rows
 from loanloom.operators import evaluation, features, scorecard
-from loanloom.operators.scorecard import Scorecard
+from loanloom.policy import DECISION_THRESHOLD
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import LOANS, SCORECARD
 
@@ -17,8 +16,7 @@ def standardize_features(spark: SparkSession, loans_path: str, output_dir: str)
     """Save each feature's mean and scale over the complete loans, and return these loans' scaled values."""
     loans = read_table(spark, loans_path, LOANS)
     learned = features.profile(loans, training=features.is_complete())
-    scales = constant_rows(spark, [vars(scale) for scale in learned.scales], features.SCALE_SCHEMA)
-    Folder(spark, output_dir).write("feature_scales", scales)
+    Folder(spark, output_dir).write("feature_scales", learned.scales.drop("position"))
     return features.standardized(loans, learned)
 
 
@@ -27,27 +25,24 @@ def fit_scorecard(spark: SparkSession, loans_path: str, output_dir: str) -> Data
 
     If the loans lack a class there is nothing to fit, and the tables are written without rows.
     """
-    model = scorecard.fit(read_table(spark, loans_path, LOANS)) or Scorecard([])
-    ranking = model.ranking(spark)
+    model = scorecard.fit(read_table(spark, loans_path, LOANS))
+    ranking = scorecard.ranking(model)
     Folder(spark, output_dir).write_all(
-        {
-            SCORECARD.name: model.to_table(spark),
-            COEFFICIENTS: ranking,
-            "strongest_features": scorecard.strongest_features(ranking),
-        }
+        {SCORECARD.name: model, COEFFICIENTS: ranking, "strongest_features": scorecard.strongest_features(ranking)}
     )
     return ranking
 
 
-def evaluate_holdout(spark: SparkSession, loans_path: str) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, loans_path: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Fit a scorecard on the training loans and measure it on the held-out ones.
 
-    The measures are null if either set lacks a class.
+    A loan is predicted bad from the ``threshold`` on. The measures are null if either set lacks a class.
     """
     loans = read_table(spark, loans_path, LOANS)
     is_test = features.holdout_condition(loans)
     model = scorecard.fit(loans, held_out=is_test)
-    measures = evaluation.auc_and_confusion(scorecard.score(loans.where(is_test), model).dropna(subset="default_prob"))
+    tested = scorecard.score(loans.where(is_test), model).dropna(subset="default_prob")
+    measures = evaluation.auc_and_confusion(tested, threshold)
     sizes = F.struct(
         F.count("*").alias("model_rows"),
         F.count_if(~is_test).alias("train_rows"),
@@ -60,32 +55,33 @@ def evaluate_holdout(spark: SparkSession, loans_path: str) -> DataFrame:
 
 def score_portfolio(spark: SparkSession, loans_path: str, scorecard_path: str, output_dir: str) -> DataFrame:
     """Score and grade every loan with a stored scorecard, and write the result."""
-    model = Scorecard.from_table(read_table(spark, scorecard_path, SCORECARD))
-    scored = scorecard.score(read_table(spark, loans_path, LOANS), model)
+    scored = scorecard.score(read_table(spark, loans_path, LOANS), read_table(spark, scorecard_path, SCORECARD))
     return Folder(spark, output_dir).write(SCORED_PORTFOLIO, scored)
 
 
-def train_and_score(spark: SparkSession, loans_path: str, output_dir: str) -> DataFrame:
+def train_and_score(
+    spark: SparkSession, loans_path: str, output_dir: str, threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
     """Train a scorecard, evaluate it on held-out loans, then score, grade and write the whole portfolio.
 
+    The evaluation predicts a loan bad from the ``threshold`` on.
     If the training loans lack a class, probabilities and grades are null and the model has no rows.
     """
     loans, output = read_table(spark, loans_path, LOANS), Folder(spark, output_dir)
     is_test = features.holdout_condition(loans)
     model = scorecard.fit(loans, held_out=is_test)
     scored = output.write(SCORED_PORTFOLIO, scorecard.score(loans, model))
-    model = model or Scorecard([])
     graded = scored.dropna(subset="default_prob")
     tested = graded.where(is_test)
     output.write_all(
         {
-            "holdout_metrics": lambda: evaluation.auc_and_confusion(tested),
+            "holdout_metrics": lambda: evaluation.auc_and_confusion(tested, threshold),
             "holdout_roc_curve": lambda: evaluation.roc_curve(tested),
-            "holdout_class_report": evaluation.classification_report(evaluation.confusion(tested)),
+            "holdout_class_report": evaluation.classification_report(evaluation.confusion(tested, threshold)),
             "calibration": lambda: evaluation.calibration(graded),
             "grade_summary": evaluation.grade_summary(graded),
-            SCORECARD.name: model.to_table(spark),
-            COEFFICIENTS: model.ranking(spark),
+            SCORECARD.name: model,
+            COEFFICIENTS: lambda: scorecard.ranking(model),
         }
     )
     return scored

@@ -1,15 +1,21 @@
 """Jobs that service loans: boarded ones from scratch, and the core book onwards from its last close."""
 
+from dataclasses import asdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.labels import constant_rows
+from loanloom.functions.money import MONEY, MONEY_TOTAL, total
 from loanloom.operators import ledger, lifecycle, payments, schedules
 from loanloom.operators.frames import stack
 from loanloom.operators.payments import PAYMENT_ID
-from loanloom.operators.skew import HotKeys
-from loanloom.runtime import materialize
+from loanloom.operators.skew import HotKeys, sift
+from loanloom.plans.audit import reconcile
+from loanloom.policy import ServicingPolicy
+from loanloom.runtime import concurrently, materialize, written
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import (
     ACCOUNTS,
@@ -25,108 +31,205 @@ from loanloom.sources.schemas import (
     Table,
 )
 
-# The feed's payments that a run's schedule already contains.
-APPLIED_PAYMENTS = Table("applied_payments", (Field(PAYMENT_ID),))
+# The feed's payments that a run's schedule contains and the core book's does not yet. ``paid_in_core`` is what
+# the core book showed as paid on the loan when the payment was first applied.
+APPLIED_PAYMENTS = Table(
+    "applied_payments",
+    (
+        Field(PAYMENT_ID),
+        Field("loan_id"),
+        Field("repayment_principal", MONEY),
+        Field("repayment_interest", MONEY),
+        Field("paid_in_core", MONEY_TOTAL),
+    ),
+)
+# The feed's rows by which a run's payments differ from the core book's.
+FEED_UPDATES = Table("feed_updates", tuple(field for field in PAYMENT_FEED.fields if field in PAYMENTS.fields))
+STATUS_CHANGES = "status_changes"
+
+
+class Book(NamedTuple):
+    """The tables that servicing makes of loans, payments and bids."""
+
+    loans: DataFrame
+    schedule: DataFrame
+    transfers: DataFrame
+    entries: DataFrame
 
 
-def service_loans(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> DataFrame:
+def service_loans(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, policy: ServicingPolicy = ServicingPolicy()
+) -> DataFrame:
     """Service the boarded loans up to a date, write the five core tables and sum them up per loan.
 
     Each step reads the tables that the steps before it wrote. The output is a core book in its own right,
     which the audit, portfolio and risk jobs can read.
     """
     data = Folder(spark, data_dir)
-    output, boarded = data.apart(output_dir), data.read(BOARDED_LOANS)
+    return lifecycle.servicing_summary(*_write_book(data, data.apart(output_dir), as_of, policy))
+
+
+def _write_book(data: Folder, output: Folder, as_of: date, policy: ServicingPolicy) -> Book:
+    boarded = data.read(BOARDED_LOANS)
     attempts = output.write(PAYMENTS.name, payments.of_loans(data.read(PAYMENT_FEED), boarded))
     pools = payments.pools(attempts.where(payments.is_applicable()))
-    schedule = output.write(SCHEDULE.name, schedules.build_serviced(boarded, pools, as_of))
-    loans = output.write(LOANS.name, LOANS.conform(lifecycle.assign_status(boarded, lifecycle.standing(schedule))))
+    schedule = output.write(SCHEDULE.name, schedules.build_serviced(boarded, pools, as_of, policy))
+    standings = lifecycle.standing(schedule, policy.charge_off_days)
+    loans = output.write(LOANS.name, LOANS.conform(lifecycle.assign_status(boarded, standings)))
     transfers = output.write(TRANSFERS.name, lifecycle.price_transfers(loans, data.read(OFFERS)))
-    transactions = ledger.all_transactions(loans, schedule, attempts, transfers)
-    entries = output.write(LEDGER.name, ledger.entries(transactions, data.read(ACCOUNTS)))
-    return lifecycle.servicing_summary(loans, schedule, transfers, entries)
+    entries = ledger.entries(ledger.all_transactions(loans, schedule, attempts, transfers), data.read(ACCOUNTS))
+    return Book(loans, schedule, transfers, output.write(LEDGER.name, entries))
 
 
-def build_general_ledger(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> DataFrame:
-    """Write the complete ledger of the boarded loans up to a date, without the other four tables."""
-    data = Folder(spark, data_dir)
-    output, boarded = data.apart(output_dir), data.read(BOARDED_LOANS)
+def _derive_book(data: Folder, as_of: date, policy: ServicingPolicy) -> Book:
+    boarded = data.read(BOARDED_LOANS)
     received = materialize(payments.of_loans(data.read(PAYMENT_FEED).where(payments.is_applicable()), boarded))
     # Expanding a loan again is cheaper than storing its installments, so only the pools are kept.
-    schedule = schedules.build_serviced(boarded, materialize(payments.pools(received)), as_of)
-    loans = materialize(lifecycle.assign_status(boarded, lifecycle.standing(schedule)))
+    schedule = schedules.build_serviced(boarded, materialize(payments.pools(received)), as_of, policy)
+    loans = materialize(lifecycle.assign_status(boarded, lifecycle.standing(schedule, policy.charge_off_days)))
     transfers = lifecycle.price_transfers(loans, data.read(OFFERS))
     entries = ledger.entries(ledger.all_transactions(loans, schedule, received, transfers), data.read(ACCOUNTS))
-    return output.write(LEDGER.name, entries)
+    return Book(loans, schedule, transfers, entries)
+
+
+def build_general_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, policy: ServicingPolicy = ServicingPolicy()
+) -> DataFrame:
+    """Write the complete ledger of the boarded loans up to a date, without the other four tables."""
+    data = Folder(spark, data_dir)
+    return data.apart(output_dir).write(LEDGER.name, _derive_book(data, as_of, policy).entries)
+
+
+def compare_policies(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, policy: ServicingPolicy = ServicingPolicy()
+) -> DataFrame:
+    """Service the boarded loans under proposed settings, and show per loan what changes against the standard ones.
+
+    Writes the proposed book, the verdict of its reconciliation, the comparison and the settings.
+    """
+    data, standard_policy = Folder(spark, data_dir), ServicingPolicy()
+    output = data.apart(output_dir)
+    standard, proposed = concurrently(
+        spark, [lambda: _derive_book(data, as_of, standard_policy), lambda: _write_book(data, output, as_of, policy)]
+    )
+    settings = [
+        {"policy": role, "setting": name, "value": str(value)}
+        for role, used in (("standard", standard_policy), ("proposed", policy))
+        for name, value in {"as_of": as_of, **asdict(used)}.items()
+    ]
+    comparison, *_ = concurrently(
+        spark,
+        [
+            lambda: output.write("policy_impact", lifecycle.policy_changes(standard, proposed)),
+            lambda: output.write("settings", constant_rows(spark, settings, "policy string, setting string, value string")),
+            lambda: reconcile(spark, output_dir, output_dir),
+        ],
+    )
+    return comparison
+
+
+def screened_feed(data: Folder, core_loans: DataFrame) -> DataFrame:
+    """Each message of a folder's feed once, with the ``reason`` that keeps it out of the payments table, or null."""
+    known_loans = stack([core_loans, data.read(BOARDED_LOANS)])
+    return written(payments.screen_feed(data.read(PAYMENT_FEED), known_loans))
 
 
 def merge_payment_feed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Upsert the feed's valid payments into a copy of the payments table, and quarantine the others.
 
-    Each run merges into the table of the last complete run, or at first into the core book's. Readers see
-    the old table until the new one is complete. ``merge_action`` tells what the run did to each row.
+    Each run starts from the current core book, and lays over it the updates of earlier runs and then the feed's.
+    Readers see the old copy until the new one is complete. The result has the copy's rows, and in ``merge_action``
+    what this run did to each. Stored rows that no update can touch are copied without a shuffle.
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
-    known_loans = stack([data.read(LOANS), data.read(BOARDED_LOANS)])
-    screened = materialize(payments.screen_feed(data.read(PAYMENT_FEED), known_loans))
-    merged = payments.merge((runs.latest() or data).read(PAYMENTS), screened.where(F.isnull("reason")))
+    previous, screened = runs.latest(), screened_feed(data, data.read(LOANS))
+    earlier, valid = previous and previous.read(FEED_UPDATES), screened.where(F.isnull("reason"))
+    in_core, untouched = payments.split_for_merge(data.read(PAYMENTS), stack([earlier, valid]))
+    merged = written(payments.merge(payments.merge(in_core, earlier) if previous else in_core, valid))
+    if previous:
+        updates = FEED_UPDATES.conform(merged).subtract(FEED_UPDATES.conform(in_core))
+    else:
+        updates = FEED_UPDATES.conform(merged.where("merge_action != 'unchanged'"))
     with runs.new() as run:
-        written = run.write_all({PAYMENTS.name: merged, "quarantine": screened.where(F.isnotnull("reason"))})
-    return written[PAYMENTS.name]
-
-
-def _new_pools(data: Folder, previous: Folder | None) -> tuple[DataFrame, DataFrame]:
-    """Pool the feed's payments that neither the core book nor an earlier run has seen.
-
-    Returns the pools, and the IDs of these payments together with those that earlier runs applied.
+        copy = run.write_all(
+            {
+                PAYMENTS.name: stack([untouched, merged.drop("merge_action")]),
+                FEED_UPDATES.name: updates,
+                "quarantine": screened.where(F.isnotnull("reason")),
+            }
+        )[PAYMENTS.name]
+    actions = merged.where("merge_action != 'unchanged'").select(PAYMENT_ID, "merge_action")
+    near, far = sift(copy, actions, PAYMENT_ID)
+    return stack([near.join(actions, PAYMENT_ID, "left"), far]).fillna("unchanged", "merge_action")
+
+
+def _outstanding_payments(data: Folder, previous: Folder | None) -> DataFrame:
+    """The feed's payments that the core schedule lacks. One ``is_new`` unless an earlier run applied it.
+
+    A payment is left for a later run while its loan has no schedule. One that was applied stops counting when the
+    core book has taken it in, which shows in its ID being stored and its loan's paid amounts having moved.
     """
-    applied_before = previous.read(APPLIED_PAYMENTS) if previous else None
-    seen = stack([data.read(PAYMENTS), applied_before])
-    new = materialize(payments.unseen(payments.applicable_amounts(data.read(PAYMENT_FEED)), seen))
-    return payments.pools(new), stack([applied_before, new.select(PAYMENT_ID)])
+    earlier, stored = previous and previous.read(APPLIED_PAYMENTS), data.read(PAYMENTS)
+    feed = data.read(PAYMENT_FEED)
+    candidates = stack([payments.unseen(payments.applicable_amounts(feed), stack([stored, earlier])), earlier])
+    paid = total(F.expr("paid_principal + paid_interest")).alias("paid_now")
+    scheduled = data.read(SCHEDULE).groupBy("loan_id").agg(paid)
+    placed = HotKeys.find(stack([feed, earlier]), "loan_id").join(candidates, scheduled, "left", [PAYMENT_ID])
+    placed = placed.withColumn("is_new", F.isnull("paid_in_core") if previous else F.lit(True))
+    new = placed.where("is_new AND paid_now IS NOT NULL").withColumn("paid_in_core", F.col("paid_now"))
+    if not previous:
+        return materialize(new)
+    moved = placed.where("paid_now != paid_in_core")
+    unmoved = placed.where("NOT is_new AND coalesce(paid_now = paid_in_core, true)")
+    return materialize(stack([new, unmoved, payments.unseen(moved, stored)]))
 
 
 def allocate_new_payments(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Apply new payments to a copy of the stored schedule, and return the installments that received any.
 
-    A run completes its schedule together with the IDs of the payments in it, so none is applied twice.
+    Each run starts from the current core schedule, and applies the payments of earlier runs that it lacks before
+    the new ones. A run completes its schedule together with the list of these payments, so none counts twice.
+    Installments that no payment can reach are copied without a shuffle.
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
-    previous = runs.latest()
-    pools, applied = _new_pools(data, previous)
-    schedule = schedules.allocate((previous or data).read(SCHEDULE), pools)
+    previous, schedule = runs.latest(), data.read(SCHEDULE)
+    outstanding, hot_loans = _outstanding_payments(data, previous), HotKeys.find(schedule, "loan_id")
+    reachable, untouched = schedules.split_for_payments(schedule, outstanding)
+    if previous:
+        restored = schedules.allocate(reachable, payments.pools(outstanding.where("NOT is_new")), hot_loans)
+        reachable = SCHEDULE.conform(restored)
+    filled = written(schedules.allocate(reachable, payments.pools(outstanding.where("is_new")), hot_loans))
+    applied = ("applied_principal", "applied_interest", "paid_principal", "paid_interest", "installment_settled_flag")
     with runs.new() as run:
-        written = run.write_all({SCHEDULE.name: schedule, APPLIED_PAYMENTS.name: applied})
-    return (
-        written[SCHEDULE.name]
-        .where(schedules.received_anything())
-        .select(
-            "loan_id",
-            "installment_no",
-            "applied_principal",
-            "applied_interest",
-            "paid_principal",
-            "paid_interest",
-            "installment_settled_flag",
-        )
-    )
-
-
-def roll_forward(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> DataFrame:
+        return run.write_all(
+            {
+                SCHEDULE.name: stack([untouched, SCHEDULE.conform(filled)]),
+                APPLIED_PAYMENTS.name: APPLIED_PAYMENTS.conform(outstanding),
+                "allocations": filled.where(schedules.received_anything()).select(*SCHEDULE.primary_key, *applied),
+            }
+        )["allocations"]
+
+
+def roll_forward(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, policy: ServicingPolicy = ServicingPolicy()
+) -> DataFrame:
     """Bring copies of the schedule and the loans up to a date, and return the loans whose status changed.
 
-    Each run goes on from the last complete one, and its two tables become visible together.
+    Each run starts from the current core book, with the payments and status changes of earlier runs laid over it.
+    Its two tables become visible together.
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
-    previous = runs.latest()
-    loans, schedule = map((previous or data).read, (LOANS, SCHEDULE))
-    pools, applied = _new_pools(data, previous)
-    hot_loans = HotKeys.find(schedule, "loan_id")
-    paid = schedules.allocate(schedule, pools, hot_loans)
-    aged = SCHEDULE.conform(schedules.age(paid, loans, as_of, hot_loans=hot_loans))
+    previous, loans, schedule = runs.latest(), data.read(LOANS), data.read(SCHEDULE)
+    outstanding, hot_loans = _outstanding_payments(data, previous), HotKeys.find(schedule, "loan_id")
+    # Aging needs every installment beside its loan, so allocation shares that shuffle and bypasses nothing.
+    paid = schedules.allocate(schedule, payments.pools(outstanding), hot_loans)
+    aged = SCHEDULE.conform(schedules.age(paid, loans, as_of, policy.penalty_multiplier, hot_loans))
+    if previous:
+        changed_here = previous.read(LOANS).join(runs.read_all(STATUS_CHANGES), "loan_id", "left_semi")
+        loans = lifecycle.apply_changes(loans, changed_here.withColumnRenamed("loan_status", "new_status"))
     with runs.new() as run:
-        written = run.write_all({SCHEDULE.name: aged, APPLIED_PAYMENTS.name: applied})
-        standings = lifecycle.standing(written[SCHEDULE.name])
-        changes = run.write("status_changes", lifecycle.status_changes(loans, standings))
+        tables = run.write_all({SCHEDULE.name: aged, APPLIED_PAYMENTS.name: APPLIED_PAYMENTS.conform(outstanding)})
+        standings = lifecycle.standing(tables[SCHEDULE.name], policy.charge_off_days)
+        changes = run.write(STATUS_CHANGES, lifecycle.status_changes(loans, standings))
         run.write(LOANS.name, lifecycle.apply_changes(loans, changes))
     return changes

@@ -1,5 +1,6 @@
 """The lender's business constants: code lists, limits, weights and thresholds."""
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 # Origination channels.
@@ -40,7 +41,9 @@ TRANSACTION_TYPES = (
 STRONG = "strong"
 SOFT = "soft"
 
-# Lending terms.
+# Lending terms. Interest is on the amount paid out, or on the principal still outstanding.
+FLAT = "flat"
+DECLINING = "declining"
 RATE_CAP = Decimal("0.36")
 PENALTY_MULTIPLIER = Decimal("1.5")
 DAYS_PER_YEAR = 365
@@ -66,3 +69,31 @@ DECISION_THRESHOLD = 0.35
 # Risk grades by their highest default probability, and the grade beyond them.
 RISK_GRADES = ((0.35, "A – Low Risk"), (0.45, "B – Moderate Risk"), (0.55, "C – Elevated Risk"))
 WORST_GRADE = "D – High Risk"
+
+
+@dataclass(frozen=True)
+class IntakePolicy:
+    """The settings of the jobs that validate and score deliveries."""
+
+    rate_cap: Decimal = RATE_CAP
+    rejection_weight: int = REJECTION_WEIGHT
+    warning_weight: int = WARNING_WEIGHT
+
+    def __post_init__(self) -> None:
+        if self.rate_cap <= 0 or not (0 <= self.rejection_weight <= 100 and 0 <= self.warning_weight <= 100):
+            raise ValueError("The rate cap must be positive, and the score weights must lie from 0 to 100.")
+
+
+@dataclass(frozen=True)
+class ServicingPolicy:
+    """The settings of the jobs that service loans. The interest method applies only where schedules are built."""
+
+    interest_method: str = FLAT
+    charge_off_days: int = CHARGE_OFF_DAYS
+    penalty_multiplier: Decimal = PENALTY_MULTIPLIER
+
+    def __post_init__(self) -> None:
+        if self.interest_method not in (FLAT, DECLINING):
+            raise ValueError(f"The interest method must be {FLAT} or {DECLINING}.")
+        if self.charge_off_days < 1 or self.penalty_multiplier < 0:
+            raise ValueError("A charge-off takes at least a day, and the penalty multiplier may not be negative.")

@@ -5,5 +5,6 @@ from datetime import date
 FIRST_MONTH_END = date(2025, 1, 31)
 LAST_POSTED_DAY = date(2026, 2, 28)
 LAST_CLOSE = date(2026, 3, 31)
+NEXT_CLOSE = date(2026, 4, 30)
 MONITORING_RUN = date(2026, 5, 1)
 AS_OF = date(2026, 5, 4)

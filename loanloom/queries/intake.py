@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import gate
 from loanloom.operators.gate import Gate
-from loanloom.plans import intake
+from loanloom.plans import intake, onboarding
+from loanloom.queries.book_dates import AS_OF
 from loanloom.queries.inputs import paths, tables
 from loanloom.runtime import scratch_dir
 from loanloom.sources.schemas import INCOMING, LOANS, UPLOADS
@@ -23,7 +24,12 @@ def files_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onboard_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each incoming record was booked as a loan, or what stood in the way."""
-    return intake.onboard_loans(spark, data_dir, scratch_dir(spark))
+    return onboarding.onboard_loans(spark, data_dir, scratch_dir(spark))
+
+
+def deliveries_to_books_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file's quality and the loans booked from it, after validating, reporting and booking."""
+    return onboarding.book_deliveries(spark, *paths(spark, data_dir, UPLOADS), data_dir, scratch_dir(spark), AS_OF)
 
 
 def read_incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from loanloom.sources.schemas import LOANS, SCORECARD
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    loans, weights = tables(spark, data_dir, LOANS, SCORECARD)
-    return scorecard.score(loans, scorecard.Scorecard.from_table(weights))
+    return scorecard.score(*tables(spark, data_dir, LOANS, SCORECARD))
 
 
 def credit_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:

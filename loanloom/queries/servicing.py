@@ -1,14 +1,19 @@
 """Queries on servicing: schedules, payments, status and sales."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import lifecycle, payments, schedules
-from loanloom.plans import servicing
-from loanloom.queries.book_dates import AS_OF
+from loanloom.plans import closing, servicing
+from loanloom.policy import DECLINING, ServicingPolicy
+from loanloom.queries.book_dates import AS_OF, NEXT_CLOSE
 from loanloom.queries.inputs import tables
 from loanloom.runtime import scratch_dir
 from loanloom.sources.schemas import BOARDED_LOANS, LOANS, OFFERS, PAYMENT_FEED, SCHEDULE
 
+PROPOSED_POLICY = ServicingPolicy(DECLINING, charge_off_days=90, penalty_multiplier=Decimal(2))
+
 
 def _serviced_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     standings = lifecycle.standing(serviced_schedule(spark, data_dir))
@@ -72,3 +77,13 @@ def accrue_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_forward_core_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core loans whose status changes between the last close and the as-of date."""
     return servicing.roll_forward(spark, data_dir, scratch_dir(spark), AS_OF)
+
+
+def month_end_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjustments that bring the ledger into line with the core book as restated at the next month-end."""
+    return closing.close_month(spark, data_dir, scratch_dir(spark), NEXT_CLOSE)
+
+
+def policy_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What declining interest, a 90-day charge-off and a doubled penalty rate would change for each boarded loan."""
+    return servicing.compare_policies(spark, data_dir, scratch_dir(spark), AS_OF, PROPOSED_POLICY)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.queries.inputs import paths
 from loanloom.runtime import scratch_dir
 from loanloom.sources.folders import Folder
-from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, INCOMING, LEDGER, LOANS, PAYMENT_FEED, SCORECARD
+from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, INCOMING, LEDGER, LOANS, PAYMENT_FEED, SCORECARD, UPLOADS
 from loanloom.streaming import intake, loans, payments
 from loanloom.streaming.running import wait_for
 
@@ -18,6 +18,13 @@ def stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.GateTables(output).verdicts().select(*columns)
 
 
+def stream_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered error log of each uploaded file when the IDs accepted from earlier files count as history."""
+    output_dir = scratch_dir(spark)
+    wait_for(intake.start_delivery_log(spark, *paths(spark, data_dir, UPLOADS, LOANS), output_dir))
+    return intake.delivery_log(spark, output_dir)
+
+
 def stream_loan_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after booking each boarded loan on arrival."""
     output = Folder(spark, scratch_dir(spark))

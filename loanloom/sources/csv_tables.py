@@ -1,8 +1,9 @@
 """Typed tables as CSV with a header. Text survives the trip unchanged, except that empty text turns null."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.sources import filesystem
 from loanloom.sources.schemas import Field, Table
 
 _DIALECT = {
@@ -11,22 +12,37 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A quoted cell may span lines, so one task must read a whole file. This keeps that task small.
 ROWS_PER_FILE = 1_000_000
 CSV_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
+# An empty file of this name declares that cells of the CSV files beside it span lines.
+MULTI_LINE_MARKER = "_MULTI_LINE"
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
     """Read CSV files that share a header into a table's declared types.
 
     Columns match by name. Unknown ones are ignored and absent ones take their defaults. Flags may be
-    spelled 0/1 or True/False. A value that does not fit its type fails the read.
+    spelled 0/1 or True/False. A value that does not fit its type, or a line with too few cells, fails the read.
+
+    Large files are split over many tasks. If cells span lines, say so by ``multi_line`` or by a
+    ``MULTI_LINE_MARKER`` in the folder; one task then reads a whole file.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    multi_line = multi_line or filesystem.exists(spark, f"{path.rstrip('/')}/{MULTI_LINE_MARKER}")
+    strict = {"enforceSchema": False, "columnPruning": False, "mode": "FAILFAST"}
+    cells = spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path)
     header = set(cells.columns)
     return table.conform(cells.select(*[_typed(field) for field in table.fields if field.name in header]))
 
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Replace a folder of CSV files, and leave a ``MULTI_LINE_MARKER`` in it if any cell holds a line break."""
+    texts, seen = F.concat_ws("", *[name for name, kind in frame.dtypes if kind == "string"]), Observation()
+    watched = frame.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("spans_lines"))
+    watched.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite")
+    if seen.get["spans_lines"]:
+        filesystem.write_text(frame.sparkSession, f"{path}/{MULTI_LINE_MARKER}", "")
+
+
 def _typed(field: Field) -> Column:
     """Convert a column of text. Casts are faster than the CSV reader's own number and date parsers."""
     cell = F.col(field.name)

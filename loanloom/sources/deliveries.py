@@ -3,9 +3,7 @@
 Every file is read by its own header, cells stay text, and each record gets its position in its file.
 """
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.functions import csv_lines
 from loanloom.functions.labels import constant
 from loanloom.runtime import materialize
+from loanloom.sources import landing
 from loanloom.sources.schemas import LOAN_COLUMNS
 
 # Cell values that spreadsheets and data tools write for "no value".
@@ -28,7 +27,8 @@ class Delivery:
     """A set of files.
 
     ``files`` has one ``file_name`` per file, also for those without records. ``lines`` has one row per
-    line after the header: ``file_name``, ``row_index``, the loan columns, ``is_malformed`` and ``line``.
+    line after the header: ``file_name``, ``received_at``, ``row_index``, the loan columns, ``is_malformed``
+    and ``line``.
     """
 
     files: DataFrame
@@ -37,7 +37,7 @@ class Delivery:
     @property
     def records(self) -> DataFrame:
         """All lines as records. The loan columns of a malformed line are null."""
-        return self.lines.drop("line")
+        return self.lines.drop("line", "received_at")
 
     @property
     def well_formed(self) -> DataFrame:
@@ -51,7 +51,7 @@ class Delivery:
 
 
 def from_uploads(uploads: DataFrame, skip: DataFrame | None = None) -> Delivery:
-    """Read files stored whole as ``(file_name, content)`` rows, except those named in ``skip``.
+    """Read files stored whole as ``(file_name, received_at, content)`` rows, except those named in ``skip``.
 
     One task splits a file, which the size of a cell bounds. Larger files belong in :func:`from_folder`.
     """
@@ -61,56 +61,38 @@ def from_uploads(uploads: DataFrame, skip: DataFrame | None = None) -> Delivery:
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     split = uploads.select(
         "file_name",
+        "received_at",
         F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "").alias("lines"),
     )
     files = _with_layout(split, header=F.get("lines", 0))
-    lines = files.select("file_name", "width", "places", F.posexplode_outer("lines").alias("line_no", "line"))
+    numbered = F.posexplode_outer("lines").alias("line_no", "line")
+    lines = files.select("file_name", "received_at", "width", "places", numbered)
     return Delivery(uploads.select("file_name"), _parse(lines))
 
 
 def from_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> Delivery:
-    """Read the ``*.csv`` files of a folder, except those named in ``skip``, which are not even opened."""
-    reader = spark.read.options(lineSep="\n", pathGlobFilter="*.csv")
-    everything = reader.text(folder)
-    paths = [unquote(uri) for uri in everything.inputFiles()]
-    files = spark.createDataFrame([(p, p.rsplit("/", 1)[-1]) for p in paths], "path string, file_name string")
-    text = everything
-    if skip is not None:
-        files = files.join(skip, "file_name", "left_anti")
-        pending = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.toLocalIterator()]
-        text = reader.text(pending) if pending else everything.where(F.lit(False))
-    return Delivery(files.select("file_name"), _parse(_number_lines(text)))
+    """Read all files of a folder and its sub-folders, except those named in ``skip``, which are not even opened."""
+    files = landing.list_files(spark, folder, skip)
+    return Delivery(files.select("file_name"), _parse(_number_lines(materialize(landing.read_lines(folder, files)))))
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of each file and attach its header, with large files split over many tasks.
 
-    Lines get consecutive IDs within a block of a file. Only one row per block is then needed to learn
-    how many lines precede it.
+    Lines are numbered within their block, so one row per block is enough to learn how many precede it.
     """
-    lines = materialize(
-        text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-        .where(F.col("line") != "")
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
     blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("line_count"),
-        F.min("line_id").alias("first_id"),
-        F.min_by("line", "line_id").alias("first_line"),
+        F.count("*").alias("line_count"), F.min_by("line", "place").alias("first_line")
     )
     so_far = Window.partitionBy("file_name").orderBy("block")
     blocks = blocks.select(
         "file_name",
         "block",
-        (F.sum("line_count").over(so_far) - F.col("line_count") - F.col("first_id")).alias("shift"),
+        (F.sum("line_count").over(so_far) - F.col("line_count")).alias("shift"),
         F.first("first_line").over(so_far).alias("header_line"),
     )
     layouts = _with_layout(blocks, header=F.col("header_line"))
-    return lines.join(layouts, ["file_name", "block"]).withColumn("line_no", F.col("line_id") + F.col("shift"))
+    return lines.join(layouts, ["file_name", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
@@ -138,6 +120,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         .withColumn("is_malformed", (F.size("cells") > F.col("width")) | csv_lines.has_open_quote(F.col("line")))
         .select(
             "file_name",
+            "received_at",
             (F.col("line_no").cast("bigint") - 1).alias("row_index"),
             *[value(place).alias(name) for place, name in enumerate(LOAN_COLUMNS)],
             "is_malformed",

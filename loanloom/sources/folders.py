@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanloom.runtime import concurrently
 from loanloom.sources import filesystem
-from loanloom.sources.csv_tables import CSV_WRITE_OPTIONS, read_csv
+from loanloom.sources.csv_tables import CSV_WRITE_OPTIONS, read_csv, write_csv
 from loanloom.sources.schemas import Table
 
 # These columns hardly repeat, so a Parquet dictionary for them would be built only to be thrown away.
@@ -26,10 +26,16 @@ def _replacing(frame: DataFrame, file_format: str) -> DataFrameWriter:
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema: as CSV if the path ends in ``.csv``, else as Parquet."""
+    """Read a table with its declared schema: as CSV if the path ends in ``.csv``, else as Parquet.
+
+    An absent column takes its default; it is an error if it is required and has none.
+    """
     if path.rstrip("/").endswith(".csv"):
         return read_csv(spark, path, table)
-    return spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
+    scan = spark.read.schema(table.schema).parquet(path)
+    stored = filesystem.parquet_columns(scan)
+    absent = [] if stored is None else [name for name in table.columns if name not in stored]
+    return table.conform(scan.drop(*absent)) if absent else scan.selectExpr(*table.columns)
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,7 @@ class Folder:
 
     def write_csv(self, name: str, frame: DataFrame) -> str:
         """Replace a table's CSV form, and return its location."""
-        _replacing(frame, "csv").save(self.location(name, "csv"))
+        write_csv(frame, self.location(name, "csv"))
         return self.location(name, "csv")
 
     def replace_partitions(

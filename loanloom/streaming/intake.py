@@ -1,17 +1,30 @@
-"""Validate batches as they arrive, with a history that grows by every accepted ID."""
+"""Validate batches and files as they arrive, with a history that grows by every accepted ID.
+
+History never expires, so it is a table and not stream state. Only the part of it that may match a step's IDs is
+shuffled.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.operators.frames import stack
-from loanloom.operators.gate import DUPLICATE_WITH_HISTORY, Gate
-from loanloom.runtime import concurrently, materialize
-from loanloom.sources.folders import Folder, read_table
-from loanloom.sources.schemas import ACCEPTED, ERROR_LOG, INCOMING, LOANS, REJECTED
+from loanloom.functions.labels import constant_rows
+from loanloom.operators.frames import any_of, stack
+from loanloom.operators.gate import DUPLICATE_WITH_HISTORY, Gate, loan_rules
+from loanloom.operators.skew import sift
+from loanloom.plans.intake import record_files
+from loanloom.policy import IntakePolicy
+from loanloom.runtime import concurrently, materialize, written
+from loanloom.sources import deliveries, filesystem
+from loanloom.sources.folders import Folder, Runs, read_table
+from loanloom.sources.schemas import ACCEPTED, ERROR_LOG, INCOMING, LOANS, QUALITY_METRICS, REJECTED, UPLOADS
 from loanloom.streaming.running import Pace
 from loanloom.streaming.tables import StepTable
 
+_ID = "disbursement_id"
+
 
 class GateTables:
     """The tables that the streaming gate keeps in its output folder."""
@@ -21,7 +34,9 @@ class GateTables:
         self.accepted = StepTable(output, ACCEPTED.name, f"{ACCEPTED.schema}, in_history boolean", by_batch)
         self.rejected = StepTable(output, REJECTED.name, f"{REJECTED.schema}, in_history boolean", by_batch)
         self.error_log = StepTable(output, ERROR_LOG.name, ERROR_LOG.schema, by_batch)
-        self.history = StepTable(output, "accepted_ids", "disbursement_id string")
+        self.history = StepTable(output, "accepted_ids", f"{_ID} string")
+        self.staged = StepTable(output, "staged_records", INCOMING.schema)
+        self.open_batches = StepTable(output, "open_batches", "batch_date date, first_step bigint")
 
     def verdicts(self) -> DataFrame:
         """Every record judged so far."""
@@ -29,30 +44,112 @@ class GateTables:
 
 
 def start_gate(
-    spark: SparkSession, incoming_path: str, history_path: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    incoming_path: str,
+    history_path: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    policy: IntakePolicy = IntakePolicy(),
 ) -> list[StreamingQuery]:
     """Validate arriving batches against the core book and all IDs accepted before them.
 
-    A batch must arrive as a whole: in one file, or with ``files_per_step`` unset in files that appear
-    together. Several batches in one step are judged in date order, in a single pass. History never
-    expires, so it is a table and not stream state. A step reads only earlier steps' part of it, and so
-    does not reject its own records when it is replayed.
+    A batch may come in many files. Its records are staged, and judged together once it is closed and none of its
+    landed files is unread. A stream that stops when it has caught up closes all batches at the end of its input. One
+    that keeps running closes a batch when a later one begins, or when an empty file ``<batch_date>.closed`` lands.
+    Records that come after that are judged as a batch of their own.
+
+    A step reads only earlier steps' part of the history, and so does not reject its own records when it is replayed.
     """
-    gate = Gate()
+    gate = Gate(loan_rules(policy.rate_cap))
 
-    def judge_step(incoming: DataFrame, step: int) -> None:
-        session = incoming.sparkSession
-        tables = GateTables(Folder(session, output_dir))
-        accepted_earlier = tables.history.read().where(F.col("step") < step)
-        history = stack([read_table(session, history_path, LOANS), accepted_earlier])
+    def first_open(waiting: DataFrame, tables: GateTables, step: int) -> date | None:
+        """The earliest batch to which more records may come. Later ones wait for it."""
+        session, open_days = waiting.sparkSession, []
+        if pace.files_per_step:
+            taken_in = stack([waiting, tables.verdicts().where(F.col("step") < step)]).select("batch_date")
+            landed = session.read.schema(INCOMING.schema).parquet(incoming_path).select("batch_date")
+            open_days += landed.exceptAll(taken_in).agg(F.min("batch_date")).first()
+        if pace.interval:
+            (newest,) = waiting.agg(F.max("batch_date")).first()
+            if not filesystem.exists(session, f"{incoming_path}/{newest}.closed"):
+                open_days.append(newest)
+        return min(filter(None, open_days), default=None)
+
+    def take_step(arrived: DataFrame, step: int) -> None:
+        session, day = arrived.sparkSession, F.col("batch_date")
+        tables, waiting = GateTables(Folder(session, output_dir)), arrived
+        since = dict(tables.open_batches.read().where(F.col("step") == step - 1).drop("step").collect()) if step else {}
+        if since:
+            is_waiting = any_of((day == batch) & (F.col("step") >= first) for batch, first in since.items())
+            staged = tables.staged.read().where(F.col("step").between(min(since.values()), step - 1) & is_waiting)
+            waiting = stack([arrived, staged.drop("step")])
+        if cutoff := first_open(waiting, tables, step):
+            days = [row.batch_date for row in waiting.where(day >= cutoff).select(day).distinct().collect()]
+            still_open = [{"batch_date": str(batch), "first_step": since.get(batch, step)} for batch in days]
+            tables.staged.write(arrived.where(day >= cutoff), step)
+            tables.open_batches.write(constant_rows(session, still_open, tables.open_batches.schema), step)
+            waiting = waiting.where(day < cutoff)
+        elif tables.open_batches.last_step() == step:
+            tables.open_batches.write(constant_rows(session, [], tables.open_batches.schema), step)
+        if tables.error_log.last_step() == step or not waiting.isEmpty():
+            judge(waiting, tables, step)
+
+    def judge(incoming: DataFrame, tables: GateTables, step: int) -> None:
+        session, accepted_earlier = incoming.sparkSession, tables.history.read().where(F.col("step") < step)
+        history, _ = sift(stack([read_table(session, history_path, LOANS), accepted_earlier]), incoming, _ID)
         verdicts = gate.judge(incoming, history, in_sequence=True)
-        judged = materialize(verdicts.withColumn("in_history", gate.breaks(DUPLICATE_WITH_HISTORY)))
+        judged = written(verdicts.withColumn("in_history", gate.breaks(DUPLICATE_WITH_HISTORY)))
         writes = [
             lambda: tables.error_log.write(gate.error_log(judged), step),
             lambda: tables.accepted.write(gate.accepted(judged), step),
             lambda: tables.rejected.write(gate.rejected(judged).hint("rebalance", "batch_date"), step),
-            lambda: tables.history.write(gate.accepted(judged).select("disbursement_id"), step),
+            lambda: tables.history.write(gate.accepted(judged).select(_ID), step),
         ]
+        # A replay finds this folder and so replaces whatever the step wrote, even if it then has nothing to judge.
+        filesystem.make_folder(session, f"{tables.error_log.path}/step={step}")
         concurrently(session, writes)
 
-    return [pace.each_step(pace.read(spark, incoming_path, INCOMING), Folder(spark, output_dir), "gate", judge_step)]
+    return [pace.each_step(pace.read(spark, incoming_path, INCOMING), Folder(spark, output_dir), "gate", take_step)]
+
+
+def start_delivery_log(
+    spark: SparkSession,
+    source: str,
+    history_path: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    policy: IntakePolicy = IntakePolicy(),
+) -> list[StreamingQuery]:
+    """Validate CSV files as they land, against the core book and the IDs accepted from earlier files.
+
+    ``source`` is a folder, whose files are all read whatever their names, or a table of uploaded files if it ends
+    in ``.parquet``. Each file is a batch; files count as earlier by their time of receipt and then by name.
+
+    Each step that finds new files writes a run like those of the ingestion job, with an ordered CSV log. A replayed
+    step skips the files of complete runs.
+    """
+    gate = Gate(loan_rules(policy.rate_cap), batch="file_name", arrival="arrival")
+    is_table = source.rstrip("/").endswith(".parquet")
+
+    def take_step(arrived: DataFrame, _: int) -> None:
+        session = arrived.sparkSession
+        runs = Runs(session, output_dir)
+        done = runs.read_all(QUALITY_METRICS.name)
+        if is_table:
+            delivery = deliveries.from_uploads(materialize(arrived), done)
+        else:
+            delivery = deliveries.from_folder(session, source, done)
+        if not delivery.files.isEmpty():
+            records = delivery.well_formed.withColumn("arrival", F.struct("received_at", "file_name"))
+            known = read_table(session, history_path, LOANS), runs.read_all(ACCEPTED.name)
+            history, _ = sift(stack(rows and rows.select(_ID) for rows in known), records, _ID)
+            record_files(runs, delivery, gate, gate.judge(records, history, in_sequence=True).drop("arrival"), policy)
+
+    arrivals = pace.read(spark, source, UPLOADS) if is_table else pace.ticks(spark)
+    return [pace.each_step(arrivals, Folder(spark, output_dir), "delivery_log", take_step)]
+
+
+def delivery_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The error log of all files that :func:`start_delivery_log` has validated."""
+    log = Runs(spark, output_dir).read_all(ERROR_LOG.name)
+    return log or constant_rows(spark, [], ERROR_LOG.schema.replace("batch_date date", "file_name string"))

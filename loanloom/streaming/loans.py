@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.operators import ledger, schedules, scorecard
+from loanloom.runtime import materialize
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, LEDGER, SCHEDULE, SCORECARD, Field, Table
 from loanloom.streaming.running import Pace
@@ -25,6 +26,6 @@ def start_scoring(
     spark: SparkSession, loans_path: str, scorecard_path: str, output_dir: str, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
     """Append each arriving loan's default probability and grade, by the scorecard stored at the start."""
-    model = scorecard.Scorecard.from_table(read_table(spark, scorecard_path, SCORECARD))
+    model = materialize(read_table(spark, scorecard_path, SCORECARD))
     scores = scorecard.score(pace.read(spark, loans_path, BOARDED_LOANS), model)
     return [pace.append(scores.select(*LOAN_SCORES.columns), Folder(spark, output_dir), LOAN_SCORES.name)]

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.functions.money import zero
 from loanloom.operators import ledger, payments, schedules
+from loanloom.operators.frames import stack
 from loanloom.operators.payments import PAYMENT_ID
+from loanloom.operators.skew import sift
 from loanloom.policy import SUCCESSFUL
-from loanloom.runtime import concurrently, materialize
+from loanloom.runtime import materialize
 from loanloom.sources.folders import Folder, read_table
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, LEDGER, PAYMENT_FEED, SCHEDULE
 from loanloom.streaming.running import Pace
 from loanloom.streaming.tables import StepTable, UpsertTable
 
-_POOL_SCHEMA = "loan_id string, principal_pool decimal(25,2), interest_pool decimal(25,2)"
 _DAILY_SCHEMA = (
     "transaction_date date, attempt_count bigint, successful_count bigint, failed_count bigint,"
     " late_count bigint, collected_amount decimal(25,2), failure_rate double"
@@ -54,24 +56,21 @@ def start_schedule_updates(
 ) -> list[StreamingQuery]:
     """Keep the loans' schedules filled with the payments so far. :func:`current_schedule` reads them.
 
-    The state of a loan is two running sums. Each step rebuilds and upserts the schedules of the loans
-    whose sums changed. Each start enters the loans that are new, with any payments that came before them.
+    The state of a loan is two running sums. Each step rebuilds and upserts the schedules of the loans whose sums it
+    touched. Loans are a stream too, in which each counts as a payment of nothing. So a loan gets its schedule as soon
+    as its file lands, with any payments that came before it.
     """
-    output = Folder(spark, output_dir)
-    schedule = _schedule_table(output)
-    pools = UpsertTable(StepTable(output, "pool_upserts", _POOL_SCHEMA), key="loan_id")
-    new_loans = read_table(spark, loans_path, BOARDED_LOANS).join(schedule.seeded_keys(), "loan_id", "left_anti")
-    schedule.seed(schedules.build_paid(payments.with_pools(new_loans, pools.current())))
+    output, components = Folder(spark, output_dir), ("repayment_principal", "repayment_interest")
 
     def upsert(changed_pools: DataFrame, step: int) -> None:
         changed = materialize(changed_pools)
-        funded = read_table(changed.sparkSession, loans_path, BOARDED_LOANS).join(changed, "loan_id")
-        writes = [lambda: schedule.upsert(schedules.build_paid(funded), step), lambda: pools.upsert(changed, step)]
-        concurrently(changed.sparkSession, writes)
+        loans, _ = sift(read_table(changed.sparkSession, loans_path, BOARDED_LOANS), changed, "loan_id")
+        _schedule_table(output).upsert(schedules.build_paid(loans.join(changed, "loan_id")), step)
 
     applicable = pace.read(spark, feed_path, PAYMENT_FEED).where(payments.is_applicable() & F.isnotnull("loan_id"))
-    amounts = applicable.select(PAYMENT_ID, "loan_id", "repayment_principal", "repayment_interest")
-    return [pace.each_step(payments.pools(amounts.dropDuplicates([PAYMENT_ID])), output, "schedule_updates", upsert)]
+    amounts = applicable.select(PAYMENT_ID, "loan_id", *components).dropDuplicates([PAYMENT_ID]).drop(PAYMENT_ID)
+    boarded = pace.read(spark, loans_path, BOARDED_LOANS).select("loan_id", *[zero().alias(c) for c in components])
+    return [pace.each_step(payments.pools(stack([amounts, boarded])), output, "schedule_updates", upsert)]
 
 
 def current_schedule(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -55,6 +55,10 @@ class Pace:
             path = f"{folder or '.'}/{{{name}}}"
         return reader.parquet(path).selectExpr(*table.columns)
 
+    def ticks(self, spark: SparkSession) -> DataFrame:
+        """A stream that only sets the pace: one step per interval, or a single one."""
+        return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
     def append(self, stream: DataFrame, output: Folder, name: str) -> StreamingQuery:
         """Append a stream to a table. Spark's file sink commits each row exactly once."""
         writer = stream.writeStream.format("parquet").options(**PARQUET_OPTIONS, path=output.location(name))

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.operators.frames import stack
+from loanloom.operators.skew import sift
 from loanloom.sources import filesystem
 from loanloom.sources.folders import PARQUET_OPTIONS, Folder
 
-SEED_STEP = -1
 STEPS_PER_SNAPSHOT = 100
 
 
@@ -26,9 +27,9 @@ class StepTable:
     def path(self) -> str:
         return self.folder.location(self.name)
 
-    def write(self, rows: DataFrame, step: int, mode: str = "overwrite") -> None:
+    def write(self, rows: DataFrame, step: int) -> None:
         """Store what a step has produced."""
-        writer = rows.write.mode(mode).options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
+        writer = rows.write.mode("overwrite").options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/step={step}")
 
     def read(self) -> DataFrame:
@@ -38,9 +39,9 @@ class StepTable:
         return spark.read.schema(f"{self.schema}, step bigint").parquet(*written)
 
     def last_step(self) -> int:
-        """The newest step that has begun to write. All before it are complete."""
+        """The newest step that has begun to write, or -1. All before it are complete."""
         names = filesystem.list_names(self.folder.spark, self.path)
-        return max((int(name.removeprefix("step=")) for name in names if name.startswith("step=")), default=SEED_STEP)
+        return max((int(name.removeprefix("step=")) for name in names if name.startswith("step=")), default=-1)
 
 
 @dataclass(frozen=True)
@@ -54,26 +55,24 @@ class UpsertTable:
     steps: StepTable
     key: str
 
-    def seed(self, rows: DataFrame) -> None:
-        """Add initial rows for new keys. Whatever a step writes for such a key takes precedence."""
-        self.steps.write(rows, SEED_STEP, mode="append")
-
-    def seeded_keys(self) -> DataFrame:
-        """The keys that have initial rows."""
-        return self.steps.read().where(F.col("step") == SEED_STEP).select(self.key).distinct()
-
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Store the rows of the keys that a step has changed."""
         if step > 0 and step % STEPS_PER_SNAPSHOT == 0:
-            earlier = self.steps.read().where(F.col("step").between(step - STEPS_PER_SNAPSHOT, step - 1))
-            rows = self._newest(rows.withColumn("step", F.lit(step)).unionByName(earlier))
+            earlier = self.steps.read().where(F.col("step") < step)
+            rows = self._since(step - STEPS_PER_SNAPSHOT, stack([earlier, rows.withColumn("step", F.lit(step))]))
         self.steps.write(rows, step)
 
     def current(self) -> DataFrame:
         """The rows that hold now."""
-        snapshot = (self.steps.last_step() - 1) // STEPS_PER_SNAPSHOT * STEPS_PER_SNAPSHOT
-        return self._newest(self.steps.read().where((F.col("step") >= snapshot) | (F.col("step") == SEED_STEP)))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+        last = self.steps.last_step()
+        if last < 1:
+            return self.steps.read().where("step = 0").drop("step")
+        return self._since((last - 1) // STEPS_PER_SNAPSHOT * STEPS_PER_SNAPSHOT, self.steps.read())
+
+    def _since(self, snapshot: int, versions: DataFrame) -> DataFrame:
+        """A snapshot with the later changes. Only these, and the rows that they may replace, are ranked."""
+        changes = versions.where(F.col("step") > snapshot)
+        contested, unchanged = sift(versions.where(F.col("step") == snapshot), changes, self.key)
         recency = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("step")))
-        return versions.withColumn("recency", recency).where("recency = 1").drop("recency", "step")
+        newest = stack([changes, contested]).withColumn("recency", recency).where("recency = 1")
+        return stack([unchanged, newest.drop("recency")]).drop("step")

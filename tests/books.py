@@ -69,6 +69,20 @@ def rows_of(result, *columns: str) -> list[tuple]:
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+def csv_text(*records: Mapping) -> str:
+    """A delivered file with the loan columns of some records."""
+    lines = schemas.LOAN_COLUMNS, *([row[name] for name in schemas.LOAN_COLUMNS] for row in records)
+    return "\n".join(map(",".join, lines))
+
+
+def forget_last_commits(output_dir: str) -> None:
+    """Leave the checkpoints as a stop would: the last step has written its rows but is not recorded as done."""
+    for commits in Path(output_dir).glob("*.checkpoint/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def loan(number: int, **changes) -> dict:
     return {
         "loan_id": f"LN{number}",

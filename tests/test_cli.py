@@ -1,8 +1,13 @@
 """The command line reaches every job."""
 
+from datetime import date
+from decimal import Decimal
+from functools import wraps
+
 import pytest
 
 from loanloom import cli
+from loanloom.policy import DECLINING, ServicingPolicy
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import BOARDED_LOANS, SCORECARD
 from loanloom.streaming.loans import LOAN_SCORES
@@ -41,3 +46,11 @@ def test_named_query_is_kept_and_exported_as_csv(spark, awkward_dir, out):
     assert exported.count() == 5 and exported.columns[0] == "aging_bucket"
     with pytest.raises(ValueError, match="Choose from"):
         cli.main(["query", "--name", "nothing", "--data-dir", awkward_dir])
+
+
+def test_business_settings_reach_the_job_and_the_others_stay_standard(spark, monkeypatch):
+    given = {}
+    monkeypatch.setitem(cli.JOBS, "service", wraps(cli.JOBS["service"])(lambda _, **options: given.update(options)))
+    settings = ["--interest-method", "declining", "--penalty-multiplier", "2.5"]
+    cli.main(["service", "--data-dir", "in", "--output-dir", "out", "--as-of", "2026-05-04", *settings])
+    assert (given["as_of"], given["policy"]) == (date(2026, 5, 4), ServicingPolicy(DECLINING, 120, Decimal("2.5")))

@@ -4,10 +4,10 @@ import csv
 from datetime import date
 from pathlib import Path
 
-from loanloom.plans import intake, monitoring
+from loanloom.plans import intake, monitoring, onboarding
 from loanloom.sources.folders import Runs
-from loanloom.sources.schemas import ACCOUNTS, ERROR_LOG, INCOMING, LEDGER, LOAN_COLUMNS, LOANS, SCHEDULE, UPLOADS
-from tests.books import AS_OF, CHART, awkward_book, loan, record, rows_of, write_book
+from loanloom.sources.schemas import ACCOUNTS, ERROR_LOG, INCOMING, LEDGER, LOANS, SCHEDULE, UPLOADS
+from tests.books import AS_OF, CHART, awkward_book, csv_text, loan, record, rows_of, write_book
 
 
 def gate_inputs(data_dir: str) -> list[str]:
@@ -18,10 +18,6 @@ def validate(spark, folder: Path, records, out: str) -> intake.GateOutputs:
     return intake.validate_incoming(spark, *gate_inputs(write_book(folder, {INCOMING: records})), out)
 
 
-def csv_text(*records: dict) -> str:
-    return "\n".join(",".join(line) for line in (LOAN_COLUMNS, *([row[c] for c in LOAN_COLUMNS] for row in records)))
-
-
 def test_rerun_replaces_all_three_outputs_of_its_batch_and_no_other(spark, tmp_path, out):
     other_batch = record(3, batch_date="2025-03-01", interest_rate="9")
     validate(spark, tmp_path / "first", [record(1), record(2, loan_id=None), other_batch], out)
@@ -76,14 +72,13 @@ def test_exported_log_is_in_log_order_across_its_files(spark, awkward_dir, out):
         assert [int(row["log_position"]) for row in rows] == list(range(1, length + 1))
 
 
-def test_folder_of_files_reads_like_the_table_of_uploads_even_in_small_blocks(spark, awkward_dir, tmp_path):
+def test_folder_of_files_reads_like_the_table_of_uploads_even_in_small_blocks(spark, awkward_dir, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     landing.mkdir()
     for upload in awkward_book()[UPLOADS]:
         (landing / upload["file_name"]).write_bytes(upload["content"].encode())
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    from_folder = intake.read_files(small_blocks, str(landing), str(tmp_path / "a"))
+    monkeypatch.setattr("loanloom.sources.landing.BLOCK_BYTES", 37)
+    from_folder = intake.read_files(spark, str(landing), str(tmp_path / "a"))
     from_table = intake.read_files(spark, f"{awkward_dir}/{UPLOADS.name}.parquet", str(tmp_path / "b"))
     assert rows_of(from_folder) == rows_of(from_table)
     quarantined = [rows_of(spark.read.parquet(f"{tmp_path}/{run}/malformed_lines.parquet")) for run in "ab"]
@@ -124,19 +119,31 @@ def test_onboarding_explains_every_record_and_books_no_loan_twice(spark, tmp_pat
     ]
     data = write_book(tmp_path / "data", {INCOMING: records, LOANS: [loan(500)], ACCOUNTS: CHART})
     with stop_at(LOANS.name):
-        intake.onboard_loans(spark, data, out)
-    outcomes = rows_of(intake.onboard_loans(spark, data, out))
+        onboarding.onboard_loans(spark, data, out)
+    outcomes = rows_of(onboarding.onboard_loans(spark, data, out))
     assert outcomes[0] == (1, "LN1", "booked", 6, "10000.00", "600.00", 14)
     reasons = ["bad_type", "bad_value", "duplicate", "duplicate", "duplicate"]
     assert [row[2] for row in outcomes[1:]] == ["rejected", *reasons]
     runs = Runs(spark, out)
     assert rows_of(runs.read_all("quarantine"), "row_index", "reason") == list(enumerate(reasons, 3))
 
-    intake.onboard_loans(spark, data, out)
+    assert rows_of(onboarding.onboard_loans(spark, data, out)) == outcomes
+    assert rows_of(runs.read_all(ERROR_LOG.name), "row_index") == [(1,), (2,)]
     assert rows_of(runs.latest().read(LOANS), "loan_id", "region") == [("LN1", None), ("LN500", "CA")]
     assert (runs.read_all(SCHEDULE.name).count(), runs.read_all(LEDGER.name).count()) == (6, 14)
 
 
+def test_onboarding_sees_loans_that_reach_the_core_book_between_runs(spark, tmp_path, out):
+    first = {INCOMING: [record(1), record(4, term_months="six")], ACCOUNTS: CHART}
+    onboarding.onboard_loans(spark, write_book(tmp_path / "first", first), out)
+    records = [record(1), record(4), record(20, loan_id="LN2")]
+    second = {INCOMING: records, LOANS: [loan(1, loan_status="closed"), loan(2), loan(3)], ACCOUNTS: CHART}
+    outcomes = onboarding.onboard_loans(spark, write_book(tmp_path / "second", second), out)
+    assert rows_of(outcomes, "row_index", "outcome") == [(1, "booked"), (4, "booked"), (20, "duplicate")]
+    copy = rows_of(Runs(spark, out).latest().read(LOANS), "loan_id", "loan_status")
+    assert copy == [("LN1", "closed"), ("LN2", "active"), ("LN3", "active"), ("LN4", "active")]
+
+
 def test_month_end_monitoring_stops_at_the_prior_month_and_replaces_its_rows(spark, tmp_path, out):
     data = write_book(tmp_path / "data", {INCOMING: [record(1), record(2, batch_date="2025-03-01", loan_id="")]})
     first = monitoring.monitor_month_end(spark, data, out, date(2025, 2, 1))
@@ -146,3 +153,4 @@ def test_month_end_monitoring_stops_at_the_prior_month_and_replaces_its_rows(spa
         ("2025-01", 0.0, None, 100.0),
         ("2025-02", 1.0, None, 30.0),
     ]
+    assert rows_of(monitoring.monitor_month_end(spark, data, out, date(2025, 2, 1)), "month") == [("2025-01",)]

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from loanloom.operators import payments, schedules
+from loanloom.operators.skew import sift
 from loanloom.queries.catalog import QUERIES
+from loanloom.sources.folders import Folder
+from loanloom.sources.schemas import PAYMENT_FEED, PAYMENTS, SCHEDULE
 
 
 @pytest.fixture
@@ -58,3 +62,18 @@ def test_scans_take_filters_and_read_only_what_is_used(plan_of):
 @pytest.mark.parametrize("name", ["row_rule_errors", "grade_summary", "payment_installment_trace"])
 def test_constants_are_folded_and_not_parsed_per_row(plan_of, small_keys_are_hot, name):
     assert not re.search("from_json|JsonToStructs", plan_of(name))
+
+
+def test_sifting_keeps_every_match_and_hardly_anything_else(spark):
+    near, far = sift(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    assert far.where("id % 10 = 0").isEmpty() and near.count() == 200_000 - far.count() < 20_100
+
+
+@pytest.mark.parametrize(("split", "table"), [(payments.split_for_merge, PAYMENTS), (schedules.split_for_payments, SCHEDULE)])
+def test_stored_rows_that_a_feed_cannot_touch_are_not_shuffled(spark, awkward_dir, capsys, split, table):
+    book = Folder(spark, awkward_dir)
+    touched, untouched = split(book.read(table), book.read(PAYMENT_FEED))
+    untouched.explain()
+    own_path = capsys.readouterr().out.split("BroadcastExchange")[0]
+    assert "FileScan" in own_path and not re.search("Exchange|Sort|Window", own_path)
+    assert 0 < untouched.count() == book.read(table).count() - touched.count()

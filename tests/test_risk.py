@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.operators import evaluation, features, scorecard
-from loanloom.operators.scorecard import Scorecard, Term
 from loanloom.plans import risk
 from loanloom.queries import risk as risk_queries
 from loanloom.sources.folders import Folder
@@ -21,6 +20,11 @@ def sample(spark, data_root) -> Folder:
     return Folder(spark, str(data_root / "sf0.01"))
 
 
+def terms(spark, scale: float, **coefficients: float):
+    rows = [dict(zip(SCORECARD.columns, (name, 0.0, scale, value))) for name, value in coefficients.items()]
+    return frame(spark, SCORECARD, rows)
+
+
 def newton_solution(loans) -> np.ndarray:
     """The intercept and coefficients that minimize the balanced, penalized log-loss."""
     rows = features.feature_table(loans).where("is_complete").collect()
@@ -46,7 +50,7 @@ def auc_by_pairs(rows) -> float | None:
 def assert_fit_is_optimal(loans):
     regions = sorted({row.region for row in loans.select("region").dropna().collect()})[1:]
     names = ["intercept", *features.NUMERIC_FEATURES, *(f"region_{region}" for region in regions)]
-    fitted = {term.feature: term.coefficient for term in scorecard.fit(loans).terms}
+    fitted = {term.feature: term.coefficient for term in scorecard.fit(loans).collect()}
     assert fitted == pytest.approx(dict(zip(names, newton_solution(loans))), abs=1e-4)
 
 
@@ -54,7 +58,7 @@ def test_fit_finds_the_optimum(sample):
     assert_fit_is_optimal(sample.read(LOANS))
 
 
-def test_fit_finds_the_optimum_on_awkward_loans(spark, awkward_dir):
+def test_fit_finds_the_optimum_on_awkward_loans_with_regions_joined_by_shuffle(spark, awkward_dir, small_keys_are_hot):
     assert_fit_is_optimal(Folder(spark, awkward_dir).read(LOANS))
 
 
@@ -116,7 +120,7 @@ def test_held_out_loans_do_not_touch_the_model(spark, awkward_dir):
     loans = Folder(spark, awkward_dir).read(LOANS)
     held_out = features.holdout_condition(loans)
     altered = loans.withColumn("interest_rate", F.when(held_out, 9).otherwise(F.col("interest_rate")))
-    assert scorecard.fit(altered, held_out).terms == scorecard.fit(loans, held_out).terms
+    assert rows_of(scorecard.fit(altered, held_out)) == rows_of(scorecard.fit(loans, held_out))
 
 
 def test_without_bad_loans_nothing_is_fitted_and_the_jobs_still_end(spark, tmp_path, out):
@@ -133,14 +137,14 @@ def test_jobs_end_on_an_empty_book(spark, empty_dir):
 
 def test_features_rank_by_size_and_then_by_name(spark):
     sizes = {"intercept": 9.0, "b": -0.5, "a": -0.5, "c": -0.7, "d": 0.0}
-    ranking = Scorecard(Term(name, 0.0, 1.0, size) for name, size in sizes.items()).ranking(spark)
+    ranking = scorecard.ranking(terms(spark, 1.0, **sizes))
     assert rows_of(ranking, "importance_rank", "feature") == [(None, "intercept"), *enumerate("cabd", 1)]
     assert rows_of(scorecard.strongest_features(ranking), "direction", "feature") == [("negative", "c")]
 
 
 def test_extreme_log_odds_stay_probabilities(spark):
     loans = frame(spark, LOANS, [loan(1), loan(2, disbursement_amount="-10000")])
-    scored = scorecard.score(loans, Scorecard([Term("disbursement_amount", 0.0, 0.0, 1.0)]))
+    scored = scorecard.score(loans, terms(spark, 0.0, disbursement_amount=1.0))
     assert rows_of(scored, "default_prob", "risk_grade") == [(0.0, "A – Low Risk"), (1.0, "D – High Risk")]
 
 
@@ -152,10 +156,28 @@ def test_equal_scores_give_an_area_of_a_half_and_one_bin(spark):
 
 @pytest.mark.parametrize("squeeze", [1, 1e-9], ids=["spread scores", "scores crowded into one bin"])
 def test_estimated_area_is_within_its_tolerance_for_every_source(sample, squeeze):
-    scored = scorecard.score(sample.read(LOANS), Scorecard.from_table(sample.read(SCORECARD)))
+    scored = scorecard.score(sample.read(LOANS), sample.read(SCORECARD))
     scored = scored.withColumn("default_prob", F.col("default_prob") * squeeze)
     loans, estimates = scored.collect(), evaluation.approximate_auc(scored, ["source_system"]).collect()
     assert sum(row.bad_count + row.good_count for row in estimates) == len(loans)
     for row in estimates:
         exact = auc_by_pairs([each for each in loans if each.source_system == row.source_system])
         assert row.auc == (None if exact is None else pytest.approx(exact, abs=0.005))
+
+
+def test_a_tiny_crowded_source_leaves_the_other_estimates_alone(spark):
+    large = spark.range(10_000).selectExpr("'large' AS source", "int(id % 7 = 0) AS is_bad", "id / 10001 AS default_prob")
+    tiny = spark.range(2).selectExpr("string(NULL)", "int(id)", "0.5D + id * 1e-9")
+    [alone] = rows_of(evaluation.approximate_auc(large, ["source"]))
+    assert alone != rows_of(evaluation.auc(large, ["source"]))[0]
+    assert rows_of(evaluation.approximate_auc(large.union(tiny), ["source"])) == [(None, 1, 1, 1.0), alone]
+
+
+def test_a_model_may_have_more_than_a_hundred_thousand_regions(spark, monkeypatch):
+    monkeypatch.setattr(scorecard, "MAX_ITERATIONS", 3)
+    numbered = frame(spark, LOANS, [loan(1)]).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(100_100))))
+    status = F.when(F.col("n") % 2 == 1, "defaulted").otherwise("active")
+    loans = numbered.withColumns({"loan_id": F.hex("n"), "region": F.hex("n"), "loan_status": status})
+    model = scorecard.fit(loans)
+    assert model.count() == 100_100 + len(features.NUMERIC_FEATURES) + 1
+    assert scorecard.score(loans, model).where("region != '0' AND is_bad != int(default_prob > 0.5)").isEmpty()

@@ -72,11 +72,20 @@ def test_merge_upserts_quarantines_and_is_all_or_nothing(spark, tmp_path, out, s
     table = rows_of(runs.latest().read(PAYMENTS))
     assert set(rows_of(servicing.merge_payment_feed(spark, data, out), "merge_action")) == {("unchanged",)}
 
-    later = write_book(tmp_path / "later", {LOANS: [loan(1)], PAYMENT_FEED: [payment("P6", "LN1", "1", "1")]})
+    grown, next_feed = [*stored, payment("P7", "LN1", "7", "7")], [payment("P6", "LN1", "1", "1")]
+    later = write_book(tmp_path / "later", {LOANS: [loan(1)], PAYMENTS: grown, PAYMENT_FEED: next_feed})
     with stop_at("quarantine"):
         servicing.merge_payment_feed(spark, later, out)
     assert rows_of(runs.latest().read(PAYMENTS)) == table
-    assert servicing.merge_payment_feed(spark, later, out).count() == 4
+    merged = servicing.merge_payment_feed(spark, later, out)
+    assert rows_of(merged, "repayment_transaction_id", "payment_status", "merge_action") == [
+        ("P1", "reversed", "unchanged"),
+        ("P2", "successful", "unchanged"),
+        ("P3", "successful", "unchanged"),
+        ("P6", "successful", "inserted"),
+        ("P7", "successful", "unchanged"),
+    ]
+    assert spark.read.parquet(runs.latest().find(PAYMENTS)).columns == PAYMENTS.columns
 
 
 def test_no_payment_is_allocated_twice(spark, tmp_path, out, stop_at):
@@ -96,6 +105,22 @@ def test_no_payment_is_allocated_twice(spark, tmp_path, out, stop_at):
     ]
 
 
+def test_allocation_follows_the_core_book_from_run_to_run(spark, tmp_path, out):
+    feed = [payment("P1", "LN1", "60", "0"), payment("P2", "LN2", "30", "0")]
+
+    def allocate(name: str, paid_in_core: dict, stored: list) -> tuple[list, list]:
+        schedule = [installment(key, 1, "2025-02-28", "100", "0", paid_principal=n) for key, n in paid_in_core.items()]
+        data = write_book(tmp_path / name, {SCHEDULE: schedule, PAYMENTS: stored, PAYMENT_FEED: feed})
+        applied = rows_of(servicing.allocate_new_payments(spark, data, out), "loan_id", "applied_principal")
+        copy = spark.read.parquet(Runs(spark, out).latest().find(SCHEDULE))
+        assert copy.columns == SCHEDULE.columns
+        return applied, [paid for _, paid in rows_of(copy, "loan_id", "paid_principal")]
+
+    assert allocate("LN2 has no schedule yet", {"LN1": 0}, []) == ([("LN1", "60.00")], ["60.00"])
+    assert allocate("P1 is only stored", {"LN1": 0, "LN2": 0}, feed[:1]) == ([("LN2", "30.00")], ["60.00", "30.00"])
+    assert allocate("P1 is taken in", {"LN1": 60, "LN2": 5}, feed[:1]) == ([], ["60.00", "35.00"])
+
+
 def test_roll_forward_writes_off_recovers_and_restarts_to_the_same_tables(spark, tmp_path, out, stop_at):
     written_off = loan(1, loan_status="written_off", charge_off_date="2025-06-28", charge_off_amount="9")
     tables = {
@@ -123,6 +148,13 @@ def test_roll_forward_writes_off_recovers_and_restarts_to_the_same_tables(spark,
     ]
     assert roll() == ([], book)
 
+    tables[LOANS].append(loan(4))
+    tables[SCHEDULE].append(installment("LN4", 1, "2025-03-31", "1333.34", "10"))
+    data = write_book(tmp_path / "grown", tables)
+    changes, grown = roll()
+    assert changes == [("LN4", "active", "written_off", "2025-07-29", "1412.24")]
+    assert [rows[:-1] for rows in grown] == book
+
 
 @pytest.mark.parametrize("transaction_type", posting.POSTING_RULES)
 def test_rerun_posts_nothing(spark, awkward_dir, out, transaction_type):

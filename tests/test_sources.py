@@ -7,7 +7,7 @@ import pytest
 from loanloom import runtime
 from loanloom.plans import audit
 from loanloom.sources.csv_tables import read_csv
-from loanloom.sources.folders import Folder, Runs
+from loanloom.sources.folders import Folder, Runs, read_table
 from loanloom.sources.schemas import ACCOUNTS, CORE_TABLES, LOANS, SCHEDULE
 from tests.books import frame, rows_of
 
@@ -65,6 +65,28 @@ def test_absent_required_column_is_named(spark):
         LOANS.conform(frame(spark, LOANS, []).drop("customer_id", "region"))
 
 
+def test_parquet_gets_defaults_for_absent_columns_and_must_have_the_required_ones(spark, out):
+    bare = spark.sql("SELECT 'LN1' loan_id, 1 installment_no, DATE '2025-02-28' due_date")
+    bare.selectExpr("*", *[f"CAST(1 AS decimal(15,2)) due_{part}" for part in ("principal", "interest")]).write.parquet(out)
+    assert rows_of(read_table(spark, out, SCHEDULE), "paid_principal", "loan_overdue_flag") == [("0.00", False)]
+    with pytest.raises(ValueError, match="needs the columns disbursement_id"):
+        read_table(spark, out, LOANS)
+
+
+def test_one_csv_file_is_read_by_many_tasks_unless_its_cells_span_lines(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "accounts.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = ["account_code,account_name,account_type", *(f'{n},"Cash, petty",asset' for n in range(500))]
+    path.write_text("\n".join(lines))
+    accounts = read_csv(session, str(path), ACCOUNTS)
+    assert accounts.rdd.getNumPartitions() > 10 and accounts.count() == 500
+
+    path.write_text("\n".join([*lines, '500,"two\nlines",asset']))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(session, str(path), ACCOUNTS).select("account_code").collect()
+    assert read_csv(session, str(path), ACCOUNTS, multi_line=True).count() == 501
+
+
 def test_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="loan_transactions"):
         Folder(spark, str(tmp_path)).read(LOANS)

@@ -1,7 +1,6 @@
 """Streams end with the result that SQL states, however their input arrives, stops and is replayed."""
 
 import os
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -15,18 +14,10 @@ from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, INCOMING, LEDGER,
 from loanloom.streaming import intake, loans, payments
 from loanloom.streaming.running import STATE_DEFAULTS, Pace, wait_for
 from loanloom.streaming.tables import StepTable, UpsertTable
-from tests.books import arrow, loan, payment, rows_of
+from tests.books import arrow, forget_last_commits, loan, payment, record, rows_of
 from tests.comparison import assert_matches_sql, connect
 
 
-def forget_last_commits(output_dir: str) -> None:
-    """Leave the checkpoints as a stop would: the last step has written its rows but is not recorded as done."""
-    for commits in Path(output_dir).glob("*.checkpoint/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 @pytest.fixture
 def deliver(spark, awkward_dir, tmp_path, out, monkeypatch):
     """Run a stream over a table that arrives in three files, with a stop and a replay before the last."""
@@ -38,8 +29,10 @@ def deliver(spark, awkward_dir, tmp_path, out, monkeypatch):
         rows = pq.read_table(data.find(table))
         parts = [rows.take(list(range(first, len(rows), 3))) for first in range(3)]
         if table is INCOMING:
-            days = pc.unique(rows["batch_date"]).sort()
-            parts = [rows.filter(pc.is_in(rows["batch_date"], some)) for some in (days[:1], days[1:3], days[3:])]
+            # The first three batches are dealt over two files, so each spans two steps.
+            is_early = pc.is_in(rows["batch_date"], pc.unique(rows["batch_date"]).sort()[:3])
+            early = rows.filter(is_early)
+            parts = [*(early.take(list(range(first, len(early), 2))) for first in (0, 1)), rows.filter(pc.invert(is_early))]
         for arrivals in ((0, 1), (2,)):
             for number in arrivals:
                 pq.write_table(parts[number], landing / f"{number}.parquet")
@@ -66,6 +59,50 @@ def test_gate_keeps_its_history_and_a_replayed_batch_does_not_reject_itself(spar
     assert rows_of(logged) == rows_of(tables.rejected.read(), "row_index")
 
 
+def land(folder, name: str, table, rows: list) -> None:
+    """Let a whole file appear at once."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow(table, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / name)
+
+
+def test_a_running_gate_judges_a_batch_whole_once_it_is_closed_even_across_a_stop(spark, empty_dir, tmp_path, out):
+    landing, tables = tmp_path / "landing", intake.GateTables(Folder(spark, out))
+
+    def run() -> list:
+        history, pace = f"{empty_dir}/{LOANS.name}.parquet", Pace("100 milliseconds", files_per_step=1)
+        (query,) = intake.start_gate(spark, str(landing), history, out, pace)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return rows_of(tables.verdicts(), "row_index", "validation_status", "in_history")
+
+    land(landing, "1.parquet", INCOMING, [record(1), record(2)])
+    assert run() == []
+    forget_last_commits(out)
+    land(landing, "2.parquet", INCOMING, [record(1, row_index=3), record(2, row_index=4, batch_date="2025-03-01")])
+    february = [(1, "rejected", False), (2, "accepted", False), (3, "rejected", False)]
+    assert run() == february
+    (landing / "2025-03-01.closed").touch()
+    assert run() == [*february, (4, "rejected", True)]
+
+
+def test_a_loan_boarded_while_the_stream_runs_gets_its_schedule_at_once(spark, tmp_path, out):
+    feed, boarded = tmp_path / "feed", tmp_path / "boarded"
+    land(feed, "1.parquet", PAYMENT_FEED, [payment("P1", "LN2", 30, 0)])
+    land(boarded, "1.parquet", BOARDED_LOANS, [loan(1, term_months=1)])
+    (query,) = payments.start_schedule_updates(spark, str(feed), str(boarded), out, Pace("100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        land(boarded, "2.parquet", BOARDED_LOANS, [loan(2, term_months=1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schedule = payments.current_schedule(spark, out)
+    assert rows_of(schedule, "loan_id", "paid_principal") == [("LN1", "0.00"), ("LN2", "30.00")]
+
+
 def test_every_loan_is_booked_once(spark, deliver, awkward_dir, out):
     deliver(loans.start_booking, BOARDED_LOANS, ACCOUNTS)
     assert_holds(Folder(spark, out).read(LEDGER), streams_sql.STREAM_LOAN_BOOKING, awkward_dir)
@@ -98,9 +135,9 @@ def test_daily_totals_take_late_and_repeated_messages_once(spark, deliver, awkwa
 def test_upserts_hold_across_snapshots_and_readers_need_no_older_step(spark, out, monkeypatch):
     monkeypatch.setattr("loanloom.streaming.tables.STEPS_PER_SNAPSHOT", 2)
     table = UpsertTable(StepTable(Folder(spark, out), "values", "id bigint, value int"), key="id")
-    table.seed(spark.range(4).selectExpr("id", "-1 AS value"))
+    table.upsert(spark.range(4).selectExpr("id", "-1 AS value"), 0)
     expected = dict.fromkeys(range(4), -1)
-    for step, key in enumerate((0, 1, 1, 7, 2, 1)):
+    for step, key in enumerate((0, 1, 1, 7, 2, 1), 1):
         table.upsert(spark.range(key, key + 1).selectExpr("id", f"{step} AS value"), step)
         expected[key] = step
         assert dict(rows_of(table.current())) == expected
