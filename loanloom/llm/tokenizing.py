@@ -1,8 +1,9 @@
 """Token IDs for columns of text, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,10 @@ from loanloom.llm.arrays import offsets_of, ranges, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The more text is encoded at once, the more of its words are repeats that need no work.
-ENCODING_BYTES = 12 << 20
+ENCODING_BYTES = 16 << 20
+WORDS_PER_RUN = 64
+# The index arrays for this many words stay in the processor's cache.
+WORDS_PER_GATHER = 1 << 14
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -39,8 +43,13 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and None not in map(self.tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+            and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
         )
+        # A byte-level token has one character per byte.
+        self._byte_lengths = np.zeros(self.vocabulary_size, np.int64)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self._byte_lengths[token_id] = len(token)
 
     @property
     def vocabulary_size(self) -> int:
@@ -50,7 +59,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts, and their offsets. A null text is empty."""
         ids, starts, counts, first_words = self._encode_words(texts)
-        return ids[ranges(starts, counts)], offsets_of(counts)[first_words]
+        stretches = (slice(first, first + WORDS_PER_GATHER) for first in range(0, len(starts) + 1, WORDS_PER_GATHER))
+        gathered = [ids[ranges(starts[stretch], counts[stretch])] for stretch in stretches]
+        return np.concatenate(gathered), offsets_of(counts)[first_words]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of IDs of each text."""
@@ -64,27 +75,48 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The IDs of the distinct words, each word's start and count among them, and each text's first word."""
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._words_are_independent:
-            # No byte-level token runs from a visible character into white space. Those recognised here are
-            # visible ASCII, and two-byte characters from U+00C0 on.
-            visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3)
-            is_cut[2:-1] = visible & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+        is_cut = self._word_bounds(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pc.dictionary_encode(pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers))
+        words = pc.dictionary_encode(_between(data, cuts))
+        ids, bounds = self._encode_each(words.dictionary)
+        which = words.indices.to_numpy()
+        return ids, bounds[which], np.diff(bounds)[which], np.searchsorted(cuts, offsets)
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A call to the tokenizer costs more than a word, so words go in runs and are told apart by their bytes."""
+        data, offsets = utf8(words)
+        starts_run = ~self._word_bounds(data)[offsets]
+        starts_run[::WORDS_PER_RUN] = True
+        ids, sizes = [np.zeros(0, np.int32)], []
+        for runs in batched(_between(data, offsets[starts_run]).to_pylist(), 32):
+            encodings = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32))
+            sizes += map(len, encodings)
+        ids = np.concatenate(ids)
+        if self._words_are_independent:
+            return ids, np.searchsorted(offsets_of(self._byte_lengths[ids]), offsets)
+        return ids, offsets_of(sizes)
+
+    def _word_bounds(self, data: np.ndarray) -> np.ndarray:
+        """Places that no byte-level token can span: from a visible character to a space or a line feed.
+
+        The characters recognised here are visible ASCII, and those of two bytes from U+00C0 on.
+        """
+        is_bound = np.zeros(len(data) + 1, bool)
+        if self._words_are_independent:
+            visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3)
+            is_bound[2:-1] = visible & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+        return is_bound
+
 
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for some in batched(words.dictionary.to_numpy(zero_copy_only=False), 256):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        counts, which = np.concatenate(counts), words.indices.to_numpy()
-        return np.concatenate(ids), offsets_of(counts)[which], counts[which], np.searchsorted(cuts, offsets)
+def _between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
 @lru_cache(maxsize=2)
 def load_encoder(definition: str, specials_as_text: bool = False) -> Encoder:
     """An encoder, built once per process. With ``specials_as_text``, no text can spell a special token."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, specials_as_text)
