@@ -49,7 +49,9 @@ class Profile:
 
     def with_region(self, loans: DataFrame) -> DataFrame:
         """Add the ``place`` and ``feature_scale`` of each loan's region; null for the baseline and for no region."""
-        return join_sized(loans, self.regions.select("region", "place", "feature_scale"), self.size, "region", ["loan_id"])
+        return join_sized(
+            loans, self.regions.select("region", "place", "feature_scale"), self.size, "region", ["loan_id"]
+        )
 
 
 def name_bytes(column: str) -> Column:
@@ -87,7 +89,9 @@ def model_inputs(loans: DataFrame, *extra: Column) -> DataFrame:
 def feature_table(loans: DataFrame) -> DataFrame:
     """Label and features of every loan, with one 0/1 flag per observed region but the first, the baseline."""
     learned = profile(loans, is_complete())
-    flags = F.transform(F.array_repeat(F.lit(0), learned.region_count), lambda _, at: _indicator(F.col("place") == at + 1))
+    flags = F.transform(
+        F.array_repeat(F.lit(0), learned.region_count), lambda _, at: _indicator(F.col("place") == at + 1)
+    )
     extra = flags.alias("region_flags"), is_complete().alias("is_complete")
     return model_inputs(learned.with_region(loans), *extra).drop("region")
 

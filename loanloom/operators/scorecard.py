@@ -13,7 +13,6 @@ from loanloom.functions.labels import band, constant, constant_rows
 from loanloom.functions.money import or_zero
 from loanloom.operators import features
 from loanloom.operators.features import NUMERIC_FEATURES, REGION_PREFIX
-from loanloom.operators.frames import stack
 from loanloom.operators.skew import join_sized, running_totals
 from loanloom.policy import RISK_GRADES, WORST_GRADE
 from loanloom.runtime import materialize
@@ -82,7 +81,9 @@ def score(loans: DataFrame, terms: DataFrame) -> DataFrame:
     feature, values = F.col("feature"), features.numeric_features()
     at_zero = F.when(feature == INTERCEPT, F.col("coefficient")).otherwise(-_slope() * F.col("feature_mean"))
     size, fixed, *slopes = terms.agg(
-        features.name_bytes("feature"), _exact_sum(at_zero), *[F.max(F.when(feature == name, _slope())) for name in values]
+        features.name_bytes("feature"),
+        _exact_sum(at_zero),
+        *[F.max(F.when(feature == name, _slope())) for name in values],
     ).first()
     regions = terms.where(feature.startswith(REGION_PREFIX)).select(
         F.substr(feature, F.lit(len(REGION_PREFIX) + 1)).alias("region"), _slope().alias("regional")
@@ -124,7 +125,9 @@ def fit(loans: DataFrame, held_out: Column | None = None) -> DataFrame:
     # MLlib holds one number per feature in memory; their names stay in the table.
     fitted = F.get(constant(model.coefficients.toArray().tolist(), "array<double>"), "position")
     terms = learned.scales.withColumn("coefficient", fitted).drop("position")
-    intercept = terms.agg(F.lit(INTERCEPT), F.lit(0.0), F.lit(1.0), model.intercept + _exact_sum(_slope() * F.col("feature_mean")))
+    intercept = terms.agg(
+        F.lit(INTERCEPT), F.lit(0.0), F.lit(1.0), model.intercept + _exact_sum(_slope() * F.col("feature_mean"))
+    )
     return materialize(terms.union(intercept).withColumn("coefficient", F.round("coefficient", COEFFICIENT_PLACES)))
 
 
@@ -135,7 +138,9 @@ def _with_vectors(inputs: DataFrame, learned: features.Profile) -> DataFrame:
     move the intercept, which is not penalized, and the caller moves it afterwards.
     """
     parts = list(NUMERIC_FEATURES)
-    inputs = inputs.withColumns({s["feature"]: F.col(s["feature"]) / s["feature_scale"] for s in learned.numeric_scales})
+    inputs = inputs.withColumns(
+        {s["feature"]: F.col(s["feature"]) / s["feature_scale"] for s in learned.numeric_scales}
+    )
     if learned.region_count:
         # The interaction of a category with a number is a sparse vector that holds the number at that category.
         categories = {"ml_attr": {"type": "nominal", "num_vals": learned.region_count}}

@@ -52,7 +52,9 @@ def close_month(
             }
         )
         balances = ledger.trial_balance(closed[LEDGER.name], accounts)
-        concurrently(spark, [lambda: run.write("trial_balance", balances), lambda: reconcile(spark, run.path, run.path)])
+        concurrently(
+            spark, [lambda: run.write("trial_balance", balances), lambda: reconcile(spark, run.path, run.path)]
+        )
     return found.drop("transaction_type")
 
 
@@ -73,7 +75,8 @@ def _restate(
     received = merged.where(payments.is_applicable() & (F.col("transaction_date") <= closing_date))
     by_loan = HotKeys.find(stored, "loan_id")
     booked, orphaned = (
-        by_loan.join(stored, core_loans.select("loan_id"), how, ["installment_no"]) for how in ("left_semi", "left_anti")
+        by_loan.join(stored, core_loans.select("loan_id"), how, ["installment_no"])
+        for how in ("left_semi", "left_anti")
     )
     pools = payments.pools(received)
     schedule = written(schedules.restate(booked, core_loans, pools, closing_date, policy.penalty_multiplier))

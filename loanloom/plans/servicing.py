@@ -121,7 +121,9 @@ def compare_policies(
         spark,
         [
             lambda: output.write("policy_impact", lifecycle.policy_changes(standard, proposed)),
-            lambda: output.write("settings", constant_rows(spark, settings, "policy string, setting string, value string")),
+            lambda: output.write(
+                "settings", constant_rows(spark, settings, "policy string, setting string, value string")
+            ),
             lambda: reconcile(spark, output_dir, output_dir),
         ],
     )

@@ -86,7 +86,8 @@ UNION SELECT loan_id, NULL, 'LOAN_FLAG_MISMATCH' FROM installments
 QUALIFY loan_overdue_flag <> bool_or(installment_overdue_flag) OVER (PARTITION BY loan_id)
 UNION SELECT loan_id, NULL, 'INSTALLMENTS_INCOMPLETE' FROM installments GROUP BY loan_id, term_months
 HAVING list(installment_no ORDER BY installment_no) <> generate_series(1, coalesce(term_months, count(*)))
-UNION SELECT loan_id, NULL, 'INSTALLMENTS_INCOMPLETE' FROM loan_transactions ANTI JOIN repayment_schedule USING (loan_id)
+UNION SELECT loan_id, NULL, 'INSTALLMENTS_INCOMPLETE'
+FROM loan_transactions ANTI JOIN repayment_schedule USING (loan_id)
 WHERE term_months > 0 AND accounting_date IS NOT NULL"""
 
 STATUS_CONSISTENCY_AUDIT = union_all(

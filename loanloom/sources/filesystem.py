@@ -44,7 +44,9 @@ def write_listing(spark: SparkSession, folder: str, path: str, separator: str) -
     java = spark._jvm
     (system, location), (target_system, target) = _locate(spark, folder), _locate(spark, path)
     paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    entries = java.scala.jdk.javaapi.CollectionConverters.asJavaCollection(java.scala.collection.mutable.ArraySeq.make(paths))
+    entries = java.scala.jdk.javaapi.CollectionConverters.asJavaCollection(
+        java.scala.collection.mutable.ArraySeq.make(paths)
+    )
     with closing(target_system.create(target, False)) as stream:
         java.org.apache.commons.io.IOUtils.writeLines(entries, separator, stream, "UTF-8")
 

@@ -36,7 +36,9 @@ def test_every_file_is_measured_whatever_its_name_and_by_the_given_settings(spar
         deliver(landing, name, 1, record(1), record(2, interest_rate="0.3", region=""))
     strict = IntakePolicy(Decimal("0.25"), rejection_weight=50, warning_weight=20)
     metrics = intake.ingest_files(spark, str(landing), f"{empty_dir}/{LOANS.name}.parquet", out, strict)
-    assert rows_of(metrics, "file_name", "rejected_records", "overall_quality_score") == [(n, 1, "65.00") for n in names]
+    assert rows_of(
+        metrics, "file_name", "rejected_records", "overall_quality_score"
+    ) == [(n, 1, "65.00") for n in names]
 
 
 def test_a_file_goes_from_the_gate_to_its_log_its_report_and_the_books(spark, tmp_path, landing, out, stop_at):
@@ -105,6 +107,8 @@ def test_the_stream_logs_ids_accepted_from_earlier_files_and_survives_a_replay(s
 
 
 def test_uploads_that_arrive_together_are_ordered_by_name(spark, tmp_path, small_keys_are_hot):
-    uploads = [{"file_name": name, "received_at": datetime(2025, 1, 1), "content": csv_text(record(1))} for name in "bBca"]
+    uploads = [
+        {"file_name": name, "received_at": datetime(2025, 1, 1), "content": csv_text(record(1))} for name in "bBca"
+    ]
     log = stream_delivery_log(spark, write_book(tmp_path, {UPLOADS: uploads}))
     assert rows_of(log, "file_name", "error_code") == [(name, "DUPLICATE_WITH_HISTORY") for name in "abc"]

@@ -72,7 +72,9 @@ def test_exported_log_is_in_log_order_across_its_files(spark, awkward_dir, out):
         assert [int(row["log_position"]) for row in rows] == list(range(1, length + 1))
 
 
-def test_folder_of_files_reads_like_the_table_of_uploads_even_in_small_blocks(spark, awkward_dir, tmp_path, monkeypatch):
+def test_folder_of_files_reads_like_the_table_of_uploads_even_in_small_blocks(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     landing = tmp_path / "landing"
     landing.mkdir()
     for upload in awkward_book()[UPLOADS]:

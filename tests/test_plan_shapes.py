@@ -69,7 +69,9 @@ def test_sifting_keeps_every_match_and_hardly_anything_else(spark):
     assert far.where("id % 10 = 0").isEmpty() and near.count() == 200_000 - far.count() < 20_100
 
 
-@pytest.mark.parametrize(("split", "table"), [(payments.split_for_merge, PAYMENTS), (schedules.split_for_payments, SCHEDULE)])
+@pytest.mark.parametrize(
+    ("split", "table"), [(payments.split_for_merge, PAYMENTS), (schedules.split_for_payments, SCHEDULE)]
+)
 def test_stored_rows_that_a_feed_cannot_touch_are_not_shuffled(spark, awkward_dir, capsys, split, table):
     book = Folder(spark, awkward_dir)
     touched, untouched = split(book.read(table), book.read(PAYMENT_FEED))

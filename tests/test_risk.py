@@ -166,7 +166,9 @@ def test_estimated_area_is_within_its_tolerance_for_every_source(sample, squeeze
 
 
 def test_a_tiny_crowded_source_leaves_the_other_estimates_alone(spark):
-    large = spark.range(10_000).selectExpr("'large' AS source", "int(id % 7 = 0) AS is_bad", "id / 10001 AS default_prob")
+    large = spark.range(10_000).selectExpr(
+        "'large' AS source", "int(id % 7 = 0) AS is_bad", "id / 10001 AS default_prob"
+    )
     tiny = spark.range(2).selectExpr("string(NULL)", "int(id)", "0.5D + id * 1e-9")
     [alone] = rows_of(evaluation.approximate_auc(large, ["source"]))
     assert alone != rows_of(evaluation.auc(large, ["source"]))[0]

@@ -67,7 +67,9 @@ def test_absent_required_column_is_named(spark):
 
 def test_parquet_gets_defaults_for_absent_columns_and_must_have_the_required_ones(spark, out):
     bare = spark.sql("SELECT 'LN1' loan_id, 1 installment_no, DATE '2025-02-28' due_date")
-    bare.selectExpr("*", *[f"CAST(1 AS decimal(15,2)) due_{part}" for part in ("principal", "interest")]).write.parquet(out)
+    bare.selectExpr(
+        "*", *[f"CAST(1 AS decimal(15,2)) due_{part}" for part in ("principal", "interest")]
+    ).write.parquet(out)
     assert rows_of(read_table(spark, out, SCHEDULE), "paid_principal", "loan_overdue_flag") == [("0.00", False)]
     with pytest.raises(ValueError, match="needs the columns disbursement_id"):
         read_table(spark, out, LOANS)

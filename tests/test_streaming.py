@@ -32,7 +32,9 @@ def deliver(spark, awkward_dir, tmp_path, out, monkeypatch):
             # The first three batches are dealt over two files, so each spans two steps.
             is_early = pc.is_in(rows["batch_date"], pc.unique(rows["batch_date"]).sort()[:3])
             early = rows.filter(is_early)
-            parts = [*(early.take(list(range(first, len(early), 2))) for first in (0, 1)), rows.filter(pc.invert(is_early))]
+            parts = [
+                *(early.take(list(range(first, len(early), 2))) for first in (0, 1)), rows.filter(pc.invert(is_early))
+            ]
         for arrivals in ((0, 1), (2,)):
             for number in arrivals:
                 pq.write_table(parts[number], landing / f"{number}.parquet")

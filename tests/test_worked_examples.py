@@ -31,7 +31,17 @@ def overdue(days: int, penalty: str) -> dict:
 PORTFOLIO = {
     LOANS: [
         terms(1, 1000, "0.1", 6, "active", "2026-01-31"),
-        terms(2, 3000, "0.2", 6, "written_off", "2026-01-15", charge_off_date="2026-03-02", charge_off_amount=2000, **PARTNER),
+        terms(
+            2,
+            3000,
+            "0.2",
+            6,
+            "written_off",
+            "2026-01-15",
+            charge_off_date="2026-03-02",
+            charge_off_amount=2000,
+            **PARTNER,
+        ),
         terms(3, 1000, "0.3", 12, "defaulted", "2026-03-01"),
         terms(4, 3000, "0.2", 12, "closed", None),
     ],
@@ -49,7 +59,11 @@ PORTFOLIO = {
         payment("P4", "LN9", 7, 0, "2026-03-06", payment_status="reversed"),
         payment("P5", "LN2", 7, 0, "2026-03-07", payment_status="pending"),
     ],
-    TRANSFERS: [transfer(2, 2000, 400, "0.8"), transfer(3, 1000, 1100, "-0.1", transfer_type="ABS"), transfer(9, 100, 25, "0.7501")],
+    TRANSFERS: [
+        transfer(2, 2000, 400, "0.8"),
+        transfer(3, 1000, 1100, "-0.1", transfer_type="ABS"),
+        transfer(9, 100, 25, "0.7501"),
+    ],
     LEDGER: [
         *[leg("A", "DR", 100, 0)] * 2,
         leg("B", "CR", 0, 30, accounting_date="2025-03-01"),
@@ -89,7 +103,10 @@ PORTFOLIO_RESULTS = {
         *[(LOANS.name, status, 1) for status in ("active", "closed", "defaulted", "written_off")],
         *[(TRANSFERS.name, *count) for count in [(None, 3), ("ABS", 1), ("NPL", 2)]],
         *[(SCHEDULE.name, *count) for count in [(None, 5), ("false", 3), ("true", 2)]],
-        *[(PAYMENTS.name, *count) for count in [(None, 6), ("failed", 1), ("pending", 1), ("reversed", 1), ("successful", 3)]],
+        *[
+            (PAYMENTS.name, *count)
+            for count in [(None, 6), ("failed", 1), ("pending", 1), ("reversed", 1), ("successful", 3)]
+        ],
     ],
     "trial_balance": [
         ("1002", None, "Account 1002", "asset", "5.00", "0.00", "5.00", None),
@@ -136,7 +153,9 @@ PORTFOLIO_RESULTS = {
     ],
     "standardize_features": [
         row
-        for number, amount, rate, partner, monthly, term in [(1, -1, -1, -1, -1, -1), (2, 1, 0, 3, 3, -1), (3, -1, 1, -1, -2, 1), (4, 1, 0, -1, 0, 1)]
+        for number, amount, rate, partner, monthly, term in [
+            (1, -1, -1, -1, -1, -1), (2, 1, 0, 3, 3, -1), (3, -1, 1, -1, -2, 1), (4, 1, 0, -1, 0, 1)
+        ]
         for row in [
             (f"LN{number}", "disbursement_amount", 2000, 1000, amount),
             (f"LN{number}", "interest_rate", 0.2, sqrt(0.005), rate * sqrt(2)),
@@ -187,7 +206,9 @@ FAULTY = {
         installment("LN2", 1, "2025-02-28", "99.98", "10", installment_settled_flag=True),
         installment("LN9", 1, "2025-02-28", "5", "-5", overdue_days=4),
     ],
-    PAYMENTS: [*[payment("P1", "LN1", 100, 11)] * 2, payment("P2", "LN8", 1, 0, payment_status="lost", accounting_date=None)],
+    PAYMENTS: [
+        *[payment("P1", "LN1", 100, 11)] * 2, payment("P2", "LN8", 1, 0, payment_status="lost", accounting_date=None)
+    ],
     TRANSFERS: [transfer(1, 100, 100, "0.2", transfer_date="2026-03-01"), transfer(2, 100, 20, "0.8")],
     LEDGER: [
         leg(payout(1), "DR", 200, 0, account_code="1301"),
@@ -217,7 +238,9 @@ FAULTY_RESULTS = {
         (PAYMENTS.name, "P2", "accounting_date", "NOT_NULL"),
     ],
     "unique_key_audit": [(PAYMENTS.name, "pk_repayment_transactions", "P1", 2)],
-    "foreign_key_audit": [(SCHEDULE.name, "fk_schedule_loan", "LN9:1", "LN9"), (PAYMENTS.name, "fk_repay_loan", "P2", "LN8")],
+    "foreign_key_audit": [
+        (SCHEDULE.name, "fk_schedule_loan", "LN9:1", "LN9"), (PAYMENTS.name, "fk_repay_loan", "P2", "LN8")
+    ],
     "check_constraint_audit": [
         (LOANS.name, payout(2), "interest_rate"),
         (SCHEDULE.name, "LN9:1", "due_interest"),
