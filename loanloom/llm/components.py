@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.staging import Measured, lookup, measured
+from loanloom.runtime import written
 
 
 def with_component(rows: DataFrame, components: Measured | None, node: str = "node", name: str = "component"):
@@ -24,7 +25,7 @@ def connect(links: DataFrame, known: Measured | None = None) -> Measured | None:
     while (crossing := _between_components(links, known)).rows:
         links = crossing.frame
         hooks = links.groupBy("node").agg(F.min("other").alias("component"))
-        known = _flattened(measured(hooks if known is None else hooks.unionByName(known.frame)))
+        known = _flattened(hooks if known is None else hooks.unionByName(known.frame))
     return known
 
 
@@ -34,10 +35,13 @@ def _between_components(links: DataFrame, components: Measured | None) -> Measur
     return measured(ends.where(F.col("one") != F.col("another")).select(*ordered).distinct())
 
 
-def _flattened(forest: Measured) -> Measured:
+def _flattened(pointers: DataFrame) -> Measured:
     """Point each node at its grandparent until all point at a root."""
     while True:
+        # A checkpoint would inherit the optimizer's size estimate, which every self-join squares until merely
+        # computing with that number stalls the planning. A Parquet table starts afresh.
+        forest = measured(pointers, store=written)
         steps = with_component(forest.frame.toDF("node", "parent"), forest, "parent")
         if steps.where(F.col("parent") != F.col("component")).isEmpty():
             return forest
-        forest = measured(steps.select("node", "component"))
+        pointers = steps.select("node", "component")

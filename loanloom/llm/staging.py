@@ -7,27 +7,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import HotKeys, sift
 from loanloom.runtime import materialize, ship_library
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 8 << 20
+KEYS_PER_FILTER_WORD = 8
 BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its number of rows and its size in memory."""
+    """A stored frame with its number of rows and its size in memory."""
 
     frame: DataFrame
     rows: int
     size: int
 
 
-def measured(frame: DataFrame, payload: Column | None = None) -> Measured:
+def measured(frame: DataFrame, payload: Column | None = None, store: Callable = materialize) -> Measured:
     """Compute a frame once and measure it. ``payload`` gives a row's bytes in texts and arrays, if it has any."""
     row_size = F.lit(32 + 8 * len(frame.columns)) + (0 if payload is None else F.coalesce(payload, F.lit(0)))
     observation = Observation()
-    stored = materialize(frame.observe(observation, F.count("*").alias("rows"), F.sum(row_size).alias("size")))
+    stored = store(frame.observe(observation, F.count("*").alias("rows"), F.sum(row_size).alias("size")))
     rows, size = observation.get["rows"], observation.get["size"] or 0
     return Measured(stored.coalesce(max(1, math.ceil(size / BYTES_PER_TASK))), rows, size)
 
@@ -35,13 +36,15 @@ def measured(frame: DataFrame, payload: Column | None = None) -> Measured:
 def lookup(rows: DataFrame, table: Measured, key: str, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
     """Join rows to a measured table: by broadcast if it is small, else by shuffle.
 
+    Before a shuffle, a Bloom filter discards most rows that an inner or semi join would drop.
     Where one key may hold many of the rows, ``spread_by`` names the columns by which such keys are salted.
     """
     if table.size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table.frame), key, how)
-    if spread_by:
-        return HotKeys.find(rows, key).join(rows, table.frame, how, spread_by)
-    return rows.join(table.frame, key, how)
+    hot = HotKeys.find(rows, key) if spread_by else HotKeys(key, [], 1)
+    if how in ("inner", "semi"):
+        rows, _ = sift(rows, table.frame, key, (table.rows // KEYS_PER_FILTER_WORD + 1).bit_length())
+    return hot.join(rows, table.frame, how, spread_by)
 
 
 def one_row_per_id(frame: DataFrame, key: str, content: str) -> DataFrame:

@@ -82,6 +82,6 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):
-    nodes = Random(3).sample(range(200), 200)
+    nodes = Random(3).sample(range(3000), 3000)
     links = spark.createDataFrame(pa.table({"node": nodes[:-1], "other": nodes[1:]}))
-    assert dict(connect(links).frame.collect()) == dict.fromkeys(range(1, 200), 0)
+    assert dict(connect(links).frame.collect()) == dict.fromkeys(range(1, 3000), 0)
