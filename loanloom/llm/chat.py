@@ -23,16 +23,9 @@ from loanloom.llm.tokenizing import broadcast_tokenizer, load_encoder
 from loanloom.operators.skew import HotKeys
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, TURN_END = range(4)
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_tokens": pa.int64(),
-    }
+_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+    " formatted_chars long, n_tokens long"
 )
 
 
@@ -75,7 +68,7 @@ def format_chats(
     part_bytes: int = 1 << 20,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``input_ids``, ``loss_mask`` and formatted ``text``.
+    """From ``conv_id``, ``turn``, ``role`` and ``text`` to ``input_ids``, ``loss_mask`` and formatted ``text``.
 
     The mask covers the texts of ``trained_role``, and with ``train_on_turn_end`` the marker that ends them.
     A conversation is one row, with ``part`` 0, unless it exceeds ``part_bytes``. Then it continues between turns in
@@ -92,7 +85,9 @@ def format_chats(
         F.left(text, F.lit(64)).alias("opening"),
         F.xxhash64(role, text).alias("rest"),
     )
-    turns = conversations.select(F.col("conv_id").cast("long"), order.alias("order"), role.alias("role"), text.alias("text"))
+    turns = conversations.select(
+        F.col("conv_id").cast("long"), order.alias("order"), role.alias("role"), text.alias("text")
+    )
     size = (F.octet_length("role") + F.octet_length("text") + 32).cast("long")
     parts = (
         HotKeys.find(turns, "conv_id")
@@ -114,8 +109,8 @@ def read_back(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFr
     """
     parts = formatted.select("conv_id", "part", "input_ids", "loss_mask", F.length("text").alias("chars"))
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = ", ".join(f"{field.name} {'string' if field.type == pa.string() else 'long'}" for field in _DIGESTS)
-    return map_batches(ordered, partial(_digest_batches, broadcast_tokenizer(parts.sparkSession, tokenizer_path)), schema)
+    tokenizer = broadcast_tokenizer(formatted.sparkSession, tokenizer_path)
+    return map_batches(ordered, partial(_digest_batches, tokenizer), _DIGESTS)
 
 
 def _assemble_batches(
@@ -130,7 +125,8 @@ def _assemble_batches(
     for batch in batches:
         turns, first_turns = batch["turns"].flatten(), offsets_of(batch["turns"].value_lengths().to_numpy())
         roles, texts = ([template.escape(cell) for cell in turns.field(name).to_pylist()] for name in ("role", "text"))
-        (role_ids, role_offsets), (text_ids, text_offsets) = (encoder.encode(pa.array(s, pa.string())) for s in (roles, texts))
+        role_ids, role_offsets = encoder.encode(pa.array(roles, pa.string()))
+        text_ids, text_offsets = encoder.encode(pa.array(texts, pa.string()))
         role_sizes, text_sizes = np.diff(role_offsets), np.diff(text_offsets)
         opens_chat = np.zeros(len(turns), bool)
         opens_chat[first_turns[:-1]] = batch["part"].to_numpy() == 0
@@ -190,4 +186,5 @@ def _digest_batches(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) ->
 
     rows = (row for batch in batches for row in zip(*batch.columns))
     for digests in batched((digest(*group) for group in groupby(rows, lambda row: row[0].as_py())), 1000):
-        yield pa.RecordBatch.from_pylist(list(digests), _DIGESTS)
+        batch = pa.RecordBatch.from_pylist(list(digests)).select([column.split()[0] for column in _DIGESTS.split(",")])
+        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))

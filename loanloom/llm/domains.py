@@ -28,7 +28,9 @@ class DomainClassifier:
         return _softmax(trigram_profiles(texts) @ self.weights + self.biases)
 
 
-def train_domains(labelled: DataFrame, max_examples: int = 8_000, l2: float = 1e-5, steps: int = 300) -> DomainClassifier:
+def train_domains(
+    labelled: DataFrame, max_examples: int = 8_000, l2: float = 1e-5, steps: int = 300
+) -> DomainClassifier:
     """Fit to the ``text`` and ``domain`` of about ``max_examples`` rows at most; only their profiles are collected.
 
     Rows without a domain are skipped and a null text is empty. Without examples there are no domains.

@@ -122,13 +122,15 @@ def _build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     graph, inserted = np.full((len(points), capacity), NO_POINT, np.int32), 1
     while inserted < len(points):
         batch = np.arange(inserted, min(2 * inserted, inserted + LOCKSTEP, len(points)))
-        _, expanded = _beam_search(points, graph, np.arange(min(inserted, ENTRY_POINTS)), points[batch], shape.build_beam)
+        entries = np.arange(min(inserted, ENTRY_POINTS))
+        _, expanded = _beam_search(points, graph, entries, points[batch], shape.build_beam)
         graph[batch, : shape.degree] = edges = _robust_prune(points, batch, expanded, shape)
 
         order = np.argsort(edges, axis=None, kind="stable")[np.count_nonzero(edges == NO_POINT) :]
         targets, sources = edges.take(order), batch[order // shape.degree]
         while len(targets):
-            slots = (graph[targets] != NO_POINT).sum(axis=1) + np.arange(len(targets)) - np.searchsorted(targets, targets)
+            turns = np.arange(len(targets)) - np.searchsorted(targets, targets)
+            slots = (graph[targets] != NO_POINT).sum(axis=1) + turns
             fits = slots < capacity
             graph[targets[fits], slots[fits]] = sources[fits]
             targets, sources = targets[~fits], sources[~fits]

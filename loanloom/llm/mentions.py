@@ -14,8 +14,12 @@ CUES = {
         *("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "signed by {}", "Name: {}"),
         *("Regards, {}", "Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "Señor {}", "Señora {}", "me llamo {}"),
     ),
-    "secret": ('token = "{}"', 'api_key = "{}"', "secret={}", "password: {}", "password is {}", "Bearer {}", "Passwort: {}"),
-    "number": ("SSN {}", "SSN: {}", "passport {}", "account number {}", "phone: {}", "Tel. {}", "call me at {}", "IBAN {}"),
+    "secret": (
+        'token = "{}"', 'api_key = "{}"', "secret={}", "password: {}", "password is {}", "Bearer {}", "Passwort: {}"
+    ),
+    "number": (
+        "SSN {}", "SSN: {}", "passport {}", "account number {}", "phone: {}", "Tel. {}", "call me at {}", "IBAN {}"
+    ),
 }
 # Harmless phrases around strings that look the same.
 DECOYS = {

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import lists_as_matrix, matrix_as_lists, text_slices
 from loanloom.llm.domains import DomainClassifier
-from loanloom.llm.staging import lookup, map_batches, measured, uniform
+from loanloom.llm.staging import lookup, map_batches, measured, spread, uniform
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
 
 
@@ -52,7 +52,8 @@ def tempered_source_shares(documents: DataFrame, exponent: float = 0.5, max_sour
     largest = dict(named.orderBy(F.desc("size"), "source").limit(max_sources).collect())
     if not largest:
         return {}
-    scale = sum(largest.values()) / sizes.agg(F.sum("size")).first()[0] / sum(size**exponent for size in largest.values())
+    their_share = sum(largest.values()) / sizes.agg(F.sum("size")).first()[0]
+    scale = their_share / sum(size**exponent for size in largest.values())
     return {source: scale * size**exponent for source, size in largest.items()}
 
 
@@ -69,7 +70,9 @@ def mixing_rates(
     return _rated(documents, classifier, recipe, tokenizer_path).drop("draw")
 
 
-def mix(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe, tokenizer_path: str | None = None) -> DataFrame:
+def mix(
+    documents: DataFrame, classifier: DomainClassifier, recipe: Recipe, tokenizer_path: str | None = None
+) -> DataFrame:
     """Each row, with all its columns, as many times as :func:`mixing_rates` gives it ``copies``."""
     rated = _rated(documents, classifier, recipe, tokenizer_path)
     chosen = measured(rated.where(F.col("copies") > 0).groupBy("draw").agg(F.max("copies").alias("copies")))
@@ -85,7 +88,7 @@ def _rated(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe, t
     rows = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), _draw(recipe), "text")
     describe = partial(_describe_batches, broadcast_tokenizer(documents.sparkSession, tokenizer_path), classifier)
     schema = "doc_id long, source string, draw long, n_tokens long, posteriors array<double>"
-    described = measured(map_batches(rows, describe, schema), 8 * F.size("posteriors")).frame
+    described = measured(map_batches(spread(rows), describe, schema), 8 * F.size("posteriors")).frame
 
     descent = _fit(described, _Descent(recipe, classifier.domains))
     rated = map_batches(described, descent.rate_batches, f"{schema}, rate double")
@@ -123,14 +126,16 @@ class _Descent:
 
     @property
     def targets(self) -> np.ndarray:
-        shares = self.recipe.domain_shares
-        return np.array([*(shares[name] for name in self.domains if name in shares), *self.recipe.source_shares.values()])
+        shares = [self.recipe.domain_shares[name] for name in self.domains if name in self.recipe.domain_shares]
+        return np.array([*shares, *self.recipe.source_shares.values()])
 
     def _memberships(self, batch: pa.RecordBatch) -> np.ndarray:
         sources = pa.array(list(self.recipe.source_shares), batch["source"].type)
         source = pc.index_in(batch["source"], sources).fill_null(-1).to_numpy()
         targeted = [place for place, name in enumerate(self.domains) if name in self.recipe.domain_shares]
-        return np.hstack([lists_as_matrix(batch["posteriors"])[:, targeted], source[:, None] == np.arange(len(sources))])
+        return np.hstack(
+            [lists_as_matrix(batch["posteriors"])[:, targeted], source[:, None] == np.arange(len(sources))]
+        )
 
     def _replay(self, memberships: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rates before and after the last step."""
@@ -159,7 +164,7 @@ def _fit(described: DataFrame, descent: _Descent) -> _Descent:
 
     def evaluate(trial: _Descent) -> tuple[float, np.ndarray]:
         sums = map_batches(described, trial.sum_batches, "place long, value double").groupBy("place").sum("value")
-        tokens, move, *totals = (value for _, value in sorted(sums.collect()))
+        tokens, move, *totals = (value for _, value in sorted(sums.coalesce(1).collect()))
         return move / tokens, np.array(totals) / tokens - recipe.size * descent.targets
 
     recipe = descent.recipe

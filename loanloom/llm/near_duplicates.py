@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import setsketch
 from loanloom.llm.arrays import matrix_as_lists, text_slices
 from loanloom.llm.components import connect, with_component
-from loanloom.llm.staging import Measured, lookup, map_batches, measured, one_row_per_id
+from loanloom.llm.staging import Measured, lookup, map_batches, measured, one_row_per_id, spread
 from loanloom.runtime import written
 
 SHINGLES_PER_CELL = 500_000
@@ -45,7 +45,9 @@ class Resemblance:
 
     def __post_init__(self) -> None:
         if not (self.shingle_words > 0 and 0 < self.percent <= 100 and self._misses(1) <= self.miss_chance):
-            raise ValueError("Shingles need a word, and the threshold must be a percentage that the registers can tell.")
+            raise ValueError(
+                "Shingles need a word, and the threshold must be a percentage that the registers can tell."
+            )
 
     def _misses(self, band_width: int) -> float:
         return (1 - (self.percent / 100) ** band_width) ** (self.registers // band_width)
@@ -77,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
 def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
-    sketches = written(map_batches(texts, partial(_sketch_batches, resemblance), schema))
+    sketches = written(map_batches(spread(texts), partial(_sketch_batches, resemblance), schema))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("size"))
@@ -161,7 +163,9 @@ def _links(seated: DataFrame, visits: DataFrame, resemblance: Resemblance) -> Da
         .join(seated.drop("cell"), "node")
         .select("cell", own_shift, F.lit(True).alias("visiting"), "node", "text")
     )
-    queued = hosts.union(visitors).repartition("cell", "shift").sortWithinPartitions("cell", "shift", "visiting", "node")
+    queued = hosts.union(visitors).repartition("cell", "shift").sortWithinPartitions(
+        "cell", "shift", "visiting", "node"
+    )
     return measured(map_batches(queued, partial(_link_batches, resemblance), "node long, other long")).frame
 
 

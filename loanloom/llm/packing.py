@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, offsets_of, owners, ranges, text_slices
-from loanloom.llm.staging import lookup, map_batches, measured
+from loanloom.llm.staging import lookup, map_batches, measured, spread
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
 from loanloom.operators.skew import running_totals
 from loanloom.runtime import written
@@ -39,11 +39,13 @@ def pack(
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens.")
     cut = partial(_cut_batches, broadcast_tokenizer(documents.sparkSession, tokenizer_path), max_length, separator_id)
-    pieces = written(map_batches(documents.select(F.col("doc_id").cast("long"), "text"), cut, _PIECES))
+    pieces = written(map_batches(spread(documents.select(F.col("doc_id").cast("long"), "text")), cut, _PIECES))
 
     runs = running_totals(pieces.groupBy("length", "run").count(), ["length"], ["run"], so_far=F.col("count"))
     bucket_sizes = runs.groupBy("length").sum("count").collect()
-    in_longer_buckets = sum(F.when(F.col("length") < length, size).otherwise(0).cast("long") for length, size in bucket_sizes)
+    in_longer_buckets = sum(
+        F.when(F.col("length") < length, size).otherwise(0).cast("long") for length, size in bucket_sizes
+    )
     before = measured(runs.select("run", (F.col("so_far") - F.col("count")).alias("before")))
     return lookup(pieces, before, "run", spread_by=["place"]).select(
         (F.col("before") + F.col("place") + in_longer_buckets).alias("sequence_id"),

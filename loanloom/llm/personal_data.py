@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import text_slices
 from loanloom.llm.mentions import plant_mentions
 from loanloom.llm.skip_chain import Span, Tagger
-from loanloom.llm.staging import map_batches, uniform
+from loanloom.llm.staging import map_batches, spread, uniform
 from loanloom.runtime import materialize
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -33,7 +33,7 @@ _SPAN_COLUMNS = "kind: string, start: long, end: long"
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger, confidence: float = 0.8) -> DataFrame:
-    """Per row: ``doc_id`` and the ``spans`` of its whole text, each with ``kind``, ``start``, ``end`` and ``by_pattern``.
+    """Per row: ``doc_id`` and its whole text's ``spans`` of ``kind``, ``start``, ``end`` and ``by_pattern``.
 
     Positions are code points, with the end excluded. Pattern spans come first, by kind as in ``PATTERN_KINDS`` and
     then by start. The tagger's follow by kind and start, except those that touch a pattern span. Each row is
@@ -41,7 +41,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, confidence: float =
     """
     find = partial(_find_batches, documents.sparkSession.sparkContext.broadcast(tagger), confidence)
     schema = f"doc_id long, spans array<struct<{_SPAN_COLUMNS}, by_pattern: boolean>>"
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), find, schema)
+    return map_batches(spread(documents.select(F.col("doc_id").cast("long"), "text")), find, schema)
 
 
 def train_tagger(annotated: DataFrame, max_characters: int = 2_000_000) -> Tagger:
@@ -73,7 +73,9 @@ def practice_texts(documents: DataFrame, count: int = 3000, max_documents: int =
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, without those that fail the kind's check."""
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-    numbers = (Span(kind, *m.span()) for kind, pattern, passes in checked for m in pattern.finditer(text) if passes(m[0]))
+    numbers = (
+        Span(kind, *m.span()) for kind, pattern, passes in checked for m in pattern.finditer(text) if passes(m[0])
+    )
     return [*_emails(text), *numbers]
 
 

@@ -90,7 +90,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and the digest of its pattern spans, and all its spans as ``kind:start:end``."""
 
     def joined(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -90,5 +90,6 @@ def joint_estimate(one: np.ndarray, size: int, others: np.ndarray, sizes: np.nda
         return greater * np.log(above) + smaller * np.log(below) + (total - greater - smaller) * np.log(equal)
 
     left, right = u * u * (total - greater), v * v * (total - smaller)
-    estimate = (left + right - np.sqrt((left - right) ** 2 + 4 * greater * smaller * (u * v) ** 2)) / (2 * total * u * v)
+    root = np.sqrt((left - right) ** 2 + 4 * greater * smaller * (u * v) ** 2)
+    estimate = (left + right - root) / (2 * total * u * v)
     return estimate, log_likelihood(estimate) - log_likelihood(np.maximum(estimate, threshold))

@@ -22,7 +22,9 @@ ALIKE_BYTES = 8
 _UPPER, _LOWER, _DIGIT = 1, 2, 4
 _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 8, 12, 16, 20, 32])
 # The class of every character that UTF-8 writes in one or two bytes.
-_CLASSES = np.array([_UPPER * c.isupper() + _LOWER * c.islower() + _DIGIT * c.isdigit() for c in map(chr, range(0x800))])
+_CLASSES = np.array(
+    [_UPPER * c.isupper() + _LOWER * c.islower() + _DIGIT * c.isdigit() for c in map(chr, range(0x800))]
+)
 _ASCII_CLASSES = bytes(_CLASSES[:128].tolist() + [0] * 128)
 
 
@@ -67,7 +69,9 @@ def build_graph(texts: pa.Array) -> Graph:
     start, end, word, shape = neighbour(0)
     next_start, next_end, _, next_shape = neighbour(1)
     before, after = hash_spans(data, last_end, start), hash_spans(data, end, next_start)
-    size, next_size = (np.searchsorted(_LENGTH_CLASSES, n, "right").astype(np.uint64) for n in (end - start, next_end - next_start))
+    size, next_size = (
+        np.searchsorted(_LENGTH_CLASSES, n, "right").astype(np.uint64) for n in (end - start, next_end - next_start)
+    )
     templates = [
         (shape,),
         (word,),
@@ -79,7 +83,10 @@ def build_graph(texts: pa.Array) -> Graph:
         (shape, size, before, after),
         (shape, size, after, next_shape, next_size),
     ]
-    features = [reduce(lambda h, part: mix(h * GOLDEN + part), parts, mix(shape * 0 + n)) for n, parts in enumerate(templates, 1)]
+    features = [
+        reduce(lambda h, part: mix(h * GOLDEN + part), parts, mix(shape * 0 + n))
+        for n, parts in enumerate(templates, 1)
+    ]
 
     adjacent = np.flatnonzero((np.diff(nodes) == 1) & (start[1:] - end[:-1] == 1) & (data[end[:-1]] != ord("\n")))
     likeness = hash_spans(lowered, start, np.minimum(end, start + ALIKE_BYTES))
@@ -114,7 +121,8 @@ def propagate(scores: np.ndarray, edges: Sequence, potentials: np.ndarray) -> tu
 
     pairs = []
     for kind, ((one, other), factor) in enumerate(zip(edges, factors)):
-        left, right = beliefs.take(one, axis=1) / messages[2 * kind + 1], beliefs.take(other, axis=1) / messages[2 * kind]
+        left = beliefs.take(one, axis=1) / messages[2 * kind + 1]
+        right = beliefs.take(other, axis=1) / messages[2 * kind]
         pairs.append(factor * (left / (left * (factor @ right)).sum(axis=0) @ right.T))
     return beliefs / beliefs.sum(axis=0), np.array(pairs)
 

@@ -47,6 +47,14 @@ def lookup(rows: DataFrame, table: Measured, key: str, how: str = "inner", sprea
     return hot.join(rows, table.frame, how, spread_by)
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal a small table, which may be a single row group, over all cores. A large one is split by its scan."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > cores * BYTES_PER_TASK:
+        return documents
+    return documents.repartition(cores, "doc_id").sortWithinPartitions("doc_id", "text")
+
+
 def one_row_per_id(frame: DataFrame, key: str, content: str) -> DataFrame:
     """Take rows that share an ID for copies, and keep the one whose ``content`` hashes lowest.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import text_slices
-from loanloom.llm.staging import lookup, map_batches, measured
+from loanloom.llm.staging import lookup, map_batches, measured, spread
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
 from loanloom.runtime import parallelism, written
 from loanloom.sources import filesystem
@@ -36,7 +36,7 @@ class TokenFormat:
 def count_tokens(
     spark: SparkSession, path: str, token_format: TokenFormat = TokenFormat(), block_tokens: int = 1 << 23
 ) -> DataFrame:
-    """One row per document of the token files at a path: ``file``, ``ordinal``, ``start``, ``n_tokens``, ``terminated``.
+    """Per document of the files at a path: ``file``, ``ordinal``, ``start``, ``n_tokens``, ``terminated``.
 
     Files are cut into blocks that are searched independently, so one huge file keeps all tasks busy. A prefix scan
     over one summary row per block then tells each block how many documents precede it and where its first began.
@@ -57,7 +57,9 @@ def count_tokens(
     scanned = scanned.withColumn("block", F.struct("file", "first"))
 
     earlier = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = scanned.select("block", "file", "first", F.size("ends").alias("count"), F.array_max("ends").alias("last"))
+    summaries = scanned.select(
+        "block", "file", "first", F.size("ends").alias("count"), F.array_max("ends").alias("last")
+    )
     carries = summaries.select(
         "block",
         F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("documents_before"),
@@ -89,7 +91,7 @@ def write_token_files(
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     write = partial(_write_file, filesystem.make_folder(spark, folder), token_format)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
     schema = "doc_id long, file string, ordinal long"
     return written(map_batches(texts, partial(write, broadcast_tokenizer(spark, tokenizer_path)), schema))
 
@@ -102,7 +104,9 @@ def _scan_blocks(
         first, count = block["first"], min(block_tokens, block["file_tokens"] - block["first"])
         system, path = filesystem.open_in_task(block["file"])
         with system.open_input_file(path) as file:
-            ids = np.frombuffer(file.read_at(count * token_format.width, first * token_format.width), token_format.dtype)
+            ids = np.frombuffer(
+                file.read_at(count * token_format.width, first * token_format.width), token_format.dtype
+            )
         ends = first + np.flatnonzero(ids == token_format.separator_id)
         if first + count == block["file_tokens"] and ids[-1] != token_format.separator_id:
             ends = np.append(ends, first + count)

@@ -1,7 +1,6 @@
 """Toxicity scores from logistic regression, trained by FTRL-Proximal (McMahan et al., 2013) on hashed features."""
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 

@@ -73,7 +73,9 @@ def best_rows(
 ) -> pa.Table:
     """From scored pairs of a query and a distinct vector, each query's ``k`` best rows other than its own."""
     counts = np.minimum(np.diff(offsets)[points], k + 1)
-    query_ids, scores, found = np.repeat(query_ids, counts), np.repeat(scores, counts), ids[ranges(offsets[points], counts)]
+    query_ids, scores, found = np.repeat(query_ids, counts), np.repeat(scores, counts), ids[
+        ranges(offsets[points], counts)
+    ]
     order = np.lexsort([found, -scores, query_ids])
     order = order[found[order] != query_ids[order]]
     order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]

@@ -26,7 +26,9 @@ def test_markers_are_reserved_ids_and_the_mask_covers_the_answer(spark):
     [chat] = format_chats(rows).collect()
     tokenizer, (begin, role_open, role_close, turn_end) = plain_tokenizer(), range(50257, 50261)
     tokenizer.encode_special_tokens = True
-    user, question, assistant, answer = (tokenizer.encode(s).ids for s in ("user", "hi <|endoftext|>", "assistant", "no <\\/s>"))
+    user, question, assistant, answer = (
+        tokenizer.encode(s).ids for s in ("user", "hi <|endoftext|>", "assistant", "no <\\/s>")
+    )
     prompt = [begin, role_open, *user, role_close, *question, turn_end, role_open, *assistant, role_close]
     assert chat.text == "<s>[INST]user[/INST]hi <|endoftext|></s>[INST]assistant[/INST]no <\\/s></s>"
     assert chat.input_ids == [*prompt, *answer, turn_end]
@@ -40,15 +42,23 @@ def test_odd_and_huge_conversations_survive_the_round_trip(spark, nothing_is_sma
     rows += [(3, turn, roles[turn % 2], " ".join(words(chance, 5))) for turn in range(600)]
     rows += [(4, None, "user", "last"), (4, 0, "user", "b"), (4, 0, "user", "a"), *[(4, 0, "assistant", "twice")] * 2]
     chance.shuffle(rows)
-    formatted = format_chats(with_clashes(spark.createDataFrame(rows, SCHEMA)), train_on_turn_end=False, part_bytes=2000)
+    formatted = format_chats(
+        with_clashes(spark.createDataFrame(rows, SCHEMA)), train_on_turn_end=False, part_bytes=2000
+    )
     found = {row.conv_id: row for row in read_back(formatted).collect()}
 
     assert formatted.where("conv_id = 3").count() > 10 and len(found) == 5
     for conv_id, row in found.items():
-        turns = sorted((turn is None, turn, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id)
+        turns = sorted(
+            (turn is None, turn, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id
+        )
         learned = "".join(text for _, _, role, text in turns if role == "assistant")
-        assert row.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for _, _, role, text in turns).encode()).hexdigest()
-        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(turns), len(learned), sha256(learned.encode()).hexdigest())
+        assert row.turns_sha256 == sha256(
+            "".join(f"{role}\n{text}\n" for _, _, role, text in turns).encode()
+        ).hexdigest()
+        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (
+            len(turns), len(learned), sha256(learned.encode()).hexdigest()
+        )
 
 
 def test_no_turns_give_no_conversations(spark):

@@ -31,7 +31,9 @@ def corpus(spark):
 
 
 def expected_tokens(rows: list, memberships) -> np.ndarray:
-    return np.array([row.n_tokens * row.rate for row in rows]) @ np.array(memberships) / sum(row.n_tokens for row in rows)
+    return np.array(
+        [row.n_tokens * row.rate for row in rows]
+    ) @ np.array(memberships) / sum(row.n_tokens for row in rows)
 
 
 def test_blended_texts_get_soft_posteriors(classifier):

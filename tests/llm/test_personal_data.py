@@ -17,7 +17,9 @@ from loanloom.llm.personal_data import find_personal_data, pattern_spans, practi
 from loanloom.llm.skip_chain import Tagger, propagate
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
-FRAGMENTS = ["a", "é", "@", ".", "-", " ", "+", "(", "_", "1", "255", "256", "007", "b.c", "1.2.3", "4111", "4111111111111111"]
+FRAGMENTS = [
+    "a", "é", "@", ".", "-", " ", "+", "(", "_", "1", "255", "256", "007", "b.c", "1.2.3", "4111", "4111111111111111"
+]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -94,7 +96,12 @@ def test_clean_unseen_texts_are_left_alone(tagger, unseen_texts):
 
 
 def test_odd_and_very_long_texts_have_their_spans(spark, tagger):
-    texts = [*ODD_TEXTS, "a" * 500_000 + "@", "1" * 500_000 + ".1.1.1", '😀 é a@b.co, Dr. Wexley of the token = "9f8e7d6c5b4a3f2e1d0c" of']
+    texts = [
+        *ODD_TEXTS,
+        "a" * 500_000 + "@",
+        "1" * 500_000 + ".1.1.1",
+        '😀 é a@b.co, Dr. Wexley of the token = "9f8e7d6c5b4a3f2e1d0c" of',
+    ]
     rows = with_clashes(documents(spark, [*texts, texts[-1]], [*range(len(texts)), None]))
     *plain, named, nameless = find_personal_data(rows, tagger).collect()
     assert [row.spans for row in plain] == [[]] * len(plain) and named.spans == nameless.spans

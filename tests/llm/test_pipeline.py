@@ -27,9 +27,13 @@ def test_each_stage_removes_what_is_planted_for_it(spark, out):
     # "zork" is a made-up insult.
     texts = dict(enumerate([*map(" ".join, clean), *(" ".join([*words(chance, 30), "zork"]) for _ in range(40))]))
     near_copy = edited(chance, clean[2], 1)
-    texts |= {200: texts[0], 201: f"{texts[1]}\nits own line", 202: "\n".join(map(" ".join, (near_copy[:70], near_copy[70:])))}
+    texts |= {
+        200: texts[0], 201: f"{texts[1]}\nits own line", 202: "\n".join(map(" ".join, (near_copy[:70], near_copy[70:])))
+    }
     texts |= dict(enumerate(ODD_TEXTS, 300))
-    rows = [(i, text, "en", ["hot", "hot", "rare", None][i % 4], text and len(text) or None) for i, text in texts.items()]
+    rows = [
+        (i, text, "en", ["hot", "hot", "rare", None][i % 4], text and len(text) or None) for i, text in texts.items()
+    ]
     with_clashes(spark.createDataFrame([*rows, rows[5]], SCHEMA)).write.parquet(f"{out}/documents.parquet")
     spark.createDataFrame([(i, 1, int(i >= 120)) for i in range(160)], LABELS).write.parquet(f"{out}/labels.parquet")
 

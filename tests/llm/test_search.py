@@ -30,8 +30,12 @@ def assert_recall(found: list, matrix: np.ndarray, every: int) -> None:
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = best_five((unit[::every] @ unit.T).round(12), every)
     assert len(found) == len(expected)
-    assert len({(row.query_id, row.vec_id) for row in found} & {(row[0], row[2]) for row in expected}) > 0.95 * len(expected)
-    assert [row.score for row in found] == pytest.approx([unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12)
+    assert len(
+        {(row.query_id, row.vec_id) for row in found} & {(row[0], row[2]) for row in expected}
+    ) > 0.95 * len(expected)
+    assert [row.score for row in found] == pytest.approx(
+        [unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12
+    )
 
 
 def test_graph_search_has_high_recall_despite_a_hot_vector_and_a_dense_cluster(spark, monkeypatch, nothing_is_small):
@@ -63,7 +67,9 @@ def test_inner_products_equal_brute_force_with_ties_and_uneven_lengths(spark, mo
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    embeddings = [[1.0, 0.0], [2.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [0.0, 0.0], [1.0], [1e30, 0.0], [5.0, 0.0], *UNUSABLE]
+    embeddings = [
+        [1.0, 0.0], [2.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [0.0, 0.0], [1.0], [1e30, 0.0], [5.0, 0.0], *UNUSABLE
+    ]
     rows = with_clashes(vectors(spark, embeddings, [0, 1, 1, 2, 3, 4, 5, None, *range(10, 16)]))
     asking = rows.where("vec_id IN (0, 4) OR vec_id >= 10")
     cosines = nearest_neighbours(build_index(rows), asking).collect()

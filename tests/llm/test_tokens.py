@@ -16,7 +16,9 @@ from loanloom.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, plain_tokenizer, with_clashes, words
 
 TEXTS = [*ODD_TEXTS, *(" ".join(words(Random(count), count)) for count in (3, 50, 400, 30_000))]
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "'s", "'", "a", "The", "é", "ß", "1", ".", " ", "　", "\x85", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\r", "'s", "'", "a", "The", "é", "ß", "1", ".", "\xa0", "\u3000", "\x85", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -74,7 +76,9 @@ def test_pieces_follow_the_binary_digits_and_rebuild_each_document(spark, nothin
     for doc_id, text in enumerate(TEXTS):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((piece for piece in pieces if piece.doc_id == doc_id), key=lambda piece: piece.start)
-        assert [piece.length for piece in own] == [64] * (len(ids) // 64) + [n for n in (32, 16, 8, 4, 2, 1) if len(ids) & n]
+        assert [piece.length for piece in own] == [64] * (len(ids) // 64) + [
+            n for n in (32, 16, 8, 4, 2, 1) if len(ids) & n
+        ]
         assert [token for piece in own for token in piece.token_ids] == ids
         assert all(p.token_ids == ids[p.start : p.start + p.length] and p.doc_tokens == len(ids) for p in own)
 

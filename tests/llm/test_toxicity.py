@@ -30,7 +30,9 @@ def model(examples):
 
 def test_words_bigrams_and_skip_grams_are_learned_with_few_weights(model):
     filler = " ".join(words(Random(2), 50_000))
-    toxic, harmless = ["a ZORK!", "oh you blip", "such new gronk", f"{filler} zork"], ["blip you", "gronk new such", filler]
+    toxic, harmless = [
+        "a ZORK!", "oh you blip", "such new gronk", f"{filler} zork"
+    ], ["blip you", "gronk new such", filler]
     assert (model.probabilities(pa.array(toxic)) > 0.5).all() and (model.probabilities(pa.array(harmless)) < 0.5).all()
     assert len(model.weights) < 50
 
@@ -54,7 +56,9 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_held_out_documents_are_ranked_and_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read(spark, folder, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(
+        queries.read(spark, folder, "labels"), "doc_id"
+    )
     score, predicted, toxic = np.array(scored.select("score", "predicted", "toxic").collect()).T
     assert (score[toxic == 1][:, None] > score[toxic == 0]).mean() > 0.97
     assert predicted[toxic == 1].mean() > 0.8 and predicted[toxic == 0].mean() < 0.01
