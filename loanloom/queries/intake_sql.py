@@ -65,29 +65,43 @@ _DUPLICATE_RULES = [
         "disbursement_id",
         "DUPLICATE_WITH_HISTORY",
         "already exists in historical/core data.",
-        "disbursement_id <> '' AND disbursement_id IN (SELECT disbursement_id FROM loan_transactions)",
+        "disbursement_id <> '' AND (is_known OR disbursement_id IN (SELECT disbursement_id FROM loan_transactions))",
     ),
 ]
 
 
-def _errors_of(records: str, batch: str) -> str:
+def errors_of(records: str, batch: str, is_known: str = "false") -> str:
+    """The errors of some records. ``is_known`` tells which IDs are history besides the core book's."""
     rules = union_all(
         f"""SELECT {batch}, row_index, loan_id, disbursement_id, '{severity}' AS rule_type, '{field}' AS field,
                '{code}' AS error_code, '{field} {ending}' AS error_message, {number} AS rule_no
             FROM counted WHERE {condition}"""
         for number, (severity, field, code, ending, condition) in enumerate(_ROW_RULES + _DUPLICATE_RULES)
     )
-    counted = f"SELECT *, count(*) OVER (PARTITION BY {batch}, disbursement_id) AS copies FROM {records}"
+    counted = f"""SELECT *, count(*) OVER (PARTITION BY {batch}, disbursement_id) AS copies, {is_known} AS is_known
+                  FROM {records}"""
     return f"WITH counted AS ({counted})\n{rules}"
 
 
+def log_of(errors: str, batch: str) -> str:
+    """The errors numbered in the order of the log."""
+    return f"""
+SELECT {batch},
+       row_number() OVER (
+           PARTITION BY {batch}
+           ORDER BY error_code = 'DUPLICATE_WITH_HISTORY', error_code = 'DUPLICATE_IN_BATCH', row_index, rule_no
+       ) AS log_position,
+       row_index, loan_id, disbursement_id, rule_type, field, error_code, error_message
+FROM ({errors})"""
+
+
 def metrics_of(records: str, batch: str, batches: str) -> str:
     """The nine quality metrics of each row of ``batches``, over the given records."""
     return f"""
 WITH per_record AS (
     SELECT {batch}, row_index, count(*) FILTER (rule_type = 'strong') AS strong,
            count(*) FILTER (rule_type = 'soft') AS soft
-    FROM {records} LEFT JOIN ({_errors_of(records, batch)}) USING ({batch}, row_index) GROUP BY ALL
+    FROM {records} LEFT JOIN ({errors_of(records, batch)}) USING ({batch}, row_index) GROUP BY ALL
 ), per_batch AS (
     SELECT {batch}, count(row_index) AS n, count(*) FILTER (strong > 0) AS bad, count(*) FILTER (soft > 0) AS warned,
            coalesce(sum(strong), 0)::BIGINT AS strong_errors, coalesce(sum(soft), 0)::BIGINT AS soft_errors
@@ -103,7 +117,7 @@ SELECT {batch}, n AS total_records, n - bad AS accepted_records, bad AS rejected
 FROM per_batch"""
 
 
-ERRORS = _errors_of("loan_transactions_incoming", "batch_date")
+ERRORS = errors_of("loan_transactions_incoming", "batch_date")
 
 ROW_RULE_ERRORS = f"""
 SELECT row_index, loan_id, disbursement_id, rule_type, field, error_code
@@ -113,14 +127,7 @@ DUPLICATE_ERRORS = f"""
 SELECT row_index, batch_date, loan_id, disbursement_id, rule_type, field, error_code
 FROM ({ERRORS}) WHERE error_code LIKE 'DUPLICATE%'"""
 
-VALIDATION_ERROR_LOG = f"""
-SELECT batch_date,
-       row_number() OVER (
-           PARTITION BY batch_date
-           ORDER BY error_code = 'DUPLICATE_WITH_HISTORY', error_code = 'DUPLICATE_IN_BATCH', row_index, rule_no
-       ) AS log_position,
-       row_index, loan_id, disbursement_id, rule_type, field, error_code, error_message
-FROM ({ERRORS})"""
+VALIDATION_ERROR_LOG = log_of(ERRORS, "batch_date")
 
 VALIDATE_INCOMING_JOB = f"""
 SELECT *,
@@ -207,3 +214,38 @@ sums AS (
 SELECT row_index, loan_id, outcome, installment_count, scheduled_principal, scheduled_interest,
        2 + 2 * installment_count AS ledger_legs
 FROM decided LEFT JOIN sums USING (loan_id, outcome)"""
+
+
+# The files in the place of the incoming table, as one batch per day in their order of arrival.
+FILES_AS_BATCHES = f"""
+WITH delivered AS (
+    SELECT *, row_number() OVER (ORDER BY received_at, file_name, row_index) AS intake_no,
+           DATE '2000-01-01' + (dense_rank() OVER (ORDER BY received_at, file_name))::INTEGER AS batch_date
+    FROM ({READ_INCOMING_FILES}) JOIN (SELECT file_name, received_at FROM incoming_files) USING (file_name)
+    WHERE NOT is_malformed
+), loan_transactions_incoming AS (
+    SELECT intake_no AS row_index, batch_date, {", ".join(LOAN_COLUMNS)} FROM delivered
+)"""
+
+DELIVERIES_TO_BOOKS_JOB = f"""{FILES_AS_BATCHES},
+issues AS (
+    SELECT file_name,
+           list(error_code || ':' || field || ':' || n ORDER BY n DESC, rule_type, field, error_code) AS ranked
+    FROM (
+        SELECT file_name, rule_type, field, error_code, count(*) AS n
+        FROM ({errors_of("delivered", "file_name")}) GROUP BY ALL
+    ) GROUP BY file_name
+), outcomes AS (
+    SELECT file_name, o.*, try_cast({stripped("disbursement_amount")} AS DECIMAL(15,2)) AS amount
+    FROM ({ONBOARD_LOANS_JOB}) o JOIN delivered ON intake_no = o.row_index
+)
+SELECT file_name, malformed_lines, total_records, rejected_records, overall_quality_score,
+       CASE WHEN rejection_rate >= 0.10 THEN 'high' WHEN rejection_rate > 0 THEN 'some' ELSE 'none' END
+           AS rejection_band,
+       coalesce(ranked[:3], []) AS top_issues, count(*) FILTER (outcome LIKE 'bad%') AS unfit_records,
+       count(*) FILTER (outcome = 'duplicate') AS duplicate_records,
+       count(*) FILTER (outcome = 'booked') AS booked_loans,
+       {total("if(outcome = 'booked', amount, 0)")} AS booked_amount,
+       coalesce(sum(installment_count), 0)::BIGINT AS installment_count,
+       {total("scheduled_interest")} AS scheduled_interest, coalesce(sum(ledger_legs), 0)::BIGINT AS ledger_legs
+FROM ({FILES_TO_REPORT_JOB}) LEFT JOIN issues USING (file_name) LEFT JOIN outcomes USING (file_name) GROUP BY ALL"""

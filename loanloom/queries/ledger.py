@@ -1,15 +1,21 @@
 """Queries that post to the ledger or sum it up."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import ledger
+from loanloom.plans.closing import close_month
 from loanloom.plans.posting import post_events
-from loanloom.plans.servicing import build_general_ledger, service_loans
-from loanloom.queries.book_dates import AS_OF
+from loanloom.plans.servicing import build_general_ledger, compare_policies, service_loans
+from loanloom.policy import DECLINING, ServicingPolicy
+from loanloom.queries.book_dates import AS_OF, NEXT_CLOSE
 from loanloom.queries.inputs import tables
 from loanloom.runtime import scratch_dir
 from loanloom.sources.schemas import ACCOUNTS, LEDGER
 
+PROPOSED_POLICY = ServicingPolicy(DECLINING, charge_off_days=90, penalty_multiplier=Decimal(2))
+
 
 def post_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of the payouts that the ledger does not hold yet."""
@@ -59,3 +65,13 @@ def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ledger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct loans and transactions that the ledger touches, per month and overall."""
     return ledger.approximate_activity(*tables(spark, data_dir, LEDGER))
+
+
+def month_end_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjustments that bring the ledger into line with the core book as restated at the next month-end."""
+    return close_month(spark, data_dir, scratch_dir(spark), NEXT_CLOSE)
+
+
+def policy_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What declining interest, a 90-day charge-off and a doubled penalty rate would change for each boarded loan."""
+    return compare_policies(spark, data_dir, scratch_dir(spark), AS_OF, PROPOSED_POLICY)

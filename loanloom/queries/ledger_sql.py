@@ -1,6 +1,14 @@
 """The results of the ledger queries, stated in DuckDB SQL."""
 
-from loanloom.queries.servicing_sql import ASSIGN_LOAN_STATUS, PRICE_TRANSFERS, SERVICED_SCHEDULE
+from loanloom.queries.servicing_sql import (
+    DECLINING_BALANCE_SCHEDULE,
+    MERGE_PAYMENT_FEED,
+    SERVICED_SCHEDULE,
+    sales_of,
+    serviced_of,
+    standing_of,
+    statuses_of,
+)
 from loanloom.queries.shared_sql import IS_APPLICABLE, month, total, union_all
 
 
@@ -63,6 +71,11 @@ def transfer_legs(transfers: str) -> str:
     return _legs(transfers, "loan_transfer", "transfer_id", "transfer_date", legs)
 
 
+def _book_of(schedule: str, limit: int) -> str:
+    statuses = statuses_of("FROM serviced", limit)
+    return f"WITH serviced AS ({schedule}), statuses AS ({statuses}), sales AS ({sales_of('FROM statuses')})"
+
+
 def _unposted(legs: str) -> str:
     return f"SELECT * FROM ({legs}) WHERE transaction_id NOT IN (SELECT transaction_id FROM accounting_entries)"
 
@@ -74,7 +87,7 @@ POST_REPAYMENTS = _unposted(repayment_legs("repayment_transactions"))
 POST_CHARGE_OFFS = _unposted(charge_off_legs("loan_transactions"))
 POST_TRANSFERS = _unposted(transfer_legs("loan_transfers"))
 
-_SERVICED = f"WITH serviced AS ({SERVICED_SCHEDULE}), statuses AS ({ASSIGN_LOAN_STATUS}), sales AS ({PRICE_TRANSFERS})"
+_SERVICED = _book_of(SERVICED_SCHEDULE, 120)
 _ALL_LEGS = union_all(
     [
         disbursement_legs("boarded_loans"),
@@ -102,6 +115,59 @@ SELECT loan_id, loan_status, charge_off_date, charge_off_amount, installment_cou
        overdue_interest_due, transfer_type, transfer_price, ledger_legs, total_debit, total_credit
 FROM statuses JOIN installments USING (loan_id) JOIN legs USING (loan_id) LEFT JOIN sales USING (loan_id)"""
 
+_LOAN_TOTALS = f"""
+FROM statuses LEFT JOIN sales USING (loan_id)
+JOIN (SELECT loan_id, sum(debit_amount) AS debits FROM ({_ALL_LEGS}) GROUP BY ALL) USING (loan_id)
+LEFT JOIN (
+    SELECT loan_id, sum(due_interest) AS interest, sum(overdue_interest_due) AS penalty FROM serviced GROUP BY ALL
+) USING (loan_id)"""
+_CHANGES = ", ".join(
+    f"(coalesce(p.{amount}, 0) - coalesce(s.{amount}, 0))::DECIMAL(25,2) AS {name}_change"
+    for name, amount in [
+        ("interest", "interest"),
+        ("penalty", "penalty"),
+        ("charge_off", "charge_off_amount"),
+        ("proceeds", "transfer_price"),
+        ("debit", "debits"),
+    ]
+)
+_PROPOSED = _book_of(serviced_of(DECLINING_BALANCE_SCHEDULE, "boarded_loans", multiplier="2"), 90)
+
+POLICY_IMPACT_JOB = f"""
+SELECT loan_id, s.loan_status AS standard_status, p.loan_status AS proposed_status,
+       p.charge_off_date AS proposed_charge_off_date, {_CHANGES}
+FROM ({_SERVICED} {_LOAN_TOTALS}) s JOIN ({_PROPOSED} {_LOAN_TOTALS}) p USING (loan_id)"""
+
+_CLOSE = "DATE '2026-04-30'"
+_BOOKED_DUES = "FROM repayment_schedule SEMI JOIN loan_transactions USING (loan_id)"
+_REQUIRED_LEGS = union_all(
+    [
+        disbursement_legs("loan_transactions"),
+        accrual_legs("restated"),
+        penalty_legs("restated"),
+        repayment_legs("received"),
+        charge_off_legs("closing"),
+        transfer_legs("loan_transfers"),
+    ]
+)
+
+MONTH_END_CLOSE_JOB = f"""
+WITH received AS (FROM ({MERGE_PAYMENT_FEED}) WHERE {IS_APPLICABLE} AND transaction_date <= {_CLOSE}),
+restated AS ({serviced_of(_BOOKED_DUES, "loan_transactions", "FROM received", _CLOSE)}),
+closing AS (SELECT *, new_status AS loan_status FROM ({standing_of("FROM restated")})),
+legs AS (
+    SELECT *, debit_amount - credit_amount AS net
+    FROM (SELECT *, true AS is_required FROM ({_REQUIRED_LEGS}) UNION ALL SELECT *, false FROM accounting_entries)
+    SEMI JOIN closing USING (loan_id) WHERE coalesce(accounting_date <= {_CLOSE}, true)
+), sums AS (
+    SELECT loan_id, transaction_id, account_code, {total("if(is_required, net, 0)")} AS required_amount,
+           {total("if(is_required, 0, net)")} AS posted_amount
+    FROM legs GROUP BY ALL
+)
+SELECT *, (required_amount - posted_amount)::DECIMAL(25,2) AS adjustment,
+       sum(required_amount) OVER (PARTITION BY transaction_id) <> 0 AS is_held
+FROM sums QUALIFY adjustment <> 0"""
+
 TRIAL_BALANCE = f"""
 SELECT account_code, month, account_name, account_type, total_debit, total_credit,
        (total_debit - total_credit)::DECIMAL(25,2) AS net_change,

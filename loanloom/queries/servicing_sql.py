@@ -46,30 +46,32 @@ FROM (
 )"""
 
 
-def _aging_of(schedule: str, loans: str) -> str:
+def _aging_of(schedule: str, loans: str, as_of: str = _AS_OF, multiplier: str = "1.5") -> str:
     """Every installment with its overdue values recomputed."""
-    penalty = rounded("(due_principal - paid_principal)::DECIMAL(25,2) * interest_rate * 1.5 * days", "365")
+    penalty = rounded(f"(due_principal - paid_principal)::DECIMAL(25,2) * interest_rate * {multiplier} * days", "365")
     return f"""
 SELECT loan_id, installment_no, due_date, bool_or(is_late) OVER (PARTITION BY loan_id) AS loan_overdue_flag,
        is_late AS installment_overdue_flag, installment_settled_flag,
        due_principal, paid_principal, due_interest, paid_interest, if(is_late, days, 0)::INTEGER AS overdue_days,
        if(is_late, {penalty}, {_ZERO}) AS overdue_interest_due, overdue_interest_paid
 FROM (
-    SELECT s.*, interest_rate, {_AS_OF} - due_date AS days,
-           NOT installment_settled_flag AND due_date < {_AS_OF} AND due_principal > paid_principal AS is_late
+    SELECT s.*, interest_rate, {as_of} - due_date AS days,
+           NOT installment_settled_flag AND due_date < {as_of} AND due_principal > paid_principal AS is_late
     FROM {schedule} s LEFT JOIN {loans} USING (loan_id)
 )"""
 
 
-def standing_of(schedule: str) -> str:
+def standing_of(schedule: str, limit: int = 120) -> str:
     """The status and charge-off that follow from each loan's installments."""
     return f"""
 SELECT loan_id, new_status, max_overdue_days, if(new_status = 'written_off', lost_on, NULL) AS charge_off_date,
        if(new_status = 'written_off', loss, NULL)::DECIMAL(15,2) AS charge_off_amount
 FROM (
-    SELECT loan_id, max(overdue_days) AS max_overdue_days, min(due_date) FILTER (overdue_days >= 120) + 120 AS lost_on,
+    SELECT loan_id, max(overdue_days) AS max_overdue_days,
+           min(due_date) FILTER (overdue_days >= {limit}) + {limit} AS lost_on,
            sum(greatest(due_principal - paid_principal, 0)) + sum(overdue_interest_due) AS loss,
-           CASE WHEN bool_and(installment_settled_flag) THEN 'closed' WHEN max(overdue_days) >= 120 THEN 'written_off'
+           CASE WHEN bool_and(installment_settled_flag) THEN 'closed'
+                WHEN max(overdue_days) >= {limit} THEN 'written_off'
                 WHEN max(overdue_days) > 0 THEN 'defaulted' ELSE 'active' END AS new_status
     FROM ({schedule}) GROUP BY loan_id
 )"""
@@ -87,23 +89,35 @@ FROM (
     FROM ({BUILD_SCHEDULE}) JOIN boarded_loans USING (loan_id)
 )"""
 
-_PAID_SCHEDULE = f"""(
-SELECT * REPLACE ({_PAID_UP} AS installment_settled_flag)
-FROM ({_allocation_of(f"({BUILD_SCHEDULE})", _APPLICABLE)}))"""
 
-SERVICED_SCHEDULE = _aging_of(_PAID_SCHEDULE, "boarded_loans")
+def serviced_of(
+    dues: str, loans: str, payments: str = _APPLICABLE, as_of: str = _AS_OF, multiplier: str = "1.5"
+) -> str:
+    """Installments paid and aged from their due dates and amounts alone."""
+    unpaid = f"""(
+SELECT loan_id, installment_no, due_date, due_principal, due_interest, false AS installment_settled_flag,
+       {_ZERO} AS paid_principal, {_ZERO} AS paid_interest, {_ZERO} AS overdue_interest_paid
+FROM ({dues}))"""
+    paid = f"(SELECT * REPLACE ({_PAID_UP} AS installment_settled_flag) FROM ({_allocation_of(unpaid, payments)}))"
+    return _aging_of(paid, loans, as_of, multiplier)
 
-ASSIGN_LOAN_STATUS = f"""
+
+def statuses_of(schedule: str, limit: int = 120) -> str:
+    """The status and charge-off of each boarded loan."""
+    return f"""
 SELECT loan_id, coalesce(new_status, loan_status) AS loan_status, max_overdue_days, charge_off_date, charge_off_amount
-FROM boarded_loans LEFT JOIN ({standing_of(SERVICED_SCHEDULE)}) USING (loan_id)"""
+FROM boarded_loans LEFT JOIN ({standing_of(schedule, limit)}) USING (loan_id)"""
+
 
-PRICE_TRANSFERS = f"""
+def sales_of(statuses: str) -> str:
+    """The sale of each bad boarded loan at its best bid."""
+    return f"""
 WITH for_sale AS (
     SELECT loan_id, if(s.loan_status = 'written_off', 'NPL', 'ABS') AS transfer_type,
            if(s.loan_status = 'written_off' AND charge_off_amount <> 0, charge_off_amount, disbursement_amount)
                AS face_value,
            if(s.loan_status = 'written_off', charge_off_date, transaction_date) AS base_date
-    FROM ({ASSIGN_LOAN_STATUS}) s JOIN boarded_loans USING (loan_id)
+    FROM ({statuses}) s JOIN boarded_loans USING (loan_id)
     WHERE s.loan_status IN ('written_off', 'defaulted')
 ), sold AS (
     SELECT * FROM for_sale JOIN transfer_offers USING (loan_id, transfer_type)
@@ -115,6 +129,11 @@ SELECT printf('TRF%06d', row_number() OVER (ORDER BY loan_id)) AS transfer_id, l
        {rounded("face_value::DECIMAL(25,2) * (1 - discount_rate)", "1")} AS transfer_price, discount_rate, counterparty
 FROM sold"""
 
+
+SERVICED_SCHEDULE = serviced_of(BUILD_SCHEDULE, "boarded_loans")
+ASSIGN_LOAN_STATUS = statuses_of(SERVICED_SCHEDULE)
+PRICE_TRANSFERS = sales_of(ASSIGN_LOAN_STATUS)
+
 _NEW_PAYMENTS = f"""{_APPLICABLE}
 AND repayment_transaction_id NOT IN (SELECT repayment_transaction_id FROM repayment_transactions)"""
 

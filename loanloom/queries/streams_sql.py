@@ -1,6 +1,6 @@
 """The final results of the streaming queries, stated in DuckDB SQL over the whole tables."""
 
-from loanloom.queries.intake_sql import VALIDATE_INCOMING_JOB
+from loanloom.queries.intake_sql import FILES_AS_BATCHES, VALIDATE_INCOMING_JOB, errors_of, log_of
 from loanloom.queries.ledger_sql import accrual_legs, disbursement_legs, repayment_legs
 from loanloom.queries.risk_sql import scores_of
 from loanloom.queries.servicing_sql import BUILD_SCHEDULE, SERVICED_SCHEDULE
@@ -19,6 +19,11 @@ SELECT row_index, batch_date, disbursement_id, if(in_history, 'rejected', valida
        has_soft_warning, in_history
 FROM marked"""
 
+_WAS_HISTORY = "intake_no IN (SELECT row_index FROM gated WHERE in_history)"
+
+STREAM_DELIVERY_LOG = f"""{FILES_AS_BATCHES}, gated AS ({STREAM_GATE})
+{log_of(errors_of("delivered", "file_name", _WAS_HISTORY), "file_name")}"""
+
 STREAM_LOAN_BOOKING = union_all([disbursement_legs("boarded_loans"), accrual_legs(f"({BUILD_SCHEDULE})")])
 
 STREAM_SCORE_LOANS = scores_of("boarded_loans")
