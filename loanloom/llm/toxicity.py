@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import ALPHANUMERIC, GOLDEN, find_words, hash_spans, mix, owners, text_slices
-from loanloom.llm.staging import bounded_sample, lookup, measured
+from loanloom.llm.staging import bounded_sample, lookup, measured, one_row_per_id
 from loanloom.runtime import ship_library
 
 BIAS = 0
@@ -64,12 +64,12 @@ class ToxicityModel:
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of the documents for which ``labels`` has a ``toxic`` value; 0 is harmless.
 
-    Null labels are skipped, a null text is empty, and repeated rows count each time. The model does not depend on
-    how the input is partitioned. Without examples, it finds nothing toxic.
+    Null labels are skipped, a null text is empty, and rows that share an ID count as one. The model does not depend
+    on how the input is partitioned. Without examples, it finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
-    sample = bounded_sample(known, training.max_examples, F.xxhash64("doc_id"))
-    examples = lookup(documents.select("doc_id", "text"), measured(sample), "doc_id")
+    sample = bounded_sample(known.distinct(), training.max_examples, F.xxhash64("doc_id"))
+    examples = lookup(one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text"), measured(sample), "doc_id")
     size = examples.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
     if not size:
         return ToxicityModel(np.array([BIAS]), np.array([-10.0]))
