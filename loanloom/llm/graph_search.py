@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import as_lists, lists_as_matrix, matrix_as_lists, offsets_of
 from loanloom.llm.staging import lookup, measured
 from loanloom.llm.vector_shards import best_rows, deal_shards, distinct_vectors, search_shards, usable_vectors
-from loanloom.runtime import ship_library, written
+from loanloom.runtime import parallelism, ship_library, written
 
 ENTRY_POINTS = 32
 # Searches advance in lockstep, this many at a time, which bounds the table of the points that each has seen.
@@ -45,7 +45,8 @@ def build_index(vectors: DataFrame, shape: GraphShape = GraphShape()) -> DataFra
     ship_library(vectors.sparkSession)
     dealt, shards = deal_shards(_with_direction(vectors), ["dimension"], shape.shard_size)
     # Building costs far more than its bytes suggest, so Spark is not left to merge the partitions.
-    spread = dealt.select("shard", "vec_id", "embedding").repartition(max(1, 4 * shards.rows), "shard")
+    tasks = 4 * min(shards.rows, parallelism(vectors.sparkSession)) + 1
+    spread = dealt.select("shard", "vec_id", "embedding").repartition(tasks, "shard")
     return written(spread.groupBy("shard").applyInArrow(lambda rows: _build_shard(shape, rows), _INDEX))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import lists_as_matrix
-from loanloom.llm.staging import lookup, measured
+from loanloom.llm.staging import lookup, measured, uniform
 from loanloom.llm.vector_shards import best_rows, deal_shards, distinct_vectors, search_shards, usable_vectors
 from loanloom.runtime import written
 
@@ -42,7 +42,7 @@ def top_inner_products(
     rows, asking = written(_quantized(vectors, scale).withColumn("band", band)), written(_quantized(queries, scale))
 
     as_shard = F.col("dimension").cast("long")
-    longest = rows.orderBy(F.desc("length"), "vec_id").limit(max(k + 1, shard_size // 16)).withColumn("shard", as_shard)
+    longest = _longest(rows, max(4 * k, shard_size // 16)).withColumn("shard", as_shard)
     first_found = search_shards(longest, asking.withColumn("shard", as_shard), search, k, "long")
     to_beat = measured(first_found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat"))
 
@@ -59,6 +59,16 @@ def _quantized(vectors: DataFrame, scale: float) -> DataFrame:
     return integers.withColumn("length", F.sqrt(squares))
 
 
+def _longest(rows: DataFrame, wanted: int) -> DataFrame:
+    """About so many rows of the highest bands, found without a sort. 64-bit lengths make some 200 bands at most."""
+    for band, count in sorted(rows.groupBy("band").count().collect(), reverse=True):
+        if count > wanted:
+            is_drawn = (F.col("band") == band) & (uniform(F.xxhash64("vec_id")) < wanted / count)
+            return rows.where((F.col("band") > band) | is_drawn)
+        wanted -= count
+    return rows
+
+
 def _exact_products(ones: np.ndarray, others: np.ndarray, may_overflow: bool) -> np.ndarray:
     if may_overflow:
         return np.clip((ones.astype(object) * others).sum(axis=1), -MAX_SCORE, MAX_SCORE).astype(np.int64)
