@@ -71,6 +71,8 @@ def _book(
     new_loans = materialize(onboarding.bookable(screened, arrival, taken))
     schedule = schedules.build(new_loans)
     outcomes = onboarding.with_outcome(screened, onboarding.booking_totals(new_loans, schedule))
+    # Runs on batches and on files may share an output folder, so their outcomes have the same columns.
+    file_name = (F.col("file_name") if "file_name" in arrival else F.lit(None).cast("string")).alias("file_name")
     run.write_all(
         {
             LEDGER.name: ledger.entries(ledger.booking_transactions(new_loans, schedule), accounts),
@@ -78,7 +80,7 @@ def _book(
             NEW_LOANS: LOANS.conform(new_loans),
             LOANS.name: stack([loans, LOANS.conform(new_loans)]),
             "quarantine": onboarding.unbookable(screened, arrival, new_loans),
-            OUTCOMES: outcomes.select(*arrival, *RECORD, *onboarding.LOAN_IDS, "outcome", *onboarding.BOOKING_TOTALS),
+            OUTCOMES: outcomes.select(file_name, *RECORD, *onboarding.LOAN_IDS, "outcome", *onboarding.BOOKING_TOTALS),
         }
     )
 

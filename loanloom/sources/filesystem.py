@@ -53,11 +53,13 @@ def write_listing(spark: SparkSession, folder: str, path: str, separator: str) -
 
 def parquet_columns(scan: DataFrame) -> set[str] | None:
     """The columns in the footer and the partition folders of a scan's first file; ``None`` if it has no files."""
-    spark, parquet = scan.sparkSession, scan.sparkSession._jvm.org.apache.parquet.hadoop
+    spark = scan.sparkSession
+    input_files = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     for file in map(unquote, scan._jdf.inputFiles()):
-        opened = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+        opened = input_files.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
         if opened.getLength():
-            with closing(parquet.ParquetFileReader.open(opened)) as reader:
+            with closing(readers.open(opened)) as reader:
                 schema = reader.getFileMetaData().getSchema().toString()
             fields = re.findall(r"^  \w+ \S+ (\w+)", schema, re.MULTILINE)
             return {name.lower() for name in (*fields, *re.findall(r"/(\w+)=", file))}
