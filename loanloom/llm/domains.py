@@ -31,7 +31,7 @@ class DomainClassifier:
 def train_domains(
     labelled: DataFrame, max_examples: int = 8_000, l2: float = 1e-5, steps: int = 300
 ) -> DomainClassifier:
-    """Fit to the ``text`` and ``domain`` of about ``max_examples`` rows at most; only their profiles are collected.
+    """Fit to the ``text`` and ``domain`` of about ``max_examples`` rows at most, whose profiles one task holds.
 
     Rows without a domain are skipped and a null text is empty. Without examples there are no domains.
     """
@@ -39,10 +39,18 @@ def train_domains(
     sample = bounded_sample(known.withColumn("draw", F.xxhash64("text", "domain")), max_examples, F.col("draw"))
     profiles = map_batches(sample, _profile_batches, "draw long, domain string, profile array<float>")
     # Copies of a text are drawn together; counting them once keeps the sample within its bound.
-    examples = profiles.distinct().toArrow().sort_by("draw")
-    if not len(examples):
-        return DomainClassifier((), np.zeros((1 << PROFILE_BITS, 0)), np.zeros(0))
-
+    examples = profiles.distinct().groupBy()
+    fitted = examples.applyInArrow(
+        lambda rows: _fit(rows, l2, steps), "domain string, weights array<double>, bias double"
+    )
+    columns = sorted(fitted.collect())
+    weights = np.reshape([column.weights for column in columns], (len(columns), 1 << PROFILE_BITS)).T
+    return DomainClassifier(tuple(c.domain for c in columns), weights, np.array([c.bias for c in columns]))
+
+
+def _fit(examples: pa.Table, l2: float, steps: int) -> pa.Table:
+    """Accelerated gradient descent on the penalized log-loss."""
+    examples = examples.sort_by("draw")
     domains, labels = np.unique(examples["domain"].to_numpy(), return_inverse=True)
     x = lists_as_matrix(examples["profile"])
     mean = x.mean(axis=0)
@@ -54,8 +62,8 @@ def train_domains(
         errors[np.arange(len(x)), labels] -= 1
         moved = ahead - 2 * ((errors.T @ x).T / len(x) + l2 * ahead)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    weights = weights.astype(float)
-    return DomainClassifier(tuple(domains), weights[:-1], weights[-1] / 2 - mean @ weights[:-1])
+    slopes = weights[:-1].astype(float)
+    return pa.table({"domain": domains, "weights": matrix_as_lists(slopes.T), "bias": weights[-1] / 2 - mean @ slopes})
 
 
 def trigram_profiles(texts: pa.Array) -> np.ndarray:
