@@ -145,7 +145,7 @@ def _train_shard(training: Training, shard: pa.Table) -> pa.Table:
     # A feature of a single example can only memorise it, and such features are the great majority.
     seen = np.sort(np.concatenate([np.array([BIAS], np.uint32), *examples]))
     vocabulary = pd.Index(pd.unique(seen[1:][seen[1:] == seen[:-1]]))
-    examples = [slots[slots >= 0] for slots in map(vocabulary.get_indexer, examples)]
+    examples = [slots[slots >= 0].astype(np.int32) for slots in map(vocabulary.get_indexer, examples)]
 
     features = vocabulary.to_numpy(np.int64)
     weights = _ftrl(training, examples, shard["toxic"].to_numpy(), features)
@@ -164,7 +164,7 @@ def _ftrl(training: Training, examples: list[np.ndarray], labels: np.ndarray, fe
     shuffler = np.random.default_rng(0)
     for _ in range(training.epochs):
         for row in shuffler.permutation(len(examples)):
-            slots = examples[row]
+            slots = examples[row].astype(np.intp)
             weights, x, squares = weights_at(slots), values[slots], n[slots]
             gradient = (_sigmoid(weights @ x) - labels[row]) * x
             z[slots] += gradient - (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / training.alpha * weights
