@@ -149,15 +149,23 @@ class Tagger:
         return propagate(self.weights.take(slots, axis=1).sum(axis=1), graph.edges, self.potentials)
 
     def tag(self, texts: pa.Array, confidence: float) -> list[list[Span]]:
-        """Per text, the runs of adjacent words whose likeliest label is one kind and, for some word, that certain."""
+        """Per text, the runs of adjacent words whose likeliest label is one kind.
+
+        A run counts if one of its words is that certain, or a few edges away from such a word of the same kind. So an
+        entity that is reported in one place is also reported where it recurs.
+        """
         graph = build_graph(texts)
         probabilities, _ = self._infer(self._slots(graph), graph)
         labels, (left, right) = probabilities.argmax(axis=0), graph.edges[0]
         continues = np.zeros(len(labels) + 1, bool)
         continues[right] = labels[left] == labels[right]
+        is_sure = probabilities.max(axis=0, initial=0) >= confidence
+        for one, other in graph.edges * SWEEPS:
+            shared = (labels[one] == labels[other]) & (is_sure[one] != is_sure[other])
+            is_sure[one[shared]] = is_sure[other[shared]] = True
         spans = [[] for _ in texts]
         for first, last in zip(*(np.flatnonzero((labels > 0) & ~edge) for edge in (continues[:-1], continues[1:]))):
-            if probabilities[labels[first], first : last + 1].max() >= confidence:
+            if is_sure[first : last + 1].any():
                 kind = self.kinds[labels[first] - 1]
                 spans[graph.rows[first]].append(Span(kind, int(graph.starts[first]), int(graph.ends[last])))
         return spans

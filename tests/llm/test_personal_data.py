@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loanloom.llm import queries
 from loanloom.llm.mentions import plant_mentions
@@ -103,7 +104,7 @@ def test_odd_and_very_long_texts_have_their_spans(spark, tagger):
         '😀 é a@b.co, Dr. Wexley of the token = "9f8e7d6c5b4a3f2e1d0c" of',
     ]
     rows = with_clashes(documents(spark, [*texts, texts[-1]], [*range(len(texts)), None]))
-    *plain, named, nameless = find_personal_data(rows, tagger).collect()
+    *plain, named, nameless = find_personal_data(rows, tagger).orderBy(F.asc_nulls_last("doc_id")).collect()
     assert [row.spans for row in plain] == [[]] * len(plain) and named.spans == nameless.spans
     assert tuple(named.spans[0]) == ("email", 4, 10, True)
     assert redact(texts[-1], named.spans) == '😀 é [email], Dr. [name] of the token = "[secret]" of'
