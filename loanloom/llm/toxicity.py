@@ -31,9 +31,9 @@ class Training:
     trained by one task, and the shards' weights are averaged. The ``max_weights`` largest bound the model's size.
     """
 
-    alpha: float = 3.0
+    alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 1.0
     l2: float = 0.01
     epochs: int = 8
     max_examples: int = 40_000
@@ -147,15 +147,34 @@ def _train_shard(training: Training, shard: pa.Table) -> pa.Table:
     vocabulary = pd.Index(pd.unique(seen[1:][seen[1:] == seen[:-1]]))
     examples = [slots[slots >= 0].astype(np.int32) for slots in map(vocabulary.get_indexer, examples)]
 
-    features = vocabulary.to_numpy(np.int64)
-    weights = _ftrl(training, examples, shard["toxic"].to_numpy(), features)
+    features, labels = vocabulary.to_numpy(np.int64), shard["toxic"].to_numpy()
+    scales = np.where(features == BIAS, 1, _relevance(examples, labels, len(features)))
+    examples = [slots[scales[slots] > 0] for slots in examples]
+    weights = scales * _ftrl(training, examples, labels, features, scales)
     return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
 
 
-def _ftrl(training: Training, examples: list[np.ndarray], labels: np.ndarray, features: np.ndarray) -> np.ndarray:
+def _relevance(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """By how much each feature's log odds ratio between the classes exceeds its standard error.
+
+    Features are scaled by this during training (after Wang and Manning, 2012), so that the one telling word of a
+    long text is learned before the thousands around it.
+    """
+    present = np.zeros((2, size))
+    for slots, label in zip(examples, labels):
+        present[int(label), slots] += 1
+    absent = np.bincount(labels, minlength=2)[:, None] - present + 0.5
+    present += 0.5
+    harmless, toxic = np.log(present / absent)
+    return np.maximum(np.abs(toxic - harmless) - np.sqrt((1 / present + 1 / absent).sum(axis=0)), 0)
+
+
+def _ftrl(
+    training: Training, examples: list[np.ndarray], labels: np.ndarray, features: np.ndarray, scales: np.ndarray
+) -> np.ndarray:
     """Each weight follows in closed form from its adjusted gradient sum ``z`` and its sum of squares ``n``."""
     z, n = np.zeros((2, len(features)))
-    values, l1 = FEATURE_VALUES[features & 1], np.where(features == BIAS, 0, training.l1)
+    values, l1 = scales * FEATURE_VALUES[features & 1], np.where(features == BIAS, 0, training.l1)
 
     def weights_at(slots) -> np.ndarray:
         excess = np.clip(z[slots], -l1[slots], l1[slots]) - z[slots]

@@ -54,6 +54,13 @@ def test_without_labels_nothing_is_toxic(spark):
     assert all(0 < score < 0.5 for (score,) in rows.select(toxicity_score(rows, untrained)).collect())
 
 
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_labels_of_one_class_give_that_class(spark, toxic):
+    rows = documents(spark, ["some words", "some other words", "other words", None])
+    one_sided = train_toxicity(rows, spark.createDataFrame([(doc_id, toxic) for doc_id in range(4)], LABELS))
+    assert (one_sided.probabilities(pa.array(["some words", "unseen"])).round() == toxic).all()
+
+
 def test_held_out_documents_are_ranked_and_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out").join(
