@@ -4,6 +4,10 @@ No lateness is too much, so these streams have no watermark. They keep one small
 ID, spread by that ID; a suspense loan's payments therefore never gather in one task.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +38,25 @@ def _daily_table(output: Folder) -> UpsertTable:
     return UpsertTable(StepTable(output, "daily_collection_upserts", _DAILY_SCHEMA), key="transaction_date")
 
 
+def without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Keep one message per payment of each block of rows, in the task that reads it.
+
+    Spark's streaming deduplication combines nothing before its shuffle. Without this step, a sender that repeats one
+    message endlessly would send all those copies to a single task.
+    """
+
+    def thin(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = block[PAYMENT_ID].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield block.take(np.unique(ids, return_index=True)[1])
+
+    return messages.mapInArrow(thin, messages.schema)
+
+
+def _first_messages(messages: DataFrame) -> DataFrame:
+    return without_nearby_copies(messages).dropDuplicates([PAYMENT_ID])
+
+
 def start_repayment_ledger(
     spark: SparkSession, feed_path: str, accounts_path: str, output_dir: str, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
@@ -45,8 +68,8 @@ def start_repayment_ledger(
         .otherwise("an amount is null or out of range")
     )
     successful = pace.read(spark, feed_path, PAYMENT_FEED).where(payments.has_status(SUCCESSFUL))
-    postable = successful.where(reason.isNull()).dropDuplicates([PAYMENT_ID])
-    refused = successful.withColumn("reason", reason).dropna(subset="reason").dropDuplicates([PAYMENT_ID])
+    postable = _first_messages(successful.where(reason.isNull()))
+    refused = _first_messages(successful.withColumn("reason", reason).dropna(subset="reason"))
     entries = ledger.entries(ledger.repayments(postable), read_table(spark, accounts_path, ACCOUNTS))
     return [pace.append(entries, output, LEDGER.name), pace.append(refused, output, "quarantine")]
 
@@ -68,7 +91,7 @@ def start_schedule_updates(
         _schedule_table(output).upsert(schedules.build_paid(loans.join(changed, "loan_id")), step)
 
     applicable = pace.read(spark, feed_path, PAYMENT_FEED).where(payments.is_applicable() & F.isnotnull("loan_id"))
-    amounts = applicable.select(PAYMENT_ID, "loan_id", *components).dropDuplicates([PAYMENT_ID]).drop(PAYMENT_ID)
+    amounts = _first_messages(applicable.select(PAYMENT_ID, "loan_id", *components)).drop(PAYMENT_ID)
     boarded = pace.read(spark, loans_path, BOARDED_LOANS).select("loan_id", *[zero().alias(c) for c in components])
     return [pace.each_step(payments.pools(stack([amounts, boarded])), output, "schedule_updates", upsert)]
 
@@ -84,7 +107,7 @@ def start_daily_collections(
     """Keep collections and failure rates per payment day. :func:`current_daily_collections` reads them."""
     output, feed = Folder(spark, output_dir), pace.read(spark, feed_path, PAYMENT_FEED)
     attempts = feed.select(PAYMENT_ID, "transaction_date", "payment_status", "repayment_total_amount", "received_at")
-    days = payments.daily_collections(attempts.dropDuplicates([PAYMENT_ID]))
+    days = payments.daily_collections(_first_messages(attempts))
     return [pace.each_step(days, output, "daily_collections", _daily_table(output).upsert)]
 
 

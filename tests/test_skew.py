@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators import skew
 from loanloom.operators.skew import HotKeys, running_totals
+from loanloom.streaming.payments import without_nearby_copies
 from tests.books import rows_of
 from tests.comparison import assert_matches_sql, queries_with_sql
 
@@ -87,3 +88,10 @@ def test_running_totals_with_the_partitions_of_a_large_cluster(spark):
 def test_results_are_the_same_when_keys_are_salted_and_groups_sliced(spark, awkward_dir, small_keys_are_hot, name):
     query, sql = queries_with_sql()[name]
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+def test_a_flood_of_one_message_leaves_each_reading_task_as_one_row(spark):
+    payment_id = "CASE WHEN id % 3 = 0 THEN 'flood' WHEN id > 1 THEN string(id) END AS repayment_transaction_id"
+    thinned = without_nearby_copies(spark.range(3000, numPartitions=4).selectExpr(payment_id))
+    counts = dict(thinned.groupBy("repayment_transaction_id").count().collect())
+    assert counts == {"flood": 4, None: 1} | {str(number): 1 for number in range(2, 3000) if number % 3}
