@@ -21,7 +21,7 @@ from loanloom.sources import deliveries, filesystem
 from loanloom.sources.folders import Folder, Runs, read_table
 from loanloom.sources.schemas import ACCEPTED, ERROR_LOG, INCOMING, LOANS, QUALITY_METRICS, REJECTED, UPLOADS
 from loanloom.streaming.running import Pace
-from loanloom.streaming.tables import StepTable
+from loanloom.streaming.tables import HistoryTable, StepTable
 
 _ID = "disbursement_id"
 
@@ -34,7 +34,7 @@ class GateTables:
         self.accepted = StepTable(output, ACCEPTED.name, f"{ACCEPTED.schema}, in_history boolean", by_batch)
         self.rejected = StepTable(output, REJECTED.name, f"{REJECTED.schema}, in_history boolean", by_batch)
         self.error_log = StepTable(output, ERROR_LOG.name, ERROR_LOG.schema, by_batch)
-        self.history = StepTable(output, "accepted_ids", f"{_ID} string")
+        self.history = HistoryTable(StepTable(output, "accepted_ids", f"{_ID} string"))
         self.staged = StepTable(output, "staged_records", INCOMING.schema)
         self.open_batches = StepTable(output, "open_batches", "batch_date date, first_step bigint")
 
@@ -95,7 +95,7 @@ def start_gate(
             judge(waiting, tables, step)
 
     def judge(incoming: DataFrame, tables: GateTables, step: int) -> None:
-        session, accepted_earlier = incoming.sparkSession, tables.history.read().where(F.col("step") < step)
+        session, accepted_earlier = incoming.sparkSession, tables.history.before(step)
         history, _ = sift(stack([read_table(session, history_path, LOANS), accepted_earlier]), incoming, _ID)
         verdicts = gate.judge(incoming, history, in_sequence=True)
         judged = written(verdicts.withColumn("in_history", gate.breaks(DUPLICATE_WITH_HISTORY)))

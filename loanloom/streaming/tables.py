@@ -1,7 +1,7 @@
 """Tables that streams write one micro-batch, or step, at a time. A replayed step replaces only its own rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from loanloom.sources import filesystem
 from loanloom.sources.folders import PARQUET_OPTIONS, Folder
 
 STEPS_PER_SNAPSHOT = 100
+STEPS_PER_BUNDLE = 100
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,56 @@ class StepTable:
         written = [self.path] if filesystem.exists(spark, self.path) else []
         return spark.read.schema(f"{self.schema}, step bigint").parquet(*written)
 
-    def last_step(self) -> int:
-        """The newest step that has begun to write, or -1. All before it are complete."""
+    def read_steps(self, steps: Sequence[int]) -> DataFrame:
+        """The rows of some steps. The other steps' folders are not even listed."""
+        return self.folder.spark.read.schema(self.schema).parquet(*(f"{self.path}/step={step}" for step in steps))
+
+    def begun_steps(self) -> list[int]:
+        """The steps that have begun to write. All but the newest are complete."""
         names = filesystem.list_names(self.folder.spark, self.path)
-        return max((int(name.removeprefix("step=")) for name in names if name.startswith("step=")), default=-1)
+        return [int(name.removeprefix("step=")) for name in names if name.startswith("step=")]
+
+    def last_step(self) -> int:
+        """The newest step that has begun to write, or -1."""
+        return max(self.begun_steps(), default=-1)
+
+
+@dataclass(frozen=True)
+class HistoryTable:
+    """A table that each step reads whole and then adds to.
+
+    Once ``STEPS_PER_BUNDLE`` steps have written, the next one copies their many small files into one bundle, which
+    later steps read in their place. So each row is copied once.
+    """
+
+    steps: StepTable
+
+    @property
+    def _bundles(self) -> StepTable:
+        return replace(self.steps, name=f"{self.steps.name}_bundles")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.before(self.steps.last_step() + 1)
+
+    def before(self, step: int) -> DataFrame:
+        """The rows of all earlier steps, whatever a stopped attempt at this one has left."""
+        bundles, loose = self._holders(step)
+        rows = self.steps.read_steps(loose)
+        return stack([self._bundles.read_steps(bundles), rows]) if bundles else rows
+
+    def write(self, rows: DataFrame, step: int) -> None:
+        """Store what a step adds."""
+        _, loose = self._holders(step)
+        if len(loose) >= STEPS_PER_BUNDLE:
+            self._bundles.write(self.steps.read_steps(loose).hint("rebalance"), step)
+        self.steps.write(rows, step)
+
+    def _holders(self, step: int) -> tuple[list[int], list[int]]:
+        """The bundles that earlier steps wrote, and the earlier steps that are in none of them."""
+        bundles = [earlier for earlier in self._bundles.begun_steps() if earlier < step]
+        first_loose = max(bundles, default=0)
+        return bundles, [earlier for earlier in self.steps.begun_steps() if first_loose <= earlier < step]
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, INCOMING, LEDGER, LOANS, PAYMENT_FEED, SCHEDULE, SCORECARD
 from loanloom.streaming import intake, loans, payments
 from loanloom.streaming.running import STATE_DEFAULTS, Pace, wait_for
-from loanloom.streaming.tables import StepTable, UpsertTable
+from loanloom.streaming.tables import HistoryTable, StepTable, UpsertTable
 from tests.books import arrow, forget_last_commits, loan, payment, record, rows_of
 from tests.comparison import assert_matches_sql, connect
 
@@ -22,6 +22,7 @@ from tests.comparison import assert_matches_sql, connect
 def deliver(spark, awkward_dir, tmp_path, out, monkeypatch):
     """Run a stream over a table that arrives in three files, with a stop and a replay before the last."""
     monkeypatch.setattr("loanloom.streaming.tables.STEPS_PER_SNAPSHOT", 1)
+    monkeypatch.setattr("loanloom.streaming.tables.STEPS_PER_BUNDLE", 1)
 
     def run(start, table, *static_tables) -> None:
         data, landing = Folder(spark, awkward_dir), tmp_path / "landing"
@@ -148,6 +149,16 @@ def test_upserts_hold_across_snapshots_and_readers_need_no_older_step(spark, out
     assert dict(rows_of(table.current())) == expected
 
 
+def test_history_is_read_from_bundles_and_survives_replays(spark, out, monkeypatch):
+    monkeypatch.setattr("loanloom.streaming.tables.STEPS_PER_BUNDLE", 2)
+    history, steps = HistoryTable(StepTable(Folder(spark, out), "ids", "id bigint")), [0, 3, 4, 9, 10]
+    for step in [*steps, steps[-1]]:
+        history.write(spark.range(step, step + 1, numPartitions=1), step)
+    for done, step in enumerate(steps):
+        assert rows_of(history.before(step)) == [(earlier,) for earlier in steps[:done]]
+    assert sorted(row.id for row in history.read().collect()) == steps and len(history.read().inputFiles()) == 3
+
+
 def test_payments_that_come_before_their_loan_are_not_lost(spark, tmp_path, out):
     feed, boarded = tmp_path / "feed", tmp_path / "boarded"
     for folder in (feed, boarded):
