@@ -4,28 +4,37 @@ Markers are reserved IDs that are spliced between the segments, so no text can f
 the edge of the mask.
 """
 
-import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import cached_property, partial
-from itertools import batched, groupby
+from hashlib import sha256
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.arrays import as_lists, offsets_of, ranges
 from loanloom.llm.staging import map_batches
 from loanloom.llm.tokenizing import broadcast_tokenizer, load_encoder
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import hot_values, running_totals
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, TURN_END = range(4)
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-    " formatted_chars long, n_tokens long"
+_FORMATTED = "conv_id long, part long, whole boolean, input_ids array<int>, loss_mask array<boolean>, text string"
+_COUNTS = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], pa.int64())
+# A part's turns and its text under the mask: as digests if it is a whole conversation, and else as UTF-8.
+_DECODED = pa.schema(
+    {"conv_id": pa.int64(), "part": pa.int64(), "whole": pa.bool_(), "turns": pa.binary(), "loss": pa.binary()}
+    | _COUNTS
+)
+_DIGESTS = pa.schema(
+    (name, pa.string() if name.endswith("_sha256") else pa.int64())
+    for name in ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens")
 )
 
 
@@ -71,33 +80,18 @@ def format_chats(
     """From ``conv_id``, ``turn``, ``role`` and ``text`` to ``input_ids``, ``loss_mask`` and formatted ``text``.
 
     The mask covers the texts of ``trained_role``, and with ``train_on_turn_end`` the marker that ends them.
-    A conversation is one row, with ``part`` 0, unless it exceeds ``part_bytes``. Then it continues between turns in
-    rows with higher parts, so that no task holds it whole.
+    A conversation below ``part_bytes`` is one row, with ``part`` 0 and marked ``whole``. A longer one continues between
+    turns in rows with higher parts, so that no task holds all of it.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. Repeated rows are all kept. A null role or
     text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    order = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        F.col("turn"),
-        F.left(role, F.lit(64)).alias("role"),
-        F.left(text, F.lit(64)).alias("opening"),
-        F.xxhash64(role, text).alias("rest"),
-    )
     turns = conversations.select(
-        F.col("conv_id").cast("long"), order.alias("order"), role.alias("role"), text.alias("text")
-    )
-    size = (F.octet_length("role") + F.octet_length("text") + 32).cast("long")
-    parts = (
-        HotKeys.find(turns, "conv_id")
-        .running_totals(turns, ["order"], so_far=size)
-        .groupBy("conv_id", F.floor((F.col("so_far") - size) / part_bytes).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("so_far", "role", "text"))).alias("turns"))
+        F.col("conv_id").cast("long"), "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     )
     tokenizer = broadcast_tokenizer(conversations.sparkSession, tokenizer_path)
-    schema = "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>, text string"
-    return map_batches(parts, partial(_assemble_batches, tokenizer, template, trained_role, train_on_turn_end), schema)
+    assemble = partial(_assemble_batches, tokenizer, template, trained_role, train_on_turn_end)
+    return map_batches(_parts(turns, part_bytes), assemble, _FORMATTED)
 
 
 def read_back(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -105,12 +99,42 @@ def read_back(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line feed, text, line feed of each turn; the length and
     digest of the text under the mask as ``loss_chars`` and ``loss_sha256``; ``formatted_chars`` and ``n_tokens``.
-    A digest is sequential, so a conversation's parts stream through one task, one part at a time.
+    A ``whole`` row is digested where it lies. A digest is sequential, so the parts of a longer conversation stream
+    through one task, one part at a time.
     """
-    parts = formatted.select("conv_id", "part", "input_ids", "loss_mask", F.length("text").alias("chars"))
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    tokenizer = broadcast_tokenizer(formatted.sparkSession, tokenizer_path)
-    return map_batches(ordered, partial(_digest_batches, tokenizer), _DIGESTS)
+    parts = formatted.selectExpr("conv_id", "part", "whole", "input_ids", "loss_mask", "length(text) formatted_chars")
+    decode = partial(_decode_batches, broadcast_tokenizer(formatted.sparkSession, tokenizer_path))
+    decoded = map_batches(parts, decode, from_arrow_schema(_DECODED))
+    ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(ordered, _digest_batches, from_arrow_schema(_DIGESTS))
+
+
+def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The ordered ``turns`` of each part. Turns are shuffled once, unless their conversation is too long for a task."""
+    order = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
+        F.col("turn"),
+        F.left("role", F.lit(64)).alias("role"),
+        F.left("text", F.lit(64)).alias("opening"),
+        F.xxhash64("role", "text").alias("rest"),
+    )
+    size = (F.octet_length("role") + F.octet_length("text") + 32).cast("long")
+
+    def gathered(summed: DataFrame) -> DataFrame:
+        return summed.groupBy("conv_id", F.floor((F.col("so_far") - size) / part_bytes).alias("part")).agg(
+            (F.max("so_far") < part_bytes).alias("whole"),
+            F.sort_array(F.collect_list(F.struct("so_far", "role", "text"))).alias("turns"),
+        )
+
+    # The hash stands for the ID so that the conversation without one can be listed too.
+    hot = hot_values(turns, F.xxhash64("conv_id"))
+    is_hot = F.xxhash64("conv_id").isin(hot)
+    so_far = Window.partitionBy("conv_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    parts = gathered(turns.where(~is_hot).repartition("conv_id").withColumn("so_far", F.sum(size).over(so_far)))
+    if not hot:
+        return parts
+    sliced = running_totals(turns.where(is_hot).withColumn("order", order), ["conv_id"], ["order"], so_far=size)
+    return parts.union(gathered(sliced))
 
 
 def _assemble_batches(
@@ -154,6 +178,7 @@ def _assemble_batches(
             {
                 "conv_id": batch["conv_id"],
                 "part": batch["part"],
+                "whole": batch["whole"],
                 "input_ids": as_lists(ids, bounds[first_turns]),
                 "loss_mask": as_lists(np.cumsum(switches[:-1], dtype=np.int8) > 0, bounds[first_turns]),
                 "text": ["".join(rendered[first:stop]) for first, stop in zip(first_turns, first_turns[1:])],
@@ -161,30 +186,42 @@ def _assemble_batches(
         )
 
 
-def _digest_batches(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = load_encoder(tokenizer.value, specials_as_text=True)
     reserved = encoder.vocabulary_size
 
     def decode(ids: np.ndarray) -> str:
         return Template.unescape(encoder.decode(ids))
 
-    def digest(conv_id: int | None, parts: Iterable[tuple]) -> dict:
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], 0)
-        for _, _, input_ids, loss_mask, chars in parts:
-            ids = input_ids.values.to_numpy()
-            markers = (np.flatnonzero(ids == reserved + marker) for marker in (ROLE_OPEN, ROLE_CLOSE, TURN_END))
-            for opened, closed, ended in zip(*markers, strict=True):
-                of_turns.update(f"{decode(ids[opened + 1 : closed])}\n{decode(ids[closed + 1 : ended])}\n".encode())
-                totals["n_turns"] += 1
-            learned = decode(ids[loss_mask.values.to_numpy(zero_copy_only=False) & (ids < reserved)])
-            of_loss.update(learned.encode())
-            totals["loss_chars"] += len(learned)
-            totals["formatted_chars"] += chars.as_py()
-            totals["n_tokens"] += len(ids)
-        return {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **totals}
-
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for digests in batched((digest(*group) for group in groupby(rows, lambda row: row[0].as_py())), 1000):
-        batch = pa.RecordBatch.from_pylist(list(digests)).select([column.split()[0] for column in _DIGESTS.split(",")])
-        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
+    def decoded(ids: np.ndarray, mask: np.ndarray, whole: bool) -> dict:
+        markers = (np.flatnonzero(ids == reserved + marker) for marker in (ROLE_OPEN, ROLE_CLOSE, TURN_END))
+        turns = [
+            f"{decode(ids[opened + 1 : closed])}\n{decode(ids[closed + 1 : ended])}\n"
+            for opened, closed, ended in zip(*markers, strict=True)
+        ]
+        learned = decode(ids[mask & (ids < reserved)])
+        contents = {"turns": "".join(turns).encode(), "loss": learned.encode()}
+        if whole:
+            contents = {name: sha256(content).digest() for name, content in contents.items()}
+        return {**contents, "n_turns": len(turns), "loss_chars": len(learned), "n_tokens": len(ids)}
+
+    for batch in batches:
+        rows = batch.select(["conv_id", "part", "whole", "formatted_chars"]).to_pylist()
+        for row, ids, mask in zip(rows, batch["input_ids"], batch["loss_mask"]):
+            row |= decoded(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False), row["whole"])
+        yield pa.RecordBatch.from_pylist(rows, _DECODED)
+
+
+def _digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+        row, running = {"conv_id": conv_id, **dict.fromkeys(_COUNTS, 0)}, {"turns": sha256(), "loss": sha256()}
+        for part in parts:
+            row |= {name: row[name] + part[name] for name in _COUNTS}
+            for name, so_far in running.items():
+                so_far.update(part[name])
+                row[f"{name}_sha256"] = part[name].hex() if part["whole"] else so_far.hexdigest()
+        return row
+
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for digests in batched((digest(*group) for group in groupby(rows, itemgetter("conv_id"))), 1000):
+        yield pa.RecordBatch.from_pylist(list(digests), _DIGESTS)

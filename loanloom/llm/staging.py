@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.operators.skew import HotKeys, sift
 from loanloom.runtime import materialize, ship_library
@@ -80,7 +81,7 @@ def uniform(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 
-def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(function, schema)

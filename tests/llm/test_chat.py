@@ -4,6 +4,7 @@ from dataclasses import astuple
 from hashlib import sha256
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,7 +36,9 @@ def test_markers_are_reserved_ids_and_the_mask_covers_the_answer(spark):
     assert chat.loss_mask == [False] * len(prompt) + [True] * (len(answer) + 1)
 
 
-def test_odd_and_huge_conversations_survive_the_round_trip(spark, nothing_is_small):
+@pytest.mark.parametrize("hot_from", [3, 100, 1000], ids=["all_hot", "one_hot", "none_hot"])
+def test_odd_and_huge_conversations_survive_the_round_trip(spark, nothing_is_small, monkeypatch, hot_from):
+    monkeypatch.setattr("loanloom.operators.skew.HOT_SIGHTINGS", hot_from)
     chance, roles = Random(1), ["user", "assistant", "assistant", "system", None, "[INST]\\"]
     texts = [*ODD_TEXTS, "".join(MARKERS), "\\", " ".join(words(chance, 20_000))]
     rows = [(conv, turn, chance.choice(roles), text) for conv in (1, 2, None) for turn, text in enumerate(texts)]
@@ -61,5 +64,13 @@ def test_odd_and_huge_conversations_survive_the_round_trip(spark, nothing_is_sma
         )
 
 
+def test_conversations_that_end_around_the_edge_of_a_part_read_back_alike(spark):
+    rows = [(size, turn, "assistant", "a" * size) for size in range(1, 80) for turn in range(2)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    cut = format_chats(turns, part_bytes=100)
+    assert {row.conv_id for row in cut.where("whole").collect()} == set(range(1, 9))
+    assert sorted(read_back(cut).collect()) == sorted(read_back(format_chats(turns)).collect())
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(format_chats(spark.createDataFrame([], SCHEMA))).collect() == []
