@@ -4,9 +4,11 @@ A document belongs to each domain by its posterior, and wholly to its source. Wi
 tokens times these memberships, the rates ``r`` minimise ``|A r - targets|`` within ``0 <= r <= max_rate``.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +19,24 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import lists_as_matrix, matrix_as_lists, text_slices
 from loanloom.llm.domains import DomainClassifier
-from loanloom.llm.staging import lookup, map_batches, measured, spread, uniform
+from loanloom.llm.staging import BYTES_PER_TASK, Measured, lookup, map_batches, measured, spread, uniform
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
+from loanloom.runtime import written
+
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
 class Recipe:
     """The wanted shares of the mixture's tokens; domains and sources that are not named are left free.
 
+    ``source_shares`` may be a table of ``source`` and ``share``, of any length.
     The mixture is to have ``size`` times the tokens of the corpus, and no document more than ``max_rate`` times.
     Fitting ends when the shares are within ``tolerance`` or cease to move, or after ``max_steps`` passes.
     """
 
     domain_shares: Mapping[str, float]
-    source_shares: Mapping[str, float] = field(default_factory=dict)
+    source_shares: Mapping[str, float] | DataFrame = field(default_factory=dict)
     size: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 1e-4
@@ -39,22 +45,26 @@ class Recipe:
 
     def __post_init__(self) -> None:
         for shares in (self.domain_shares, self.source_shares):
-            if min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
-                raise ValueError("Shares may not be negative or add up to more than 1.")
+            if not isinstance(shares, DataFrame):
+                _check_shares(min(shares.values(), default=0), sum(shares.values()))
         if not 0 < self.size <= self.max_rate:
             raise ValueError("The size must be positive and within max_rate.")
 
 
-def tempered_source_shares(documents: DataFrame, exponent: float = 0.5, max_sources: int = 200) -> dict[str, float]:
-    """Targets that share out what the largest sources hold by a power of their sizes, which damps a dominant one."""
+def _check_shares(least: float, total: float) -> None:
+    if least < 0 or total > 1 + 1e-9:
+        raise ValueError("Shares may not be negative or add up to more than 1.")
+
+
+def tempered_source_shares(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A ``share`` for every ``source`` with text. What they hold together is dealt out by a power of their sizes,
+    which damps a dominant one.
+    """
     sizes = measured(documents.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size"))).frame
-    named = sizes.where(F.col("source").isNotNull() & (F.col("size") > 0))
-    largest = dict(named.orderBy(F.desc("size"), "source").limit(max_sources).collect())
-    if not largest:
-        return {}
-    their_share = sum(largest.values()) / sizes.agg(F.sum("size")).first()[0]
-    scale = their_share / sum(size**exponent for size in largest.values())
-    return {source: scale * size**exponent for source, size in largest.items()}
+    is_named, power = F.col("source").isNotNull() & (F.col("size") > 0), F.pow("size", exponent)
+    their_share = F.try_divide(F.sum(F.when(is_named, F.col("size"))), F.sum("size"))
+    scale = sizes.agg(their_share / F.sum(F.when(is_named, power))).first()[0] or 0.0
+    return sizes.where(is_named).select("source", (scale * power).alias("share"))
 
 
 def mixing_rates(
@@ -90,8 +100,8 @@ def _rated(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe, t
     schema = "doc_id long, source string, draw long, n_tokens long, posteriors array<double>"
     described = measured(map_batches(spread(rows), describe, schema), 8 * F.size("posteriors")).frame
 
-    descent = _fit(described, _Descent(recipe, classifier.domains))
-    rated = map_batches(described, descent.rate_batches, f"{schema}, rate double")
+    descent, sources = _fit(described, recipe, classifier.domains)
+    rated = map_batches(_with_sources(described, sources), descent.rate_batches, f"{schema}, rate double")
     names = F.lit(list(classifier.domains)).cast("array<string>")
     likeliest = F.get(names, (F.array_position("posteriors", F.array_max("posteriors")) - 1).cast("int"))
     copies = F.floor(F.col("rate") + uniform(F.col("draw"))).cast("int")
@@ -115,73 +125,164 @@ class _Descent:
     """The projected-gradient steps taken so far.
 
     A step is one number per target, from which a task derives each document's gradient. So tasks replay the steps,
-    and no pass writes or shuffles rates. Dividing a document's gradient by the ``supply`` of its own domains and
-    source makes a step of length 1 safe.
+    and no pass writes or shuffles rates. The domains' numbers are held here; a source's are joined to its documents.
+    Dividing a document's gradient by the ``supply`` of its own domains and source makes a step of length 1 safe.
+
+    Such steps barely move a source that is far smaller than the domains. So the first ``relative_steps`` weigh each
+    miss by one over its supply, which moves all targets at one pace.
     """
 
     recipe: Recipe
     domains: tuple[str, ...]
     supply: np.ndarray | None = None
     steps: tuple[np.ndarray, ...] = ()
+    relative_steps: int = 0
 
     @property
     def targets(self) -> np.ndarray:
-        shares = [self.recipe.domain_shares[name] for name in self.domains if name in self.recipe.domain_shares]
-        return np.array([*shares, *self.recipe.source_shares.values()])
+        return np.array([self.recipe.domain_shares[name] for name in self.domains if name in self.recipe.domain_shares])
 
     def _memberships(self, batch: pa.RecordBatch) -> np.ndarray:
-        sources = pa.array(list(self.recipe.source_shares), batch["source"].type)
-        source = pc.index_in(batch["source"], sources).fill_null(-1).to_numpy()
         targeted = [place for place, name in enumerate(self.domains) if name in self.recipe.domain_shares]
-        return np.hstack(
-            [lists_as_matrix(batch["posteriors"])[:, targeted], source[:, None] == np.arange(len(sources))]
-        )
-
-    def _replay(self, memberships: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates before and after the last step."""
-        before = rates = np.full(len(memberships), float(self.recipe.size))
-        for step in self.steps:
-            gradient = memberships @ step / np.maximum(memberships @ self.supply, 1e-12)
-            before, rates = rates, np.clip(rates - gradient, 0, self.recipe.max_rate)
-        return before, rates
+        return lists_as_matrix(batch["posteriors"])[:, targeted]
+
+    def _replay(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The rates, and the weighted squares of their last moves."""
+        memberships, has_target = self._memberships(batch), np.asarray(batch["steps"].is_valid())
+        rates = np.full(len(batch), float(self.recipe.size))
+        if not self.steps:
+            return rates, np.zeros(len(batch))
+        source_steps = np.asarray(pc.list_flatten(batch["steps"])).reshape(-1, len(self.steps))
+        relative = memberships.sum(axis=1) + has_target
+        plain = memberships @ self.supply + batch["supply"].fill_null(0).to_numpy()
+        for number, step in enumerate(self.steps):
+            gradient, scale = memberships @ step, relative if number < self.relative_steps else plain
+            gradient[has_target] += source_steps[:, number]
+            before, rates = rates, np.clip(rates - gradient / np.maximum(scale, _TINY), 0, self.recipe.max_rate)
+        return rates, scale * (rates - before) ** 2
 
     def rate_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("rate", pa.array(self._replay(self._memberships(batch))[1]))
+            yield batch.drop_columns(["supply", "steps"]).append_column("rate", pa.array(self._replay(batch)[0]))
 
     def sum_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Partial sums: the tokens, the squared length of the last move, and the expected tokens of each target."""
+        """Partial sums: by ``place``, the squared length of the last move and the expected tokens of each targeted
+        domain; by ``source``, those of each targeted source.
+        """
         for batch in batches:
-            memberships, tokens = self._memberships(batch), batch["n_tokens"].to_numpy()
-            before, rates = self._replay(memberships)
-            move = tokens @ (memberships @ self.supply * (rates - before) ** 2) if self.steps else 0.0
-            sums = np.array([tokens.sum(), move, *(tokens * rates) @ memberships])
-            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-
-def _fit(described: DataFrame, descent: _Descent) -> _Descent:
-    """Projected gradient with Barzilai-Borwein step lengths. A long step that does harm is taken back."""
-
-    def evaluate(trial: _Descent) -> tuple[float, np.ndarray]:
-        sums = map_batches(described, trial.sum_batches, "place long, value double").groupBy("place").sum("value")
-        tokens, move, *totals = (value for _, value in sorted(sums.coalesce(1).collect()))
-        return move / tokens, np.array(totals) / tokens - recipe.size * descent.targets
-
-    recipe = descent.recipe
-    if not len(descent.targets) or described.isEmpty():
-        return descent
-    _, residual = evaluate(descent)
-    descent, length = replace(descent, supply=residual / recipe.size + descent.targets), 1.0
-    for _ in range(recipe.max_steps):
-        if np.abs(residual).max() <= recipe.tolerance * recipe.size:
+            tokens, (rates, moves) = batch["n_tokens"].to_numpy(), self._replay(batch)
+            sums = np.array([tokens @ moves, *(tokens * rates) @ self._memberships(batch)])
+            nameless = pa.nulls(len(sums), batch["source"].type)
+            yield pa.record_batch({"source": nameless, "place": np.arange(len(sums)), "value": sums})
+            if (has_target := np.asarray(batch["steps"].is_valid())).any():
+                coded = batch["source"].filter(has_target).dictionary_encode()
+                sums = np.bincount(coded.indices.to_numpy(), (tokens * rates)[has_target])
+                placeless = pa.nulls(len(sums), pa.int64())
+                yield pa.record_batch({"source": coded.dictionary, "place": placeless, "value": sums})
+
+
+class _Pass(NamedTuple):
+    """How far some steps have come. ``sources`` has each one's ``target``, ``supply``, ``steps`` and ``residual``."""
+
+    descent: _Descent
+    sources: Measured
+    domain_residual: np.ndarray
+    miss: float = math.inf
+    change: float = math.inf
+    harm: float = 0.0
+    next_length: float = 1.0
+
+
+def _stored(sources: DataFrame) -> Measured:
+    return measured(sources, F.octet_length("source") + 8 * F.array_size("steps"), written)
+
+
+def _source_targets(described: DataFrame, recipe: Recipe) -> Measured:
+    shares = recipe.source_shares
+    if not isinstance(shares, DataFrame):
+        columns = {"source": pa.array(list(shares), pa.string()), "share": np.array(list(shares.values()), float)}
+        shares = described.sparkSession.createDataFrame(pa.table(columns))
+    named = shares.where(F.col("source").isNotNull()).groupBy(F.col("source").cast("string").alias("source"))
+    start = {"supply": F.lit(None).cast("double"), "steps": F.array().cast("array<double>"), "residual": F.lit(0.0)}
+    sources = _stored(named.agg(F.sum("share").cast("double").alias("target")).withColumns(start))
+    if sources.rows:
+        _check_shares(*sources.frame.agg(F.min("target"), F.sum("target")).first())
+    return sources
+
+
+def _with_sources(described: DataFrame, sources: Measured) -> DataFrame:
+    joined = lookup(described, sources, "source", "left", spread_by=["draw"])
+    return joined.select(*described.columns, "supply", "steps")
+
+
+def _advance(described: DataFrame, tokens: int, last: _Pass, length: float, relative: bool) -> _Pass:
+    """Take one more step, and see where it leads. The first pass takes none, and finds the supplies."""
+    descent, sources, size = last.descent, last.sources.frame, last.descent.recipe.size
+    weights = 1 / np.maximum(descent.supply, _TINY) if relative else 1.0
+    weight = 1 / F.greatest("supply", F.lit(_TINY)) if relative else F.lit(1.0)
+    if descent.supply is not None:
+        steps = (*descent.steps, length * weights * last.domain_residual)
+        descent = replace(descent, steps=steps, relative_steps=descent.relative_steps + relative)
+        sources = sources.withColumn("steps", F.array_append("steps", weight * F.col("residual") * length))
+
+    joined = _with_sources(described, replace(last.sources, frame=sources))
+    sums = map_batches(joined, descent.sum_batches, "source string, place long, value double")
+    merged = sums.unionByName(sources, allowMissingColumns=True).groupBy("source", "place").agg(
+        (F.coalesce(F.sum("value"), F.lit(0.0)) / tokens).alias("value"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("target", "supply", "steps", "residual")),
+    )
+    reached = F.col("value") - size * F.col("target")
+    supply = F.coalesce("supply", F.col("value") / size)
+    merged = merged.withColumns({"supply": supply, "change": reached - F.col("residual"), "residual": reached})
+    stored = _stored(merged.coalesce(1 + last.sources.size // BYTES_PER_TASK))
+
+    # The sources' misses are added up, since in a long tail each alone is below any tolerance.
+    totals = stored.frame.groupBy("place").agg(
+        F.sum("value").alias("value"),
+        F.sum(F.abs("residual")).alias("miss"),
+        F.sum(F.abs("change")).alias("change"),
+        F.sum(weight * F.expr("change * (2 * residual - change)")).alias("harm"),
+        F.sum(weight * F.expr("change * change")).alias("bend"),
+    )
+    by_place = {row.place: row for row in totals.coalesce(1).collect()}
+    miss, changed, harm, bend = by_place.pop(None, [0.0] * 6)[2:]
+    move, *shares = (by_place[place].value for place in sorted(by_place))
+    residual = np.array(shares) - size * descent.targets
+    change = residual - last.domain_residual
+    bend += weights * change @ change
+    return _Pass(
+        replace(descent, supply=np.array(shares) / size) if descent.supply is None else descent,
+        replace(stored, frame=stored.frame.where(F.col("place").isNull()).select(*sources.columns)),
+        residual,
+        miss=np.abs(residual).max(initial=miss),
+        change=np.abs(change).max(initial=changed),
+        harm=harm + weights * change @ (2 * residual - change),
+        next_length=max(1.0, float(move / bend)) if bend else 1.0,
+    )
+
+
+def _fit(described: DataFrame, recipe: Recipe, domains: tuple[str, ...]) -> tuple[_Descent, Measured]:
+    """Projected gradient with Barzilai-Borwein step lengths. A long step that does harm is taken back.
+
+    Relative steps take up to half of the passes. If they leave targets unmet, plain least squares goes on from there.
+    """
+    # The descent is sent to tasks, so it may hold no table.
+    descent, sources = _Descent(replace(recipe, source_shares={}), domains), _source_targets(described, recipe)
+    tokens, tolerance = described.agg(F.sum("n_tokens")).first()[0], recipe.tolerance * recipe.size
+    if not tokens or not len(descent.targets) + sources.rows:
+        return descent, sources
+    best = _advance(described, tokens, _Pass(descent, sources, 0 * descent.targets), 0.0, False)
+    length, relative = 1.0, sources.rows > 0
+    for number in range(recipe.max_steps):
+        if best.miss <= tolerance:
             break
-        trial = replace(descent, steps=(*descent.steps, length * residual))
-        move, reached = evaluate(trial)
-        if length > 1 and reached @ reached > residual @ residual:
+        trial = _advance(described, tokens, best, length, relative)
+        if length > 1 and trial.harm > 0:
             length = 1.0
             continue
-        descent, residual, change = trial, reached, reached - residual
-        if np.abs(change).max() <= recipe.tolerance * recipe.size / 100:
+        best, length = trial, trial.next_length
+        if relative and (best.change <= tolerance / 10 or 2 * (number + 1) >= recipe.max_steps):
+            length, relative = 1.0, False
+        elif best.change <= tolerance / 100:
             break
-        length = max(1.0, move / (change @ change))
-    return descent
+    return best.descent, best.sources

@@ -70,14 +70,33 @@ def test_rows_are_repeated_by_their_copies_with_all_columns(spark, classifier, n
 def test_no_documents_and_no_labels_are_no_obstacle(spark):
     nothing = documents(spark, [], domain=[], source=[])
     untrained, recipe = train_domains(nothing), Recipe({"prose": 1.0}, {"s": 1.0})
-    assert mixing_rates(nothing, untrained, recipe).collect() == [] and tempered_source_shares(nothing) == {}
+    assert mixing_rates(nothing, untrained, recipe).collect() == [] == tempered_source_shares(nothing).collect()
     [row] = mixing_rates(documents(spark, [None], source=["s"]), untrained, recipe).collect()
     assert (row.n_tokens, row.domain, row.rate, row.copies) == (1, None, 1.0, 1)
 
 
 def test_tempering_damps_the_dominant_source(spark):
     rows = documents(spark, ["x" * 81, "x" * 9, "x" * 10], source=["hot", "rare", None])
-    assert tempered_source_shares(rows) == pytest.approx({"hot": 0.9 * 9 / 12, "rare": 0.9 * 3 / 12})
+    assert dict(tempered_source_shares(rows).collect()) == pytest.approx({"hot": 0.9 * 9 / 12, "rare": 0.9 * 3 / 12})
+
+
+def test_every_source_of_a_long_tail_reaches_its_tempered_share(spark, classifier):
+    chance, sources = Random(4), ["hot"] * 600 + [f"tail {number}" for number in range(1500)]
+    texts = [blend(chance, 30, 0) for _ in sources]
+    rows = documents(spark, texts, source=sources)
+    recipe = Recipe({"prose": 1.0}, tempered_source_shares(rows))
+    rated, sizes, reached = mixing_rates(rows, classifier, recipe).collect(), Counter(), Counter()
+    for row in rated:
+        sizes[row.source] += len(texts[row.doc_id])
+        reached[row.source] += row.n_tokens * row.rate
+    scale = sum(row.n_tokens for row in rated) / sum(size**0.5 for size in sizes.values())
+    assert dict(reached) == pytest.approx({source: scale * size**0.5 for source, size in sizes.items()}, rel=0.01)
+
+
+def test_source_targets_are_met_without_a_broadcast(spark, classifier, nothing_is_small):
+    rows = documents(spark, ["a"] * 10, source=["hot"] * 6 + ["rare"] + [None] * 3)
+    rated = sorted(mixing_rates(rows, classifier, Recipe({}, {"hot": 0.3, "rare": 0.2, "absent": 0.1})).collect())
+    assert [row.rate for row in rated] == pytest.approx([0.5] * 6 + [2] + [1] * 3)
 
 
 def test_shares_above_one_are_refused():
