@@ -111,13 +111,7 @@ def read_back(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
 def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """The ordered ``turns`` of each part. Turns are shuffled once, unless their conversation is too long for a task."""
-    order = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        F.col("turn"),
-        F.left("role", F.lit(64)).alias("role"),
-        F.left("text", F.lit(64)).alias("opening"),
-        F.xxhash64("role", "text").alias("rest"),
-    )
+    turns, order = turns.withColumn("unnumbered", F.col("turn").isNull()), ["unnumbered", "turn", "role", "text"]
     size = (F.octet_length("role") + F.octet_length("text") + 32).cast("long")
 
     def gathered(summed: DataFrame) -> DataFrame:
@@ -129,11 +123,11 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     # The hash stands for the ID so that the conversation without one can be listed too.
     hot = hot_values(turns, F.xxhash64("conv_id"))
     is_hot = F.xxhash64("conv_id").isin(hot)
-    so_far = Window.partitionBy("conv_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     parts = gathered(turns.where(~is_hot).repartition("conv_id").withColumn("so_far", F.sum(size).over(so_far)))
     if not hot:
         return parts
-    sliced = running_totals(turns.where(is_hot).withColumn("order", order), ["conv_id"], ["order"], so_far=size)
+    sliced = running_totals(turns.where(is_hot), ["conv_id"], order, so_far=size)
     return parts.union(gathered(sliced))
 
 

@@ -64,6 +64,15 @@ def test_odd_and_huge_conversations_survive_the_round_trip(spark, nothing_is_sma
         )
 
 
+@pytest.mark.parametrize("hot_from", [3, 1000], ids=["hot", "not_hot"])
+def test_equal_turns_are_ordered_by_their_whole_role_and_text(spark, nothing_is_small, monkeypatch, hot_from):
+    monkeypatch.setattr("loanloom.operators.skew.HOT_SIGHTINGS", hot_from)
+    turns = [("r" * 70 + role, f"{'x' * 500}{number:02}") for role in "ab" for number in range(30)]
+    rows = [(1, 0, *turn) for turn in Random(2).sample(turns, len(turns))]
+    [chat] = format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert chat.text.removeprefix("<s>").split("</s>")[:-1] == [f"[INST]{role}[/INST]{text}" for role, text in turns]
+
+
 def test_conversations_that_end_around_the_edge_of_a_part_read_back_alike(spark):
     rows = [(size, turn, "assistant", "a" * size) for size in range(1, 80) for turn in range(2)]
     turns = spark.createDataFrame(rows, SCHEMA)
