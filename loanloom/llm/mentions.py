@@ -29,6 +29,10 @@ DECOYS = {
 }
 # Layouts of personal numbers: 9 is a digit and A a capital.
 NUMBER_LAYOUTS = ("999-99-9999", "999-999-9999", "999 999 9999", "9999999999", "A99999999", "AA99999999999999999999")
+# The share of names, secrets and repeats of names that have neither a capital nor a digit.
+UNMARKED_SHARE = 0.2
+# Letters without case: Hebrew, Arabic and Hangul.
+CASELESS = ("אבגדהוזחטיכלמנסעפצקרשת", "ابتثجحخدذرزسشصضطعفقكلمنهوي", "김이박최정민서준지현우영수")
 
 _LOOKS_SECRET = re.compile(r"(?=[a-zA-Z]*+[0-9])[a-zA-Z0-9]{20}")
 
@@ -47,6 +51,8 @@ def plant_mentions(words: list[str], chance: Random) -> tuple[str, list[Span]]:
         value, label = _invent(kind, chance), kind if phrases is CUES else None
         parts = [value, *value.split()] if kind == "name" else [value]
         bare = [("{}", chance.choice(parts)) for _ in range(chance.choice([0, 0, 1, 1, 2, 3]))]
+        if kind == "name":
+            bare = [(phrase, part.lower() if chance.random() < UNMARKED_SHARE else part) for phrase, part in bare]
         for phrase, mention in [(chance.choice(phrases[kind]), value), *bare]:
             pieces.insert(chance.randint(0, len(pieces)), (phrase, mention, label))
 
@@ -60,6 +66,10 @@ def plant_mentions(words: list[str], chance: Random) -> tuple[str, list[Span]]:
 
 
 def _invent(kind: str, chance: Random) -> str:
+    if kind != "number" and chance.random() < UNMARKED_SHARE:
+        alphabet = chance.choice(CASELESS) if kind == "name" and chance.random() < 0.3 else string.ascii_lowercase
+        sizes = [(3, 10)] * chance.randint(1, 2) if kind == "name" else [(6, 16)]
+        return " ".join("".join(chance.choices(alphabet, k=chance.randint(*size))) for size in sizes)
     if kind == "name":
         sizes = [chance.randint(3, 10) for _ in range(chance.randint(1, 2))]
         return " ".join("".join(chance.choices(string.ascii_lowercase, k=size)).capitalize() for size in sizes)

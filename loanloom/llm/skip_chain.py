@@ -1,7 +1,7 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) over the words of many texts at a time.
 
-Words with a capital or a digit carry a label; the others are context. Chain edges join labelled neighbours, and
-skip edges join each word to the next one in its text that begins alike, however far away.
+Every word carries a label, whatever its case or script. Chain edges join neighbours, and skip edges join each word to
+the next one in its text that begins alike, however far away.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,7 @@ class Span(NamedTuple):
 
 
 class Graph(NamedTuple):
-    """The labelled words of some texts, in code points, with their feature hashes and both kinds of edge."""
+    """The words of some texts, in code points, with their feature hashes and both kinds of edge."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -52,18 +52,18 @@ def build_graph(texts: pa.Array) -> Graph:
     classes = np.frombuffer(bytearray(data).translate(_ASCII_CLASSES), np.uint8)
     leads = np.flatnonzero(data >> 5 == 0b110)
     classes[leads] = _CLASSES[(data[leads].astype(int) & 0x1F) << 6 | data[leads + 1] & 0x3F]
-    contents, row_of = np.bitwise_or.reduceat(classes, starts), owners(offsets)
-    nodes = np.flatnonzero(contents & (_UPPER | _DIGIT))
-    rows, lowered = row_of[nodes], np.frombuffer(data.tobytes().lower(), np.uint8)
+    contents, rows = np.bitwise_or.reduceat(classes, starts), owners(offsets)
+    nodes, lowered = np.arange(len(starts)), np.frombuffer(data.tobytes().lower(), np.uint8)
+    hashes, shapes = hash_spans(lowered, starts, ends), (1 + contents + 8 * classes[starts]).astype(np.uint64)
 
     def neighbour(shift: int) -> tuple[np.ndarray, ...]:
         """Start, end, hash and shape. Beyond the edge of its text, a neighbour is an empty word at that edge."""
         word = np.clip(nodes + shift, offsets[rows], offsets[rows + 1] - 1)
         exists, edge = word == nodes + shift, text_starts[rows + (shift > 0)]
         start, end = np.where(exists, starts[word], edge), np.where(exists, ends[word], edge)
-        shape = exists * (1 + contents[word] + 8 * classes[starts[word]])
-        return start, end, hash_spans(lowered, start, end), shape.astype(np.uint64)
+        return start, end, exists * hashes[word], exists * shapes[word]
 
+    _, _, third_last, _ = neighbour(-3)
     _, _, second_last, _ = neighbour(-2)
     _, last_end, last, last_shape = neighbour(-1)
     start, end, word, shape = neighbour(0)
@@ -78,7 +78,10 @@ def build_graph(texts: pa.Array) -> Graph:
         (shape, size),
         (last, before),
         (shape, last),
+        (second_last, last),
         (shape, second_last, last),
+        (shape, second_last, last_shape),
+        (shape, third_last, second_last, last_shape),
         (shape, before, last_shape),
         (shape, size, before, after),
         (shape, size, after, next_shape, next_size),
@@ -88,12 +91,12 @@ def build_graph(texts: pa.Array) -> Graph:
         for n, parts in enumerate(templates, 1)
     ]
 
-    adjacent = np.flatnonzero((np.diff(nodes) == 1) & (start[1:] - end[:-1] == 1) & (data[end[:-1]] != ord("\n")))
+    adjacent = np.flatnonzero((start[1:] - end[:-1] == 1) & (data[end[:-1]] != ord("\n")))
     likeness = hash_spans(lowered, start, np.minimum(end, start + ALIKE_BYTES))
     order = np.flatnonzero(end - start >= 3)
     order = order[np.argsort(likeness[order], kind="stable")]
     # A skip edge between neighbours would close a loop of two edges, in which a belief only echoes itself.
-    alike = np.flatnonzero((np.diff(likeness[order]) == 0) & (np.diff(rows[order]) == 0) & (np.diff(nodes[order]) > 1))
+    alike = np.flatnonzero((np.diff(likeness[order]) == 0) & (np.diff(rows[order]) == 0) & (np.diff(order) > 1))
 
     continuations = np.flatnonzero(data >> 6 == 0b10)
     origin, start, end = (place - np.searchsorted(continuations, place) for place in (text_starts[rows], start, end))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import queries
 from loanloom.llm.mentions import plant_mentions
 from loanloom.llm.personal_data import find_personal_data, pattern_spans, practice_texts, redact, train_tagger
-from loanloom.llm.skip_chain import Tagger, propagate
+from loanloom.llm.skip_chain import Span, Tagger, propagate
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
 FRAGMENTS = [
@@ -83,6 +83,29 @@ def test_a_distant_bare_mention_is_found_only_through_its_skip_edge(tagger):
     assert tagged(tagger, f"to Ödile Quarn of {filler}and Quarn of the Velmor and") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("and my name is john of the", [("name", "john")]),
+        ("the password: swordfish and the", [("secret", "swordfish")]),
+        ("to Mrs. Quarn of the thing and quarn of the", [("name", "Quarn"), ("name", "quarn")]),
+        pytest.param(
+            "and my name is שרה of the",
+            [("name", "שרה")],
+            marks=pytest.mark.xfail(reason="A tagger trained on planted mentions alone misses this caseless name."),
+        ),
+    ],
+)
+def test_entities_without_a_capital_or_digit_are_found(tagger, text, expected):
+    assert tagged(tagger, text) == expected
+
+
+def test_annotations_teach_names_in_a_caseless_script():
+    names = ["דוד", "רחל", "משה", "לאה", "יעל", "רות"]
+    taught = Tagger.fit([f"שלום שמי {name} ואני כאן" for name in names], [[Span("name", 9, 12)]] * len(names))
+    assert tagged(taught, "שלום שמי שרה ואני כאן") == [("name", "שרה")]
+
+
 def test_entities_in_unseen_texts_are_found(tagger, unseen_texts):
     chance = Random(1)
     texts, planted = zip(*(plant_mentions(text.split(" "), chance) for text in unseen_texts))
