@@ -6,6 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from typing import TypeVar
 from weakref import WeakSet
@@ -53,6 +54,17 @@ def supply_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[st
     return lacking
 
 
+@contextmanager
+def settings_supplied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """:func:`supply_settings` for the actions of one block."""
+    supplied = supply_settings(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in supplied:
+            spark.conf.unset(key)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 

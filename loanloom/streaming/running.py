@@ -1,14 +1,13 @@
 """Start streams, at a chosen pace and with lasting checkpoints, and wait for them."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanloom.runtime import SHUFFLE_PARTITIONS, parallelism, supply_settings
+from loanloom.runtime import SHUFFLE_PARTITIONS, parallelism, settings_supplied
 from loanloom.sources import filesystem
 from loanloom.sources.folders import PARQUET_OPTIONS, Folder
 from loanloom.sources.schemas import Table
@@ -23,17 +22,6 @@ STATE_DEFAULTS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks while a query starts and takes its copy of them."""
-    supplied = supply_settings(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(spark))})
-    try:
-        yield
-    finally:
-        for key in supplied:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs. By default it works off what has arrived and then stops.
@@ -72,7 +60,9 @@ class Pace:
 
     def _start(self, writer: DataStreamWriter, output: Folder, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _state_defaults(output.spark):
+        defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(output.spark))}
+        # A query takes its own copy of the settings as it starts.
+        with _STARTING, settings_supplied(output.spark, defaults):
             return writer.trigger(**trigger).option("checkpointLocation", output.location(name, "checkpoint")).start()
 
 
