@@ -1,6 +1,6 @@
 """NumPy views of Arrow batches. A column of lists or texts is one flat array plus the offsets of its rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,8 +61,15 @@ def lists_as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``size`` bytes of ``text``, which bounds a task's working arrays."""
+    return weighed_slices(batches, lambda batch: pc.binary_length(batch["text"]), size)
+
+
+def weighed_slices(
+    batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], pa.Array], size: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose weights add up to about ``size``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 256)
+        ends = np.cumsum(weigh(batch).fill_null(0).to_numpy() + 256)
         firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, stop - first)
@@ -104,6 +111,13 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def strings(self) -> pa.Array:
+        """The words as an Arrow column."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).cast(pa.string())
+
 
 def find_words(texts: pa.Array, word_bytes: bytes) -> Words:
     """The longest runs of bytes of one class."""

@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.llm import byte_bpe
+from loanloom.llm.collocations import collocations
+from loanloom.llm.divergence import source_divergence
 from loanloom.llm.domains import DomainClassifier, train_domains
 from loanloom.llm.fuzzy_lines import dedup_lines
 from loanloom.llm.graph_search import build_index, nearest_neighbours
@@ -122,3 +125,24 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of the quantized embeddings, for every fiftieth ID."""
     vectors = read(spark, data_dir, "embeddings")
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the others of its language, and the fifty terms that it overuses most."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their IDs and of the bytes that these decode to."""
+    vocabulary = byte_bpe.load_vocabulary(spark)
+    return byte_bpe.decode(byte_bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return collocations(read(spark, data_dir, "documents"))

@@ -14,6 +14,8 @@ from loanloom.runtime import materialize, ship_library
 MAX_BROADCAST_BYTES = 8 << 20
 KEYS_PER_FILTER_WORD = 8
 BYTES_PER_TASK = 4 << 20
+# Where every step stores its result, its shuffle files need not wait for a garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)

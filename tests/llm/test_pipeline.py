@@ -12,7 +12,10 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.highest_inner_products])
+@pytest.mark.parametrize(
+    "query",
+    [queries.near_duplicates, queries.highest_inner_products, queries.source_divergences, queries.top_collocations],
+)
 def test_query_equals_its_sql(spark, corpus_dir, query):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
