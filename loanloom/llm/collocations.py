@@ -1,31 +1,29 @@
 """Phrases whose words belong together, mined level by level with relational operations (SETM).
 
-An occurrence relation has a row for each place at which a phrase of one length begins. Counting its groups gives the
-frequent phrases, a semi-join keeps their occurrences, and a merge join of these with their right-hand neighbours gives
-the next length. Kept occurrences are stored sorted and bucketed by blocks of pieces, so that join shuffles nothing.
+An occurrence relation has a row for each piece and position at which a phrase of one length begins. Counting its
+groups gives the frequent phrases, a semi-join keeps their occurrences, and a merge join of these with their right-hand
+neighbours gives the next length.
+
+Each relation is stored sorted, in compressed blocks of whole pieces, so the merge join never leaves its block. Only a
+block's distinct groups are shuffled by phrase. The commonest word is then one row per block, like any other.
 
 Houtsma and Swami, "Set-Oriented Mining for Association Rules in Relational Databases", ICDE 1995.
 """
 
-import math
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm import staging
 from loanloom.llm.arrays import find_words, owners, text_slices
-from loanloom.llm.staging import KEYS_PER_FILTER_WORD, PROMPT_CLEANUP, lookup, map_batches, measured, spread
-from loanloom.operators.skew import MAX_HOT_KEYS, HotKeys, sift
-from loanloom.runtime import parallelism, scratch_dir, settings_supplied, written
+from loanloom.llm.staging import PROMPT_CLEANUP, lookup, map_batches, measured, spread
+from loanloom.runtime import scratch_dir, settings_supplied, written
 
 UNKNOWN_LANGUAGE = "und"
 # The bytes that end a piece, and those that only end a word.
@@ -33,17 +31,15 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORD_ENDS = b" \t"
 SCORE_SCALE = 1_000_000
 
-# Both sides of a bucket's merge join fit a task's memory at this size. Spark allows no more buckets than these.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
-BLOCKS_PER_BUCKET = 4
+# A block holds the occurrences of about this much text.
+BLOCK_BYTES = 4 << 20
 
 _IN_WORD = bytes(byte not in PIECE_ENDS + WORD_ENDS for byte in range(256))
 _ENDS_PIECE = bytes(byte in PIECE_ENDS for byte in range(256))
-_PIECE_BITS = 36
-_PLACE = ["piece", "position", "block"]
-# Sorted places cost a few bits each when they are stored as differences.
-_OCCURRENCE_FORMAT = {"parquet.writer.version": "v2", "parquet.enable.dictionary#piece": "false", "compression": "zstd"}
+_WORD_KEY = {"lang": "string", "word": "string"}
+_PHRASE_KEY = {"head": "long", "tail": "long"}
+# Blocks are few, large and already compressed, so the writer must look at its buffers after each one.
+_BLOCK_FORMAT = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
@@ -76,8 +72,6 @@ def collocations(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     settings = {
         **PROMPT_CLEANUP,
-        # Buckets by block suffice for a join on the whole place.
-        "spark.sql.requireAllClusterKeysForCoPartition": "false",
         # Each task then passes on only its own best phrases of a language.
         "spark.sql.optimizer.windowGroupLimitThreshold": str(mining.top),
     }
@@ -89,17 +83,18 @@ def collocations(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
             candidates.select("lang", "phrase", "count", _weakest_cut().alias("cut"))
             .withColumn("rank", F.row_number().over(by_merit))
             .where(F.col("rank") <= mining.top)
-            .join(words.groupBy("lang").agg(F.count("*").alias("n")), "lang")
+            .join(words.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n")), "lang")
         )
         columns = "lang", "bigint(rank) AS rank", "phrase", "count AS a", "cut.l", "cut.r", "n", "cut.score"
         return written(best.selectExpr(*columns))
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:
-    """The stored relation of all words: ``lang``, ``word``, a number for its ``piece`` and its ``position`` there."""
-    texts = spread(documents.select("doc_id", "text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")))
-    schema = "piece long, position int, lang string, word string"
-    return _stored(map_batches(texts.drop("doc_id"), _split_texts, schema))
+    """The stored relation of all words: per ``block`` its ``occurrences``, and their ``totals`` by language."""
+    texts = spread(documents.select("doc_id", "text", "lang").fillna(UNKNOWN_LANGUAGE, "lang")).drop("doc_id")
+    schema = "occurrences binary, totals array<struct<lang string, n long>>"
+    blocks = map_batches(texts, partial(_split_texts, BLOCK_BYTES), schema)
+    return _stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def frequent_phrases(words: DataFrame, mining: Mining) -> list[DataFrame]:
@@ -108,88 +103,101 @@ def frequent_phrases(words: DataFrame, mining: Mining) -> list[DataFrame]:
     A word is known by ``lang`` and ``word``. A longer phrase is known by the items of the two phrases that lack its
     last and its first word, its ``head`` and its ``tail``.
     """
-    rows, pieces = words.agg(F.count("*"), F.count_if(F.col("position") == 0)).first()
-    cores = words.sparkSession.sparkContext.defaultParallelism
-    buckets = min(max(math.ceil(rows / ROWS_PER_BUCKET), cores), MAX_BUCKETS)
-    # Pieces are numbered as they are read, so a task holds few blocks and writes few files without being shuffled.
-    block = F.expr(f"piece div {pieces // (buckets * BLOCKS_PER_BUCKET) + 1}")
-    occurrences, key, levels = words, ["lang", "word"], []
-    while True:
-        counted = occurrences.groupBy(*key).count().where(F.col("count") >= mining.min_count)
-        levels.append(written(counted.withColumn("item", F.monotonically_increasing_id())))
-        if len(levels) == mining.max_words:
-            return levels
-        kept = _sorted_in_buckets(_semi_join(occurrences.withColumn("block", block), levels[-1], key), buckets)
-        occurrences, key = extended(kept), ["head", "tail"]
-        if len(levels) + 1 < mining.max_words:
-            occurrences = _stored(occurrences)
-
-
-def extended(kept: DataFrame) -> DataFrame:
-    """The occurrences that are one word longer: a ``head``, and the ``tail`` that begins at the next position."""
-    heads = kept.select(*_PLACE, F.col("item").alias("head"))
-    tails = kept.select("piece", (F.col("position") - 1).alias("position"), "block", F.col("item").alias("tail"))
-    return heads.hint("merge").join(tails, _PLACE).drop("block")
-
-
-def _split_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    next_piece = TaskContext.get().partitionId() << _PIECE_BITS
-    for rows in text_slices(batches):
-        words = find_words(pc.ascii_lower(rows["text"]), _IN_WORD)
-        piece_ends = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_ENDS_PIECE), bool))
-        first_words = np.union1d(np.searchsorted(words.starts, piece_ends), [0])
-        piece = owners(first_words)
-        yield pa.record_batch(
-            {
-                "piece": next_piece + piece,
-                "position": (np.arange(len(piece)) - first_words[piece]).astype(np.int32),
-                "lang": rows["lang"].take(owners(words.offsets)),
-                "word": words.strings(),
-            }
-        )
-        next_piece += len(first_words) - 1
+    relation, key, levels = words.select("block", "occurrences"), _WORD_KEY, []
+    is_frequent = F.col("count") >= mining.min_count
+    for _ in range(1, mining.max_words):
+        groups = written(_counted(_groups_by_block(relation, key), key).where(is_frequent))
+        levels.append(groups.where("is_first").select(*key, "count", "item"))
+        relation, key = _stored(_semi_join(relation, groups, key)), _PHRASE_KEY
+    longest = _groups_by_block(relation, key).groupBy(*key).agg(F.sum("count").alias("count")).where(is_frequent)
+    return [*levels, written(longest.withColumn("item", F.monotonically_increasing_id()))]
 
 
-def _stored(occurrences: DataFrame) -> DataFrame:
-    path = scratch_dir(occurrences.sparkSession)
-    occurrences.write.options(**_OCCURRENCE_FORMAT).parquet(path)
-    return occurrences.sparkSession.read.schema(occurrences.schema).parquet(path)
+def extended(kept: pa.Table) -> pa.Table:
+    """Merge-join a block with itself: each occurrence as ``head``, with the ``tail`` at its piece's next position.
 
+    Both sides are sorted by piece and position, and these are unique, so the cursors always stand one row apart.
+    """
+    piece, position, item = (kept[name].to_numpy() for name in ("piece", "position", "item"))
+    heads = np.flatnonzero((piece[:-1] == piece[1:]) & (position[:-1] + 1 == position[1:]))
+    return pa.table({"piece": piece[heads], "position": position[heads], "head": item[heads], "tail": item[heads + 1]})
 
-def _sorted_in_buckets(occurrences: DataFrame, buckets: int) -> DataFrame:
-    """Store a relation in the shared folder. Its layout needs a catalog entry, but only until the read is planned."""
-    spark, name = occurrences.sparkSession, f"occurrences_{uuid.uuid4().hex}"
-    writer = occurrences.write.options(**_OCCURRENCE_FORMAT, path=scratch_dir(spark)).format("parquet")
-    writer.bucketBy(buckets, "block").sortBy(*_PLACE).saveAsTable(name)
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
 
+def _groups_by_block(relation: DataFrame, key: dict[str, str]) -> DataFrame:
+    """The ``count`` of each candidate in each ``block``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**key, "count": "long", "block": "long"}.items())
+    return map_batches(relation, partial(_count_blocks, list(key)), schema)
 
-def _semi_join(occurrences: DataFrame, frequent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The places of the frequent groups' occurrences, with their ``item``.
 
-    The commonest groups, as many as are measured to fit a broadcast, meet their occurrences where these lie. So hot
-    words are never shuffled, and of the other rows only those that pass a Bloom filter are.
-    """
-    size = 48 + (F.octet_length("lang") + F.octet_length("word") if "word" in key else F.lit(0))
-    bands = frequent.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*"), F.sum(size))
-    # There are four bands to each doubling of the count, and so at most 256.
-    bands = sorted((band[1:] for band in bands.collect()), reverse=True)
-    fitting = sum(total <= staging.MAX_BROADCAST_BYTES for total in accumulate(size for _, _, size in bands))
-    is_common = F.col("count") >= bands[fitting - 1][0] if fitting else F.lit(False)
-    common = F.broadcast(frequent.where(is_common).select(*key, "item"))
-    kept = occurrences.join(common, list(key)).select(*_PLACE, "item")
-    if rarer_count := sum(groups for _, groups, _ in bands[fitting:]):
-        rest = occurrences.join(common, list(key), "left_anti").withColumn("hashed", F.xxhash64(*key))
-        rarer = frequent.where(~is_common).withColumns({"key": F.struct(*key), "hashed": F.xxhash64(*key)})
-        near, _ = sift(rest, rarer, "hashed", (rarer_count // KEYS_PER_FILTER_WORD + 1).bit_length())
-        heaviest = rarer.where(F.col("count") > ROWS_PER_BUCKET).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        hot = HotKeys("hashed", [row[0] for row in heaviest.select("hashed").collect()], parallelism(rest.sparkSession))
-        matched = hot.join(near, rarer.select("hashed", "key", "item"), "inner", ["piece"])
-        kept = kept.union(matched.where(F.col("key") == F.struct(*key)).select(*kept.columns).repartition("block"))
-    return kept
+def _counted(groups: DataFrame, key: dict[str, str]) -> DataFrame:
+    """Give each block's row of a group the group's whole ``count`` and its ``item``. One of them ``is_first``."""
+    # The hash comes first because it sorts much faster than keys of which many start alike.
+    group = Window.partitionBy("hashed", *key)
+    rows = groups.repartition(*key).withColumns({"hashed": F.xxhash64(*key), "row": F.monotonically_increasing_id()})
+    totals = rows.withColumns({"count": F.sum("count").over(group), "item": F.min("row").over(group)})
+    return totals.selectExpr(*key, "block", "count", "item", "item = row AS is_first")
+
+
+def _semi_join(relation: DataFrame, frequent: DataFrame, key: dict[str, str]) -> DataFrame:
+    """The relation of the candidates' occurrences whose group is frequent, each with its ``item``."""
+    both = relation.groupBy("block").cogroup(frequent.select("block", *key, "item").groupBy("block"))
+    return both.applyInArrow(lambda block, groups: _keep_frequent(list(key), block, groups), relation.schema)
+
+
+def _stored(blocks: DataFrame) -> DataFrame:
+    path = scratch_dir(blocks.sparkSession)
+    blocks.write.options(**_BLOCK_FORMAT).parquet(path)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
+def _packed(occurrences: pa.Table) -> pa.Array:
+    """A block's rows as one cell. Sorted pieces cost under a bit each when they are stored as differences."""
+    cell, others = pa.BufferOutputStream(), occurrences.drop_columns("piece").column_names
+    encodings = {"use_dictionary": others, "column_encoding": {"piece": "DELTA_BINARY_PACKED"}}
+    pq.write_table(occurrences, cell, compression="zstd", write_statistics=False, **encodings)
+    return pa.array([cell.getvalue().to_pybytes()])
+
+
+def _candidates(cell: pa.BinaryScalar) -> pa.Table:
+    """The occurrences that a stored block puts up for counting: its words, or its kept phrases extended by one."""
+    occurrences = pq.ParquetFile(cell.as_buffer()).read(use_threads=False)
+    return extended(occurrences) if "item" in occurrences.column_names else occurrences
+
+
+def _split_texts(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, block_bytes):
+        words = find_words(pc.ascii_lower(rows["text"]), _IN_WORD)
+        piece_ends = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_ENDS_PIECE), bool))
+        first_words = np.union1d(np.searchsorted(words.starts, piece_ends), [0])
+        piece = owners(first_words)
+        occurrences = {
+            "piece": piece.astype(np.int32),
+            "position": (np.arange(len(piece)) - first_words[piece]).astype(np.int32),
+            "lang": rows["lang"].take(owners(words.offsets)),
+            "word": words.strings(),
+        }
+        sizes = pa.table({"lang": rows["lang"], "n": np.diff(words.offsets)})
+        totals = sizes.group_by("lang", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        yield pa.record_batch({"occurrences": _packed(pa.table(occurrences)), "totals": [totals.to_pylist()]})
+
+
+def _count_blocks(key: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, cell in zip(batch["block"], batch["occurrences"]):
+            groups = _candidates(cell).group_by(key, use_threads=False).aggregate([([], "count_all")])
+            groups = groups.rename_columns({"count_all": "count"})
+            yield from groups.append_column("block", pa.repeat(block, len(groups))).to_batches()
+
+
+def _keep_frequent(key: list[str], block: pa.Table, frequent: pa.Table) -> pa.Table:
+    candidates = _candidates(block["occurrences"][0])
+    numbered = candidates.select(key).append_column("row", [np.arange(len(candidates))])
+    matches = numbered.join(frequent.drop_columns("block"), key, join_type="inner", use_threads=False)
+    # Putting each item back at its row keeps the order without sorting.
+    items = np.full(len(candidates), -1)
+    items[matches["row"].to_numpy()] = matches["item"].to_numpy()
+    kept = candidates.select(["piece", "position"]).append_column("item", [items]).filter(items >= 0)
+    return pa.table({"block": block["block"], "occurrences": _packed(kept)})
 
 
 def _unsubsumed(levels: Sequence[DataFrame], percent: int) -> DataFrame:

@@ -2,12 +2,11 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from loanloom.llm import collocations as mining_module
-from loanloom.llm import staging
-from loanloom.llm.collocations import Mining, collocations
+from loanloom.llm.collocations import Mining, collocations, extended
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 
 
@@ -53,9 +52,9 @@ def test_equals_plain_counting_with_odd_long_and_repeated_rows(spark, corpus):
     assert mined(spark, *corpus, mining, ids) == plain_collocations(*corpus, mining)
 
 
-@pytest.mark.parametrize(("room", "max_words"), [(900, 4), (-1, 2)])
-def test_groups_beyond_the_broadcast_and_other_lengths(spark, corpus, monkeypatch, small_keys_are_hot, room, max_words):
-    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", room)
+@pytest.mark.parametrize("max_words", [2, 4])
+def test_small_blocks_no_broadcasts_and_other_lengths(spark, corpus, monkeypatch, nothing_is_small, max_words):
+    monkeypatch.setattr(mining_module, "BLOCK_BYTES", 3000)
     mining = Mining(min_count=5, max_words=max_words, subsumed_percent=70)
     assert mined(spark, *corpus, mining) == plain_collocations(*corpus, mining)
 
@@ -79,18 +78,13 @@ def test_scores_stay_exact_beyond_64_bits_and_the_first_of_equal_cuts_counts(spa
     assert rows.select(mining_module._weakest_cut()).first()[0] == (10**6 * a * a // (first * rest), 0, first, rest)
 
 
-def test_the_extension_is_a_merge_join_without_a_shuffle(spark, monkeypatch):
-    plans, extended = [], mining_module.extended
+def test_an_occurrence_is_extended_only_by_its_neighbour_in_the_same_piece():
+    kept = pa.table({"piece": [0, 0, 0, 1, 1, 1], "position": [0, 1, 3, 4, 5, 6], "item": [7, 8, 9, 7, 7, 8]})
+    assert [tuple(row.values()) for row in extended(kept).to_pylist()] == [(0, 0, 7, 8), (1, 4, 7, 7), (1, 5, 7, 8)]
 
-    def watched(kept):
-        longer = extended(kept)
-        plans.append(longer.select(F.col("head"), F.col("tail"))._jdf.queryExecution().executedPlan().toString())
-        return longer
 
-    monkeypatch.setattr(mining_module, "extended", watched)
-    mined(spark, ["a b c"] * 2, ["en"] * 2, Mining(min_count=2))
-    assert len(plans) == 2 and all("SortMergeJoin" in plan and "Exchange" not in plan for plan in plans)
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("occurrences")]
+def test_texts_without_words_or_frequent_phrases_give_no_rows(spark):
+    assert mined(spark, [None, "?!", "once only"], ["en"] * 3, Mining()) == []
 
 
 def test_an_empty_table_gives_no_rows(spark):
