@@ -17,11 +17,11 @@ def is_bad() -> Column:
     return F.col("loan_status").isin(*policy.BAD_STATUSES)
 
 
-def standing(schedule: DataFrame, charge_off_days: int = policy.CHARGE_OFF_DAYS) -> DataFrame:
+def standing(schedule: DataFrame, charge_off_days: int = policy.CHARGE_OFF_DAYS, *extra: Column) -> DataFrame:
     """Per loan of an aged schedule: its ``new_status``, ``max_overdue_days`` and charge-off, if any.
 
     A charge-off takes all unpaid principal, due or not, plus the penalties. It is dated on the day on
-    which the oldest overdue installment reached the limit.
+    which the oldest overdue installment reached the limit. ``extra`` aggregates become further columns.
     """
     days, worst = F.col("overdue_days"), F.col("max_overdue_days")
     unpaid = at_least_zero(F.col("due_principal") - F.col("paid_principal"))
@@ -30,6 +30,7 @@ def standing(schedule: DataFrame, charge_off_days: int = policy.CHARGE_OFF_DAYS)
         F.max(days).alias("max_overdue_days"),
         F.min(F.when(days >= charge_off_days, F.col("due_date"))).alias("oldest_due_date"),
         F.sum(unpaid + or_zero("overdue_interest_due")).alias("exposure"),
+        F.struct(*extra).alias("extra"),
     )
     status = (
         F.when(F.col("all_settled"), policy.CLOSED)
@@ -44,6 +45,7 @@ def standing(schedule: DataFrame, charge_off_days: int = policy.CHARGE_OFF_DAYS)
         worst,
         F.when(lost, F.date_add("oldest_due_date", charge_off_days)).alias("charge_off_date"),
         F.when(lost, F.col("exposure").cast(MONEY)).alias("charge_off_amount"),
+        "extra.*",
     )
 
 

@@ -131,6 +131,19 @@ def sift(
     return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, column: str, spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`sift`, but exact. Only the rows that pass its filter are shuffled.
+
+    Where one key may hold many of the rows, ``spread_by`` names the columns by which such keys are salted.
+    """
+    near, far = sift(rows, keys, column)
+    hot = HotKeys.find(near, column) if spread_by else HotKeys(column, [], 1)
+    among, missed = (hot.join(near, keys.select(column), how, spread_by) for how in ("left_semi", "left_anti"))
+    return among.select(*rows.columns), far.unionByName(missed)
+
+
 def running_totals(
     frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int | None = None, **amounts: Column
 ) -> DataFrame:

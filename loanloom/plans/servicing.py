@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.labels import constant_rows
-from loanloom.functions.money import MONEY, MONEY_TOTAL, total
-from loanloom.operators import ledger, lifecycle, payments, schedules
+from loanloom.operators import ledger, lifecycle, overlays, payments, schedules
 from loanloom.operators.frames import stack
+from loanloom.operators.overlays import APPLIED_PAYMENTS, FEED_UPDATES, is_carried_on
 from loanloom.operators.payments import PAYMENT_ID
 from loanloom.operators.skew import HotKeys, sift
 from loanloom.plans.audit import reconcile
@@ -27,24 +27,11 @@ from loanloom.sources.schemas import (
     PAYMENTS,
     SCHEDULE,
     TRANSFERS,
-    Field,
-    Table,
 )
 
-# The feed's payments that a run's schedule contains and the core book's does not yet. ``paid_in_core`` is what
-# the core book showed as paid on the loan when the payment was first applied.
-APPLIED_PAYMENTS = Table(
-    "applied_payments",
-    (
-        Field(PAYMENT_ID),
-        Field("loan_id"),
-        Field("repayment_principal", MONEY),
-        Field("repayment_interest", MONEY),
-        Field("paid_in_core", MONEY_TOTAL),
-    ),
-)
-# The feed's rows by which a run's payments differ from the core book's.
-FEED_UPDATES = Table("feed_updates", tuple(field for field in PAYMENT_FEED.fields if field in PAYMENTS.fields))
+RETIRED_UPDATES = "retired_updates"
+RETIRED_PAYMENTS = "retired_payments"
+WITHDRAWN_CHANGES = "withdrawn_changes"
 STATUS_CHANGES = "status_changes"
 
 
@@ -140,74 +127,73 @@ def merge_payment_feed(spark: SparkSession, data_dir: str, output_dir: str) -> D
     """Upsert the feed's valid payments into a copy of the payments table, and quarantine the others.
 
     Each run starts from the current core book, and lays over it the updates of earlier runs and then the feed's.
-    Readers see the old copy until the new one is complete. The result has the copy's rows, and in ``merge_action``
-    what this run did to each. Stored rows that no update can touch are copied without a shuffle.
+    An earlier update holds only while the core row that it replaced is unchanged; otherwise it is listed in
+    ``retired_updates`` with its fate. Readers see the old copy until the new one is complete. The result has the
+    copy's rows, and in ``merge_action`` what this run did to each. Stored rows that no update can touch are copied
+    without a shuffle.
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
     previous, screened = runs.latest(), screened_feed(data, data.read(LOANS))
     earlier, valid = previous and previous.read(FEED_UPDATES), screened.where(F.isnull("reason"))
-    in_core, untouched = payments.split_for_merge(data.read(PAYMENTS), stack([earlier, valid]))
-    merged = written(payments.merge(payments.merge(in_core, earlier) if previous else in_core, valid))
+    stored, tables = data.read(PAYMENTS), {"quarantine": screened.where(F.isnotnull("reason"))}
+    base, untouched = payments.split_for_merge(stored, stack([earlier, valid]))
     if previous:
-        updates = FEED_UPDATES.conform(merged).subtract(FEED_UPDATES.conform(in_core))
-    else:
-        updates = FEED_UPDATES.conform(merged.where("merge_action != 'unchanged'"))
+        reviewed = materialize(overlays.review_updates(earlier, sift(stored, earlier, PAYMENT_ID)[0]))
+        base, tables[RETIRED_UPDATES] = (
+            payments.merge(base, reviewed.where(is_carried_on())),
+            reviewed.where(~is_carried_on()),
+        )
+    merged = written(payments.merge(base, valid))
+    changed = merged.where("merge_action != 'unchanged'")
+    differing = merged if previous else changed
+    tables[FEED_UPDATES.name] = overlays.updates_over(sift(stored, differing, PAYMENT_ID)[0], differing)
     with runs.new() as run:
-        copy = run.write_all(
-            {
-                PAYMENTS.name: stack([untouched, merged.drop("merge_action")]),
-                FEED_UPDATES.name: updates,
-                "quarantine": screened.where(F.isnotnull("reason")),
-            }
-        )[PAYMENTS.name]
-    actions = merged.where("merge_action != 'unchanged'").select(PAYMENT_ID, "merge_action")
+        copy = run.write_all({PAYMENTS.name: stack([untouched, merged.drop("merge_action")]), **tables})[PAYMENTS.name]
+    actions = changed.select(PAYMENT_ID, "merge_action")
     near, far = sift(copy, actions, PAYMENT_ID)
     return stack([near.join(actions, PAYMENT_ID, "left"), far]).fillna("unchanged", "merge_action")
 
 
-def _outstanding_payments(data: Folder, previous: Folder | None) -> DataFrame:
-    """The feed's payments that the core schedule lacks. One ``is_new`` unless an earlier run applied it.
+def _payments_in_transit(data: Folder, previous: Folder | None) -> DataFrame:
+    """The feed's payments that the core schedule lacks, and those that the previous run applied, with their fate."""
+    feed, stored = data.read(PAYMENT_FEED), data.read(PAYMENTS)
+    reviewed = previous and materialize(overlays.review_applied(previous.read(APPLIED_PAYMENTS), stored, feed))
+    return materialize(overlays.payments_in_transit(feed, stored, data.read(SCHEDULE), reviewed))
 
-    A payment is left for a later run while its loan has no schedule. One that was applied stops counting when the
-    core book has taken it in, which shows in its ID being stored and its loan's paid amounts having moved.
-    """
-    earlier, stored = previous and previous.read(APPLIED_PAYMENTS), data.read(PAYMENTS)
-    feed = data.read(PAYMENT_FEED)
-    candidates = stack([payments.unseen(payments.applicable_amounts(feed), stack([stored, earlier])), earlier])
-    paid = total(F.expr("paid_principal + paid_interest")).alias("paid_now")
-    scheduled = data.read(SCHEDULE).groupBy("loan_id").agg(paid)
-    placed = HotKeys.find(stack([feed, earlier]), "loan_id").join(candidates, scheduled, "left", [PAYMENT_ID])
-    placed = placed.withColumn("is_new", F.isnull("paid_in_core") if previous else F.lit(True))
-    new = placed.where("is_new AND paid_now IS NOT NULL").withColumn("paid_in_core", F.col("paid_now"))
-    if not previous:
-        return materialize(new)
-    moved = placed.where("paid_now != paid_in_core")
-    unmoved = placed.where("NOT is_new AND coalesce(paid_now = paid_in_core, true)")
-    return materialize(stack([new, unmoved, payments.unseen(moved, stored)]))
+
+def _transit_tables(in_transit: DataFrame) -> dict[str, DataFrame]:
+    return {
+        APPLIED_PAYMENTS.name: APPLIED_PAYMENTS.conform(in_transit.where(is_carried_on())),
+        RETIRED_PAYMENTS: in_transit.where(~is_carried_on()),
+    }
 
 
 def allocate_new_payments(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Apply new payments to a copy of the stored schedule, and return the installments that received any.
 
     Each run starts from the current core schedule, and applies the payments of earlier runs that it lacks before
-    the new ones. A run completes its schedule together with the list of these payments, so none counts twice.
-    Installments that no payment can reach are copied without a shuffle.
+    the new ones. One that has since been reversed or corrected is not applied again, which reopens what it had paid,
+    and is listed in ``retired_payments``. A run completes its schedule together with the list of its payments, so
+    none counts twice. Installments that no payment can reach are copied without a shuffle.
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
     previous, schedule = runs.latest(), data.read(SCHEDULE)
-    outstanding, hot_loans = _outstanding_payments(data, previous), HotKeys.find(schedule, "loan_id")
-    reachable, untouched = schedules.split_for_payments(schedule, outstanding)
+    in_transit, hot_loans = _payments_in_transit(data, previous), HotKeys.find(schedule, "loan_id")
+
+    def pools(fate: str) -> DataFrame:
+        return payments.pools(in_transit.where(F.col("fate") == fate))
+
+    reachable, untouched = schedules.split_for_payments(schedule, in_transit)
     if previous:
-        restored = schedules.allocate(reachable, payments.pools(outstanding.where("NOT is_new")), hot_loans)
-        reachable = SCHEDULE.conform(restored)
-    filled = written(schedules.allocate(reachable, payments.pools(outstanding.where("is_new")), hot_loans))
+        reachable = SCHEDULE.conform(schedules.allocate(reachable, pools(overlays.HOLDS), hot_loans))
+    filled = written(schedules.allocate(reachable, pools(overlays.NEW), hot_loans))
     applied = ("applied_principal", "applied_interest", "paid_principal", "paid_interest", "installment_settled_flag")
     with runs.new() as run:
         return run.write_all(
             {
                 SCHEDULE.name: stack([untouched, SCHEDULE.conform(filled)]),
-                APPLIED_PAYMENTS.name: APPLIED_PAYMENTS.conform(outstanding),
                 "allocations": filled.where(schedules.received_anything()).select(*SCHEDULE.primary_key, *applied),
+                **_transit_tables(in_transit),
             }
         )["allocations"]
 
@@ -217,21 +203,24 @@ def roll_forward(
 ) -> DataFrame:
     """Bring copies of the schedule and the loans up to a date, and return the loans whose status changed.
 
-    Each run starts from the current core book, with the payments and status changes of earlier runs laid over it.
-    Its two tables become visible together.
+    Each run starts from the current core book, with those payments of earlier runs laid over it that have not been
+    reversed or corrected since. Its tables become visible together, and ``status_changes`` holds every difference
+    from the stored statuses. The result leaves out those that the previous run has reported just so, and
+    ``withdrawn_changes`` lists the earlier ones of loans that have their stored status again.
     """
     data, runs = Folder(spark, data_dir), Runs(spark, output_dir)
     previous, loans, schedule = runs.latest(), data.read(LOANS), data.read(SCHEDULE)
-    outstanding, hot_loans = _outstanding_payments(data, previous), HotKeys.find(schedule, "loan_id")
+    in_transit, hot_loans = _payments_in_transit(data, previous), HotKeys.find(schedule, "loan_id")
     # Aging needs every installment beside its loan, so allocation shares that shuffle and bypasses nothing.
-    paid = schedules.allocate(schedule, payments.pools(outstanding), hot_loans)
+    paid = schedules.allocate(schedule, payments.pools(in_transit.where(is_carried_on())), hot_loans)
     aged = SCHEDULE.conform(schedules.age(paid, loans, as_of, policy.penalty_multiplier, hot_loans))
-    if previous:
-        changed_here = previous.read(LOANS).join(runs.read_all(STATUS_CHANGES), "loan_id", "left_semi")
-        loans = lifecycle.apply_changes(loans, changed_here.withColumnRenamed("loan_status", "new_status"))
     with runs.new() as run:
-        tables = run.write_all({SCHEDULE.name: aged, APPLIED_PAYMENTS.name: APPLIED_PAYMENTS.conform(outstanding)})
-        standings = lifecycle.standing(tables[SCHEDULE.name], policy.charge_off_days)
+        aged = run.write_all({SCHEDULE.name: aged, **_transit_tables(in_transit)})[SCHEDULE.name]
+        standings = lifecycle.standing(aged, policy.charge_off_days)
         changes = run.write(STATUS_CHANGES, lifecycle.status_changes(loans, standings))
         run.write(LOANS.name, lifecycle.apply_changes(loans, changes))
+        if previous:
+            reported = previous.read_like(STATUS_CHANGES, changes)
+            run.write(WITHDRAWN_CHANGES, reported.join(changes, "loan_id", "left_anti"))
+            changes = changes.subtract(reported)
     return changes

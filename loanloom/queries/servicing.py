@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import lifecycle, payments, schedules
-from loanloom.plans import servicing
+from loanloom.plans import reversals, servicing
 from loanloom.queries.book_dates import AS_OF
 from loanloom.queries.inputs import tables
 from loanloom.runtime import scratch_dir
@@ -72,3 +72,8 @@ def accrue_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_forward_core_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core loans whose status changes between the last close and the as-of date."""
     return servicing.roll_forward(spark, data_dir, scratch_dir(spark), AS_OF)
+
+
+def payment_reversal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What taking back its reversed payments does to each core loan, after restating the book."""
+    return reversals.reverse_payments(spark, data_dir, scratch_dir(spark), AS_OF)

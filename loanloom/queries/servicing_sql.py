@@ -1,6 +1,6 @@
 """The results of the servicing queries, stated in DuckDB SQL."""
 
-from loanloom.queries.shared_sql import IS_APPLICABLE, rounded
+from loanloom.queries.shared_sql import IS_APPLICABLE, rounded, total
 
 _AS_OF = "DATE '2026-05-04'"
 _EARLIER = "(PARTITION BY loan_id ORDER BY installment_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -198,3 +198,39 @@ SELECT *, 'unchanged' AS merge_action FROM (FROM merged INTERSECT FROM stored)
 UNION ALL
 SELECT *, if(repayment_transaction_id IN (SELECT repayment_transaction_id FROM stored), 'updated', 'inserted')
 FROM (FROM merged EXCEPT FROM stored)"""
+
+
+def _state_of(payments: str) -> str:
+    """The standing and the sums of each loan with a reversal, if these are its payments."""
+    dues = "FROM repayment_schedule SEMI JOIN loan_transactions USING (loan_id) SEMI JOIN reversals USING (loan_id)"
+    return f"""
+WITH restated AS ({serviced_of(dues, "loan_transactions", payments)})
+FROM ({standing_of("FROM restated")}) JOIN (
+    SELECT loan_id, sum(paid_principal) AS principal, sum(paid_interest) AS interest,
+           sum(overdue_interest_due) AS penalty, count(*) FILTER (installment_settled_flag) AS settled
+    FROM restated GROUP BY loan_id
+) USING (loan_id)"""
+
+
+PAYMENT_REVERSAL_JOB = f"""
+WITH current_payments AS ({MERGE_PAYMENT_FEED}),
+counting AS (SELECT * EXCLUDE merge_action FROM current_payments WHERE {IS_APPLICABLE}),
+reversals AS (
+    SELECT DISTINCT * FROM repayment_transactions
+    SEMI JOIN (FROM current_payments WHERE payment_status <> 'successful') USING (repayment_transaction_id)
+    WHERE {IS_APPLICABLE}
+), cash AS (
+    SELECT transaction_id AS repayment_transaction_id, sum(debit_amount - credit_amount) AS cash
+    FROM accounting_entries WHERE account_code = '1002' GROUP BY ALL
+), totals AS (
+    SELECT loan_id, count(*) AS reversed_payments, {total("repayment_total_amount")} AS reversed_amount,
+           {total("cash")} AS posted_cash
+    FROM reversals LEFT JOIN cash USING (repayment_transaction_id) GROUP BY loan_id
+)
+SELECT loan_id, reversed_payments, reversed_amount,
+       (was.principal - now.principal)::DECIMAL(25,2) AS reopened_principal,
+       (was.interest - now.interest)::DECIMAL(25,2) AS reopened_interest,
+       was.settled - now.settled AS reopened_installments, (now.penalty - was.penalty)::DECIMAL(25,2) AS added_penalty,
+       was.new_status AS old_status, now.new_status, now.charge_off_date, now.charge_off_amount, posted_cash
+FROM totals JOIN ({_state_of("FROM counting UNION ALL BY NAME FROM reversals")}) was USING (loan_id)
+JOIN ({_state_of("FROM counting")}) now USING (loan_id)"""
