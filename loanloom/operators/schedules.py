@@ -21,15 +21,29 @@ from loanloom.policy import DAYS_PER_YEAR, DECLINING, PENALTY_MULTIPLIER, Servic
 from loanloom.runtime import parallelism
 from loanloom.sources.schemas import SCHEDULE
 
+# All that a schedule depends on, besides payments.
+TERMS = ("accounting_date", "disbursement_amount", "interest_rate", "term_months")
 # Payments fill these two independently of each other.
 COMPONENTS = ("principal", "interest")
-# A term is expanded in stretches, so that no term, however absurd, becomes one large array.
+# A term is expanded in stretches, so that no term, however absurd, becomes one large array or one long task.
 INSTALLMENTS_PER_STRETCH = 50_000
 
 
-def _spread(loans: DataFrame) -> DataFrame:
-    """Deal loans over all tasks before each becomes dozens of rows. Later steps by loan reuse this shuffle."""
-    return loans.repartition(parallelism(loans.sparkSession), "loan_id")
+def _stretches(loans: DataFrame, pools: DataFrame | None = None) -> DataFrame:
+    """One row per stretch of each loan's term, from its ``first_no``, dealt over all tasks and with any pools.
+
+    While no term outlasts a stretch, rows are dealt by loan, and later steps by loan reuse that shuffle. A stored table
+    answers that question from the statistics of its files. A stream cannot be asked.
+    """
+    term, tasks = F.col("term_months"), parallelism(loans.sparkSession)
+
+    def funded(rows: DataFrame) -> DataFrame:
+        return rows if pools is None else payments.with_pools(rows, pools)
+
+    if not loans.isStreaming and not loans.where(term > INSTALLMENTS_PER_STRETCH).count():
+        return funded(loans.repartition(tasks, "loan_id")).withColumn("first_no", F.lit(1))
+    firsts = F.sequence(F.lit(1), F.greatest(term, F.lit(1)), F.lit(INSTALLMENTS_PER_STRETCH))
+    return funded(loans).withColumn("first_no", F.explode(firsts)).repartition(tasks, "loan_id", "first_no")
 
 
 def _with_terms(loans: DataFrame) -> DataFrame:
@@ -74,13 +88,12 @@ def _installment_at(component: str, paid: Column) -> Column:
 
 
 def _expand(termed: DataFrame) -> DataFrame:
-    """One row per installment, with its number, due date and due amounts."""
+    """One row per installment of each stretch, with its number, due date and due amounts."""
     number = F.col("installment_no")
     count, first = F.col("installments"), F.col("first_no")
-    firsts = F.when(count > 0, F.sequence(F.lit(1), count, F.lit(INSTALLMENTS_PER_STRETCH)))
-    stretch = F.sequence(first, first + F.least(count - first, F.lit(INSTALLMENTS_PER_STRETCH - 1)))
+    last = first + F.least(count - first, F.lit(INSTALLMENTS_PER_STRETCH - 1))
     dues = {f"due_{component}": _due(component, number) for component in COMPONENTS}
-    numbered = termed.withColumn("first_no", F.explode(firsts)).withColumn("installment_no", F.explode(stretch))
+    numbered = termed.withColumn("installment_no", F.explode(F.when(count > 0, F.sequence(first, last))))
     return numbered.withColumns({"due_date": F.add_months("accounting_date", number), **dues})
 
 
@@ -91,14 +104,14 @@ def is_paid_up() -> Column:
 
 def build(loans: DataFrame) -> DataFrame:
     """Unpaid monthly installments with even principal and flat interest. The last takes the remainder."""
-    return SCHEDULE.conform(_expand(_with_terms(_spread(loans))))
+    return SCHEDULE.conform(_expand(_with_terms(_stretches(loans))))
 
 
 def build_declining(loans: DataFrame) -> DataFrame:
     """Monthly installments with even principal, and interest on the principal still outstanding."""
     repaid = F.col("monthly_principal") * (F.col("installment_no") - 1)
     return (
-        _expand(_with_terms(_spread(loans)))
+        _expand(_with_terms(_stretches(loans)))
         .withColumn("opening_principal", (F.col("disbursement_amount") - repaid).cast(MONEY))
         .withColumn("due_interest", divided(F.col("opening_principal") * F.col("interest_rate"), 12))
         .select("loan_id", "installment_no", "due_date", "opening_principal", "due_principal", "due_interest")
@@ -124,7 +137,7 @@ def _expand_paid(funded: DataFrame) -> DataFrame:
 
 def build_paid(funded: DataFrame) -> DataFrame:
     """The schedules of loans that carry their two pools, filled oldest installment first and not aged."""
-    return SCHEDULE.conform(_expand_paid(_with_terms(_spread(funded))))
+    return SCHEDULE.conform(_expand_paid(_with_terms(_stretches(funded))))
 
 
 def build_serviced(
@@ -139,7 +152,7 @@ def build_serviced(
     months = month_number(F.lit(as_of)) - month_number("accounting_date")
     fallen_due = F.least(months - (F.add_months("accounting_date", months) >= as_of).cast("int"), "installments")
     funded = (
-        _with_terms(payments.with_pools(_spread(loans), pools))
+        _with_terms(_stretches(loans, pools))
         .withColumn("fallen_due", fallen_due)
         .withColumn("loan_overdue_flag", F.col("principal_pool") < _claimed_through("principal", F.col("fallen_due")))
     )

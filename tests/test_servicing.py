@@ -154,3 +154,17 @@ def test_sales_post_a_loss_a_gain_or_neither(spark):
     ]
     assert entries.count() == 8
     assert rows_of(reconciliation.sales_without_discount(sales), "transfer_id") == [("TRF1",), ("TRF2",)]
+
+
+@pytest.mark.parametrize("serviced", [False, True])
+def test_a_million_month_term_is_built_whole_by_several_tasks(spark, serviced):
+    loans = [loan(1, term_months=1_000_003, disbursement_amount="2000007.00"), loan(2), loan(3, term_months=None)]
+    if serviced:
+        schedule, _ = service(spark, loans, [payment("P1", "LN1", "150001.00", "0")], AS_OF)
+    else:
+        schedule = schedules.build(frame(spark, BOARDED_LOANS, loans))
+    sums = [F.sum(name) for name in ("installment_no", "due_principal", "paid_principal")]
+    tasks = schedule.groupBy(F.spark_partition_id(), "loan_id").agg(F.count("*"), *sums).collect()
+    long = [row[2:] for row in tasks if row.loan_id == "LN1"]
+    assert list(map(sum, zip(*long))) == [1_000_003, sum(range(1_000_004)), 2_000_007, 150_001 * serviced]
+    assert max(long)[0] < 350_000 and [row[1:3] for row in tasks if row.loan_id != "LN1"] == [("LN2", 6)]
