@@ -5,7 +5,7 @@ Nothing that is learned after payout, such as payments or charge-offs, is a feat
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loanloom import policy
@@ -88,12 +88,13 @@ def model_inputs(loans: DataFrame, *extra: Column) -> DataFrame:
 
 def feature_table(loans: DataFrame) -> DataFrame:
     """Label and features of every loan, with one 0/1 flag per observed region but the first, the baseline."""
-    learned = profile(loans, is_complete())
-    flags = F.transform(
-        F.array_repeat(F.lit(0), learned.region_count), lambda _, at: _indicator(F.col("place") == at + 1)
-    )
+    seen, sizes = Observation(), (F.count("*").alias("count"), name_bytes("region").alias("size"))
+    named = materialize(loans.select("region").dropna().distinct().observe(seen, *sizes))
+    count, size = seen.get["count"], seen.get["size"]
+    numbered = running_totals(named, [], ["region"], count, number=F.lit(1))
+    flags = F.transform(F.array_repeat(F.lit(0), count - 1), lambda _, at: _indicator(F.col("number") == at + 2))
     extra = flags.alias("region_flags"), is_complete().alias("is_complete")
-    return model_inputs(learned.with_region(loans), *extra).drop("region")
+    return model_inputs(join_sized(loans, numbered, size, "region", ["loan_id"]), *extra).drop("region")
 
 
 def holdout_condition(loans: DataFrame, share: float = policy.TEST_SHARE, seed: int = policy.SPLIT_SEED) -> Column:
