@@ -2,11 +2,13 @@
 
 import re
 from contextlib import closing
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+_ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -36,7 +38,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
+
+
+def scanned_files(scan: DataFrame) -> list[str]:
+    """The URL-encoded addresses of the files that a scan has listed."""
+    return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """Fetch an array in one call to the JVM, and not in one per element."""
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def write_listing(spark: SparkSession, folder: str, path: str, separator: str) -> None:
@@ -51,19 +65,14 @@ def write_listing(spark: SparkSession, folder: str, path: str, separator: str) -
         java.org.apache.commons.io.IOUtils.writeLines(entries, separator, stream, "UTF-8")
 
 
-def parquet_columns(scan: DataFrame) -> set[str] | None:
-    """The columns in the footer and the partition folders of a scan's first file; ``None`` if it has no files."""
-    spark = scan.sparkSession
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The columns in a Parquet file's footer; none if the file is empty."""
     input_files = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    for file in map(unquote, scan._jdf.inputFiles()):
-        opened = input_files.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
-        if opened.getLength():
-            with closing(readers.open(opened)) as reader:
-                schema = reader.getFileMetaData().getSchema().toString()
-            fields = re.findall(r"^  \w+ \S+ (\w+)", schema, re.MULTILINE)
-            return {name.lower() for name in (*fields, *re.findall(r"/(\w+)=", file))}
-    return None
+    opened = input_files.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+    if not opened.getLength():
+        return []
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+        return re.findall(r"^  \w+ \S+ (\w+)", reader.getFileMetaData().getSchema().toString(), re.MULTILINE)
 
 
 def address(spark: SparkSession, path: str) -> str:
@@ -84,6 +93,11 @@ def open_in_task(full_address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(full_address.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def opens_in_tasks(full_address: str) -> bool:
+    """Whether an address is on a kind of store that :func:`open_in_task` knows."""
+    return full_address.partition(":")[0] in _ARROW_SCHEMES
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     write_bytes(spark, path, text.encode())

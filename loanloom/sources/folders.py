@@ -5,11 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.runtime import concurrently
 from loanloom.sources import filesystem
 from loanloom.sources.csv_tables import CSV_WRITE_OPTIONS, read_csv, write_csv
+from loanloom.sources.parquet_tables import file_path, read_parquet
 from loanloom.sources.schemas import Table
 
 # These columns hardly repeat, so a Parquet dictionary for them would be built only to be thrown away.
@@ -25,17 +27,17 @@ def _replacing(frame: DataFrame, file_format: str) -> DataFrameWriter:
     return frame.write.format(file_format).mode("overwrite").options(**_WRITE_OPTIONS[file_format])
 
 
+def is_csv(path: str) -> bool:
+    """Whether a table's location names its CSV form."""
+    return path.rstrip("/").endswith(".csv")
+
+
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a table with its declared schema: as CSV if the path ends in ``.csv``, else as Parquet.
 
     An absent column takes its default; it is an error if it is required and has none.
     """
-    if path.rstrip("/").endswith(".csv"):
-        return read_csv(spark, path, table)
-    scan = spark.read.schema(table.schema).parquet(path)
-    stored = filesystem.parquet_columns(scan)
-    absent = [] if stored is None else [name for name in table.columns if name not in stored]
-    return table.conform(scan.drop(*absent)) if absent else scan.selectExpr(*table.columns)
+    return (read_csv if is_csv(path) else read_parquet)(spark, path, table)
 
 
 @dataclass(frozen=True)
@@ -123,6 +125,16 @@ class Runs:
     _PREFIX = "run-"
     _MARKER = "_COMPLETE"
 
+    @classmethod
+    def number(cls, run: Folder) -> int:
+        """A run's number, from 1. Stopped runs leave gaps."""
+        return int(run.path.rpartition(cls._PREFIX)[2])
+
+    @classmethod
+    def number_of_row(cls) -> Column:
+        """The number of the run from which :meth:`read_all` has read a row."""
+        return F.regexp_extract(file_path(), rf".*/{cls._PREFIX}(\d+)/", 1).cast("bigint")
+
     def _names(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if name.startswith(self._PREFIX)]
 

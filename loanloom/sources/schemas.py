@@ -1,6 +1,6 @@
 """Declarations of the tables. One declaration serves the readers, the defaults and the audits."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -44,14 +44,17 @@ class Table:
         """The primary key and the further unique keys, by the names of their constraints."""
         return {f"pk_{self.name}": self.primary_key, **self.unique}
 
+    def lacking(self, present: Collection[str]) -> list[str]:
+        """The required columns that are not among those present and have no default."""
+        return [c.name for c in self.fields if c.name not in present and c.required and c.default is None]
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Give a frame exactly the declared columns, in order and typed.
 
         An absent column takes its default, or null if it is optional. Explicit nulls stay null.
         """
         present = set(frame.columns)
-        lacking = [c.name for c in self.fields if c.name not in present and c.required and c.default is None]
-        if lacking:
+        if lacking := self.lacking(present):
             raise ValueError(f"{self.name} needs the columns {', '.join(lacking)}.")
         fallbacks = {c.name: "NULL" if c.default is None else c.default for c in self.fields if c.name not in present}
         return frame.selectExpr(*[f"CAST({fallbacks.get(c.name, c.name)} AS {c.type}) {c.name}" for c in self.fields])

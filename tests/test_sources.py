@@ -2,14 +2,16 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom import runtime
 from loanloom.plans import audit
+from loanloom.sources import filesystem, parquet_tables
 from loanloom.sources.csv_tables import read_csv
 from loanloom.sources.folders import Folder, Runs, read_table
 from loanloom.sources.schemas import ACCOUNTS, CORE_TABLES, LOANS, SCHEDULE
-from tests.books import frame, rows_of
+from tests.books import arrow, frame, installment, rows_of
 
 
 def test_core_tables_survive_csv_cell_for_cell_and_a_rerun_replaces_the_export(spark, awkward_dir, out):
@@ -75,6 +77,38 @@ def test_parquet_gets_defaults_for_absent_columns_and_must_have_the_required_one
         read_table(spark, out, LOANS)
 
 
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_each_parquet_file_gets_the_defaults_of_its_own_absent_columns(spark, tmp_path, names):
+    paid = [installment("LN1", n, "2025-02-28", 400, 1, paid_principal=value) for n, value in ((1, 305.56), (2, None))]
+    old = arrow(SCHEDULE, [installment("LN1", 3, "2025-02-28", 400, 1)]).drop(["paid_principal", "loan_overdue_flag"])
+    for name, rows in zip(names, (old, arrow(SCHEDULE, paid))):
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    schedule = read_table(spark, str(tmp_path), SCHEDULE)
+    assert rows_of(schedule, "installment_no", "paid_principal", "loan_overdue_flag") == [
+        (1, "305.56", False),
+        (2, None, False),
+        (3, "0.00", False),
+    ]
+    assert rows_of(schedule.where("paid_principal = 0"), "installment_no") == [(3,)]
+    assert schedule.columns == SCHEDULE.columns and not any(field.metadata for field in schedule.schema)
+
+
+@pytest.mark.parametrize(("without_tasks", "reachable"), [(16, True), (0, True), (0, False)])
+def test_any_file_without_a_required_column_is_named(spark, tmp_path, monkeypatch, without_tasks, reachable):
+    monkeypatch.setattr(parquet_tables, "MAX_FOOTERS_WITHOUT_TASKS", without_tasks)
+    monkeypatch.setattr(filesystem, "opens_in_tasks", lambda _: reachable)
+    rows = arrow(SCHEDULE, [installment("LN1", 1, "2025-02-28", 1, 1)]).drop("loan_id")
+    folder = tmp_path / "loan_id=LN1"
+    folder.mkdir()
+    for name in "abz":
+        pq.write_table(rows, folder / f"{name}.parquet")
+    (folder / "empty.parquet").touch()
+    assert rows_of(read_table(spark, str(tmp_path), SCHEDULE), "loan_id") == [("LN1",)] * 3
+    pq.write_table(rows.drop("due_date"), folder / "in between.parquet")
+    with pytest.raises(ValueError, match="needs the columns due_date, which .*/in between.parquet lacks"):
+        read_table(spark, str(tmp_path), SCHEDULE)
+
+
 def test_one_csv_file_is_read_by_many_tasks_unless_its_cells_span_lines(spark, tmp_path):
     session, path = spark.newSession(), tmp_path / "accounts.csv"
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
