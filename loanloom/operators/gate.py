@@ -27,6 +27,9 @@ INVALID_DISBURSEMENT_ID_FORMAT = "INVALID_DISBURSEMENT_ID_FORMAT"
 DUPLICATE_IN_BATCH = "DUPLICATE_IN_BATCH"
 DUPLICATE_WITH_HISTORY = "DUPLICATE_WITH_HISTORY"
 
+# The optional column of a history that names the batch from which an ID was accepted.
+ACCEPTED_FROM = "accepted_from"
+
 _ID = "disbursement_id"
 _ID_FORMAT = r"\ADISB[0-9]{14}\z"
 _FAULTS = "faults"
@@ -116,7 +119,8 @@ class Gate:
         """Add ``faults``, ``validation_status`` and ``has_soft_warning`` to every record.
 
         ``history`` holds the disbursement IDs that are already taken. Each batch is judged alone, unless
-        ``in_sequence`` is set: then an ID that one batch gets accepted is history for the later ones.
+        ``in_sequence`` is set: then an ID that one batch gets accepted is history for the later ones. An ID whose
+        ``accepted_from`` names a batch is not taken for that batch, which may so be delivered again.
         """
         marked = self._mark_duplicates(self.check_rows(incoming), history, in_sequence)
         duplicates = bit_mask([rule.fails for rule in self.duplicate_rules], first_bit=len(self.row_rules))
@@ -187,11 +191,15 @@ class Gate:
         flooded = key_in_batch.isin(hot_values(keyed, key_in_batch)) if any(hot.values) else F.lit(False)
         dealt = hot.deal(keyed, [self.batch, F.when(key.isNull() | flooded, F.col("row_index"))])
 
-        taken = history.select(F.col(_ID).alias("_key"), F.lit(True).alias("_booked"))
-        known = F.col("_booked")
+        taken, passed_earlier = history.selectExpr(f"{_ID} AS _key", "true AS _booked"), F.lit(False)
         if in_sequence:
-            taken = stack([taken, self._passing_ids(keyed)])
-            known = known | (F.col("_passed_in") < F.col(self.arrival))
+            passed_earlier = F.col("_passed_in") < F.col(self.arrival)
+        if ACCEPTED_FROM in history.columns:
+            booked = F.when(F.isnull(ACCEPTED_FROM), True).alias("_booked")
+            taken = history.select(F.col(_ID).alias("_key"), booked, ACCEPTED_FROM)
+            passed_earlier = F.coalesce(F.col(ACCEPTED_FROM) != F.col(self.batch), passed_earlier)
+        known = F.col("_booked") | passed_earlier
+        taken = stack([taken, self._passing_ids(keyed) if in_sequence else None])
         facts = [F.min(name).alias(name) for name in taken.columns if name != "_key"]
         taken = hot.replicate(taken).groupBy(*hot.join_columns).agg(*facts)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.money import or_zero, total
 from loanloom.operators import constraints, gate, ledger
 from loanloom.operators.frames import any_of, stack
+from loanloom.operators.skew import HotKeys, sift
 from loanloom.sources.schemas import LOAN_COLUMNS, LOAN_FIELDS, Field
 
 BAD_TYPE = "bad_type"
@@ -15,6 +16,10 @@ BAD_VALUE = "bad_value"
 DUPLICATE = "duplicate"
 BOOKED = "booked"
 
+# Why a booked loan is disputed by a later delivery of its file.
+ALTERED = "its file now has other values for it"
+WITHDRAWN = "its file no longer has an accepted record for it"
+
 # A record that is corrected in place is another record.
 RECORD = ["row_index", "content_hash"]
 LOAN_IDS = ("loan_id", "disbursement_id")
@@ -22,8 +27,12 @@ BOOKING_TOTALS = ("installment_count", "scheduled_principal", "scheduled_interes
 
 
 def identified(records: DataFrame) -> DataFrame:
-    """Add the ``content_hash`` of a record's batch and cells, by which a later run knows it again."""
-    return records.withColumn("content_hash", F.xxhash64(*records.columns, *map(F.isnull, LOAN_COLUMNS)))
+    """Add the ``content_hash`` of a record's batch and cells, by which a later run knows it again.
+
+    A record that keeps its place and cells in a file that is delivered again is the same record.
+    """
+    lasting = records.drop("received_at", "delivery_no").columns
+    return records.withColumn("content_hash", F.xxhash64(*lasting, *map(F.isnull, LOAN_COLUMNS)))
 
 
 def _typed(field: Field) -> Column:
@@ -63,7 +72,7 @@ def bookable(screened: DataFrame, arrival: Sequence[str], taken: DataFrame) -> D
         turn = F.row_number().over(Window.partitionBy(name).orderBy(*arrival, "row_index"))
         return sound.withColumn("turn", turn).where("turn = 1").join(taken.select(name), name, "left_anti")
 
-    return first_with("loan_id").join(first_with("disbursement_id"), RECORD, "left_semi").drop(*arrival, "turn")
+    return first_with("loan_id").join(first_with("disbursement_id"), RECORD, "left_semi").drop("turn")
 
 
 def booking_totals(new_loans: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -108,3 +117,43 @@ def totals_by_file(files: DataFrame, outcomes: DataFrame) -> DataFrame:
             or_zero(F.sum("ledger_legs")).alias("ledger_legs"),
         )
     )
+
+
+def disputed(booked: DataFrame, files: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The records booked from some files' earlier deliveries that no record now accepted from that file equals.
+
+    Cells are compared as they were read, and nulls are equal. ``disputed_in`` numbers the delivery that differs.
+    """
+    near, _ = sift(booked, files, "file_name")
+    numbers = files.selectExpr("file_name", "delivery_no AS disputed_in")
+    earlier = HotKeys.find(near, "file_name").join(near, numbers, "inner", ["row_index"])
+    cells = F.struct(*LOAN_COLUMNS).alias("cells")
+    lost = earlier.select("*", cells).join(accepted.select("file_name", cells), ["file_name", "cells"], "left_anti")
+    named = accepted.select("file_name", "loan_id", F.lit(ALTERED).alias("reason")).distinct()
+    explained = lost.join(named, ["file_name", "loan_id"], "left").fillna(WITHDRAWN, "reason")
+    return explained.select("file_name", "delivery_no", "row_index", *LOAN_COLUMNS, "disputed_in", "reason")
+
+
+def delivery_figures(
+    arrived: DataFrame, metrics: DataFrame, booked: DataFrame, disputes: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
+    """One row per delivery that has arrived: its quality, the loans booked from it and the loans that it disputes.
+
+    An unchanged delivery repeats the ``earlier`` figures of its file, and books nothing.
+    """
+    measures = ("malformed_lines", "total_records", "rejected_records", "overall_quality_score")
+    unchanged = arrived.where("NOT is_changed").selectExpr("file_name", "delivery_no - 1 AS delivery_no")
+    repeated = earlier and earlier.join(unchanged, ["file_name", "delivery_no"], "left_semi")
+    facts = [
+        arrived.select("file_name", "delivery_no"),
+        metrics,
+        repeated,
+        booked.select("file_name", "loan.disbursement_amount"),
+        disputes.select("file_name", F.lit(1).alias("disputed_loans")),
+    ]
+    return stack(facts).groupBy("file_name").agg(
+        *[F.max(name).alias(name) for name in ("delivery_no", *measures)],
+        F.count("disbursement_amount").alias("booked_loans"),
+        total("disbursement_amount").alias("booked_amount"),
+        or_zero(F.sum("disputed_loans")).alias("disputed_loans"),
+    )

@@ -45,14 +45,15 @@ def unseen(payments: DataFrame, seen: DataFrame) -> DataFrame:
     return payments.join(each_once(near), PAYMENT_ID, "left_anti")
 
 
-def pools(amounts: DataFrame) -> DataFrame:
+def pools(amounts: DataFrame, *extra: Column) -> DataFrame:
     """Sum payments, given once each, into a ``principal_pool`` and an ``interest_pool`` per loan.
 
     Payments fill installments in order, so only these sums matter and not the order of payments. The sums
-    combine before the shuffle, which makes a suspense loan no heavier than any other.
+    combine before the shuffle, which makes a suspense loan no heavier than any other. ``extra`` aggregates become
+    further columns.
     """
     return amounts.groupBy("loan_id").agg(
-        F.sum("repayment_principal").alias("principal_pool"), F.sum("repayment_interest").alias("interest_pool")
+        F.sum("repayment_principal").alias("principal_pool"), F.sum("repayment_interest").alias("interest_pool"), *extra
     )
 
 

@@ -5,14 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators import quality
 from loanloom.operators.gate import REJECTED, Gate, loan_rules
+from loanloom.plans.ingestion import MALFORMED_LINES, IngestedFiles, is_table_of_uploads, write_verdicts
 from loanloom.policy import IntakePolicy
 from loanloom.runtime import concurrently, materialize, written
 from loanloom.sources import deliveries, schemas
-from loanloom.sources.folders import Folder, Runs, read_table
-
-MALFORMED_LINES = "malformed_lines"
+from loanloom.sources.arrivals import Arrivals
+from loanloom.sources.folders import Folder, read_table
 
 
 class GateOutputs(NamedTuple):
@@ -80,55 +79,37 @@ def export_error_log(
     return ordered
 
 
-def _open_delivery(spark: SparkSession, source: str, skip: DataFrame | None = None) -> deliveries.Delivery:
-    if source.rstrip("/").endswith(".parquet"):
-        return deliveries.from_uploads(read_table(spark, source, schemas.UPLOADS), skip)
-    return deliveries.from_folder(spark, source, skip)
-
-
 def read_files(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Read raw CSV files into incoming records, and quarantine the lines that are malformed.
 
     ``source`` is a folder of CSV files, or a table of uploaded files if it ends in ``.parquet``.
     """
-    delivery = _open_delivery(spark, source)
+    if is_table_of_uploads(source):
+        delivery = deliveries.from_uploads(read_table(spark, source, schemas.UPLOADS))
+    else:
+        delivery = deliveries.from_folder(spark, source)
     Folder(spark, output_dir).write(MALFORMED_LINES, delivery.malformed)
     return delivery.records
 
 
 def ingest_files(
-    spark: SparkSession, source: str, history_path: str, output_dir: str, policy: IntakePolicy = IntakePolicy()
+    spark: SparkSession,
+    source: str,
+    history_path: str,
+    output_dir: str,
+    policy: IntakePolicy = IntakePolicy(),
+    arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
     """Validate every raw CSV file as a batch of its own, and return the quality metrics of all files so far.
 
     ``source`` is a folder, whose files are all read whatever their names, or a table of uploaded files if it ends
-    in ``.parquet``. A run takes the files that no complete run has measured, so each file's outputs exist exactly
-    once. The output folder can be passed on to the jobs that write reports and that onboard loans.
+    in ``.parquet``. A run takes the files that are new, have grown or were sent again with other content, and their
+    outputs replace any earlier ones. Uploads that are not complete are listed in ``held_files`` and wait for a later
+    run. The output folder can be passed on to the jobs that write reports and that onboard loans.
     """
-    runs, gate = Runs(spark, output_dir), Gate(loan_rules(policy.rate_cap), batch="file_name")
-    delivery = _open_delivery(spark, source, skip=runs.read_all(schemas.QUALITY_METRICS.name))
-    verdicts = gate.judge(delivery.well_formed, read_table(spark, history_path, schemas.LOANS))
-    record_files(runs, delivery, gate, verdicts, policy)
-    return runs.read_all(schemas.QUALITY_METRICS.name)
-
-
-def record_files(
-    runs: Runs, delivery: deliveries.Delivery, gate: Gate, verdicts: DataFrame, policy: IntakePolicy
-) -> None:
-    """Write all that the gate found in some files as one run. The error log is also written as CSV, in order."""
-    judged = written(verdicts)
-    errors = gate.errors(judged)
-
-    def write_log() -> None:
-        log = run.write(schemas.ERROR_LOG.name, gate.error_log(judged))
-        run.write_csv(schemas.ERROR_LOG.name, log.orderBy("file_name", "log_position"))
-
-    tables = {
-        MALFORMED_LINES: delivery.malformed,
-        schemas.ACCEPTED.name: gate.accepted(judged),
-        schemas.REJECTED.name: gate.rejected(judged),
-        schemas.QUALITY_METRICS.name: quality.file_metrics(delivery.files, delivery.malformed, judged, errors, policy),
-        schemas.ISSUES.name: quality.issue_summary(errors, "file_name"),
-    }
-    with runs.new() as run:
-        concurrently(runs.spark, [write_log, lambda: run.write_all(tables)])
+    ingested, gate = IngestedFiles(spark, output_dir), Gate(loan_rules(policy.rate_cap), batch="file_name")
+    receipt = ingested.receive(source, arrivals)
+    with ingested.recording(receipt) as run:
+        judged = written(gate.judge(receipt.changed.well_formed, read_table(spark, history_path, schemas.LOANS)))
+        write_verdicts(run, receipt.changed, gate, judged, policy)
+    return ingested.current(schemas.QUALITY_METRICS.name)

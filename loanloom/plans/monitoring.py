@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from loanloom.operators import quality
 from loanloom.operators.frames import stack
+from loanloom.plans.ingestion import IngestedFiles
 from loanloom.policy import IntakePolicy
 from loanloom.runtime import ship_library
 from loanloom.sources import filesystem, schemas
-from loanloom.sources.folders import Folder, Runs
+from loanloom.sources.folders import Folder
 
 MONTHLY_MONITORING = "monthly_monitoring"
 MAX_REPORT_NAME = 160
@@ -52,10 +53,10 @@ def write_monthly_reports(spark: SparkSession, quality_dir: str, output_dir: str
 
     ``quality_dir`` holds the measures of dated batches, or the runs of the ingestion of files.
     """
-    measured, ingested, output = Folder(spark, quality_dir), Runs(spark, quality_dir), Folder(spark, output_dir)
-    tables = schemas.QUALITY_METRICS, schemas.ISSUES
-    if ingested.latest():
-        batch, (metrics, issues) = "file_name", (ingested.read_all(table.name) for table in tables)
+    measured, output = Folder(spark, quality_dir), Folder(spark, output_dir)
+    ingested, tables = IngestedFiles(spark, quality_dir), (schemas.QUALITY_METRICS, schemas.ISSUES)
+    if ingested.runs.latest():
+        batch, (metrics, issues) = "file_name", (ingested.current(table.name) for table in tables)
     else:
         batch, (metrics, issues) = "batch_date", map(measured.read, tables)
     findings = output.write("report_findings", quality.report_findings(metrics, issues, batch))

@@ -10,10 +10,12 @@ from loanloom.operators import ledger, onboarding, schedules
 from loanloom.operators.frames import stack
 from loanloom.operators.gate import Gate, loan_rules
 from loanloom.operators.onboarding import RECORD
+from loanloom.plans.ingestion import IngestedFiles
 from loanloom.plans.intake import ingest_files
 from loanloom.plans.monitoring import write_monthly_reports
 from loanloom.policy import IntakePolicy
 from loanloom.runtime import concurrently, materialize, written
+from loanloom.sources.arrivals import Arrivals
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import ACCEPTED, ACCOUNTS, ERROR_LOG, INCOMING, LEDGER, LOANS, REJECTED, SCHEDULE
 
@@ -36,7 +38,7 @@ def onboard_loans(
     earlier, booked_here, loans = runs.read_all(OUTCOMES), runs.read_all(NEW_LOANS), data.read(LOANS)
     if booked_here is not None:
         loans = stack([loans, booked_here.join(loans, "loan_id", "left_anti")])
-    delivered = Runs(spark, ingested_dir).read_all(ACCEPTED.name) if ingested_dir else data.read(INCOMING)
+    delivered = IngestedFiles(spark, ingested_dir).current(ACCEPTED.name) if ingested_dir else data.read(INCOMING)
     if delivered is None:
         raise FileNotFoundError(f"No files have been ingested into {ingested_dir}.")
 
@@ -92,15 +94,17 @@ def book_deliveries(
     output_dir: str,
     report_date: date,
     policy: IntakePolicy = IntakePolicy(),
+    arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
     """Take delivered CSV files all the way: validate them, report on each, and book the accepted loans.
 
     ``source`` is a landing folder, or a table of uploaded files if it ends in ``.parquet``. The three steps write to
-    the sub-folders ``intake``, ``reports`` and ``books``, and a later run keeps what they have done. Returns one
-    row per file so far, with its quality and what became of its records.
+    the sub-folders ``intake``, ``reports`` and ``books``, and a later run keeps what they have done. A file that
+    has changed is validated and reported again, and only its new records are booked. Returns one row per file so far,
+    with the quality of its latest content and what became of those records.
     """
     intake_dir, reports_dir, books_dir = (f"{output_dir.rstrip('/')}/{name}" for name in ("intake", "reports", "books"))
-    metrics = ingest_files(spark, source, Folder(spark, data_dir).find(LOANS), intake_dir, policy)
+    metrics = ingest_files(spark, source, Folder(spark, data_dir).find(LOANS), intake_dir, policy, arrivals)
     findings, outcomes = concurrently(
         spark,
         [

@@ -147,3 +147,12 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> Iterator[None]:
+    """Run actions beside those of a block. The block ends when they have, and fails if one of them does."""
+    with ThreadPoolExecutor(1) as pool:
+        pending = pool.submit(inheritable_thread_target(spark)(concurrently), spark, actions)
+        yield
+        pending.result()

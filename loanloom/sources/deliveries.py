@@ -20,6 +20,7 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 _BYTE_ORDER_MARK = "\ufeff"
+_ARRIVAL = ("received_at", "delivery_no")
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,8 @@ class Delivery:
     """A set of files.
 
     ``files`` has one ``file_name`` per file, also for those without records. ``lines`` has one row per
-    line after the header: ``file_name``, ``received_at``, ``row_index``, the loan columns, ``is_malformed``
-    and ``line``.
+    line after the header: ``file_name``, ``received_at``, ``delivery_no``, ``row_index``, the loan columns,
+    ``is_malformed`` and ``line``.
     """
 
     files: DataFrame
@@ -37,7 +38,7 @@ class Delivery:
     @property
     def records(self) -> DataFrame:
         """All lines as records. The loan columns of a malformed line are null."""
-        return self.lines.drop("line", "received_at")
+        return self.lines.drop("line", *_ARRIVAL)
 
     @property
     def well_formed(self) -> DataFrame:
@@ -50,33 +51,41 @@ class Delivery:
         return self.lines.where("is_malformed").select("file_name", "row_index", "line")
 
 
-def from_uploads(uploads: DataFrame, skip: DataFrame | None = None) -> Delivery:
-    """Read files stored whole as ``(file_name, received_at, content)`` rows, except those named in ``skip``.
+def from_uploads(uploads: DataFrame) -> Delivery:
+    """Read files stored whole as ``(file_name, received_at, content)`` rows.
 
     One task splits a file, which the size of a cell bounds. Larger files belong in :func:`from_folder`.
     """
-    if skip is not None:
-        uploads = uploads.join(skip, "file_name", "left_anti")
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    split = uploads.select(
+    split = _numbered(uploads).select(
         "file_name",
-        "received_at",
+        *_ARRIVAL,
         F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "").alias("lines"),
     )
     files = _with_layout(split, header=F.get("lines", 0))
     numbered = F.posexplode_outer("lines").alias("line_no", "line")
-    lines = files.select("file_name", "received_at", "width", "places", numbered)
+    lines = files.select("file_name", *_ARRIVAL, "width", "places", numbered)
     return Delivery(uploads.select("file_name"), _parse(lines))
 
 
-def from_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> Delivery:
-    """Read all files of a folder and its sub-folders, except those named in ``skip``, which are not even opened."""
-    files = landing.list_files(spark, folder, skip)
-    return Delivery(files.select("file_name"), _parse(_number_lines(materialize(landing.read_lines(folder, files)))))
+def from_folder(spark: SparkSession, folder: str) -> Delivery:
+    """Read all files of a folder and its sub-folders, as they are."""
+    files = landing.list_files(spark, folder)
+    return from_blocks(materialize(landing.read_blocks(folder, files)), files)
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def from_blocks(blocks: DataFrame, files: DataFrame) -> Delivery:
+    """Put some of the listed files together from the stored blocks that were read of a landing folder."""
+    return Delivery(files.select("file_name"), _parse(_number_lines(landing.lines_of(blocks), _numbered(files))))
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    """Files without a ``delivery_no`` come for the first time."""
+    return files if "delivery_no" in files.columns else files.withColumn("delivery_no", F.lit(1))
+
+
+def _number_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Number the lines of each file and attach its header, with large files split over many tasks.
 
     Lines are numbered within their block, so one row per block is enough to learn how many precede it.
@@ -91,7 +100,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         (F.sum("line_count").over(so_far) - F.col("line_count")).alias("shift"),
         F.first("first_line").over(so_far).alias("header_line"),
     )
-    layouts = _with_layout(blocks, header=F.col("header_line"))
+    layouts = _with_layout(blocks.join(files.select("file_name", *_ARRIVAL), "file_name"), header=F.col("header_line"))
     return lines.join(layouts, ["file_name", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
 
 
@@ -120,7 +129,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         .withColumn("is_malformed", (F.size("cells") > F.col("width")) | csv_lines.has_open_quote(F.col("line")))
         .select(
             "file_name",
-            "received_at",
+            *_ARRIVAL,
             (F.col("line_no").cast("bigint") - 1).alias("row_index"),
             *[value(place).alias(name) for place, name in enumerate(LOAN_COLUMNS)],
             "is_malformed",

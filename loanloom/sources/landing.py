@@ -6,9 +6,10 @@ are done. So here the listing is a table, and tasks read blocks of just the file
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,60 +19,90 @@ from loanloom.sources import filesystem
 BLOCK_BYTES = 16 << 20
 _READ_AHEAD = 1 << 16
 _FILES = pa.schema({"file_name": pa.string(), "received_at": pa.timestamp("us"), "size": pa.int64()})
+# The place of the row that holds a block's digest where the others hold a line.
+_DIGEST_PLACE = -1
 
 
-def list_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """Each file's ``file_name`` relative to the folder, its ``size``, and its last change as ``received_at`` (UTC).
-
-    The files named in ``skip`` are not touched.
-    """
-
-    def pending(names: DataFrame) -> DataFrame:
-        return names if skip is None else names.join(skip, "file_name", "left_anti")
-
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``file_name`` relative to the folder, its ``size``, and its last change as ``received_at`` (UTC)."""
     ship_library(spark)
     listing = scratch_dir(spark)
     filesystem.write_listing(spark, folder, listing, separator="\0")
     entries = spark.read.text(listing, lineSep="\0").select(F.substring_index("value", "/", -1).alias("file_name"))
     describe = partial(_describe, filesystem.address(spark, folder))
-    spread = pending(entries).repartition(parallelism(spark), "file_name")
-    return materialize(pending(spread.mapInArrow(describe, "file_name string, received_at timestamp_ntz, size long")))
+    spread = entries.repartition(parallelism(spark), "file_name")
+    return materialize(spread.mapInArrow(describe, "file_name string, received_at timestamp_ntz, size long"))
 
 
-def read_lines(folder: str, files: DataFrame) -> DataFrame:
-    """The non-empty lines of listed files, each with the ``block`` in which it begins and its ``place`` there."""
+def read_blocks(folder: str, files: DataFrame, with_lines: bool = True) -> DataFrame:
+    """Read listed files once, block by block, for both :func:`lines_of` and :func:`digests_of`."""
     spark = files.sparkSession
-    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), "size", F.lit(BLOCK_BYTES))))
+    blocks = files.select(*_FILES.names, F.explode(F.sequence(F.lit(0), "size", F.lit(BLOCK_BYTES))).alias("block"))
     return blocks.repartition(parallelism(spark), "file_name", "block").mapInArrow(
-        partial(_read_blocks, filesystem.address(spark, folder), BLOCK_BYTES),
-        "file_name string, received_at timestamp_ntz, block long, place long, line string",
+        partial(_read_blocks, filesystem.address(spark, folder), BLOCK_BYTES, with_lines),
+        "file_name string, block long, place long, line string",
     )
 
 
+def lines_of(blocks: DataFrame) -> DataFrame:
+    """The non-empty lines, each with its ``file_name``, the ``block`` in which it begins and its ``place`` there."""
+    return blocks.where(F.col("place") != _DIGEST_PLACE)
+
+
+def digests_of(blocks: DataFrame) -> DataFrame:
+    """The ``digest`` of each file's content. It is null if the file changed or vanished after it was listed."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line")))["line"]
+    digest = F.when(F.count("line") == F.count("*"), F.sha2(F.concat_ws("", in_order), 256))
+    return blocks.where(F.col("place") == _DIGEST_PLACE).groupBy("file_name").agg(digest.alias("digest"))
+
+
+def _listed(root: str, files: Iterable[FileInfo]) -> pa.RecordBatch:
+    rows = [dict(zip(_FILES.names, (file.path.removeprefix(f"{root}/"), file.mtime, file.size))) for file in files]
+    return pa.RecordBatch.from_pylist(rows, _FILES)
+
+
 def _describe(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = filesystem.open_in_task(folder)
     for batch in batches:
-        files = [
-            dict(zip(_FILES.names, (file.path.removeprefix(f"{root}/"), file.mtime, file.size)))
+        files = (
+            file
             for entry in store.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
             for file in ([entry] if entry.is_file else store.get_file_info(FileSelector(entry.path, True, True)))
-            if file.is_file
-        ]
-        yield pa.RecordBatch.from_pylist(files, _FILES)
+        )
+        yield _listed(root, (file for file in files if file.is_file))
 
 
-def _read_blocks(folder: str, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(
+    folder: str, block_bytes: int, with_lines: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store, root = filesystem.open_in_task(folder)
-    for block in (row for batch in batches for row in batch.to_pylist()):
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        block, path = file.pop("block"), f"{root}/{file['file_name']}"
         # The byte before a block tells whether a line begins with it.
-        start = max(block["block"] - 1, 0)
-        with store.open_input_file(f"{root}/{block['file_name']}") as file:
-            file.seek(start)
-            content = bytearray(file.read(min(block["block"] + block_bytes, block.pop("size")) - start))
+        content = _read_to_line_end(store, path, max(block - 1, 0), min(block + block_bytes, file["size"]))
+        is_as_listed = _listed(root, [store.get_file_info(path)]).to_pylist() == [file]
+        values = [sha256(content).hexdigest() if is_as_listed else None]
+        if with_lines:
+            text = content.decode(errors="replace").replace("\r\n", "\n")
+            values += filter(None, text.split("\n")[1:] if block else text.removeprefix("\ufeff").split("\n"))
+        yield pa.record_batch(
+            {
+                "file_name": pa.repeat(file["file_name"], len(values)),
+                "block": pa.repeat(block, len(values)),
+                "place": range(_DIGEST_PLACE, _DIGEST_PLACE + len(values)),
+                "line": pa.array(values, pa.string()),
+            }
+        )
+
+
+def _read_to_line_end(store: FileSystem, path: str, start: int, stop: int) -> bytearray:
+    """A stretch of a file and the rest of its last line, or what is left of these."""
+    try:
+        with store.open_input_file(path) as file:
+            file.seek(min(start, file.size()))
+            content = bytearray(file.read(stop - start))
             while not content.endswith(b"\n") and (more := file.read(_READ_AHEAD)):
                 content += b"".join(more.partition(b"\n")[:2])
-        text = content.decode(errors="replace").replace("\r\n", "\n")
-        own = text.split("\n")[1:] if block["block"] else text.removeprefix("\ufeff").split("\n")
-        if lines := [line for line in own if line]:
-            constants = {name: pa.repeat(value, len(lines)) for name, value in block.items()}
-            yield pa.record_batch({**constants, "place": range(len(lines)), "line": lines})
+            return content
+    except FileNotFoundError:
+        return bytearray()

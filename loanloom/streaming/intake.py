@@ -1,27 +1,30 @@
 """Validate batches and files as they arrive, with a history that grows by every accepted ID.
 
-History never expires, so it is a table and not stream state. Only the part of it that may match a step's IDs is
-shuffled.
+History never expires, so it is a table and not stream state. A step opens only those files of it, and of the core
+book, that may match its IDs, and shuffles only the rows that pass a Bloom filter of these.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.labels import constant_rows
-from loanloom.operators.frames import any_of, stack
-from loanloom.operators.gate import DUPLICATE_WITH_HISTORY, Gate, loan_rules
+from loanloom.operators.frames import stack
+from loanloom.operators.gate import ACCEPTED_FROM, DUPLICATE_WITH_HISTORY, Gate, loan_rules
 from loanloom.operators.skew import sift
-from loanloom.plans.intake import record_files
+from loanloom.plans.ingestion import IngestedFiles, is_table_of_uploads, write_verdicts
 from loanloom.policy import IntakePolicy
-from loanloom.runtime import concurrently, materialize, written
-from loanloom.sources import deliveries, filesystem
-from loanloom.sources.folders import Folder, Runs, read_table
-from loanloom.sources.schemas import ACCEPTED, ERROR_LOG, INCOMING, LOANS, QUALITY_METRICS, REJECTED, UPLOADS
+from loanloom.runtime import concurrently, in_background, materialize, written
+from loanloom.sources import filesystem
+from loanloom.sources.arrivals import Arrivals, receive_uploads
+from loanloom.sources.folders import Folder, Runs
+from loanloom.sources.parquet_tables import file_path
+from loanloom.sources.schemas import ACCEPTED, ERROR_LOG, INCOMING, LOANS, REJECTED, UPLOADS
+from loanloom.streaming.batching import BatchAssembly
 from loanloom.streaming.running import Pace
-from loanloom.streaming.tables import HistoryTable, StepTable
+from loanloom.streaming.tables import HistoryTable, IndexedTable, StepTable
+
+ACCEPTED_IDS = "accepted_ids"
 
 _ID = "disbursement_id"
 
@@ -34,15 +37,20 @@ class GateTables:
         self.accepted = StepTable(output, ACCEPTED.name, f"{ACCEPTED.schema}, in_history boolean", by_batch)
         self.rejected = StepTable(output, REJECTED.name, f"{REJECTED.schema}, in_history boolean", by_batch)
         self.error_log = StepTable(output, ERROR_LOG.name, ERROR_LOG.schema, by_batch)
-        self.history = HistoryTable(StepTable(output, "accepted_ids", f"{_ID} string"))
-        self.staged = StepTable(output, "staged_records", INCOMING.schema)
-        self.open_batches = StepTable(output, "open_batches", "batch_date date, first_step bigint")
+        self.history = HistoryTable(StepTable(output, ACCEPTED_IDS, f"{_ID} string"))
 
     def verdicts(self) -> DataFrame:
         """Every record judged so far."""
         return stack([self.accepted.read(), self.rejected.read()])
 
 
+def _taken_ids(records: DataFrame, history_path: str, accepted: HistoryTable, step: int) -> DataFrame:
+    """The IDs of the core book, and those accepted before a step, that some records may repeat."""
+    output = accepted.steps.folder
+    core = IndexedTable(Runs(output.spark, f"{output.path}/core_index"), history_path, LOANS, _ID)
+    return sift(stack([core.matching(records).select(_ID), accepted.matching(records, step)]), records, _ID)[0]
+
+
 def start_gate(
     spark: SparkSession,
     incoming_path: str,
@@ -62,42 +70,15 @@ def start_gate(
     """
     gate = Gate(loan_rules(policy.rate_cap))
 
-    def first_open(waiting: DataFrame, tables: GateTables, step: int) -> date | None:
-        """The earliest batch to which more records may come. Later ones wait for it."""
-        session, open_days = waiting.sparkSession, []
-        if pace.files_per_step:
-            taken_in = stack([waiting, tables.verdicts().where(F.col("step") < step)]).select("batch_date")
-            landed = session.read.schema(INCOMING.schema).parquet(incoming_path).select("batch_date")
-            open_days += landed.exceptAll(taken_in).agg(F.min("batch_date")).first()
-        if pace.interval:
-            (newest,) = waiting.agg(F.max("batch_date")).first()
-            if not filesystem.exists(session, f"{incoming_path}/{newest}.closed"):
-                open_days.append(newest)
-        return min(filter(None, open_days), default=None)
-
     def take_step(arrived: DataFrame, step: int) -> None:
-        session, day = arrived.sparkSession, F.col("batch_date")
-        tables, waiting = GateTables(Folder(session, output_dir)), arrived
-        since = dict(tables.open_batches.read().where(F.col("step") == step - 1).drop("step").collect()) if step else {}
-        if since:
-            is_waiting = any_of((day == batch) & (F.col("step") >= first) for batch, first in since.items())
-            staged = tables.staged.read().where(F.col("step").between(min(since.values()), step - 1) & is_waiting)
-            waiting = stack([arrived, staged.drop("step")])
-        if cutoff := first_open(waiting, tables, step):
-            days = [row.batch_date for row in waiting.where(day >= cutoff).select(day).distinct().collect()]
-            still_open = [{"batch_date": str(batch), "first_step": since.get(batch, step)} for batch in days]
-            tables.staged.write(arrived.where(day >= cutoff), step)
-            tables.open_batches.write(constant_rows(session, still_open, tables.open_batches.schema), step)
-            waiting = waiting.where(day < cutoff)
-        elif tables.open_batches.last_step() == step:
-            tables.open_batches.write(constant_rows(session, [], tables.open_batches.schema), step)
-        if tables.error_log.last_step() == step or not waiting.isEmpty():
-            judge(waiting, tables, step)
+        output = Folder(arrived.sparkSession, output_dir)
+        tables, closed = GateTables(output), BatchAssembly(output, incoming_path, pace).closed_batches(arrived, step)
+        if closed is not None or tables.error_log.has_step(step):
+            judge(closed or constant_rows(output.spark, [], INCOMING.schema), tables, step)
 
     def judge(incoming: DataFrame, tables: GateTables, step: int) -> None:
-        session, accepted_earlier = incoming.sparkSession, tables.history.before(step)
-        history, _ = sift(stack([read_table(session, history_path, LOANS), accepted_earlier]), incoming, _ID)
-        verdicts = gate.judge(incoming, history, in_sequence=True)
+        session = incoming.sparkSession
+        verdicts = gate.judge(incoming, _taken_ids(incoming, history_path, tables.history, step), in_sequence=True)
         judged = written(verdicts.withColumn("in_history", gate.breaks(DUPLICATE_WITH_HISTORY)))
         writes = [
             lambda: tables.error_log.write(gate.error_log(judged), step),
@@ -109,7 +90,8 @@ def start_gate(
         filesystem.make_folder(session, f"{tables.error_log.path}/step={step}")
         concurrently(session, writes)
 
-    return [pace.each_step(pace.read(spark, incoming_path, INCOMING), Folder(spark, output_dir), "gate", take_step)]
+    records = pace.read(spark, incoming_path, INCOMING, file_path().alias("file"))
+    return [pace.each_step(records, Folder(spark, output_dir), "gate", take_step)]
 
 
 def start_delivery_log(
@@ -119,37 +101,42 @@ def start_delivery_log(
     output_dir: str,
     pace: Pace = Pace(),
     policy: IntakePolicy = IntakePolicy(),
+    arrivals: Arrivals = Arrivals(),
 ) -> list[StreamingQuery]:
     """Validate CSV files as they land, against the core book and the IDs accepted from earlier files.
 
     ``source`` is a folder, whose files are all read whatever their names, or a table of uploaded files if it ends
-    in ``.parquet``. Each file is a batch; files count as earlier by their time of receipt and then by name.
+    in ``.parquet``. Each file is a batch; files count as earlier by their time of receipt and then by name. An upload
+    waits until it is complete. A file that changes later is judged whole again, and is no history to itself.
 
-    Each step that finds new files writes a run like those of the ingestion job, with an ordered CSV log. A replayed
-    step skips the files of complete runs.
+    Each step that finds deliveries writes a run like those of the ingestion job, with an ordered CSV log. A replayed
+    step skips those of complete runs, which it knows from the manifest without reading any run.
     """
     gate = Gate(loan_rules(policy.rate_cap), batch="file_name", arrival="arrival")
-    is_table = source.rstrip("/").endswith(".parquet")
+    is_table = is_table_of_uploads(source)
 
     def take_step(arrived: DataFrame, _: int) -> None:
-        session = arrived.sparkSession
-        runs = Runs(session, output_dir)
-        done = runs.read_all(QUALITY_METRICS.name)
+        ingested = IngestedFiles(arrived.sparkSession, output_dir)
         if is_table:
-            delivery = deliveries.from_uploads(materialize(arrived), done)
+            receipt = receive_uploads(materialize(arrived), ingested.last_deliveries)
         else:
-            delivery = deliveries.from_folder(session, source, done)
-        if not delivery.files.isEmpty():
-            records = delivery.well_formed.withColumn("arrival", F.struct("received_at", "file_name"))
-            known = read_table(session, history_path, LOANS), runs.read_all(ACCEPTED.name)
-            history, _ = sift(stack(rows and rows.select(_ID) for rows in known), records, _ID)
-            record_files(runs, delivery, gate, gate.judge(records, history, in_sequence=True).drop("arrival"), policy)
-
-    arrivals = pace.read(spark, source, UPLOADS) if is_table else pace.ticks(spark)
-    return [pace.each_step(arrivals, Folder(spark, output_dir), "delivery_log", take_step)]
+            receipt = ingested.receive(source, arrivals)
+        if receipt.arrived.isEmpty():
+            return
+        step, history = ingested.next_step(), ingested.history(ACCEPTED_IDS, f"{_ID} string, {ACCEPTED_FROM} string")
+        records = receipt.changed.well_formed.withColumn("arrival", F.struct("received_at", "file_name"))
+        with ingested.recording(receipt) as run:
+            taken = _taken_ids(records, history_path, history, step)
+            judged = written(gate.judge(records, taken, in_sequence=True).drop("arrival"))
+            accepted = gate.accepted(judged).select(_ID, F.col("file_name").alias(ACCEPTED_FROM))
+            with in_background(run.spark, [lambda: history.write(accepted, step)]):
+                write_verdicts(run, receipt.changed, gate, judged, policy)
+
+    steps = pace.read(spark, source, UPLOADS) if is_table else pace.ticks(spark)
+    return [pace.each_step(steps, Folder(spark, output_dir), "delivery_log", take_step)]
 
 
 def delivery_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The error log of all files that :func:`start_delivery_log` has validated."""
-    log = Runs(spark, output_dir).read_all(ERROR_LOG.name)
+    """The error log of the latest content of all files that :func:`start_delivery_log` has validated."""
+    log = IngestedFiles(spark, output_dir).current(ERROR_LOG.name)
     return log or constant_rows(spark, [], ERROR_LOG.schema.replace("batch_date date", "file_name string"))

@@ -16,7 +16,6 @@ from loanloom.functions.money import zero
 from loanloom.operators import ledger, payments, schedules
 from loanloom.operators.frames import stack
 from loanloom.operators.payments import PAYMENT_ID
-from loanloom.operators.skew import sift
 from loanloom.policy import SUCCESSFUL
 from loanloom.runtime import materialize
 from loanloom.sources.folders import Folder, read_table
@@ -79,21 +78,24 @@ def start_schedule_updates(
 ) -> list[StreamingQuery]:
     """Keep the loans' schedules filled with the payments so far. :func:`current_schedule` reads them.
 
-    The state of a loan is two running sums. Each step rebuilds and upserts the schedules of the loans whose sums it
-    touched. Loans are a stream too, in which each counts as a payment of nothing. So a loan gets its schedule as soon
-    as its file lands, with any payments that came before it.
+    The state of a loan is its terms and two running sums. Each step rebuilds and upserts the schedules of the loans
+    whose state it touched, and reads no other loan. Loans are a stream too, in which each counts as a payment of
+    nothing that brings the terms. So a loan gets its schedule as soon as its file lands, with any payments that came
+    before it. Of a loan that is boarded twice, the terms with the later booking date hold.
     """
     output, components = Folder(spark, output_dir), ("repayment_principal", "repayment_interest")
 
-    def upsert(changed_pools: DataFrame, step: int) -> None:
-        changed = materialize(changed_pools)
-        loans, _ = sift(read_table(changed.sparkSession, loans_path, BOARDED_LOANS), changed, "loan_id")
-        _schedule_table(output).upsert(schedules.build_paid(loans.join(changed, "loan_id")), step)
+    def upsert(changed: DataFrame, step: int) -> None:
+        funded = materialize(changed.where(F.isnotnull("terms")).select("*", "terms.*").drop("terms"))
+        _schedule_table(output).upsert(schedules.build_paid(funded), step)
 
     applicable = pace.read(spark, feed_path, PAYMENT_FEED).where(payments.is_applicable() & F.isnotnull("loan_id"))
     amounts = _first_messages(applicable.select(PAYMENT_ID, "loan_id", *components)).drop(PAYMENT_ID)
-    boarded = pace.read(spark, loans_path, BOARDED_LOANS).select("loan_id", *[zero().alias(c) for c in components])
-    return [pace.each_step(payments.pools(stack([amounts, boarded])), output, "schedule_updates", upsert)]
+    boarded = pace.read(spark, loans_path, BOARDED_LOANS).select(
+        "loan_id", *[zero().alias(c) for c in components], F.struct(*schedules.TERMS).alias("terms")
+    )
+    states = payments.pools(stack([amounts, boarded]), F.max("terms").alias("terms"))
+    return [pace.each_step(states, output, "schedule_updates", upsert)]
 
 
 def current_schedule(spark: SparkSession, output_dir: str) -> DataFrame:

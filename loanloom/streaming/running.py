@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.runtime import SHUFFLE_PARTITIONS, parallelism, settings_supplied
@@ -32,8 +32,8 @@ class Pace:
     interval: str | None = None
     files_per_step: int | None = None
 
-    def read(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
-        """The Parquet files that arrive in a folder, or a single such file, as a stream."""
+    def read(self, spark: SparkSession, path: str, table: Table, *extra: Column) -> DataFrame:
+        """The Parquet files that arrive in a folder, or a single such file, as a stream with any further columns."""
         reader = spark.readStream.schema(table.schema)
         if self.files_per_step:
             reader = reader.option("maxFilesPerTrigger", self.files_per_step)
@@ -41,7 +41,7 @@ class Pace:
             # The file source takes folders and patterns, so a file is named by a pattern that only it matches.
             folder, _, name = path.rpartition("/")
             path = f"{folder or '.'}/{{{name}}}"
-        return reader.parquet(path).selectExpr(*table.columns)
+        return reader.parquet(path).select(*table.columns, *extra)
 
     def ticks(self, spark: SparkSession) -> DataFrame:
         """A stream that only sets the pace: one step per interval, or a single one."""

@@ -1,18 +1,24 @@
 """Tables that streams write one micro-batch, or step, at a time. A replayed step replaces only its own rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.frames import stack
+from loanloom.operators.key_ranges import RANGES, file_ranges, files_that_may_hold
 from loanloom.operators.skew import sift
+from loanloom.runtime import materialize
 from loanloom.sources import filesystem
-from loanloom.sources.folders import PARQUET_OPTIONS, Folder
+from loanloom.sources.folders import PARQUET_OPTIONS, Folder, Runs, is_csv, read_table
+from loanloom.sources.parquet_tables import file_path, listed_files, only_files, require_columns, scan_parquet
+from loanloom.sources.schemas import Table
 
 STEPS_PER_SNAPSHOT = 100
-STEPS_PER_BUNDLE = 100
+STEPS_PER_BUNDLE = 16
+KEYS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -28,9 +34,9 @@ class StepTable:
     def path(self) -> str:
         return self.folder.location(self.name)
 
-    def write(self, rows: DataFrame, step: int) -> None:
+    def write(self, rows: DataFrame, step: int, **options) -> None:
         """Store what a step has produced."""
-        writer = rows.write.mode("overwrite").options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
+        writer = rows.write.mode("overwrite").options(**PARQUET_OPTIONS, **options).partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/step={step}")
 
     def read(self) -> DataFrame:
@@ -39,10 +45,18 @@ class StepTable:
         written = [self.path] if filesystem.exists(spark, self.path) else []
         return spark.read.schema(f"{self.schema}, step bigint").parquet(*written)
 
-    def read_steps(self, steps: Sequence[int]) -> DataFrame:
+    def read_steps(self, steps: Iterable[int]) -> DataFrame:
         """The rows of some steps. The other steps' folders are not even listed."""
         return self.folder.spark.read.schema(self.schema).parquet(*(f"{self.path}/step={step}" for step in steps))
 
+    def has_step(self, step: int) -> bool:
+        """Whether a step has begun to write."""
+        return filesystem.exists(self.folder.spark, f"{self.path}/step={step}")
+
+    def read_step(self, step: int) -> DataFrame:
+        """The rows of one step; none if it wrote nothing here."""
+        return self.read_steps([step] if self.has_step(step) else [])
+
     def begun_steps(self) -> list[int]:
         """The steps that have begun to write. All but the newest are complete."""
         names = filesystem.list_names(self.folder.spark, self.path)
@@ -55,17 +69,20 @@ class StepTable:
 
 @dataclass(frozen=True)
 class HistoryTable:
-    """A table that each step reads whole and then adds to.
+    """A table that only grows, and in which each step looks up some keys. Its first column is the key.
 
-    Once ``STEPS_PER_BUNDLE`` steps have written, the next one copies their many small files into one bundle, which
-    later steps read in their place. So each row is copied once.
+    Rows are stored in key order, with the range of every file noted beside them, so a lookup opens only the files that
+    it can match. Once ``STEPS_PER_BUNDLE`` steps have written, the next one merges their files, whose ranges overlap,
+    into a bundle whose ranges do not. Bundles are merged in the same way, so the folders to consult and the copies of
+    a row both grow with the logarithm of the steps.
     """
 
     steps: StepTable
+    is_indexed: bool = True
 
     @property
-    def _bundles(self) -> StepTable:
-        return replace(self.steps, name=f"{self.steps.name}_bundles")
+    def key(self) -> str:
+        return self.steps.schema.split()[0]
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -73,22 +90,84 @@ class HistoryTable:
 
     def before(self, step: int) -> DataFrame:
         """The rows of all earlier steps, whatever a stopped attempt at this one has left."""
-        bundles, loose = self._holders(step)
-        rows = self.steps.read_steps(loose)
-        return stack([self._bundles.read_steps(bundles), rows]) if bundles else rows
+        return stack(self._tier(level).read_steps(live) for level, live in enumerate(self._holders(step)))
+
+    def matching(self, keys: DataFrame, step: int) -> DataFrame:
+        """Like :meth:`before`, but from only those files that may hold one of some keys."""
+        holders, files = self._holders(step), []
+        if any(holders):
+            ranges = stack(self._ranges(level).read_steps(live) for level, live in enumerate(holders))
+            files = files_that_may_hold(ranges, keys, self.key)
+        folder = self.steps.folder
+        return folder.spark.read.schema(self.steps.schema).parquet(*(f"{folder.path}/{file}" for file in files))
 
     def write(self, rows: DataFrame, step: int) -> None:
         """Store what a step adds."""
-        _, loose = self._holders(step)
-        if len(loose) >= STEPS_PER_BUNDLE:
-            self._bundles.write(self.steps.read_steps(loose).hint("rebalance"), step)
-        self.steps.write(rows, step)
+        for level, live in enumerate(self._holders(step)):
+            if len(live) >= STEPS_PER_BUNDLE:
+                self._store(level + 1, self._tier(level).read_steps(live), step)
+        self._store(0, rows, step)
+
+    def _tier(self, level: int) -> StepTable:
+        return replace(self.steps, name=f"{self.steps.name}_bundles_{level}") if level else self.steps
+
+    def _ranges(self, level: int) -> StepTable:
+        return StepTable(self.steps.folder, f"{self._tier(level).name}_ranges", RANGES)
+
+    def _store(self, level: int, rows: DataFrame, step: int) -> None:
+        tier = self._tier(level)
+        if self.is_indexed:
+            tier.write(rows.orderBy(self.key), step, maxRecordsPerFile=KEYS_PER_FILE)
+            within_folder = F.substring_index(file_path(), "/", -3)
+            self._ranges(level).write(file_ranges(tier.read_steps([step]), self.key, within_folder), step)
+        else:
+            tier.write(rows.hint("rebalance") if level else rows, step)
+
+    def _holders(self, step: int) -> list[list[int]]:
+        """For each tier, the earlier steps whose folder there is not yet part of a bundle of the next tier."""
+        begun = []
+        for level in count():
+            begun.append([earlier for earlier in self._tier(level).begun_steps() if earlier < step])
+            if level and not begun[-1]:
+                return [[n for n in own if n >= max(above, default=0)] for own, above in zip(begun, begun[1:])]
+
+
+@dataclass(frozen=True)
+class IndexedTable:
+    """A table that others write, with the key range of each of its files noted in runs of our own.
+
+    A file is read whole once, when it is new or has changed. After that a lookup opens it only if it can match.
+    A CSV table, or one that is a single file, is always read whole.
+    """
+
+    index: Runs
+    path: str
+    table: Table
+    key: str
 
-    def _holders(self, step: int) -> tuple[list[int], list[int]]:
-        """The bundles that earlier steps wrote, and the earlier steps that are in none of them."""
-        bundles = [earlier for earlier in self._bundles.begun_steps() if earlier < step]
-        first_loose = max(bundles, default=0)
-        return bundles, [earlier for earlier in self.steps.begun_steps() if first_loose <= earlier < step]
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of the files that may hold one of some keys."""
+        if is_csv(self.path) or filesystem.is_file(self.index.spark, self.path):
+            return read_table(self.index.spark, self.path, self.table)
+        rows = scan_parquet(self.index.spark, self.path, self.table)
+        return only_files(rows, files_that_may_hold(self._ranges(rows), keys, self.key))
+
+    def _ranges(self, rows: DataFrame) -> DataFrame:
+        listed, previous = listed_files(self.index.spark, self.path), self.index.latest()
+
+        def ranges_of(files: DataFrame, scan: DataFrame) -> DataFrame:
+            return files.join(file_ranges(scan, self.key, file_path()), "file", "left")
+
+        ranges, files = ranges_of(listed, rows), filesystem.scanned_files(rows)
+        if previous:
+            known = materialize(previous.read_like("ranges", ranges).join(listed, listed.columns, "left_semi"))
+            unknown = listed.join(known, "file", "left_anti")
+            if not (files := [row.file for row in unknown.collect()]):
+                return known
+            ranges = stack([known, ranges_of(unknown, only_files(rows, files))])
+        require_columns(self.index.spark, files, self.table)
+        with self.index.new() as run:
+            return run.write("ranges", ranges)
 
 
 @dataclass(frozen=True)

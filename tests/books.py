@@ -1,7 +1,9 @@
 """Small tables for the tests. All loans, names and faults in them are made up."""
 
+import os
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -75,6 +77,30 @@ def csv_text(*records: Mapping) -> str:
     return "\n".join(map(",".join, lines))
 
 
+def deliver(landing: Path, name: str, second: float, *records: Mapping) -> None:
+    """Put a file into a landing folder, as of so many seconds after the epoch."""
+    (landing / name).write_text(csv_text(*records))
+    os.utime(landing / name, (second, second))
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, at their old size and time, so that any attempt to read them fails."""
+
+    def fill(path: Path, content: bytes) -> None:
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    saved = {path: path.read_bytes() for path in paths}
+    assert saved
+    for path, content in saved.items():
+        fill(path, bytes(len(content)))
+    yield
+    for path, content in saved.items():
+        fill(path, content)
+
+
 def forget_last_commits(output_dir: str) -> None:
     """Leave the checkpoints as a stop would: the last step has written its rows but is not recorded as done."""
     for commits in Path(output_dir).glob("*.checkpoint/commits"):

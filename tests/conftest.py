@@ -52,6 +52,13 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    """An empty folder for deliveries."""
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """A context in which a job stops, as if its cluster were lost, when it comes to write a given table."""

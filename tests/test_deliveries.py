@@ -1,13 +1,10 @@
 """CSV files from the landing folder to logs, reports and booked loans. The files and their faults are made up."""
 
 import csv
-import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
-import pytest
-
 from loanloom.plans import intake, onboarding
 from loanloom.policy import IntakePolicy
 from loanloom.queries.streams import stream_delivery_log
@@ -15,18 +12,7 @@ from loanloom.sources.folders import Runs
 from loanloom.sources.schemas import ACCOUNTS, LEDGER, LOANS, UPLOADS
 from loanloom.streaming.intake import delivery_log, start_delivery_log
 from loanloom.streaming.running import wait_for
-from tests.books import AS_OF, CHART, csv_text, forget_last_commits, loan, record, rows_of, write_book
-
-
-@pytest.fixture
-def landing(tmp_path) -> Path:
-    (tmp_path / "landing").mkdir()
-    return tmp_path / "landing"
-
-
-def deliver(landing: Path, name: str, second: int, *records: dict) -> None:
-    (landing / name).write_text(csv_text(*records))
-    os.utime(landing / name, (second, second))
+from tests.books import AS_OF, CHART, csv_text, deliver, forget_last_commits, loan, record, rows_of, write_book
 
 
 def test_every_file_is_measured_whatever_its_name_and_by_the_given_settings(spark, empty_dir, landing, out):
