@@ -13,9 +13,12 @@ from loanloom.functions.labels import constant_rows, tags
 from loanloom.functions.money import or_zero, ratio, total
 from loanloom.operators.frames import stack
 from loanloom.operators.skew import join_sized, running_totals
-from loanloom.policy import DECISION_THRESHOLD
+from loanloom.policy import DECISION_THRESHOLD, RISK_GRADES, WORST_GRADE
 from loanloom.runtime import materialize_measured
 
+GRADES = (*(name for _, name in RISK_GRADES), WORST_GRADE)
+# Added to every grade's count, so that an empty grade leaves the stability index finite.
+STABILITY_SMOOTHING = 0.5
 CALIBRATION_BINS = 10
 AUC_BINS = 4096
 AUC_TOLERANCE = 0.005
@@ -163,3 +166,38 @@ def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
     return scored.groupBy(bucket.alias("prob_bucket")).agg(
         F.count("*").alias("loan_count"), F.avg(score).alias("mean_predicted"), F.avg("is_bad").alias("actual_bad_rate")
     )
+
+
+def grade_drift(batches: DataFrame, scored: DataFrame, book: DataFrame) -> DataFrame:
+    """Per batch and grade, empty ones included: its scored loans, and their share beside that in a scored book.
+
+    The population ``stability_index`` sums up how far a batch's mix lies from the book's; null if either is empty.
+    """
+    grade, count = F.col("risk_grade"), F.col("loan_count")
+    in_book = dict(zip(GRADES, book.agg(*[F.count_if(grade == name) for name in GRADES]).first()))
+    book_count = F.coalesce(*[F.when(grade == name, loans) for name, loans in in_book.items()])
+    batch, book_size = Window.partitionBy("batch_date"), F.lit(sum(in_book.values()))
+
+    def smoothed(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, ratio(part + STABILITY_SMOOTHING, whole + STABILITY_SMOOTHING * len(GRADES)))
+
+    own, usual = smoothed(count, F.col("batch_size")), smoothed(book_count, book_size)
+    return (
+        stack([batches.select("batch_date", F.explode(F.lit(list(GRADES))).alias("risk_grade")), scored])
+        .where(grade.isNotNull())
+        .groupBy("batch_date", grade)
+        .agg(
+            F.count("default_prob").alias("loan_count"),
+            total("disbursement_amount").alias("total_exposure"),
+            F.avg("default_prob").alias("avg_prob"),
+        )
+        .withColumn("batch_size", F.sum(count).over(batch))
+        .withColumns(
+            {
+                "batch_share": ratio(count, F.col("batch_size")),
+                "book_share": ratio(book_count, book_size),
+                "stability_index": F.sum((own - usual) * F.log(own / usual)).over(batch),
+            }
+        )
+        .drop("batch_size")
+    )

@@ -73,10 +73,10 @@ def strongest_features(ranked: DataFrame) -> DataFrame:
     )
 
 
-def score(loans: DataFrame, terms: DataFrame) -> DataFrame:
+def score(loans: DataFrame, terms: DataFrame, *kept: str) -> DataFrame:
     """Each loan with its label, ``default_prob`` and ``risk_grade``. Without any terms these two are null.
 
-    Null values and unknown features are 0 before scaling.
+    Null values and unknown features are 0 before scaling. ``kept`` names further columns to hand on.
     """
     feature, values = F.col("feature"), features.numeric_features()
     at_zero = F.when(feature == INTERCEPT, F.col("coefficient")).otherwise(-_slope() * F.col("feature_mean"))
@@ -94,7 +94,7 @@ def score(loans: DataFrame, terms: DataFrame) -> DataFrame:
         join_sized(loans, regions, size, "region", ["loan_id"])
         .withColumns({"is_bad": features.label(), "default_prob": probability if size else F.lit(None).cast("double")})
         .withColumn("risk_grade", band(F.col("default_prob"), RISK_GRADES, WORST_GRADE))
-        .selectExpr(*SCORED_COLUMNS)
+        .selectExpr(*SCORED_COLUMNS, *kept)
     )
 
 

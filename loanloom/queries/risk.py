@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import evaluation, features, scorecard
-from loanloom.plans import risk
+from loanloom.plans import origination, risk
 from loanloom.queries.inputs import paths, tables
 from loanloom.runtime import scratch_dir
-from loanloom.sources.schemas import LOANS, SCORECARD
+from loanloom.sources.schemas import INCOMING, LOANS, SCORECARD
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,12 @@ def credit_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.train_and_score(spark, *paths(spark, data_dir, LOANS), scratch_dir(spark))
 
 
+def intake_to_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk grades of each batch's new loans, and how far their mix has drifted from the core book's."""
+    inputs = paths(spark, data_dir, INCOMING, LOANS, SCORECARD)
+    return origination.grade_new_business(spark, *inputs, scratch_dir(spark))
+
+
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's label and origination-time features."""
     return features.feature_table(*tables(spark, data_dir, LOANS))

@@ -1,6 +1,8 @@
 """The results of the risk queries that need no fitting, stated in DuckDB SQL."""
 
-from loanloom.queries.shared_sql import IS_BAD, total
+from loanloom.queries.intake_sql import ONBOARD_LOANS_JOB
+from loanloom.queries.monitoring_sql import QUALITY_MONITORING_JOB
+from loanloom.queries.shared_sql import IS_BAD, blank, stripped, total
 
 _VALUE = """CASE feature
     WHEN 'disbursement_amount' THEN disbursement_amount::DOUBLE
@@ -116,3 +118,30 @@ WITH placed AS (
 SELECT greatest(ceil(10 * place), 1)::INTEGER AS prob_bucket, count(*) AS loan_count,
        avg(default_prob) AS mean_predicted, avg(is_bad) AS actual_bad_rate
 FROM placed GROUP BY prob_bucket"""
+
+INTAKE_TO_RISK_JOB = f"""
+WITH new_loans AS (
+    SELECT batch_date, loan_id, source_system, if({blank("region")}, NULL, region) AS region,
+           try_cast({stripped("disbursement_amount")} AS DECIMAL(15,2)) AS disbursement_amount,
+           try_cast({stripped("interest_rate")} AS DECIMAL(6,4)) AS interest_rate,
+           try_cast({stripped("term_months")} AS INTEGER) AS term_months
+    FROM loan_transactions_incoming SEMI JOIN (FROM ({ONBOARD_LOANS_JOB}) WHERE outcome = 'booked') USING (row_index)
+), grades AS (
+    SELECT risk_grade, count(loan_id) AS in_book
+    FROM (SELECT unnest(['A – Low Risk', 'B – Moderate Risk', 'C – Elevated Risk', 'D – High Risk']) AS risk_grade)
+    LEFT JOIN ({scores_of("loan_transactions")}) USING (risk_grade) GROUP BY ALL
+), cells AS (
+    SELECT batch_date, risk_grade, in_book, overall_quality_score, count(loan_id) AS loan_count,
+           {total("disbursement_amount")} AS total_exposure, avg(default_prob) AS avg_prob
+    FROM (FROM ({QUALITY_MONITORING_JOB}), grades)
+    LEFT JOIN (FROM new_loans JOIN ({scores_of("new_loans")}) USING (loan_id)) USING (batch_date, risk_grade)
+    GROUP BY ALL
+), sized AS (
+    SELECT *, nullif(sum(loan_count) OVER batch, 0) AS batch_size, nullif(sum(in_book) OVER batch, 0) AS book_size,
+           (loan_count + 0.5) / (batch_size + 2) AS p, (in_book + 0.5) / (book_size + 2) AS q
+    FROM cells WINDOW batch AS (PARTITION BY batch_date)
+)
+SELECT batch_date, risk_grade, loan_count, total_exposure, avg_prob, loan_count / batch_size AS batch_share,
+       in_book / book_size AS book_share, sum((p - q) * ln(p / q)) OVER (PARTITION BY batch_date) AS stability_index,
+       overall_quality_score
+FROM sized"""
