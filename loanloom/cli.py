@@ -3,13 +3,26 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields, is_dataclass
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from loanloom.plans import audit, closing, intake, monitoring, onboarding, portfolio, posting, risk, servicing
+from loanloom.plans import (
+    audit,
+    closing,
+    intake,
+    monitoring,
+    onboarding,
+    origination,
+    portfolio,
+    posting,
+    redelivery,
+    reversals,
+    risk,
+    servicing,
+)
 from loanloom.queries.catalog import run_query
 from loanloom.runtime import build_session
 from loanloom.streaming import intake as intake_streams
@@ -24,6 +37,8 @@ JOBS: dict[str, Callable] = {
     "ingest-files": intake.ingest_files,
     "onboard": onboarding.onboard_loans,
     "book-deliveries": onboarding.book_deliveries,
+    "book-redeliveries": redelivery.book_redeliveries,
+    "grade-new-business": origination.grade_new_business,
     "monitor-quality": monitoring.monitor_quality,
     "monthly-reports": monitoring.write_monthly_reports,
     "monitor-month-end": monitoring.monitor_month_end,
@@ -33,6 +48,7 @@ JOBS: dict[str, Callable] = {
     "merge-payments": servicing.merge_payment_feed,
     "allocate-payments": servicing.allocate_new_payments,
     "roll-forward": servicing.roll_forward,
+    "reverse-payments": reversals.reverse_payments,
     "close-month": closing.close_month,
     "post": posting.post_events,
     "reconcile": audit.reconcile,
@@ -66,6 +82,7 @@ _OPTION_KINDS = {
 _OPTION_HELP = {
     "interval": 'keep running and look for new files this often, e.g. "1 minute"',
     "files_per_step": "the most files that one micro-batch takes",
+    "done_suffix": 'take a file only once a marker with its name and this suffix has landed, e.g. ".done"',
 }
 
 
@@ -104,8 +121,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, spark = JOBS[options.pop("job")], build_session()
     for name, parameter in inspect.signature(job).parameters.items():
-        if is_dataclass(group := parameter.annotation):
-            options[name] = group(**{f.name: options.pop(f.name) for f in fields(group) if f.name in options})
+        if is_dataclass(group := parameter.default):
+            options[name] = replace(group, **{f.name: options.pop(f.name) for f in fields(group) if f.name in options})
     result = job(spark, **options)
     if "pace" in options:
         wait_for(result)
