@@ -1,7 +1,9 @@
-"""The few file operations that jobs need, on any file system that Spark can reach. None of them deletes."""
+"""The few file operations that jobs need, on any file system that Spark can reach."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -88,6 +90,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return address(spark, path)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove just that one when the block ends."""
+    path = f"{parent.rstrip('/')}/passing-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def open_in_task(full_address: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for an address. Tasks have no JVM to ask."""
     return FileSystem.from_uri(quote(full_address.replace("s3a://", "s3://", 1), safe=":/@"))
