@@ -29,10 +29,15 @@ def connect(links: DataFrame, known: Measured | None = None) -> Measured | None:
     return known
 
 
+def still_apart(pairs: DataFrame, components: Measured | None) -> DataFrame:
+    """The pairs whose ``node`` and ``other`` lie in different components, added as ``one`` and ``another``."""
+    ends = with_component(with_component(pairs, components, "node", "one"), components, "other", "another")
+    return ends.where(F.col("one") != F.col("another"))
+
+
 def _between_components(links: DataFrame, components: Measured | None) -> Measured:
-    ends = with_component(with_component(links, components, "node", "one"), components, "other", "another")
     ordered = F.greatest("one", "another").alias("node"), F.least("one", "another").alias("other")
-    return measured(ends.where(F.col("one") != F.col("another")).select(*ordered).distinct())
+    return measured(still_apart(links, components).select(*ordered).distinct())
 
 
 def _flattened(pointers: DataFrame) -> Measured:

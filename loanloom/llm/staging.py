@@ -1,15 +1,18 @@
 """Intermediate tables in the shared folder, and joins that know their size."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.operators.skew import HotKeys, sift
-from loanloom.runtime import materialize, ship_library
+from loanloom.runtime import materialize, shared_folder, ship_library
+from loanloom.sources.filesystem import passing_folder
 
 MAX_BROADCAST_BYTES = 8 << 20
 KEYS_PER_FILTER_WORD = 8
@@ -36,6 +39,19 @@ def measured(frame: DataFrame, payload: Column | None = None, store: Callable =
     return Measured(stored.coalesce(max(1, math.ceil(size / BYTES_PER_TASK))), rows, size)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores frames as Parquet in the shared folder. They can be read until the block ends."""
+    with passing_folder(spark, shared_folder(spark)) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield store
+
+
 def lookup(rows: DataFrame, table: Measured, key: str, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
     """Join rows to a measured table: by broadcast if it is small, else by shuffle.
 

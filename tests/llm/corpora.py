@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00 a\xa0 \u2003 b\x85  c \n\n", "日本語 😀 é́ it's 12 <|endoftext|> \\ "]
-CLASHING_NAMES = "row rank node count draw copies lines gone score length start place order part shard a.b".split()
+CLASHING_NAMES = "row rank node count draw copies lines gone score length start place order part shard a.b _word".split()
 
 
 def words(chance: Random, count: int) -> list[str]:
