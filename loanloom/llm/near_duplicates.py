@@ -64,7 +64,8 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
     Words are runs without ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one shingle.
     Links are confirmed on the full sets, whose shingles are 64-bit hashes. A null or wordless text is linked with
     nothing, and so is a row without an ID, which is kept and has a null component. Rows that share an ID count as
-    one document. Other columns are ignored.
+    one document. Other columns are ignored, and an empty table gives no rows. A very long text is shingled whole by
+    one task.
     """
     return _groups(one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text"), resemblance)
 
@@ -72,8 +73,36 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The documents that :func:`near_duplicate_groups` keeps, once each and with all their columns."""
     documents = one_row_per_id(documents, "doc_id", "text")
-    dropped = measured(_groups(documents, resemblance).where(~F.col("kept")).select("doc_id"))
-    return lookup(documents.select("doc_id", F.struct("*").alias("row")), dropped, "doc_id", "anti").select("row.*")
+    return _without(documents, _groups(documents, resemblance).where(~F.col("kept")))
+
+
+def drop_remnants_of_copies(
+    documents: DataFrame, originals: DataFrame, resemblance: Resemblance = Resemblance()
+) -> DataFrame:
+    """Of documents that were near copies before they lost lines, keep only the one with the smallest ID.
+
+    Line dedup leaves a near copy just its rewritten lines, and these resemble nothing. So the links are taken from the
+    ``originals``, also through those that are gone. A row that has no original, or a line that its original lacks,
+    always stays. All columns stay, and rows that share an ID go together.
+    """
+    originals = one_row_per_id(originals.select("doc_id", "text"), "doc_id", "text")
+    copies = measured(_groups(originals, resemblance).where(~F.col("kept")).select("doc_id", "component_id")).frame
+    grouped = measured(copies.union(copies.selectExpr("component_id AS doc_id", "component_id").distinct()))
+
+    def line_hashes(frame: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        return lookup(frame.select("doc_id", "text"), grouped, "doc_id").withColumn(name, hashes).drop("text")
+
+    both = line_hashes(documents, "now").join(line_hashes(originals, "before"), ["doc_id", "component_id"])
+    remnants = measured(both.where(F.array_size(F.array_except("now", "before")) == 0).drop("now", "before")).frame
+    firsts = measured(remnants.groupBy("component_id").agg(F.min("doc_id").alias("first")))
+    later = lookup(remnants, firsts, "component_id", spread_by=["doc_id"]).where("doc_id != first")
+    return _without(documents, later)
+
+
+def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    return lookup(rows, measured(dropped.select("doc_id")), "doc_id", "anti").select("row.*")
 
 
 def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:

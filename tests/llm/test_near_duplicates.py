@@ -7,7 +7,7 @@ import pytest
 from loanloom.llm import near_duplicates, setsketch
 from loanloom.llm.arrays import mix
 from loanloom.llm.components import connect
-from loanloom.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
+from loanloom.llm.near_duplicates import Resemblance, drop_near_duplicates, drop_remnants_of_copies, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, edited, smallest_reachable, with_clashes, words
 
 
@@ -85,3 +85,11 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = Random(3).sample(range(3000), 3000)
     links = spark.createDataFrame(pa.table({"node": nodes[:-1], "other": nodes[1:]}))
     assert dict(connect(links).frame.collect()) == dict.fromkeys(range(1, 3000), 0)
+
+
+def test_remnants_go_unless_they_are_first_or_do_not_come_from_their_original(spark):
+    lines = [" ".join(words(Random(number), 12)) for number in range(40)]
+    originals = documents(spark, ["\n".join([*lines, f"ending {number}"]) for number in range(5)])
+    rows = with_clashes(documents(spark, ["ending 1", "ending 2", "anew", None, "ending 2"], [1, 2, 3, 4, None]))
+    kept = drop_remnants_of_copies(rows, originals)
+    assert kept.dtypes == rows.dtypes and {row.doc_id for row in kept.collect()} == {1, 3, 4, None}
