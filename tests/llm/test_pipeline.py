@@ -33,7 +33,10 @@ def test_each_stage_removes_what_is_planted_for_it(spark, out):
     texts |= {
         200: texts[0], 201: f"{texts[1]}\nits own line", 202: "\n".join(map(" ".join, (near_copy[:70], near_copy[70:])))
     }
-    texts |= dict(enumerate(ODD_TEXTS, 300))
+    many_lines = [" ".join(words(chance, 12)) for _ in range(40)]
+    texts |= {203: "\n".join(many_lines), 204: "\n".join([*many_lines[1:], "a rewritten line"])}
+    texts |= {205: f"{many_lines[0]}\none quotes it"}
+    texts |= dict(enumerate([*ODD_TEXTS, " ".join(words(chance, 20_000))], 300))
     rows = [
         (i, text, "en", ["hot", "hot", "rare", None][i % 4], text and len(text) or None) for i, text in texts.items()
     ]
@@ -48,7 +51,8 @@ def test_each_stage_removes_what_is_planted_for_it(spark, out):
 
     assert texts.keys() - harmless.keys() == set(range(120, 160))
     assert harmless.keys() - lined.keys() == {200} and (lined[201].text, lined[201].n_chars) == ("its own line", 12)
-    assert lined.keys() - distinct.keys() == {202}
+    assert lined.keys() - distinct.keys() == {201, 202, 204} and lined[204].text == "a rewritten line"
+    assert distinct[205].text == "one quotes it"
     assert 0.2 * len(distinct) < len(mixed) < 0.8 * len(distinct) and mixed.items() <= distinct.items()
     tokenizer, rebuilt = plain_tokenizer(), {}
     for piece in results[-1].orderBy("start").collect():
