@@ -28,7 +28,8 @@ class Training:
     """FTRL's rates and penalties, and the bounds of training.
 
     At most about ``max_examples`` labelled rows are used. They are dealt into shards of ``shard_bytes`` of text, each
-    trained by one task, and the shards' weights are averaged. The ``max_weights`` largest bound the model's size.
+    trained by one task, and the shards' weights are averaged. Every weight is kept, and a model that would be
+    larger than ``max_model_bytes`` is an error, as it is broadcast.
     """
 
     alpha: float = 0.3
@@ -38,7 +39,7 @@ class Training:
     epochs: int = 8
     max_examples: int = 40_000
     shard_bytes: int = 24 << 20
-    max_weights: int = 1 << 20
+    max_model_bytes: int = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -76,22 +77,25 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
 
     ship_library(documents.sparkSession)
     shards, draw = math.ceil(size / training.shard_bytes), F.xxhash64("text", "doc_id", "toxic")
-    weights = (
+    averaged = measured(
         examples.select(F.pmod(draw, shards).alias("shard"), draw.alias("draw"), "text", "toxic")
         .repartition(4 * shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _train_shard(training, shard), "feature long, weight double")
         .groupBy("feature")
         .agg((F.sum("weight") / shards).alias("weight"))
-        .orderBy(F.abs("weight").desc(), "feature")
-        .limit(training.max_weights)
-        .toArrow()
     )
+    if averaged.size > training.max_model_bytes:
+        raise ValueError(f"A model of {averaged.rows} weights is too large to broadcast; raise l1 or max_model_bytes.")
+    weights = averaged.frame.toArrow().sort_by("feature")
     return ToxicityModel(weights["feature"].to_numpy(), weights["weight"].to_numpy())
 
 
 def toxicity_score(documents: DataFrame, model: ToxicityModel) -> Column:
-    """The probability that a document's whole ``text`` is toxic. A null or empty text scores by the bias alone."""
+    """The probability that a document's whole ``text`` is toxic, however long it is.
+
+    A null or empty text scores by the bias alone. Equal texts score alike, and no other column counts.
+    """
     ship_library(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -104,7 +108,7 @@ def toxicity_score(documents: DataFrame, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below the threshold, unchanged and each judged on its own."""
+    """The rows that score below the threshold, unchanged and each judged on its own; none of an empty table."""
     return documents.where(toxicity_score(documents, model) < threshold)
 
 

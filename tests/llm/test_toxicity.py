@@ -1,10 +1,12 @@
+import math
+from collections import defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanloom.llm import queries
+from loanloom.llm import queries, toxicity
 from loanloom.llm.toxicity import Training, drop_toxic, toxicity_score, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 
@@ -42,6 +44,36 @@ def test_the_model_does_not_depend_on_partitioning(examples, model, nothing_is_s
     assert dict(zip(again.features, again.weights)) == pytest.approx(dict(zip(model.features, model.weights)))
 
 
+def test_a_model_too_large_to_broadcast_is_refused_and_not_cut(examples):
+    with pytest.raises(ValueError, match="too large"):
+        train_toxicity(*examples, Training(max_model_bytes=100))
+
+
+def test_weights_equal_those_of_a_plain_ftrl_loop():
+    generator, training = np.random.default_rng(3), Training(l1=0.5, l2=0.1, epochs=3)
+    examples = [np.union1d([0], generator.choice(30, 6)) for _ in range(80)]
+    labels, scales = np.array([2 in slots or 5 in slots for slots in examples]), generator.uniform(0.5, 2, 30)
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(slot: int) -> float:
+        l1 = training.l1 if slot else 0
+        if abs(z[slot]) <= l1:
+            return 0.0
+        rate = training.alpha / (training.beta + math.sqrt(n[slot]))
+        return (math.copysign(l1, z[slot]) - z[slot]) / (1 / rate + training.l2)
+
+    shuffler = np.random.default_rng(0)
+    for row in np.concatenate([shuffler.permutation(80) for _ in range(training.epochs)]):
+        terms = [(slot, scales[slot] * (0.3 if slot % 2 else 1), weight(slot)) for slot in examples[row]]
+        error = 1 / (1 + math.exp(-sum(x * w for _, x, w in terms))) - labels[row]
+        for slot, x, w in terms:
+            z[slot] += error * x - w * (math.sqrt(n[slot] + (error * x) ** 2) - math.sqrt(n[slot])) / training.alpha
+            n[slot] += (error * x) ** 2
+
+    found = toxicity._ftrl(training, examples, labels, np.arange(30), scales)
+    assert found == pytest.approx([*map(weight, range(30))]) and 0 < np.count_nonzero(found) < 30
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     rows = with_clashes(documents(spark, [*ODD_TEXTS, "x", "zork", "zork"], [*range(6), None, 7, 7]))
     assert drop_toxic(rows, model).collect() == rows.collect()[:7]
