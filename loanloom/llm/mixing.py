@@ -5,6 +5,7 @@ tokens times these memberships, the rates ``r`` minimise ``|A r - targets|`` wit
 """
 
 import math
+import warnings
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -32,7 +33,8 @@ class Recipe:
 
     ``source_shares`` may be a table of ``source`` and ``share``, of any length.
     The mixture is to have ``size`` times the tokens of the corpus, and no document more than ``max_rate`` times.
-    Fitting ends when the shares are within ``tolerance`` or cease to move, or after ``max_steps`` passes.
+    Fitting ends when the shares are within ``tolerance`` or cease to move. If ``max_steps`` passes come first, it
+    ends with a warning.
     """
 
     domain_shares: Mapping[str, float]
@@ -73,9 +75,12 @@ def mixing_rates(
     """Per row: ``doc_id``, ``source``, ``n_tokens``, likeliest ``domain``, ``posteriors``, ``rate`` and ``copies``.
 
     ``posteriors`` follow ``classifier.domains``. ``copies`` is the rate rounded up or down by a hash, without bias.
-    Tokens include a separator, so a null or empty text has one. Targets that the corpus cannot supply are missed
-    by the least squares. Repeated rows each count and get the same result; a null source has no target. Other
-    columns are ignored.
+    Targets that the corpus cannot supply are missed by the least squares. Every row has the remaining ``miss``, as a
+    share of the mixture: that of the worst domain, or that of all sources together if it is larger.
+
+    Tokens include a separator, so a null or empty text has one; a very long text is counted and classified whole.
+    Among equally likely domains the first by name is given. Repeated rows each count and get the same result, and a
+    null source has no target. Other columns are ignored, and an empty table gives no rows.
     """
     return _rated(documents, classifier, recipe, tokenizer_path).drop("draw")
 
@@ -100,14 +105,14 @@ def _rated(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe, t
     schema = "doc_id long, source string, draw long, n_tokens long, posteriors array<double>"
     described = measured(map_batches(spread(rows), describe, schema), 8 * F.size("posteriors")).frame
 
-    descent, sources = _fit(described, recipe, classifier.domains)
+    descent, sources, miss = _fit(described, recipe, classifier.domains)
     rated = map_batches(_with_sources(described, sources), descent.rate_batches, f"{schema}, rate double")
     names = F.lit(list(classifier.domains)).cast("array<string>")
     likeliest = F.get(names, (F.array_position("posteriors", F.array_max("posteriors")) - 1).cast("int"))
     copies = F.floor(F.col("rate") + uniform(F.col("draw"))).cast("int")
     return rated.select(
         "doc_id", "source", "draw", "n_tokens", likeliest.alias("domain"), "posteriors", "rate", copies.alias("copies")
-    )
+    ).withColumn("miss", F.lit(miss))
 
 
 def _describe_batches(
@@ -261,7 +266,7 @@ def _advance(described: DataFrame, tokens: int, last: _Pass, length: float, rela
     )
 
 
-def _fit(described: DataFrame, recipe: Recipe, domains: tuple[str, ...]) -> tuple[_Descent, Measured]:
+def _fit(described: DataFrame, recipe: Recipe, domains: tuple[str, ...]) -> tuple[_Descent, Measured, float]:
     """Projected gradient with Barzilai-Borwein step lengths. A long step that does harm is taken back.
 
     Relative steps take up to half of the passes. If they leave targets unmet, plain least squares goes on from there.
@@ -270,7 +275,7 @@ def _fit(described: DataFrame, recipe: Recipe, domains: tuple[str, ...]) -> tupl
     descent, sources = _Descent(replace(recipe, source_shares={}), domains), _source_targets(described, recipe)
     tokens, tolerance = described.agg(F.sum("n_tokens")).first()[0], recipe.tolerance * recipe.size
     if not tokens or not len(descent.targets) + sources.rows:
-        return descent, sources
+        return descent, sources, 0.0
     best = _advance(described, tokens, _Pass(descent, sources, 0 * descent.targets), 0.0, False)
     length, relative = 1.0, sources.rows > 0
     for number in range(recipe.max_steps):
@@ -285,4 +290,7 @@ def _fit(described: DataFrame, recipe: Recipe, domains: tuple[str, ...]) -> tupl
             length, relative = 1.0, False
         elif best.change <= tolerance / 100:
             break
-    return best.descent, best.sources
+    else:
+        if best.miss > tolerance:
+            warnings.warn(f"The shares still miss by {best.miss / recipe.size:.2g} after max_steps.", stacklevel=4)
+    return best.descent, best.sources, float(best.miss / recipe.size)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from loanloom.llm import queries
-from loanloom.llm.domains import train_domains
+from loanloom.llm.domains import DomainClassifier, train_domains
 from loanloom.llm.mixing import Recipe, mix, mixing_rates, tempered_source_shares
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 
@@ -61,6 +61,33 @@ def test_unreachable_targets_give_the_least_squares_optimum(classifier, corpus):
     assert gradient @ (rates - (gradient < 0)) < 1e-3 * (residual @ residual)
 
 
+@pytest.mark.filterwarnings("ignore:The shares still miss")
+def test_reached_shares_and_their_miss_equal_those_of_a_dense_solver(classifier, corpus):
+    recipe = Recipe({"prose": 0.3, "figures": 0.7}, size=0.9, max_rate=1.2)
+    rows = mixing_rates(corpus, classifier, recipe).collect()
+    tokens, posteriors = np.array([row.n_tokens for row in rows]), np.array([row.posteriors for row in rows])
+    columns, targets = posteriors * tokens[:, None] / tokens.sum(), 0.9 * np.array([0.7, 0.3])
+    rates, residual = np.zeros(len(rows)), -targets
+    for _ in range(200):
+        for row, column in enumerate(columns):
+            best = min(max(rates[row] - column @ residual / (column @ column), 0), 1.2)
+            rates[row], residual = best, residual + (best - rates[row]) * column
+    assert expected_tokens(rows, posteriors) == pytest.approx(targets + residual, abs=2e-3)
+    assert [row.miss for row in rows] == pytest.approx([np.abs(residual).max() / 0.9] * len(rows), abs=3e-3)
+
+
+def test_running_out_of_steps_is_reported(classifier, corpus):
+    with pytest.warns(UserWarning, match="max_steps"):
+        rated = mixing_rates(corpus, classifier, Recipe({"prose": 0.1, "figures": 0.9}, max_steps=0))
+    assert rated.first().miss > 0.1
+
+
+def test_a_very_long_text_is_counted_whole_and_a_tie_goes_to_the_first_domain(spark, classifier):
+    undecided = DomainClassifier(classifier.domains, 0 * classifier.weights, np.zeros(2))
+    [row] = mixing_rates(documents(spark, [" the" * 500_000], source=["s"]), undecided, Recipe({})).collect()
+    assert (row.n_tokens, row.domain, row.posteriors) == (500_001, "figures", [0.5, 0.5])
+
+
 def test_rows_are_repeated_by_their_copies_with_all_columns(spark, classifier, nothing_is_small):
     rows = with_clashes(documents(spark, ["a", "a", None, "b"], [1, 1, 2, None], source=["s", "s", None, "s"]))
     mixed = mix(rows, classifier, Recipe({}, size=2.0))
