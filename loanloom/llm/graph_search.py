@@ -40,7 +40,8 @@ def build_index(vectors: DataFrame, shape: GraphShape = GraphShape()) -> DataFra
     """Index every row of ``vec_id`` and ``embedding``. The index is a stored table with one row per graph point.
 
     Equal vectors of a shard share a point. Vectors that are null, empty, zero, without an ID or with a null or
-    non-finite component take no part. Rows that share an ID count as one. Other columns are ignored.
+    non-finite component take no part. Rows that share an ID count as one. Other columns are ignored, and an empty
+    table gives an empty index.
     """
     ship_library(vectors.sparkSession)
     dealt, shards = deal_shards(_with_direction(vectors), ["dimension"], shape.shard_size)

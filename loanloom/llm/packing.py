@@ -34,7 +34,8 @@ def pack(
 
     The numbers come from a prefix sum over the counts of each task, so the tokens are never shuffled. They follow
     the order of the input. Every row is packed, repeated or without an ID; a null or empty text gives the
-    separator alone. Other columns are ignored.
+    separator alone, and a very long one is encoded whole by one task. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens.")
