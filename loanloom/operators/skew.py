@@ -145,14 +145,20 @@ def split_by_keys(
 
 
 def running_totals(
-    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int | None = None, **amounts: Column
+    frame: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    count: int | None = None,
+    cut_by: Sequence[Column | str] = (),
+    **amounts: Column,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the rows of the group up to and including this one.
 
     ``order_by`` ascends and must be unique within a group. A plain window would sort a whole group in one
     task. So unless the rows are counted to be few, they are cut into ordered slices of about equal size, a
     window runs inside each slice, and a group that continues from earlier slices adds what it gathered there.
-    Pass the ``count`` of a frame that is already stored.
+    Pass the ``count`` of a frame that is already stored. Where the order's values can be large, pass as ``cut_by``
+    a coarser order of short ones.
     """
     rows = frame.withColumns(amounts)
     if count is None:
@@ -162,7 +168,7 @@ def running_totals(
         return rows.withColumns(_sums_so_far(group_by, order_by, stored_amounts))
 
     group = F.struct(*group_by)
-    slice_number, group_is_cut = _slicing(rows, count, group, F.struct(*group_by, *order_by))
+    slice_number, group_is_cut = _slicing(rows, count, group, F.struct(*group_by, *(cut_by or order_by)))
     sliced = rows.withColumn("_slice", slice_number)
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
