@@ -25,6 +25,7 @@ from loanloom.llm.tokenizing import broadcast_tokenizer, load_encoder
 from loanloom.operators.skew import hot_values, running_totals
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, TURN_END = range(4)
+CUT_CHARACTERS = 64
 _FORMATTED = "conv_id long, part long, whole boolean, input_ids array<int>, loss_mask array<boolean>, text string"
 _COUNTS = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], pa.int64())
 # A part's turns and its text under the mask: as digests if it is a whole conversation, and else as UTF-8.
@@ -84,7 +85,8 @@ def format_chats(
     turns in rows with higher parts, so that no task holds all of it.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. Repeated rows are all kept. A null role or
-    text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table
+    gives no rows.
     """
     turns = conversations.select(
         F.col("conv_id").cast("long"), "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
@@ -127,7 +129,10 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     parts = gathered(turns.where(~is_hot).repartition("conv_id").withColumn("so_far", F.sum(size).over(so_far)))
     if not hot:
         return parts
-    sliced = running_totals(turns.where(is_hot), ["conv_id"], order, so_far=size)
+    # Slices are cut by the first characters only, so that no whole turn becomes part of the plan.
+    opening = F.when(F.length("role") < CUT_CHARACTERS, F.substring("text", 1, CUT_CHARACTERS)).otherwise("")
+    cut_by = ["unnumbered", "turn", F.substring("role", 1, CUT_CHARACTERS).alias("role"), opening.alias("text")]
+    sliced = running_totals(turns.where(is_hot), ["conv_id"], order, cut_by=cut_by, so_far=size)
     return parts.union(gathered(sliced))
 
 

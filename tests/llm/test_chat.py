@@ -69,7 +69,9 @@ def test_equal_turns_are_ordered_by_their_whole_role_and_text(spark, nothing_is_
     monkeypatch.setattr("loanloom.operators.skew.HOT_SIGHTINGS", hot_from)
     turns = [("r" * 70 + role, f"{'x' * 500}{number:02}") for role in "ab" for number in range(30)]
     rows = [(1, 0, *turn) for turn in Random(2).sample(turns, len(turns))]
-    [chat] = format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    formatted = format_chats(spark.createDataFrame(rows, SCHEMA))
+    assert "x" * 100 not in formatted._jdf.queryExecution().analyzed().toString()
+    [chat] = formatted.collect()
     assert chat.text.removeprefix("<s>").split("</s>")[:-1] == [f"[INST]{role}[/INST]{text}" for role, text in turns]
 
 
