@@ -19,6 +19,10 @@ from loanloom.llm.staging import lookup, map_batches, measured, spread
 from loanloom.llm.tokenizing import ENCODING_BYTES, broadcast_tokenizer, load_encoder
 from loanloom.runtime import parallelism, written
 from loanloom.sources import filesystem
+from loanloom.sources.landing import list_files
+
+# Unfinished files lie in a folder beside the finished ones, with this ending.
+DRAFTS = ".drafts"
 
 
 @dataclass(frozen=True)
@@ -43,11 +47,11 @@ def count_tokens(
 
     ``n_tokens`` leaves out the separator, so adjacent separators give a document of 0 tokens. IDs after a file's
     last separator are a document that is not ``terminated``. Bytes short of a whole ID are ignored, and an empty
-    file has no documents. As everywhere in Spark, names that begin with ``_`` or ``.`` are not data.
+    file or folder has no documents. A document may span any number of blocks. Every file counts, whatever its name.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     blocks = (
-        files.select(F.col("path").alias("file"), F.expr(f"length div {token_format.width}").alias("file_tokens"))
+        _files(spark, path)
+        .selectExpr("file", f"size div {token_format.width} AS file_tokens")
         .where(F.col("file_tokens") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))))
         .repartition(parallelism(spark), "file", "first")
@@ -90,12 +94,23 @@ def write_token_files(
     spark = documents.sparkSession
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
+    filesystem.make_folder(spark, filesystem.address(spark, folder) + DRAFTS)
     write = partial(_write_file, filesystem.make_folder(spark, folder), token_format)
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
     schema = "doc_id long, file string, ordinal long"
     return written(map_batches(texts, partial(write, broadcast_tokenizer(spark, tokenizer_path)), schema))
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` at a path with its ``size``. Spark's listing would pass over names that begin with _ or a dot."""
+    folder, _, name = filesystem.address(spark, path).rpartition("/")
+    if filesystem.is_file(spark, path):
+        listed = list_files(spark, folder).where(F.col("file_name") == name)
+    else:
+        folder, listed = f"{folder}/{name}", list_files(spark, path)
+    return listed.select(F.concat(F.lit(f"{folder}/"), "file_name").alias("file"), "size")
+
+
 def _scan_blocks(
     token_format: TokenFormat, block_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -118,7 +133,7 @@ def _write_file(
 ) -> Iterator[pa.RecordBatch]:
     encoder, task = load_encoder(tokenizer.value, specials_as_text=True), TaskContext.get()
     system, path = filesystem.open_in_task(folder)
-    name, draft, ordinal = f"tokens-{task.partitionId():06d}.bin", f"{path}/_attempt-{task.taskAttemptId()}", 0
+    name, draft, ordinal = f"tokens-{task.partitionId():06d}.bin", f"{path}{DRAFTS}/{task.taskAttemptId()}", 0
     with system.open_output_stream(draft) as file:
         for batch in text_slices(batches, ENCODING_BYTES):
             ids, offsets = encoder.encode(batch["text"])

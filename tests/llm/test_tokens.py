@@ -53,6 +53,16 @@ def test_the_scan_stitches_documents_across_blocks(spark, tmp_path, width, block
     ]
 
 
+def test_files_of_any_name_are_counted(spark, landing):
+    (landing / "_old").mkdir()
+    names = ["_a.bin", ".b.bin", "_old/c.bin"]
+    for name in names:
+        (landing / name).write_bytes(np.array([1, 2, 50256], "<u2").tobytes())
+    found = count_tokens(spark, str(landing)).collect()
+    assert {row.file: row.n_tokens for row in found} == {f"file:{landing}/{name}": 2 for name in names}
+    assert [row.file for row in count_tokens(spark, f"{landing}/_a.bin").collect()] == [f"file:{landing}/_a.bin"]
+
+
 def test_written_files_count_as_the_tokenizer_does(spark, out):
     tokenizer, texts, ids = plain_tokenizer(), [*TEXTS, "x", "no ID"], [*range(len(TEXTS)), 3, None]
     tokenizer.encode_special_tokens = True
