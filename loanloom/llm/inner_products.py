@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import lists_as_matrix
@@ -22,20 +22,23 @@ QUERIES_PER_STEP = 512
 VECTORS_PER_STEP = 512
 MAX_SCORE = np.iinfo(np.int64).max
 
+_TOO_LARGE = "A component does not fit 64 bits; lower the scale."
+
 
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256.0, shard_size: int = 16_384
 ) -> DataFrame:
     """Per query, the ``k`` rows with the highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Each component ``x`` of ``embedding`` counts as the integer ``floor(scale * x)``, so scores are exact; one beyond
-    64 bits stops at that range. Ties go to the smaller ID, and a query never finds its own.
+    Each component ``x`` of ``embedding`` counts as the integer ``floor(scale * x)``, so scores are exact; a component
+    or a returned score beyond 64 bits is an error. Ties go to the smaller ID, and a query never finds its own.
 
     Shards hold vectors of similar length. A first search among the longest vectors gives each query a score to
     beat, and the query then goes only to the shards that are long enough to reach it.
 
-    Vectors that are null, empty, without an ID or with a null or non-finite component take no part, and only those
-    of equal dimension meet. Rows that share an ID count as one. Other columns are ignored.
+    Vectors that are null, without an ID or with a null or non-finite component take no part. Only those of equal
+    dimension meet, so empty ones find each other with a score of 0. Rows that share an ID count as one. Other columns
+    are ignored, and an empty table gives no rows.
     """
     search = partial(_search_shard, k)
     band = F.ceil(F.log(BAND_RATIO, F.greatest("length", F.lit(1.0))))
@@ -54,7 +57,12 @@ def top_inner_products(
 
 
 def _quantized(vectors: DataFrame, scale: float) -> DataFrame:
-    integers = usable_vectors(vectors).withColumn("embedding", F.transform("embedding", lambda x: F.floor(scale * x)))
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(scale * x) < float(MAX_SCORE), F.floor(scale * x)).otherwise(F.raise_error(_TOO_LARGE))
+
+    # A zero stands in for no components. It adds nothing to a score, and the dimension stays 0.
+    components = F.when(F.col("dimension") > 0, F.transform("embedding", whole)).otherwise(F.lit([0]))
+    integers = usable_vectors(vectors).withColumn("embedding", components)
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return integers.withColumn("length", F.sqrt(squares))
 
@@ -70,9 +78,8 @@ def _longest(rows: DataFrame, wanted: int) -> DataFrame:
 
 
 def _exact_products(ones: np.ndarray, others: np.ndarray, may_overflow: bool) -> np.ndarray:
-    if may_overflow:
-        return np.clip((ones.astype(object) * others).sum(axis=1), -MAX_SCORE, MAX_SCORE).astype(np.int64)
-    return np.einsum("ij,ij->i", ones, others)
+    """Scores in 64 bits, or as Python's unbounded integers."""
+    return (ones.astype(object) * others).sum(axis=1) if may_overflow else np.einsum("ij,ij->i", ones, others)
 
 
 def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
@@ -98,7 +105,7 @@ def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
         while done < len(vectors):
             step = longest_first[done : done + min(max(done, k + 1), VECTORS_PER_STEP)]
             reach = asked_lengths * lengths[step[0]]
-            to_beat = np.where(best[:, 0] > -MAX_SCORE, best[:, 0] - SLACK * reach, -np.inf)
+            to_beat = best[:, 0] - SLACK * reach
             active = np.flatnonzero(reach >= to_beat)
             if not len(active):
                 break
@@ -107,7 +114,7 @@ def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
             grid = np.full((len(active), len(step)), -np.inf)
             grid[row, column] = scores
             best[active] = np.partition(np.hstack([grid, best[active]]), len(step), axis=1)[:, len(step) :]
-            good = scores >= best[active[row], 0]
+            good = scores.astype(float) >= best[active[row], 0]
             hits.append((active[row][good], step[column][good], scores[good]))
             done += len(step)
         askers, points, scores = map(np.concatenate, zip(*hits))

@@ -18,7 +18,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``embedding`` as doubles and ``dimension`` of the rows with an ID and only finite components."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
-    usable = rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & is_finite)
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
     return one_row_per_id(usable, "vec_id", "embedding").withColumn("dimension", F.size("embedding"))
 
 
@@ -79,4 +79,5 @@ def best_rows(
     order = np.lexsort([found, -scores, query_ids])
     order = order[found[order] != query_ids[order]]
     order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-    return pa.table({"query_id": query_ids[order], "vec_id": found[order], "score": scores[order]})
+    best = scores[order].astype(np.int64) if scores.dtype == object else scores[order]
+    return pa.table({"query_id": query_ids[order], "vec_id": found[order], "score": best})

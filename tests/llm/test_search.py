@@ -3,13 +3,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from loanloom.llm import queries, vector_shards
 from loanloom.llm.graph_search import GraphShape, build_index, nearest_neighbours
 from loanloom.llm.inner_products import top_inner_products
 from tests.llm.corpora import with_clashes
 
-UNUSABLE = [None, [], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
+UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
 
 
 def vectors(spark, embeddings: list, ids=None):
@@ -68,14 +69,27 @@ def test_inner_products_equal_brute_force_with_ties_and_uneven_lengths(spark, mo
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     embeddings = [
-        [1.0, 0.0], [2.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [0.0, 0.0], [1.0], [1e30, 0.0], [5.0, 0.0], *UNUSABLE
+        [1.0, 0.0], [2.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [0.0, 0.0], [1.0], [1e30, 0.0], [5.0, 0.0], [], [], *UNUSABLE
     ]
-    rows = with_clashes(vectors(spark, embeddings, [0, 1, 1, 2, 3, 4, 5, None, *range(10, 16)]))
+    rows = with_clashes(vectors(spark, embeddings, [0, 1, 1, 2, 3, 4, 5, None, *range(10, 17)]))
     asking = rows.where("vec_id IN (0, 4) OR vec_id >= 10")
     cosines = nearest_neighbours(build_index(rows), asking).collect()
     assert sorted(map(tuple, cosines)) == [(0, 1, 1, 1.0), (0, 2, 5, 1.0), (0, 3, 2, -1.0)]
-    products = top_inner_products(rows, asking).collect()
-    assert sorted(map(tuple, products)) == [(0, 1, 5, 2**63 - 1), (0, 2, 1, 131_072), (0, 3, 3, 0), (0, 4, 2, -65_536)]
+    products = sorted(map(tuple, top_inner_products(rows.where("NOT vec_id <=> 5"), asking).collect()))
+    assert products == [(0, 1, 1, 131_072), (0, 2, 3, 0), (0, 3, 2, -65_536), (10, 1, 11, 0), (11, 1, 10, 0)]
+
+
+def test_the_largest_scores_are_exact_even_if_a_query_overflows_with_itself(spark):
+    rows = vectors(spark, [[2.0**40, 1.0], [2.0**22, 1.0], [2.0**22, 2.0]])
+    found = top_inner_products(rows, rows.where("vec_id = 0"), scale=1.0).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2, 2**62 + 2), (0, 2, 1, 2**62 + 1)]
+
+
+@pytest.mark.parametrize("component", [1e9, 1e30])
+def test_a_score_or_component_beyond_64_bits_is_an_error(spark, component):
+    rows = vectors(spark, [[component], [2 * component]])
+    with pytest.raises(PySparkException, match="too large|64 bits"):
+        top_inner_products(rows, rows).collect()
 
 
 def test_no_vectors_give_no_results(spark):
