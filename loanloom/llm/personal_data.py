@@ -37,7 +37,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, confidence: float =
 
     Positions are code points, with the end excluded. Pattern spans come first, by kind as in ``PATTERN_KINDS`` and
     then by start. The tagger's follow by kind and start, except those that touch a pattern span. Each row is
-    handled on its own, repeated or without an ID. A null text is empty. Other columns are ignored.
+    handled on its own, repeated or without an ID. A null text is empty. Other columns are ignored, and an empty table
+    gives no rows. A very long text is one graph, which takes about thirty times its size.
     """
     find = partial(_find_batches, documents.sparkSession.sparkContext.broadcast(tagger), confidence)
     schema = f"doc_id long, spans array<struct<{_SPAN_COLUMNS}, by_pattern: boolean>>"

@@ -4,7 +4,7 @@ Every word carries a label, whatever its case or script. Chain edges join neighb
 the next one in its text that begins alike, however far away.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -13,11 +13,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from loanloom.llm.arrays import ALPHANUMERIC, GOLDEN, find_words, hash_spans, mix, owners
+from loanloom.llm.arrays import ALPHANUMERIC, GOLDEN, Words, find_words, hash_spans, mix, owners
 
 SWEEPS = 6
 # Words of three bytes or more are alike if they agree, apart from ASCII case, in up to this many first bytes.
 ALIKE_BYTES = 8
+# Features look this many words back and one ahead, and are computed for so many words at a time.
+LOOK_BACK = 3
+WORDS_PER_BLOCK = 1 << 16
 
 _UPPER, _LOWER, _DIGIT = 1, 2, 4
 _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 8, 12, 16, 20, 32])
@@ -37,18 +40,46 @@ class Span(NamedTuple):
 
 
 class Graph(NamedTuple):
-    """The words of some texts, in code points, with their feature hashes and both kinds of edge."""
+    """The words of some texts, and both kinds of edge."""
 
-    rows: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    features: np.ndarray
+    words: Words
     edges: tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+    def places(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each of some words, and its start and end there in code points."""
+        data, text_starts, starts, ends, offsets = self.words
+        rows, continuations = np.searchsorted(offsets, nodes, "right") - 1, np.flatnonzero(data >> 6 == 0b10)
+        in_bytes = text_starts[rows], starts[nodes], ends[nodes]
+        origin, start, end = (place - np.searchsorted(continuations, place) for place in in_bytes)
+        return rows, start - origin, end - origin
+
+    def features(self) -> Iterator[np.ndarray]:
+        """One row of hashes per template and one column per word, block by block."""
+        data, text_starts, starts, ends, offsets = self.words
+        for first in range(0, max(len(starts), 1), WORDS_PER_BLOCK):
+            low, high = max(first - LOOK_BACK, 0), min(first + WORDS_PER_BLOCK + 1, len(starts))
+            begin, end = starts[low] if low else 0, ends[high - 1] if high < len(starts) else len(data)
+            places = (at.clip(begin, end) - begin for at in (text_starts, starts[low:high], ends[low:high]))
+            with_context = _features(Words(data[begin:end], *places, offsets.clip(low, high) - low))
+            yield with_context[:, first - low :][:, :WORDS_PER_BLOCK]
+
 
 def build_graph(texts: pa.Array) -> Graph:
     """The graph of whole texts."""
-    data, text_starts, starts, ends, offsets = find_words(texts, ALPHANUMERIC)
+    data, _, starts, ends, offsets = words = find_words(texts, ALPHANUMERIC)
+    adjacent = np.flatnonzero((starts[1:] - ends[:-1] == 1) & (data[ends[:-1]] != ord("\n"))).astype(np.int32)
+    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+    likeness = hash_spans(lowered, starts, np.minimum(ends, starts + ALIKE_BYTES))
+    order = np.flatnonzero(ends - starts >= 3).astype(np.int32)
+    order = order[np.argsort(likeness[order], kind="stable")]
+    # A skip edge between neighbours would close a loop of two edges, in which a belief only echoes itself.
+    in_one_text = np.diff(owners(offsets)[order]) == 0
+    alike = np.flatnonzero((np.diff(likeness[order]) == 0) & in_one_text & (np.diff(order) > 1))
+    return Graph(words, ((adjacent, adjacent + 1), (order[alike], order[alike + 1])))
+
+
+def _features(words: Words) -> np.ndarray:
+    data, text_starts, starts, ends, offsets = words
     classes = np.frombuffer(bytearray(data).translate(_ASCII_CLASSES), np.uint8)
     leads = np.flatnonzero(data >> 5 == 0b110)
     classes[leads] = _CLASSES[(data[leads].astype(int) & 0x1F) << 6 | data[leads + 1] & 0x3F]
@@ -90,44 +121,45 @@ def build_graph(texts: pa.Array) -> Graph:
         reduce(lambda h, part: mix(h * GOLDEN + part), parts, mix(shape * 0 + n))
         for n, parts in enumerate(templates, 1)
     ]
-
-    adjacent = np.flatnonzero((start[1:] - end[:-1] == 1) & (data[end[:-1]] != ord("\n")))
-    likeness = hash_spans(lowered, start, np.minimum(end, start + ALIKE_BYTES))
-    order = np.flatnonzero(end - start >= 3)
-    order = order[np.argsort(likeness[order], kind="stable")]
-    # A skip edge between neighbours would close a loop of two edges, in which a belief only echoes itself.
-    alike = np.flatnonzero((np.diff(likeness[order]) == 0) & (np.diff(rows[order]) == 0) & (np.diff(order) > 1))
-
-    continuations = np.flatnonzero(data >> 6 == 0b10)
-    origin, start, end = (place - np.searchsorted(continuations, place) for place in (text_starts[rows], start, end))
-    edges = (adjacent, adjacent + 1), (order[alike], order[alike + 1])
-    return Graph(rows, start - origin, end - origin, np.array(features).view(np.int64), edges)
+    return np.array(features).view(np.int64)
 
 
 def propagate(scores: np.ndarray, edges: Sequence, potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Loopy belief propagation: each word's label probabilities, and the expected label pairs per kind of edge.
 
-    ``scores`` and the probabilities have one row per label. No word has two edges of one kind in one direction, so
-    all those messages can be sent at once.
+    ``scores`` and the probabilities have one row per label.
+    """
+    beliefs, factors, pairs = _odds(scores), np.exp(potentials), []
+    messages = _pass_messages(beliefs, edges, factors)
+    for kind, ((one, other), factor) in enumerate(zip(edges, factors)):
+        left = beliefs.take(one, axis=1) / messages[2 * kind + 1]
+        right = beliefs.take(other, axis=1) / messages[2 * kind]
+        pairs.append(factor * (left / (left * (factor @ right)).sum(axis=0) @ right.T))
+    return beliefs, np.array(pairs)
+
+
+def _odds(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores - scores.max(axis=0, initial=-np.inf))
+
+
+def _pass_messages(beliefs: np.ndarray, edges: Sequence, factors: np.ndarray) -> list[np.ndarray]:
+    """Turn the words' own odds into probabilities, in place, and return the last messages.
+
+    No word has two edges of one kind in one direction, so all those messages can be sent at once.
     """
-    beliefs = np.exp(scores - scores.max(axis=0, initial=-np.inf))
-    factors = np.exp(potentials)
     channels = [way for (one, other), f in zip(edges, factors) for way in ((one, other, f.T), (other, one, f))]
-    messages = [np.ones((len(scores), len(senders))) for senders, _, _ in channels]
+    messages = [np.ones((len(beliefs), len(senders)), beliefs.dtype) for senders, _, _ in channels]
     for _ in range(SWEEPS):
         for channel, (senders, receivers, factor) in enumerate(channels):
-            sent = factor @ (beliefs.take(senders, axis=1) / messages[channel ^ 1])
+            sent = beliefs.take(senders, axis=1)
+            sent /= messages[channel ^ 1]
+            sent = factor.astype(beliefs.dtype) @ sent
             sent /= sent.sum(axis=0)
-            for belief, change in zip(beliefs, sent / messages[channel]):
-                belief[receivers] *= change
+            for label, belief in enumerate(beliefs):
+                belief[receivers] *= sent[label] / messages[channel][label]
             messages[channel] = sent
-
-    pairs = []
-    for kind, ((one, other), factor) in enumerate(zip(edges, factors)):
-        left = beliefs.take(one, axis=1) / messages[2 * kind + 1]
-        right = beliefs.take(other, axis=1) / messages[2 * kind]
-        pairs.append(factor * (left / (left * (factor @ right)).sum(axis=0) @ right.T))
-    return beliefs / beliefs.sum(axis=0), np.array(pairs)
+    beliefs /= beliefs.sum(axis=0)
+    return messages
 
 
 @dataclass(frozen=True)
@@ -145,32 +177,41 @@ class Tagger:
     def _index(self) -> pd.Index:
         return pd.Index(self.features)
 
-    def _slots(self, graph: Graph) -> np.ndarray:
-        return self._index.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
-
-    def _infer(self, slots: np.ndarray, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        return propagate(self.weights.take(slots, axis=1).sum(axis=1), graph.edges, self.potentials)
+    def _slots(self, features: np.ndarray) -> np.ndarray:
+        return self._index.get_indexer(features.ravel()).reshape(features.shape)
+
+    def _scores(self, slots: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(of_template, axis=1) for of_template in slots)
+
+    def _labelled(self, graph: Graph, confidence: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's likeliest label, and whether that is certain and borne out by the word's own surroundings."""
+        own = np.hstack([_odds(self._scores(self._slots(block))).astype(np.float32) for block in graph.features()])
+        beliefs, factors = own.copy(), np.exp(self.potentials)
+        _pass_messages(beliefs, graph.edges, factors)
+        labels = beliefs.argmax(axis=0)
+        is_sure = (labels > 0) & (beliefs.max(axis=0) >= confidence)
+        # A message travels one edge in a sweep, so further words cannot reach a sure one.
+        near = (np.flatnonzero(is_sure)[:, None] + np.arange(-SWEEPS, SWEEPS)).ravel()
+        left = graph.edges[0][0][np.isin(graph.edges[0][0], near)]
+        _pass_messages(own, [(left, left + 1)], factors[:1])
+        return labels, is_sure & (own[labels, np.arange(len(labels))] >= confidence)
 
     def tag(self, texts: pa.Array, confidence: float) -> list[list[Span]]:
         """Per text, the runs of adjacent words whose likeliest label is one kind.
 
-        A run counts if one of its words is that certain, or a few edges away from such a word of the same kind. So an
-        entity that is reported in one place is also reported where it recurs.
+        A run counts if edges between words of its kind lead to one that is so certain both with and without skip
+        edges. So an entity is reported wherever it recurs, but recurring alone does not make one.
         """
         graph = build_graph(texts)
-        probabilities, _ = self._infer(self._slots(graph), graph)
-        labels, (left, right) = probabilities.argmax(axis=0), graph.edges[0]
+        labels, is_sure = self._labelled(graph, confidence)
+        alike = [np.array([a, b])[:, (labels[a] == labels[b]) & (labels[a] > 0)] for a, b in graph.edges]
+        counts = _reached(is_sure, np.hstack(alike))
         continues = np.zeros(len(labels) + 1, bool)
-        continues[right] = labels[left] == labels[right]
-        is_sure = probabilities.max(axis=0, initial=0) >= confidence
-        for one, other in graph.edges * SWEEPS:
-            shared = (labels[one] == labels[other]) & (is_sure[one] != is_sure[other])
-            is_sure[one[shared]] = is_sure[other[shared]] = True
-        spans = [[] for _ in texts]
-        for first, last in zip(*(np.flatnonzero((labels > 0) & ~edge) for edge in (continues[:-1], continues[1:]))):
-            if is_sure[first : last + 1].any():
-                kind = self.kinds[labels[first] - 1]
-                spans[graph.rows[first]].append(Span(kind, int(graph.starts[first]), int(graph.ends[last])))
+        continues[alike[0][1]] = True
+        firsts, lasts = (np.flatnonzero(counts & ~edge) for edge in (continues[:-1], continues[1:]))
+        (rows, starts, _), (_, _, ends), spans = graph.places(firsts), graph.places(lasts), [[] for _ in texts]
+        for row, label, start, end in zip(rows, labels[firsts], starts.tolist(), ends.tolist()):
+            spans[row].append(Span(self.kinds[label - 1], start, end))
         return spans
 
     @classmethod
@@ -180,23 +221,24 @@ class Tagger:
         """Maximise the likelihood of annotated texts by Adam, with expectations from belief propagation."""
         kinds = tuple(sorted({span.kind for annotations in spans for span in annotations}))
         graph, count = build_graph(pa.array(texts, pa.string())), len(kinds) + 1
-        labels, places = np.zeros(len(graph.rows), int), graph.rows << 32 | graph.starts
+        rows, starts, _ = graph.places(np.arange(len(graph.words.starts)))
+        labels, places, hashes = np.zeros(len(rows), int), rows << 32 | starts, np.hstack(list(graph.features()))
         for row, annotations in enumerate(spans):
             for kind, start, end in annotations:
                 labels[slice(*np.searchsorted(places, [row << 32 | start, row << 32 | end]))] = kinds.index(kind) + 1
 
         # A feature of one or two texts would only memorise their entities.
-        sightings = pd.DataFrame({"feature": graph.features.ravel(), "row": np.tile(graph.rows, len(graph.features))})
+        sightings = pd.DataFrame({"feature": hashes.ravel(), "row": np.tile(rows, len(hashes))})
         in_texts = sightings.drop_duplicates()["feature"].value_counts()
         features = np.sort(in_texts.index[in_texts > 2].to_numpy())
         tagger = cls(kinds, features, np.zeros((count, len(features) + 1)), np.zeros((2, count, count)))
 
-        slots, truth = tagger._slots(graph), np.eye(count)[:, labels]
+        slots, truth = tagger._slots(hashes), np.eye(count)[:, labels]
         true_pairs = np.array([truth[:, one] @ truth[:, other].T for one, other in graph.edges])
         parameters = tagger.weights[:, :-1], tagger.potentials
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         for pace in np.linspace(rate, 0, steps):
-            probabilities, pairs = tagger._infer(slots, graph)
+            probabilities, pairs = propagate(tagger._scores(slots), graph.edges, tagger.potentials)
             errors = np.tile(truth - probabilities, len(slots))
             by_feature = np.array([np.bincount(slots.ravel() + 1, row, len(features) + 1)[1:] for row in errors])
             for values, (mean, square), surplus in zip(parameters, moments, (by_feature, true_pairs - pairs)):
@@ -205,3 +247,13 @@ class Tagger:
                 square += 0.1 * (gradient**2 - square)
                 values += pace * mean / np.sqrt(square + 0.1)
         return tagger
+
+
+def _reached(is_start: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Whether edges lead from each node to a start. Trees hook onto their neighbours' roots until none has any."""
+    roots = np.arange(len(is_start))
+    while np.diff(ends := roots[edges], axis=0).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return np.isin(roots, roots[is_start])

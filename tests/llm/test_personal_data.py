@@ -1,6 +1,7 @@
 """All names, numbers, addresses and keys here are made up for the tests."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loanloom.llm import queries
+from loanloom.llm import queries, skip_chain
 from loanloom.llm.mentions import plant_mentions
 from loanloom.llm.personal_data import find_personal_data, pattern_spans, practice_texts, redact, train_tagger
 from loanloom.llm.skip_chain import Span, Tagger, propagate
@@ -119,6 +120,39 @@ def test_clean_unseen_texts_are_left_alone(tagger, unseen_texts):
     assert len(clean) > 300 and sum(map(bool, tagger.tag(pa.array(clean), 0.8))) <= 1
 
 
+def test_spans_in_whole_documents_are_nearly_all_true(spark, tagger, data_root):
+    corpus = queries.read(spark, str(data_root / "sf0.1"), "documents")
+    cue = re.compile('token = "([0-9a-f]+)"', re.IGNORECASE)
+    secrets = {(row.doc_id, *match.span(1)) for row in corpus.collect() for match in cue.finditer(row.text or "")}
+    found = find_personal_data(corpus, tagger).select("doc_id", F.inline("spans")).where("NOT by_pattern").collect()
+    assert secrets <= {(row.doc_id, row.start, row.end) for row in found} and len(secrets) >= 0.9 * len(found) > 100
+
+
+def test_a_word_is_no_entity_for_recurring_but_an_entity_is_found_wherever_it_recurs(tagger):
+    repeats = "and Quarn of the thing " * 200
+    assert tagged(tagger, repeats) == []
+    assert tagged(tagger, f"to Mrs. Quarn of the {repeats[:115]}") == [("name", "Quarn")] * 6
+
+
+def test_features_do_not_depend_on_their_blocks(monkeypatch):
+    graph = skip_chain.build_graph(pa.array([*ODD_TEXTS, "  one, Two. 3 four five six!! ", None, "- é seven", "..."]))
+    [whole] = graph.features()
+    for size in (1, 2, 5):
+        monkeypatch.setattr(skip_chain, "WORDS_PER_BLOCK", size)
+        assert np.array_equal(np.hstack(list(graph.features())), whole)
+
+
+def test_ten_megabytes_are_tagged_to_their_end_in_bounded_memory(tagger, unseen_texts):
+    ordinary = " ".join(text for text in unseen_texts if text.isascii() and not re.search("[0-9]", text))
+    text = (ordinary * (10**7 // len(ordinary) + 1))[: 10**7] + " to Mrs. Quarn of the"
+    column = pa.array([text])
+    tracemalloc.start()
+    [spans] = tagger.tag(column, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text[spans[-1].start : spans[-1].end] == "Quarn" and peak < 300 << 20
+
+
 def test_odd_and_very_long_texts_have_their_spans(spark, tagger):
     texts = [
         *ODD_TEXTS,
