@@ -1,23 +1,29 @@
 """Approximate cosine neighbours from one robust-pruned directed graph per shard (Subramanya et al., 2019)."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, lists_as_matrix, matrix_as_lists, offsets_of
-from loanloom.llm.staging import lookup, measured
-from loanloom.llm.vector_shards import best_rows, deal_shards, distinct_vectors, search_shards, usable_vectors
+from loanloom.llm.vector_shards import best_rows, deal_shards, distinct_vectors, search_every_shard, usable_vectors
 from loanloom.runtime import parallelism, ship_library, written
 
 ENTRY_POINTS = 32
 # Searches advance in lockstep, this many at a time, which bounds the table of the points that each has seen.
 LOCKSTEP = 256
 NO_POINT = -1
+# Until memory bounds them, shards hold this many times the square root of the number of vectors.
+SHARD_GROWTH = 32
+# A task holds about so many copies of a shard's vectors at its peak, as doubles.
+VECTOR_COPIES = 6
+# A beam is stated for a graph of up to so many points, and widens with the square root of a larger one's size.
+BEAM_POINTS = 8192
 
 _INDEX = "shard long, point long, vec_ids array<long>, embedding array<double>, neighbours array<int>, is_entry boolean"
 
@@ -28,12 +34,26 @@ class GraphShape:
 
     An edge is pruned if a kept neighbour is ``alpha`` times nearer to its end. The candidates come from a greedy
     search with a beam of ``build_beam``.
+
+    Every query visits every shard, so few large shards search faster and many small ones build faster. Shards
+    therefore grow with the table, until one takes about ``shard_bytes`` of a task's memory.
     """
 
     degree: int = 32
     alpha: float = 1.2
     build_beam: int = 48
-    shard_size: int = 8192
+    shard_bytes: int = 256 << 20
+
+    @property
+    def capacity(self) -> int:
+        """The most edges that a point has at any time."""
+        return self.degree + max(1, self.degree // 2)
+
+    def shard_size(self, vectors: Column, dimension: Column) -> Column:
+        """How many of so many ``vectors`` of one ``dimension`` a shard should hold."""
+        point_bytes = 8 * VECTOR_COPIES * dimension.cast("long") + 8 * self.capacity + LOCKSTEP
+        fitting = F.greatest(F.floor(self.shard_bytes / point_bytes), F.lit(1))
+        return F.least(F.ceil(SHARD_GROWTH * F.sqrt(vectors)), fitting)
 
 
 def build_index(vectors: DataFrame, shape: GraphShape = GraphShape()) -> DataFrame:
@@ -44,7 +64,8 @@ def build_index(vectors: DataFrame, shape: GraphShape = GraphShape()) -> DataFra
     table gives an empty index.
     """
     ship_library(vectors.sparkSession)
-    dealt, shards = deal_shards(_with_direction(vectors), ["dimension"], shape.shard_size)
+    shard_size = shape.shard_size(F.count("*"), F.col("dimension"))
+    dealt, shards = deal_shards(_with_direction(vectors), ["dimension"], shard_size)
     # Building costs far more than its bytes suggest, so Spark is not left to merge the partitions.
     tasks = 4 * min(shards.rows, parallelism(vectors.sparkSession)) + 1
     spread = dealt.select("shard", "vec_id", "embedding").repartition(tasks, "shard")
@@ -55,11 +76,12 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, beam: i
     """Per query, the ``k`` rows found with the largest cosine: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows like those indexed, and meet all shards of their dimension. A query never finds its own ID.
-    Scores are computed in double precision from the original vectors, and ties go to the smaller ID.
+    Scores are computed in double precision from the original vectors, and ties go to the smaller ID. The ``beam``
+    widens in shards of over ``BEAM_POINTS`` points, which keeps the recall. No queries or an empty index give no rows.
     """
-    shards = measured(index.where(F.col("point") == 0).select("shard", F.size("embedding").alias("dimension")))
-    routed = lookup(_with_direction(queries), shards, "dimension", spread_by=["vec_id"])
-    return search_shards(index, routed, partial(_search_shard, k, max(beam, k + 1)), k, "double")
+    listed = index.where(F.col("point") == 0).select("shard", F.size("embedding").alias("dimension"))
+    search = partial(_search_shard, k, max(beam, k + 1))
+    return search_every_shard(index, listed, _with_direction(queries), search, k, "double")
 
 
 def _with_direction(vectors: DataFrame) -> DataFrame:
@@ -77,7 +99,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _beam_search(points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int):
-    """Each query's final beam, nearest first, and all points that it expanded; both filled up with ``NO_POINT``."""
+    """Each query's final beam, nearest first, with its cosines, and all points that it expanded.
+
+    The points are filled up with ``NO_POINT``.
+    """
     # The extra column stands for NO_POINT.
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, NO_POINT] = True
@@ -93,7 +118,7 @@ def _beam_search(points: np.ndarray, graph: np.ndarray, entries: np.ndarray, que
         beam = np.hstack([beam, np.where(is_new, met, NO_POINT)]).take(best)
         nearness, waiting = pool.take(best), np.hstack([waiting, is_new]).take(best)
         if not waiting.any():
-            return beam, np.hstack(expanded)
+            return beam, nearness, np.hstack(expanded)
         nearest = waiting.argmax(axis=1)[:, None]
         expanded.append(np.where(waiting[rows, nearest], beam[rows, nearest], NO_POINT))
         waiting[rows, nearest] = False
@@ -120,12 +145,11 @@ def _robust_prune(points: np.ndarray, sources: np.ndarray, candidates: np.ndarra
 
 def _build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     """Insert the points in doubling batches: search, prune what was expanded, and add the reverse edges."""
-    capacity = shape.degree + max(1, shape.degree // 2)
-    graph, inserted = np.full((len(points), capacity), NO_POINT, np.int32), 1
+    graph, inserted = np.full((len(points), shape.capacity), NO_POINT, np.int32), 1
     while inserted < len(points):
         batch = np.arange(inserted, min(2 * inserted, inserted + LOCKSTEP, len(points)))
         entries = np.arange(min(inserted, ENTRY_POINTS))
-        _, expanded = _beam_search(points, graph, entries, points[batch], shape.build_beam)
+        *_, expanded = _beam_search(points, graph, entries, points[batch], shape.build_beam)
         graph[batch, : shape.degree] = edges = _robust_prune(points, batch, expanded, shape)
 
         order = np.argsort(edges, axis=None, kind="stable")[np.count_nonzero(edges == NO_POINT) :]
@@ -133,7 +157,7 @@ def _build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
         while len(targets):
             turns = np.arange(len(targets)) - np.searchsorted(targets, targets)
             slots = (graph[targets] != NO_POINT).sum(axis=1) + turns
-            fits = slots < capacity
+            fits = slots < shape.capacity
             graph[targets[fits], slots[fits]] = sources[fits]
             targets, sources = targets[~fits], sources[~fits]
             if len(full := np.unique(targets)):
@@ -173,17 +197,26 @@ def _build_shard(shape: GraphShape, rows: pa.Table) -> pa.Table:
     )
 
 
-def _search_shard(k: int, width: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
+def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (one * other).sum(axis=1) / np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
+
+
+def _search_shard(k: int, least_width: int, shard: pa.Table, packs: pa.Table) -> pa.Table:
     shard = shard.sort_by("point")
     vectors, graph = _rescaled(lists_as_matrix(shard["embedding"])), lists_as_matrix(shard["neighbours"])
     points, entries = _unit(vectors), np.flatnonzero(shard["is_entry"].to_numpy())
     ids, offsets = pc.list_flatten(shard["vec_ids"]).to_numpy(), offsets_of(pc.list_value_length(shard["vec_ids"]))
-    found = []
+    width = math.ceil(least_width * math.sqrt(max(1, len(points) / BEAM_POINTS)))
+    # Rounding to single precision cannot swap two cosines that lie further apart than this.
+    margin = 2 * (points.shape[1] + 2) * np.finfo(np.float32).eps
+    queries, found = pa.Table.from_struct_array(pc.list_flatten(packs["pack"])), []
     for block in queries.combine_chunks().to_batches(LOCKSTEP):
         asked = _rescaled(lists_as_matrix(block["query"]))
-        beam, _ = _beam_search(points, graph, entries, _unit(asked), width)
-        askers, met = np.nonzero(beam != NO_POINT)[0], beam[beam != NO_POINT]
-        one, other = asked[askers], vectors[met]
-        cosines = (one * other).sum(axis=1) / np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
+        beam, nearness, _ = _beam_search(points, graph, entries, _unit(asked), width)
+        # One of the nearest points may be the query's own, so those that rival the first k + 1 are scored exactly.
+        askers, places = np.nonzero((beam != NO_POINT) & (nearness >= nearness[:, [k]] - margin))
+        met = beam[askers, places]
+        parts = (slice(start, start + LOCKSTEP) for start in range(0, len(met), LOCKSTEP))
+        cosines = np.concatenate([_cosines(asked[askers[part]], vectors[met[part]]) for part in parts])
         found.append(best_rows(block["query_id"].to_numpy()[askers], met, cosines, ids, offsets, k))
     return pa.concat_tables(found)

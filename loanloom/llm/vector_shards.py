@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import offsets_of, ranges
@@ -12,6 +12,11 @@ from loanloom.llm.staging import Measured, lookup, measured, one_row_per_id
 from loanloom.runtime import ship_library
 
 QUERIES_PER_TASK = 8192
+# Queries that visit every shard travel in packs of about so many bytes, and a task holds so many packs.
+PACK_BYTES = 512 << 10
+PACKS_PER_TASK = 64
+
+Search = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -22,10 +27,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(usable, "vec_id", "embedding").withColumn("dimension", F.size("embedding"))
 
 
-def deal_shards(rows: DataFrame, strata: Sequence[str], shard_size: int) -> tuple[DataFrame, Measured]:
+def deal_shards(rows: DataFrame, strata: Sequence[str], shard_size: int | Column) -> tuple[DataFrame, Measured]:
     """Give each row a ``shard`` of about ``shard_size`` rows of its stratum, and list the shards with their strata.
 
-    Rows are dealt by ID, so the copies of a common vector spread like any other rows.
+    The size may be an aggregate over the stratum. Rows are dealt by ID, so the copies of a common vector spread like
+    any other rows.
     """
     rows = rows.withColumn("stratum", F.xxhash64(*strata))
     sizes = measured(rows.groupBy("stratum", *strata).agg(F.ceil(F.count("*") / shard_size).alias("shards")))
@@ -36,11 +42,8 @@ def deal_shards(rows: DataFrame, strata: Sequence[str], shard_size: int) -> tupl
     return dealt, measured(numbered.select(F.xxhash64("stratum", "number").alias("shard"), *strata))
 
 
-def search_shards(
-    shards: DataFrame, routed: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], k: int, score_type: str
-) -> DataFrame:
+def search_shards(shards: DataFrame, routed: DataFrame, search: Search, k: int, score_type: str) -> DataFrame:
     """Run ``search`` on each shard and each bounded block of the queries routed to it, and merge the best ``k``."""
-    ship_library(shards.sparkSession)
     blocks = measured(routed.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("blocks")))
     asking = lookup(routed, blocks, "shard").select(
         F.col("shard").alias("asked"),
@@ -48,6 +51,38 @@ def search_shards(
         F.col("vec_id").alias("query_id"),
         F.col("embedding").alias("query"),
     )
+    return _best_of_blocks(shards, blocks, asking, search, k, score_type)
+
+
+def search_every_shard(
+    shards: DataFrame, listed: DataFrame, queries: DataFrame, search: Search, k: int, score_type: str
+) -> DataFrame:
+    """Like :func:`search_shards`, for queries that visit each ``shard`` that is ``listed`` with their ``dimension``.
+
+    The queries are packed once, and only whole packs are copied to the shards. ``search`` gets rows with a ``pack``,
+    which is a list of ``query_id`` and ``query``.
+    """
+    packs_needed = F.ceil(F.count("*") * 8 * (F.col("dimension") + 1) / PACK_BYTES)
+    counts = measured(queries.groupBy("dimension").agg(packs_needed.alias("packs")))
+    block_count = F.ceil(F.col("packs") / PACKS_PER_TASK)
+    blocks = measured(lookup(listed, counts, "dimension").select("shard", "dimension", block_count.alias("blocks")))
+
+    number = F.pmod(F.xxhash64("vec_id"), F.col("packs"))
+    query = F.struct(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    packs = (
+        lookup(queries, counts, "dimension", spread_by=["vec_id"])
+        .groupBy("dimension", number.alias("number"), (number % block_count).alias("block"))
+        .agg(F.collect_list(query).alias("pack"))
+    )
+    asking = lookup(packs, blocks, "dimension", spread_by=["number"]).selectExpr("shard AS asked", "block", "pack")
+    return _best_of_blocks(shards, blocks, asking, search, k, score_type)
+
+
+def _best_of_blocks(
+    shards: DataFrame, blocks: Measured, asking: DataFrame, search: Search, k: int, score_type: str
+) -> DataFrame:
+    """Bring a copy of each shard to each of its ``blocks`` of queries, search it, and rank what all have found."""
+    ship_library(shards.sparkSession)
     asked = lookup(shards, blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     found = (
         asked.groupBy("shard", "block")

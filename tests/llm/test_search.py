@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from loanloom.llm import queries, vector_shards
+from loanloom.llm import graph_search, queries, vector_shards
 from loanloom.llm.graph_search import GraphShape, build_index, nearest_neighbours
 from loanloom.llm.inner_products import top_inner_products
 from tests.llm.corpora import with_clashes
@@ -40,13 +41,16 @@ def assert_recall(found: list, matrix: np.ndarray, every: int) -> None:
 
 
 def test_graph_search_has_high_recall_despite_a_hot_vector_and_a_dense_cluster(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(vector_shards, "QUERIES_PER_TASK", 100)
+    monkeypatch.setattr(vector_shards, "PACK_BYTES", 10_000)
+    monkeypatch.setattr(vector_shards, "PACKS_PER_TASK", 4)
+    monkeypatch.setattr(graph_search, "SHARD_GROWTH", 48)
     generator = np.random.default_rng(1)
     matrix = generator.normal(size=(9000, 48)) * generator.lognormal(size=(9000, 1))
     matrix[::3] = matrix[0]
     matrix[1:3000:3] = matrix[1] * (1 + generator.normal(size=(1000, 48)) / 20)
     rows = vectors(spark, matrix.tolist())
-    index = build_index(rows, GraphShape(shard_size=4500))
+    index = build_index(rows)
+    assert index.select("shard").distinct().count() == 2
     assert sorted(i for (ids,) in index.select("vec_ids").collect() for i in ids) == list(range(9000))
     assert_recall(nearest_neighbours(index, rows.where("vec_id % 25 = 0")).collect(), matrix, 25)
 
@@ -57,6 +61,37 @@ def test_the_neighbour_query_has_high_recall(spark, data_root):
     assert_recall(queries.approximate_neighbours(spark, folder).collect(), matrix, 50)
 
 
+def test_shards_grow_with_the_table_until_their_memory_is_full(spark):
+    cases = [(10**4, 64), (10**6, 64), (10**9, 64), (10**12, 64), (10**12, 1024), (10, 10**8)]
+    sizes = spark.range(1).select(*(GraphShape().shard_size(*map(F.lit, case)) for case in cases)).first()
+    assert list(sizes) == [3200, 32_000, 72_315, 72_315, 5391, 1]
+
+
+def test_each_packed_query_meets_each_shard_of_its_dimension_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_shards, "PACK_BYTES", 500)
+    monkeypatch.setattr(vector_shards, "PACKS_PER_TASK", 5)
+    generator = np.random.default_rng(3)
+    narrow, wide = generator.normal(size=(150, 4)), generator.normal(size=(150, 9))
+    rows = vectors(spark, narrow.tolist() + wide.tolist())
+    index = build_index(rows, GraphShape(shard_bytes=45_000))
+    assert index.select("shard").distinct().count() == 3 + 4
+
+    # The beam is wider than a shard, so the search is exact. No shard has the dimension of the last query.
+    found = nearest_neighbours(index, rows.union(vectors(spark, [[1.0]], [999]))).collect()
+    units = [matrix / np.linalg.norm(matrix, axis=1, keepdims=True) for matrix in (narrow, wide)]
+    assert sorted(row[:3] for row in found) == [
+        (first + query, rank, first + neighbour)
+        for first, unit in zip((0, 150), units)
+        for query, rank, neighbour, _ in best_five(unit @ unit.T, 1)
+    ]
+
+
+def test_neighbours_that_tie_in_single_precision_are_ranked_in_double(spark):
+    rows = vectors(spark, [[1.0, 0.0], *([1.0, 1e-6 * step] for step in range(60, 0, -1))])
+    found = nearest_neighbours(build_index(rows), rows.where("vec_id = 0")).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [60, 59, 58, 57, 56]
+
+
 def test_inner_products_equal_brute_force_with_ties_and_uneven_lengths(spark, monkeypatch, nothing_is_small):
     monkeypatch.setattr(vector_shards, "QUERIES_PER_TASK", 50)
     generator = np.random.default_rng(2)
