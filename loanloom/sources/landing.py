@@ -5,33 +5,46 @@ are done. So here the listing is a table, and tasks read blocks of just the file
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.runtime import materialize, parallelism, scratch_dir, ship_library
+from loanloom.runtime import materialize_measured, parallelism, scratch_dir, ship_library
 from loanloom.sources import filesystem
 
 BLOCK_BYTES = 16 << 20
 _READ_AHEAD = 1 << 16
+_ENTRIES_PER_BATCH = 10_000
 _FILES = pa.schema({"file_name": pa.string(), "received_at": pa.timestamp("us"), "size": pa.int64()})
 # The place of the row that holds a block's digest where the others hold a line.
 _DIGEST_PLACE = -1
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``file_name`` relative to the folder, its ``size``, and its last change as ``received_at`` (UTC)."""
+    """Each file's ``file_name`` relative to the folder, its ``size``, and its last change as ``received_at`` (UTC).
+
+    The tree is walked level by level, and each level's folders are dealt over the tasks anew. So a sender with years
+    of daily sub-folders is listed by the whole cluster. What vanishes during the walk is left out.
+    """
     ship_library(spark)
     listing = scratch_dir(spark)
     filesystem.write_listing(spark, folder, listing, separator="\0")
     entries = spark.read.text(listing, lineSep="\0").select(F.substring_index("value", "/", -1).alias("file_name"))
     describe = partial(_describe, filesystem.address(spark, folder))
-    spread = entries.repartition(parallelism(spark), "file_name")
-    return materialize(spread.mapInArrow(describe, "file_name string, received_at timestamp_ntz, size long"))
+    levels, is_folder = [], F.isnull("size")
+    while True:
+        spread = entries.repartition(parallelism(spark), "file_name")
+        described = spread.mapInArrow(describe, "file_name string, received_at timestamp_ntz, size long")
+        level, folders = materialize_measured(described, is_folder.cast("int"))
+        levels.append(level.where(~is_folder))
+        if not folders:
+            return reduce(DataFrame.union, levels)
+        entries = level.where(is_folder).select("file_name")
 
 
 def read_blocks(folder: str, files: DataFrame, with_lines: bool = True) -> DataFrame:
@@ -62,14 +75,18 @@ def _listed(root: str, files: Iterable[FileInfo]) -> pa.RecordBatch:
 
 
 def _describe(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Describe each named file, and what lies directly in each named folder. A folder has no size."""
     store, root = filesystem.open_in_task(folder)
+
+    def opened(entry: FileInfo) -> list[FileInfo]:
+        is_folder = entry.type == FileType.Directory
+        return store.get_file_info(FileSelector(entry.path, allow_not_found=True)) if is_folder else [entry]
+
     for batch in batches:
-        files = (
-            file
-            for entry in store.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
-            for file in ([entry] if entry.is_file else store.get_file_info(FileSelector(entry.path, True, True)))
-        )
-        yield _listed(root, (file for file in files if file.is_file))
+        named = store.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
+        found = (item for entry in named for item in opened(entry) if item.type in (FileType.File, FileType.Directory))
+        for some in batched(found, _ENTRIES_PER_BATCH):
+            yield _listed(root, some)
 
 
 def _read_blocks(

@@ -8,6 +8,7 @@ from pathlib import Path
 from loanloom.plans import intake, onboarding
 from loanloom.policy import IntakePolicy
 from loanloom.queries.streams import stream_delivery_log
+from loanloom.sources import landing as landing_files
 from loanloom.sources.folders import Runs
 from loanloom.sources.schemas import ACCOUNTS, LEDGER, LOANS, UPLOADS
 from loanloom.streaming.intake import delivery_log, start_delivery_log
@@ -27,6 +28,19 @@ def test_every_file_is_measured_whatever_its_name_and_by_the_given_settings(spar
     ) == [(n, 1, "65.00") for n in names]
 
 
+def test_the_folders_of_one_sender_are_listed_by_several_tasks(spark, landing):
+    daily = [f"sender/2026/{month:02}/{day:02}/loans.csv" for month in (1, 2) for day in range(1, 21)]
+    names = ["top.csv", "sender/_note", "sender/.hidden/é 100%.csv", *daily]
+    for size, name in enumerate(names):
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(b"x" * size)
+    (landing / "idle" / "empty").mkdir(parents=True)
+
+    listed = landing_files.list_files(spark, str(landing)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.size, row.file_name) for row in listed) == list(enumerate(names))
+    assert len({row.task for row in listed if row.file_name in daily}) > 4
+
+
 def test_a_file_goes_from_the_gate_to_its_log_its_report_and_the_books(spark, tmp_path, landing, out, stop_at):
     faults = [
         {"loan_id": ""},
