@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import MONEY_TOTAL, at_least_zero, total
+from loanloom.functions.money import MONEY_TOTAL, at_least_zero, or_zero, total
 from loanloom.operators.frames import stack
 from loanloom.operators.skew import HotKeys, join_sized
 from loanloom.policy import TRANSACTION_TYPES
-from loanloom.runtime import materialize_measured
+from loanloom.runtime import materialize_measured, written
 from loanloom.sources.schemas import LEDGER
 
 _KEY = ("loan_id", "transaction_id", "account_code")
@@ -18,24 +18,29 @@ _KEY = ("loan_id", "transaction_id", "account_code")
 def differences(required: DataFrame, posted: DataFrame, loans: DataFrame, through: date) -> DataFrame:
     """Where required and posted legs of some loans net to different amounts, per loan, transaction and account.
 
-    Legs dated after ``through`` are left out and undated ones count. A difference ``is_held`` if the required legs
-    of its transaction do not balance, since posting it would unbalance the ledger.
+    ``required`` holds transactions as the posting rules give them, and ``posted`` the legs of a ledger. What is dated
+    after ``through`` is left out and what is undated counts. A difference ``is_held`` if the required legs of its
+    transaction do not balance, since posting it would unbalance the ledger.
+
+    The legs are built and shuffled once. Only those that differ, or carry an imbalance, are stored for what follows.
     """
     net, kinds = F.expr("debit_amount - credit_amount"), F.lit(list(TRANSACTION_TYPES))
     in_period = F.isnull("accounting_date") | (F.col("accounting_date") <= through)
     # The type travels as a number, which keeps the large aggregation from having to sort.
     kind = F.array_position(kinds, F.col("transaction_type")).cast("int").alias("kind")
-    wanted = required.where(in_period).select(*_KEY, kind, net.alias("required_amount"))
-    sums = (
+    wanted = _legs(required.where(in_period)).select(*_KEY, kind, net.alias("required_amount"), "imbalance")
+    amounts = [total(name).alias(name) for name in ("required_amount", "posted_amount", "imbalance")]
+    differs = F.expr("required_amount != posted_amount")
+    sums = written(
         stack([wanted, posted.where(in_period).select(*_KEY, kind, net.alias("posted_amount"))])
         .groupBy(*_KEY)
-        .agg(*[total(name).alias(name) for name in ("required_amount", "posted_amount")], F.max("kind").alias("kind"))
-        .where("required_amount != posted_amount")
+        .agg(*amounts, F.max("kind").alias("kind"))
+        .where(differs | (F.col("imbalance") != 0))
     )
-    balances = wanted.groupBy("transaction_id").agg((F.sum("required_amount") != 0).alias("is_held"))
+    balances = sums.where("imbalance != 0").groupBy("transaction_id").agg((F.sum("imbalance") != 0).alias("is_held"))
     return (
-        HotKeys.find(posted, "loan_id")
-        .join(sums, loans.select("loan_id"), "left_semi", ["transaction_id"])
+        HotKeys.find(sums, "loan_id")
+        .join(sums.where(differs), loans.select("loan_id"), "left_semi", ["transaction_id"])
         .join(balances.where("is_held"), "transaction_id", "left")
         .select(
             *_KEY,
@@ -48,6 +53,17 @@ def differences(required: DataFrame, posted: DataFrame, loans: DataFrame, throug
     )
 
 
+def _legs(transactions: DataFrame) -> DataFrame:
+    """One row per leg. The first of a transaction carries its ``imbalance``: all its debits less all its credits."""
+
+    def add(so_far: Column, leg: Column) -> Column:
+        return (so_far + or_zero(leg["debit_amount"] - leg["credit_amount"])).cast(MONEY_TOTAL)
+
+    summed = transactions.withColumn("imbalance", F.aggregate("legs", F.lit(0).cast(MONEY_TOTAL), add))
+    legs = summed.select("*", F.posexplode(F.array_compact("legs")).alias("place", "leg")).select("*", "leg.*")
+    return legs.withColumn("imbalance", F.when(F.col("place") == 0, F.col("imbalance")))
+
+
 def adjusting_entries(adjustments: DataFrame, accounts: DataFrame, day: date) -> DataFrame:
     """One ledger leg per difference, in the transaction that it corrects and dated on the day of the close."""
     names, size = materialize_measured(

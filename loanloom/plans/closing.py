@@ -39,7 +39,7 @@ def close_month(
     with Runs(spark, output_dir).new() as run:
         screened = screened_feed(Folder(spark, feed_dir or data_dir), data.read(LOANS))
         loans, transactions = _restate(data, screened, run, closing_date, policy)
-        found = adjustments.differences(ledger.entries(transactions, accounts), stored_legs, loans, closing_date)
+        found = adjustments.differences(transactions, stored_legs, loans, closing_date)
         found = run.write("adjustments", found)
         adjusting = adjustments.adjusting_entries(found.where("NOT is_held"), accounts, closing_date)
         closed = run.write_all(

@@ -4,11 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanloom.operators.adjustments import differences
 from loanloom.plans.closing import close_month
 from loanloom.plans.servicing import compare_policies
 from loanloom.policy import DECLINING, IntakePolicy, ServicingPolicy
-from loanloom.sources.folders import Runs
+from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, LEDGER, LOANS, OFFERS, PAYMENT_FEED, PAYMENTS, SCHEDULE
 from tests.books import CHART, installment, leg, loan, offer, payment, rows_of, write_book
 
@@ -65,6 +67,36 @@ def test_close_undoes_a_reversal_holds_what_is_unbalanced_and_posts_nothing_twic
     assert Runs(spark, out).latest().read(LEDGER).count() == 16
 
 
+def test_required_transactions_are_computed_once_and_held_by_their_whole_balance(spark, tmp_path):
+    def required(identity: str, loan_id: str, debit: int, credit: int) -> tuple:
+        legs = [None, ("1002", Decimal(debit), Decimal(0)), ("1301", Decimal(0), Decimal(credit))]
+        return identity, loan_id, "repayment", None, legs
+
+    # The first leg of LOPSIDED is posted as required, and the two halves of SHARED only balance together.
+    rows = [required("LOPSIDED", "LN1", 5, 4), required("SHARED", "LN1", 3, 1), required("SHARED", "LN9", 1, 3)]
+    transactions = spark.createDataFrame(
+        rows,
+        "transaction_id string, loan_id string, transaction_type string, accounting_date date,"
+        " legs array<struct<account_code string, debit_amount decimal(15,2), credit_amount decimal(15,2)>>",
+    )
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(identities):
+        computed.add(len(identities))
+        return identities
+
+    book = Folder(spark, write_book(tmp_path, {LOANS: [loan(1)], LEDGER: [leg("LOPSIDED", "DR", 5, 0)]}))
+    watched = transactions.withColumn("transaction_id", counted("transaction_id"))
+    found = differences(watched, book.read(LEDGER), book.read(LOANS), date(2030, 1, 1))
+    assert rows_of(found, "transaction_id", "account_code", "adjustment", "is_held") == [
+        ("LOPSIDED", "1301", "-4.00", True),
+        ("SHARED", "1002", "3.00", False),
+        ("SHARED", "1301", "-1.00", False),
+    ]
+    assert computed.value == len(rows)
+
+
 def test_a_book_with_declining_interest_and_an_earlier_charge_off_reconciles(spark, tmp_path, out):
     tables = {
         BOARDED_LOANS: [loan(1, disbursement_amount="7300", term_months=2), loan(2, term_months=0, loan_status="odd")],
