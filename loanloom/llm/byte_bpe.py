@@ -9,7 +9,6 @@ import base64
 import heapq
 import os
 import sys
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -18,6 +17,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from loanloom.llm.arrays import as_lists, offsets_of, text_slices, utf8, weighed_slices
+from loanloom.llm.arrays import as_lists, offsets_of, ranges, text_slices, utf8, weighed_slices
 from loanloom.llm.staging import Measured, lookup, map_batches, measured, spread
 from loanloom.runtime import written
 
@@ -39,10 +39,12 @@ DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 CHUNK_GROWTH = 16
 # The end of a chunk may have cut its last pre-tokens short, so these are no evidence of a boundary.
 DOUBTFUL_PIECES = 2
-CACHED_PIECES = 300_000
-LONGEST_CACHED_PIECE = 64
+# Merging in lockstep costs the square of a pre-token's bytes, so longer ones are merged one by one, with a heap.
+LOCKSTEP_BYTES = 32
+TEXT_BYTES_PER_SLICE = 2 << 20
 IDS_PER_SLICE = 1 << 18
 
+_NO_TOKEN = 1 << 31
 _UNASSIGNED = 0xFFFF
 _ENCODED = "doc_id long, token_ids array<int>"
 _TEXT = ["doc_id", "digest"]
@@ -110,20 +112,54 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start : ends[start]]] for start in range(size) if ends[start] > 0]
 
 
-class _PieceIds(dict):
-    """The packed IDs of recent pre-tokens, computed on first use."""
+class Merger:
+    """Does what :func:`merge_bytes` does for many pre-tokens at once. ``tokens`` holds the bytes of each rank."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= LONGEST_CACHED_PIECE:
-            self[piece] = ids
-        return ids
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+        self._ranks, self._byte_ids = ranks, np.array([ranks[bytes([byte])] for byte in range(256)])
+        joins = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        # A pair that is not listed gets the index -1, and so the last of these ranks.
+        self._pairs, self._pair_ranks = pd.Index(list(joins), np.int64), np.array([*joins.values(), _NO_TOKEN])
+
+    def encode(self, rows: pa.ListArray) -> pa.ListArray:
+        """The IDs of each row of pre-tokens. Equal pre-tokens are merged once."""
+        coded = rows.flatten().cast(pa.large_binary()).dictionary_encode()
+        which, (ids, starts, counts) = coded.indices.to_numpy(), self._merged(coded.dictionary)
+        bounds = offsets_of(counts[which])[offsets_of(rows.value_lengths().to_numpy())]
+        return as_lists(ids[ranges(starts[which], counts[which])], bounds)
+
+    def _merged(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The IDs of pre-tokens, laid over their bytes, with where those of each start and how many they are."""
+        data, offsets = utf8(pieces)
+        ids, starts, counts = self._byte_ids[data], offsets[:-1], np.diff(offsets)
+        whole = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
+        is_token = (whole >= 0) & (counts > 0)
+        ids[starts[is_token]], counts[is_token] = whole[is_token], 1
+        long = np.flatnonzero(counts > LOCKSTEP_BYTES)
+        self._merge_short(ids, starts, counts)
+        for piece in long:
+            merged = merge_bytes(pieces[piece].as_py(), self._ranks)
+            ids[starts[piece] : starts[piece] + len(merged)], counts[piece] = merged, len(merged)
+        return ids.astype(np.int32), starts, counts
+
+    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        """In place and in lockstep: all pre-tokens of one width join their best pair, and so reach the next width."""
+        for width in range(LOCKSTEP_BYTES, 1, -1):
+            pieces, columns = np.flatnonzero(counts == width), np.arange(width - 1)
+            places = starts[pieces, None] + columns
+            lefts, rights = ids[places], ids[places + 1]
+            ranks = self._pair_ranks[self._pairs.get_indexer((lefts << 32 | rights).ravel())].reshape(places.shape)
+            best = ranks.argmin(axis=1, keepdims=True)
+            joins = np.take_along_axis(ranks, best, axis=1).ravel() != _NO_TOKEN
+            ids[places[joins]] = np.where(columns < best, lefts, np.where(columns == best, ranks, rights))[joins]
+            counts[pieces[joins]] -= 1
 
 
 class _Codec:
@@ -131,9 +167,7 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
-        self._piece_ids, self._pattern = _PieceIds(ranks), regex.compile(vocabulary.pattern)
+        self.merger, self._pattern = Merger(ranks), regex.compile(vocabulary.pattern)
         self._too_new = frozenset(vocabulary.too_new)
         self._stand_ins = dict.fromkeys(map(ord, vocabulary.too_new), _UNASSIGNED)
 
@@ -151,10 +185,10 @@ class _Codec:
             return self._pattern.findall(text, concurrent=False)
         return [text[start:end] for start, end in self.spans(text)]
 
-    def encode(self, rows: Iterable[list[str]]) -> pa.ListArray:
-        """The IDs of each row of pre-tokens."""
-        packed = [b"".join(map(self._piece_ids.__getitem__, pieces)) for pieces in rows]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed]))
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The IDs of each of one or more texts."""
+        rows = [pa.array(self.pieces(text), pa.string()) for text in texts]
+        return self.merger.encode(as_lists(pa.concat_arrays(rows), offsets_of([len(row) for row in rows])))
 
 
 _codec = lru_cache(maxsize=1)(_Codec)
@@ -233,9 +267,8 @@ def _encode_stitched(chunks: DataFrame, stitches: Measured, vocabulary: Broadcas
 
 
 def _encode_texts(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        codec = _codec(vocabulary.value)
-        ids = codec.encode(map(codec.pieces, rows["text"].to_pylist()))
+    for rows in text_slices(batches, TEXT_BYTES_PER_SLICE):
+        ids = _codec(vocabulary.value).encode(rows["text"].to_pylist())
         yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
 
 
@@ -272,13 +305,13 @@ def _pretokenise(
 
 def _encode_pieces(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in weighed_slices(batches, lambda batch: pc.list_value_length(batch["pieces"]), IDS_PER_SLICE):
-        ids = _codec(vocabulary.value).encode(row.values.to_numpy(zero_copy_only=False) for row in rows["pieces"])
+        ids = _codec(vocabulary.value).merger.encode(rows["pieces"])
         yield rows.drop_columns("pieces").append_column("token_ids", ids)
 
 
 def _decode_rows(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in weighed_slices(batches, lambda batch: pc.list_value_length(batch["token_ids"]), IDS_PER_SLICE):
-        tokens = _codec(vocabulary.value).tokens.take(rows["token_ids"].flatten())
+        tokens = _codec(vocabulary.value).merger.tokens.take(rows["token_ids"].flatten())
         if tokens.null_count:
             raise ValueError("A token ID is null or not in the vocabulary.")
         data, offsets = utf8(tokens)

@@ -4,6 +4,7 @@ from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -12,7 +13,16 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from loanloom.llm import queries
-from loanloom.llm.byte_bpe import DEFAULT_PATTERN, DEFAULT_RANKS, Chunking, decode, encode, load_vocabulary, merge_bytes
+from loanloom.llm.byte_bpe import (
+    DEFAULT_PATTERN,
+    DEFAULT_RANKS,
+    Chunking,
+    Merger,
+    decode,
+    encode,
+    load_vocabulary,
+    merge_bytes,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 
 # Groups of three digits never fall back into step within one number.
@@ -76,6 +86,18 @@ def test_merging_equals_tiktoken(whole_piece_ids, ranks, piece):
     assert merge_bytes(piece.encode(), ranks) == whole_piece_ids(piece)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("aehnrst é日", max_size=40) | st.text("=0", max_size=40), max_size=8), max_size=5))
+def test_merging_in_lockstep_equals_tiktoken(whole_piece_ids, merger, rows):
+    found = merger.encode(pa.array([["left out"], *rows], pa.list_(pa.string()))[1:])
+    assert found.to_pylist() == [[token for piece in row for token in whole_piece_ids(piece)] for row in rows]
+
+
+@pytest.fixture(scope="module")
+def merger(ranks):
+    return Merger(ranks)
+
+
 @pytest.fixture(scope="module")
 def whole_piece_ids(ranks):
     return plain(ranks, "(?s).+")
