@@ -168,6 +168,27 @@ def test_a_close_pair_is_found_in_a_crowd_that_is_not_alike(spark, monkeypatch):
     assert [row.text for row in sorted(dedup_lines(documents(spark, texts)).collect())] == [*lines, *[""] * 10]
 
 
+def crowd_with_typos(seed: int) -> tuple[list[str], list[str]]:
+    """Made-up lines that are not alike, and a mistyped copy of each of the first ten."""
+    chance = Random(seed)
+    lines = [" ".join(words(chance, 40)) for _ in range(30)]
+    return lines, [f"{line}s" for line in lines[:10]]
+
+
+def test_lines_that_share_only_a_common_phrase_are_all_compared(spark, monkeypatch):
+    lines, copies = crowd_with_typos(6)
+
+    def with_one_phrase(*arguments):
+        simhash = F.expr(f"if(place.doc_id < {len(lines)}, 0L, 255L)")
+        return fingerprints(*arguments).withColumns({**dict.fromkeys(SIMHASHES, simhash), "grams": F.lit([1, 2])})
+
+    # A copy then shares no SimHash block with its line, and their one bucket of n-grams holds all the others too.
+    monkeypatch.setattr(fuzzy_lines, "fingerprints", with_one_phrase)
+    monkeypatch.setattr(fuzzy_lines, "NODES_PER_CELL", 7)
+    found = sorted(dedup_lines(documents(spark, [*lines, *copies], list(range(40)))).collect())
+    assert [row.text for row in found] == [*lines, *[""] * 10]
+
+
 def test_no_documents_give_no_rows_and_leave_no_search_tables(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
     assert not list(Path(urlparse(shared_folder(spark)).path).rglob("passing-*"))
