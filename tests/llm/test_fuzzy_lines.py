@@ -189,6 +189,19 @@ def test_lines_that_share_only_a_common_phrase_are_all_compared(spark, monkeypat
     assert [row.text for row in found] == [*lines, *[""] * 10]
 
 
+def test_a_pair_beyond_the_certain_radius_is_found_in_a_crowded_block(spark, monkeypatch):
+    lines, copies = crowd_with_typos(7)
+
+    def with_one_block(*arguments):
+        simhash = F.expr(f"if(place.doc_id < {len(lines)}, 0L, {0x0007_0007_0007_0007}L)")
+        return fingerprints(*arguments).withColumns({**dict.fromkeys(SIMHASHES, simhash), "grams": F.lit([1])})
+
+    # A copy is then twelve bits from its line in each SimHash, and meets it only in the block that all lines share.
+    monkeypatch.setattr(fuzzy_lines, "fingerprints", with_one_block)
+    kept = drop_repeated_lines(documents(spark, [*lines, *copies], list(range(40))))
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == lines
+
+
 def test_no_documents_give_no_rows_and_leave_no_search_tables(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
     assert not list(Path(urlparse(shared_folder(spark)).path).rglob("passing-*"))
