@@ -12,7 +12,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from loanloom.llm import fuzzy_lines
+from loanloom.llm import edit_similarity, fuzzy_lines
 from loanloom.llm.fuzzy_lines import LineLikeness, dedup_lines, drop_repeated_lines
 from loanloom.llm.line_prints import SIMHASHES, digested_lines, fingerprints
 from loanloom.runtime import shared_folder
@@ -202,6 +202,34 @@ def test_a_pair_beyond_the_certain_radius_is_found_in_a_crowded_block(spark, mon
     assert [row.text for row in kept.orderBy("doc_id").collect()] == lines
 
 
+def test_lost_pieces_rule_out_unrelated_texts_and_no_pair_that_is_alike(spark):
+    chance, pairs = Random(8), []
+    # The texts and their edits are made up for the test, and lie on both sides of the threshold.
+    for _ in range(1500):
+        one = another = "".join(chance.choices("abcdefghijk é😀", k=chance.randint(5, 60)))
+        for _ in range(len(one) // 5 + chance.randint(0, 2)):
+            at = chance.choice([0, len(another), chance.randint(0, len(another))])
+            another = another[:at] + chance.choice(["", "x"]) + another[at + chance.randint(0, 1) :]
+        pairs += [(one, another), (another, one)]
+    rows = spark.createDataFrame([(*pair, n) for n, pair in enumerate(pairs)], "one string, another string, n int")
+    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert [row.is_alike for row in sorted(edit_similarity.with_verdict(rows, 80).collect())] == expected
+
+    unrelated = [(*pair, max(map(len, pair)) // 5) for pair in pairwise(crowd_with_typos(8)[0])]
+    rows = spark.createDataFrame(unrelated, "one string, another string, allowed int")
+    assert rows.where(edit_similarity._lost_pieces() <= F.col("allowed")).isEmpty()
+
+
+def test_keys_and_pairs_in_several_passes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "KEYS_PER_PRINT_AND_PASS", 11)
+    monkeypatch.setattr(fuzzy_lines, "PAIRS_PER_PASS", 1)
+    chance = Random(9)
+    vocabulary = words(chance, 40)
+    lines = [" ".join(chance.sample(vocabulary, 40)) for _ in range(4)]
+    texts = [*lines, *(f"{line}s" for line in lines)]
+    assert [row.text for row in sorted(dedup_lines(documents(spark, texts)).collect())] == [*lines, *[""] * 4]
+
+
 def test_no_documents_give_no_rows_and_leave_no_search_tables(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
     assert not list(Path(urlparse(shared_folder(spark)).path).rglob("passing-*"))
