@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import MONEY_TOTAL, at_least_zero, or_zero, total
 from loanloom.operators.frames import stack
-from loanloom.operators.skew import HotKeys, join_sized
+from loanloom.operators.skew import HotKeys, aggregate_in_parts, join_sized
 from loanloom.policy import TRANSACTION_TYPES
 from loanloom.runtime import materialize_measured, written
 from loanloom.sources.schemas import LEDGER
@@ -22,7 +22,8 @@ def differences(required: DataFrame, posted: DataFrame, loans: DataFrame, throug
     after ``through`` is left out and what is undated counts. A difference ``is_held`` if the required legs of its
     transaction do not balance, since posting it would unbalance the ledger.
 
-    The legs are built and shuffled once. Only those that differ, or carry an imbalance, are stored for what follows.
+    The legs are built and shuffled once. They travel by loan, since those of one loan compress well together. Only the
+    sums that differ, or carry an imbalance, are stored for what follows.
     """
     net, kinds = F.expr("debit_amount - credit_amount"), F.lit(list(TRANSACTION_TYPES))
     in_period = F.isnull("accounting_date") | (F.col("accounting_date") <= through)
@@ -31,12 +32,9 @@ def differences(required: DataFrame, posted: DataFrame, loans: DataFrame, throug
     wanted = _legs(required.where(in_period)).select(*_KEY, kind, net.alias("required_amount"), "imbalance")
     amounts = [total(name).alias(name) for name in ("required_amount", "posted_amount", "imbalance")]
     differs = F.expr("required_amount != posted_amount")
-    sums = written(
-        stack([wanted, posted.where(in_period).select(*_KEY, kind, net.alias("posted_amount"))])
-        .groupBy(*_KEY)
-        .agg(*amounts, F.max("kind").alias("kind"))
-        .where(differs | (F.col("imbalance") != 0))
-    )
+    legs = stack([written(wanted), posted.where(in_period).select(*_KEY, kind, net.alias("posted_amount"))])
+    sums = aggregate_in_parts(legs, _KEY, *amounts, F.max("kind").alias("kind"))
+    sums = written(sums.where(differs | (F.col("imbalance") != 0)))
     balances = sums.where("imbalance != 0").groupBy("transaction_id").agg((F.sum("imbalance") != 0).alias("is_held"))
     return (
         HotKeys.find(sums, "loan_id")

@@ -2,7 +2,9 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,14 @@ def test_required_transactions_are_computed_once_and_held_by_their_whole_balance
     assert computed.value == len(rows)
 
 
+def test_the_closed_ledger_is_stored_compactly_and_the_session_keeps_its_codec(spark, tmp_path, out):
+    tables = {LOANS: [loan(1)], LEDGER: [leg("T1", "DR", 5, 0)], ACCOUNTS: CHART}
+    close_month(spark, write_book(tmp_path / "data", tables), out, date(2025, 3, 31))
+    footers = [pq.read_metadata(file) for file in Path(out).glob(f"run-*/{LEDGER.name}.parquet/part-*")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
 def test_a_book_with_declining_interest_and_an_earlier_charge_off_reconciles(spark, tmp_path, out):
     tables = {
         BOARDED_LOANS: [loan(1, disbursement_amount="7300", term_months=2), loan(2, term_months=0, loan_status="odd")],

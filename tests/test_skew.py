@@ -1,5 +1,7 @@
 """The helpers for hot keys give the plain results, and do spread the rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -95,3 +97,13 @@ def test_a_flood_of_one_message_leaves_each_reading_task_as_one_row(spark):
     thinned = without_nearby_copies(spark.range(3000, numPartitions=4).selectExpr(payment_id))
     counts = dict(thinned.groupBy("repayment_transaction_id").count().collect())
     assert counts == {"flood": 4, None: 1} | {str(number): 1 for number in range(2, 3000) if number % 3}
+
+
+@pytest.mark.parametrize("keys", [["key"], ["key", "label"], ["key", "half"]])
+def test_aggregates_in_parts_are_the_plain_ones_and_no_task_holds_many_groups(spark, monkeypatch, keys):
+    monkeypatch.setattr(skew, "AGGREGATED_ROWS_PER_TASK", 4000)
+    rows = skewed(spark, 120_000).withColumn("half", F.expr("nullif(id % 2, 0)"))
+    aggregates = F.sum("amount"), F.count("*")
+    found = skew.aggregate_in_parts(rows, keys, *aggregates).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, rows.groupBy(*keys).agg(*aggregates).collect()))
+    assert max(Counter(row.task for row in found).values()) < 4400
