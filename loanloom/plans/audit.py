@@ -101,13 +101,16 @@ def reconcile(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     return written["verdict"]
 
 
-def export_core_csv(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Export the five core tables as CSV, and return the control totals of the files as read back."""
+def export_core_csv(spark: SparkSession, data_dir: str, output_dir: str, compression: str = "gzip") -> DataFrame:
+    """Export the five core tables as CSV, and return the control totals of the files as read back.
+
+    As plain text a book is many times the size of its Parquet form. Pass the ``compression`` ``none`` to get that.
+    """
     data = Folder(spark, data_dir)
     output = data.apart(output_dir)
 
     def round_trip(table: Table) -> DataFrame:
-        path = output.write_csv(table.name, data.read(table))
+        path = output.write_csv(table.name, data.read(table), compression)
         return constraints.control_totals(table, read_csv(spark, path, table))
 
     return stack(concurrently(spark, [partial(round_trip, table) for table in CORE_TABLES]))

@@ -14,6 +14,7 @@ _DIALECT = {
 }
 ROWS_PER_FILE = 1_000_000
 CSV_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 # An empty file of this name declares that cells of the CSV files beside it span lines.
 MULTI_LINE_MARKER = "_MULTI_LINE"
 
@@ -34,11 +35,14 @@ def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = Fa
     return table.conform(cells.select(*[_typed(field) for field in table.fields if field.name in header]))
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files, and leave a ``MULTI_LINE_MARKER`` in it if any cell holds a line break."""
+def write_csv(frame: DataFrame, path: str, compression: str = "none") -> None:
+    """Replace a folder of CSV files, and leave a ``MULTI_LINE_MARKER`` in it if any cell holds a line break.
+
+    One task reads a whole gzip file, but none has more than ``ROWS_PER_FILE`` rows.
+    """
     texts, seen = F.concat_ws("", *[name for name, kind in frame.dtypes if kind == "string"]), Observation()
     watched = frame.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("spans_lines"))
-    watched.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite")
+    watched.write.options(**CSV_WRITE_OPTIONS, **_FAST_GZIP).csv(path, mode="overwrite", compression=compression)
     if seen.get["spans_lines"]:
         filesystem.write_text(frame.sparkSession, f"{path}/{MULTI_LINE_MARKER}", "")
 

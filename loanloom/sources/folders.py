@@ -85,9 +85,9 @@ class Folder:
 
         return dict(zip(frames, concurrently(self.spark, [partial(write, name) for name in frames])))
 
-    def write_csv(self, name: str, frame: DataFrame) -> str:
+    def write_csv(self, name: str, frame: DataFrame, compression: str = "none") -> str:
         """Replace a table's CSV form, and return its location."""
-        write_csv(frame, self.location(name, "csv"))
+        write_csv(frame, self.location(name, "csv"), compression)
         return self.location(name, "csv")
 
     def replace_partitions(

@@ -1,5 +1,6 @@
 """Reading and writing tables. The file contents are made up for these tests."""
 
+import gzip
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -22,6 +23,15 @@ def test_core_tables_survive_csv_cell_for_cell_and_a_rerun_replaces_the_export(s
         assert rows_of(Folder(spark, out).read(table)) == rows_of(original)
 
 
+def test_the_core_export_is_the_plain_csv_in_gzip(spark, awkward_dir, tmp_path):
+    totals = audit.export_core_csv(spark, awkward_dir, str(tmp_path / "packed"))
+    assert rows_of(totals) == rows_of(audit.export_core_csv(spark, awkward_dir, str(tmp_path / "plain"), "none"))
+    packed = [file.read_bytes() for file in tmp_path.glob("packed/*/part-*.csv.gz")]
+    plain = [file.read_bytes() for file in tmp_path.glob("plain/*/part-*.csv")]
+    assert sorted(map(gzip.decompress, packed)) == sorted(plain)
+    assert 2 * sum(map(len, packed)) < sum(map(len, plain))
+
+
 def test_text_that_troubles_csv_readers_survives(spark, out):
     texts = ['"', '""', '"a', 'a"', '" "', "\r", "\n", "a\rb", "\r\n", "\\", '\\"', ",", "#", "\t", "\0"]
     texts += ["NULL", "0010"]
