@@ -15,7 +15,7 @@ from loanloom.operators.ledger import CASH
 from loanloom.operators.lifecycle import standing
 from loanloom.operators.payments import PAYMENT_ID, each_once, has_status, pools
 from loanloom.operators.schedules import COMPONENTS, is_paid_up, penalty
-from loanloom.operators.skew import HotKeys, join_short_list, running_totals
+from loanloom.operators.skew import HotKeys, aggregate_in_parts, join_short_list, running_totals
 from loanloom.policy import AUDIT_TOLERANCE, SOFT, STRONG, SUCCESSFUL, WRITTEN_OFF
 
 ACCOUNTING_IMBALANCE = "ACCOUNTING_IMBALANCE"
@@ -74,7 +74,9 @@ def principal_mismatches(loans: DataFrame, schedule: DataFrame, tolerance: Decim
 
 def _leg_sums(ledger: DataFrame, *key: str) -> DataFrame:
     """Sums of legs. Callers pay only for those that they use."""
-    return ledger.groupBy(*key).agg(
+    return aggregate_in_parts(
+        ledger,
+        key,
         F.sum("debit_amount").alias("debit"),
         F.sum(F.expr("debit_amount - credit_amount")).alias("gap"),
         F.sum(or_zero("signed_amount")).alias("signed"),

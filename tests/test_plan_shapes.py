@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from loanloom.operators import payments, schedules
+from loanloom.operators import payments, schedules, skew
 from loanloom.operators.skew import sift
 from loanloom.queries.catalog import QUERIES
 from loanloom.sources.folders import Folder
-from loanloom.sources.schemas import PAYMENT_FEED, PAYMENTS, SCHEDULE
+from loanloom.sources.schemas import LEDGER, PAYMENT_FEED, PAYMENTS, SCHEDULE
 
 
 @pytest.fixture
@@ -49,6 +49,20 @@ def test_shuffles_are_not_repeated(plan_of, name, shuffles):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.fixture
+def sized_by_legs(spark, awkward_dir, monkeypatch) -> str:
+    """The pattern of a shuffle with a task for each leg of the ledger, which is all that a task may take here."""
+    monkeypatch.setattr(skew, "AGGREGATED_ROWS_PER_TASK", 1)
+    tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, awkward_dir).read(LEDGER).count() + 1)
+    return rf"Exchange hashpartitioning\(transaction_id#\d+, {tasks}\), REPARTITION_BY_NUM"
+
+
+@pytest.mark.parametrize("name", ["accounting_balance_check", "accounting_imbalance_by_loan"])
+def test_legs_are_summed_by_as_many_tasks_as_the_ledger_needs(plan_of, sized_by_legs, name):
+    assert re.search(sized_by_legs, plan := plan_of(name))
+    assert "Aggregate" not in plan.split("Exchange")[-1]
+
+
 def test_installments_are_neither_shuffled_nor_sorted_when_loans_are_serviced(plan_of):
     after_expansion = plan_of("serviced_schedule").split("Generate explode")[0]
     assert not re.search("Exchange|Sort|Window", after_expansion)
