@@ -63,6 +63,10 @@ def test_legs_are_summed_by_as_many_tasks_as_the_ledger_needs(plan_of, sized_by_
     assert "Aggregate" not in plan.split("Exchange")[-1]
 
 
+def test_the_scorecard_sizes_its_tasks_by_the_ledger(plan_of, sized_by_legs):
+    assert re.search(sized_by_legs, plan_of("kpi_scorecard"))
+
+
 def test_installments_are_neither_shuffled_nor_sorted_when_loans_are_serviced(plan_of):
     after_expansion = plan_of("serviced_schedule").split("Generate explode")[0]
     assert not re.search("Exchange|Sort|Window", after_expansion)
