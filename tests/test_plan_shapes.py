@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from loanloom.operators import payments, schedules, skew
+from loanloom.operators import payments, quality, schedules, skew
 from loanloom.operators.skew import sift
+from loanloom.queries.book_dates import MONITORING_RUN
 from loanloom.queries.catalog import QUERIES
 from loanloom.sources.folders import Folder
-from loanloom.sources.schemas import LEDGER, PAYMENT_FEED, PAYMENTS, SCHEDULE
+from loanloom.sources.schemas import INCOMING, LEDGER, LOANS, PAYMENT_FEED, PAYMENTS, SCHEDULE
 
 
 @pytest.fixture
@@ -67,6 +68,12 @@ def test_the_scorecard_sizes_its_tasks_by_the_ledger(plan_of, sized_by_legs):
     assert re.search(sized_by_legs, plan_of("kpi_scorecard"))
 
 
+def test_monthly_monitoring_sizes_its_tasks_by_the_ledger(spark, awkward_dir, capsys, sized_by_legs):
+    tables = map(Folder(spark, awkward_dir).read, (INCOMING, LOANS, SCHEDULE, LEDGER))
+    quality.monthly_monitoring(*tables, MONITORING_RUN).explain()
+    assert re.search(sized_by_legs, capsys.readouterr().out)
+
+
 def test_installments_are_neither_shuffled_nor_sorted_when_loans_are_serviced(plan_of):
     after_expansion = plan_of("serviced_schedule").split("Generate explode")[0]
     assert not re.search("Exchange|Sort|Window", after_expansion)
