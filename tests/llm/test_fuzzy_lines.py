@@ -1,5 +1,6 @@
 import struct
 from collections import Counter
+from contextlib import contextmanager
 from functools import cache
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -202,6 +203,44 @@ def test_a_pair_beyond_the_certain_radius_is_found_in_a_crowded_block(spark, mon
     assert [row.text for row in kept.orderBy("doc_id").collect()] == lines
 
 
+def lines_with_one_passage(count: int) -> tuple[list[str], list[str]]:
+    """Made-up lines that share a passage without being alike, and a mistyped copy of each of the first ten."""
+    chance = Random(10)
+    passage = words(chance, 10)
+    lines = [" ".join([*words(chance, 6), *passage, *words(chance, 6)]) for _ in range(count)]
+    return lines, [f"{line}s" for line in lines[:10]]
+
+
+def test_a_crowd_is_compared_once_and_without_a_row_for_each_pair(spark, monkeypatch):
+    lines, copies = lines_with_one_passage(90)
+    row_counts, listed_pairs, scratch_tables = [], [], fuzzy_lines.scratch_tables
+
+    def with_three_phrases(*arguments):
+        simhash = F.xxhash64("place.doc_id").bitwiseAND(0x7FFFF)
+        return fingerprints(*arguments).withColumns({**dict.fromkeys(SIMHASHES, simhash), "grams": F.lit([1, 2, 3])})
+
+    @contextmanager
+    def counted_tables(session):
+        def store_and_count(frame):
+            stored = store(frame)
+            if {"other", "others"} & set(stored.columns):
+                row_counts.append(stored.count())
+            if "others" in stored.columns:
+                listed_pairs.extend(frozenset([row.node, other]) for row in stored.collect() for other in row.others)
+            return stored
+
+        with scratch_tables(session) as store:
+            yield store_and_count
+
+    # All lines then share three buckets, and their SimHashes rule out no pair.
+    monkeypatch.setattr(fuzzy_lines, "fingerprints", with_three_phrases)
+    monkeypatch.setattr(fuzzy_lines, "scratch_tables", counted_tables)
+    found = sorted(dedup_lines(documents(spark, [*lines, *copies])).collect())
+    assert [row.text for row in found] == [*lines, *[""] * 10]
+    assert max(row_counts) < 10 * len(found)
+    assert len(listed_pairs) == len(set(listed_pairs)) > 40 * len(found)
+
+
 def test_lost_pieces_rule_out_unrelated_texts_and_no_pair_that_is_alike(spark):
     chance, pairs = Random(8), []
     # The texts and their edits are made up for the test, and lie on both sides of the threshold.
