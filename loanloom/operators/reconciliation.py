@@ -15,7 +15,7 @@ from loanloom.operators.ledger import CASH
 from loanloom.operators.lifecycle import standing
 from loanloom.operators.payments import PAYMENT_ID, each_once, has_status, pools
 from loanloom.operators.schedules import COMPONENTS, is_paid_up, penalty
-from loanloom.operators.skew import HotKeys, aggregate_in_parts, join_short_list, running_totals
+from loanloom.operators.skew import HotKeys, aggregate_in_parts, join_short_list, running_totals, task_count
 from loanloom.policy import AUDIT_TOLERANCE, SOFT, STRONG, SUCCESSFUL, WRITTEN_OFF
 
 ACCOUNTING_IMBALANCE = "ACCOUNTING_IMBALANCE"
@@ -33,9 +33,10 @@ def _minus(left: str, right: str) -> Column:
 
 def principal_balances(loans: DataFrame, schedule: DataFrame) -> DataFrame:
     """Every loan with its scheduled principal. It ``fails`` if that is absent or not the amount paid out."""
-    scheduled = schedule.groupBy("loan_id").agg(total("due_principal").alias("scheduled_principal_total"))
+    scheduled = aggregate_in_parts(schedule, ["loan_id"], total("due_principal").alias("scheduled_principal_total"))
     return (
-        loans.join(scheduled, "loan_id", "left")
+        loans.repartition(task_count(schedule), "loan_id")
+        .join(scheduled, "loan_id", "left")
         .withColumn("principal_difference", _minus("scheduled_principal_total", "disbursement_amount"))
         .withColumn("fails", ~F.col("principal_difference").eqNullSafe(0))
     )

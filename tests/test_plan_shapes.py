@@ -74,6 +74,19 @@ def test_monthly_monitoring_sizes_its_tasks_by_the_ledger(spark, awkward_dir, ca
     assert re.search(sized_by_legs, capsys.readouterr().out)
 
 
+def tasks_for_single_rows(spark, data_dir: str, *tables) -> int:
+    """How many tasks some tables need if each may take just one row."""
+    rows = sum(Folder(spark, data_dir).read(table).count() for table in tables)
+    return max(spark.sparkContext.defaultParallelism, rows + 1)
+
+
+@pytest.mark.parametrize("name", ["kpi_scorecard", "principal_balance_check"])
+def test_loans_meet_their_schedules_in_as_many_tasks_as_those_need(spark, awkward_dir, plan_of, monkeypatch, name):
+    monkeypatch.setattr(skew, "AGGREGATED_ROWS_PER_TASK", 1)
+    shuffles = re.findall(r"Exchange hashpartitioning\(loan_id#\d+, (\d+)\), (\w+)", plan_of(name))
+    assert shuffles == [(str(tasks_for_single_rows(spark, awkward_dir, SCHEDULE)), "REPARTITION_BY_NUM")] * 2
+
+
 def test_installments_are_neither_shuffled_nor_sorted_when_loans_are_serviced(plan_of):
     after_expansion = plan_of("serviced_schedule").split("Generate explode")[0]
     assert not re.search("Exchange|Sort|Window", after_expansion)
