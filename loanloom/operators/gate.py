@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions import text
 from loanloom.functions.labels import tags
 from loanloom.operators.frames import any_of, bit_mask, labels_of_bit, one_row_per_bit, stack
-from loanloom.operators.skew import HotKeys, hot_values, running_totals
+from loanloom.operators.skew import HotKeys, fits_one_task, hot_values, running_totals, task_count
 from loanloom.policy import RATE_CAP, SOFT, STRONG
 from loanloom.sources.schemas import REQUIRED_LOAN_COLUMNS
 
@@ -182,7 +182,8 @@ class Gate:
         """Add ``_repeated`` and ``_known`` with a single shuffle of the records, by ID.
 
         A hot ID is split by batch. Where it floods even one batch, its copies are known to be repeats
-        without counting them, so they are split by record, as are the records without an ID.
+        without counting them, so they are split by record, as are the records without an ID. A large
+        intake and its history are dealt over as many tasks as their rows need.
         """
         keyed = checked.withColumn("_key", F.nullif(F.col(_ID), F.lit("")))
         key = F.col("_key")
@@ -201,11 +202,17 @@ class Gate:
         known = F.col("_booked") | passed_earlier
         taken = stack([taken, self._passing_ids(keyed) if in_sequence else None])
         facts = [F.min(name).alias(name) for name in taken.columns if name != "_key"]
-        taken = hot.replicate(taken).groupBy(*hot.join_columns).agg(*facts)
+        taken = hot.replicate(taken)
+        if fits_one_task(checked):
+            dealt = dealt.repartition(*hot.join_columns)
+        else:
+            tasks = task_count(checked, history)
+            dealt, taken = (rows.repartition(tasks, *hot.join_columns) for rows in (dealt, taken))
+        taken = taken.groupBy(*hot.join_columns).agg(*facts)
 
         # Counting first lets the join reuse both the window's shuffle and its sort.
         copies = F.count("_key").over(Window.partitionBy(*hot.join_columns, self.batch))
-        counted = dealt.repartition(*hot.join_columns).withColumn("_repeated", flooded | (copies > 1))
+        counted = dealt.withColumn("_repeated", flooded | (copies > 1))
         return counted.join(taken, hot.join_columns, "left").withColumn("_known", known)
 
     def _passing_ids(self, keyed: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """The intake gate and the quality measures. The faulty records are made up for these tests."""
 
+import re
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators import gate, quality
+from loanloom.operators import gate, quality, skew
 from loanloom.operators.gate import Gate, Rule
-from loanloom.sources.schemas import INCOMING, LOANS
+from loanloom.sources.schemas import INCOMING, LEDGER, LOANS, SCHEDULE
 from tests.books import frame, loan, record, rows_of
 
 BOOKED_ID = loan(500)["disbursement_id"]
@@ -133,3 +135,22 @@ def test_a_loan_counts_as_corrected_only_by_a_later_batch(spark):
         ("A", "2025-03-01", 2, "2025-05-01", 61),
         ("B", "2025-02-01", 1, None, None),
     ]
+
+
+def test_monitoring_deals_a_large_intake_over_as_many_tasks_as_its_rows_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "AGGREGATED_ROWS_PER_TASK", 1)
+    count = 3 * spark.sparkContext.defaultParallelism
+    tables = [(INCOMING, [*map(record, range(count))]), (LOANS, [loan(500)]), (SCHEDULE, []), (LEDGER, [])]
+    quality.monthly_monitoring(*(frame(spark, *table) for table in tables), date(2026, 5, 1)).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\(_slot\S+ _key\S+ (\d+)\), (\w+)", capsys.readouterr().out)
+    assert shuffles == [(str(count + 2), "REPARTITION_BY_NUM")] * 2
+
+
+@pytest.mark.parametrize("in_sequence", [False, True])
+def test_a_large_intake_gets_the_verdicts_of_a_small_one(spark, monkeypatch, small_keys_are_hot, in_sequence):
+    ids = [BOOKED_ID, None, loan(1)["disbursement_id"]] * 4
+    records = [record(number, disbursement_id=identity) for number, identity in enumerate(ids)]
+    records += [record(20), record(20, batch_date="2025-03-01")]
+    expected = sorted(judge(spark, records, in_sequence=in_sequence).collect(), key=str)
+    monkeypatch.setattr(skew, "AGGREGATED_ROWS_PER_TASK", 1)
+    assert sorted(judge(spark, records, in_sequence=in_sequence).collect(), key=str) == expected
