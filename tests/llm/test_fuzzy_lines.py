@@ -259,6 +259,66 @@ def test_lost_pieces_rule_out_unrelated_texts_and_no_pair_that_is_alike(spark):
     assert rows.where(edit_similarity._lost_pieces() <= F.col("allowed")).isEmpty()
 
 
+def text_pairs(spark, pairs: list[tuple[str, str]]):
+    rows = [(number, *pair, max(map(len, pair)) // 5) for number, pair in enumerate(pairs)]
+    return spark.createDataFrame(rows, "n int, one string, another string, allowed int")
+
+
+def test_long_texts_get_the_verdict_of_their_edit_distance(spark):
+    chance, pairs = Random(11), []
+    # The texts are made up for the test. Their edits spare a passage or not, and lie on both sides of the threshold.
+    for letters in ["ab", "abcdefghijk é😀", "abcdefghijklmnopqrstuvwxyz "] * 100:
+        one = "".join(chance.choices(letters, k=chance.randint(170, 400)))
+        start, end = sorted(chance.sample(range(len(one)), 2))
+        parts, touched = [one[:start], one[start:end], one[end:]], chance.choice([[0, 2], [0, 2], [0, 1, 2]])
+        for part in chance.choices(touched, k=chance.randint(len(one) // 5, len(one) // 2)):
+            at = chance.randint(0, len(parts[part]))
+            parts[part] = parts[part][:at] + chance.choice(["", "#"]) + parts[part][at + chance.randint(0, 1) :]
+        pairs.append((one, "".join(parts)))
+    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    found = sorted(edit_similarity.with_verdict(text_pairs(spark, pairs), 80).collect())
+    assert [row.is_alike for row in found] == expected
+    assert 30 < sum(expected) < len(pairs) - 30
+
+
+def test_near_copies_and_lines_with_one_passage_need_no_distance_of_whole_lines(spark, monkeypatch):
+    chance, distance = Random(12), F.call_function
+
+    def text(length: int) -> str:
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=length))
+
+    def of_parts_only(name, *arguments):
+        result = distance(name, *arguments)
+        if name != "levenshtein":
+            return result
+        return F.when(F.length(arguments[0]) > 400, F.raise_error("A whole line was compared.")).otherwise(result)
+
+    # The lines are made up for the test.
+    passage, long = text(600), text(20_000)
+    pairs = [tuple(text(rest) + passage + text(rest) for _ in range(2)) for rest in (70, 100, 110, 120)]
+    pairs.append((long, "# ".join(long[start : start + 97] for start in range(0, len(long), 100))))
+    monkeypatch.setattr(F, "call_function", of_parts_only)
+    found = sorted(edit_similarity.with_verdict(text_pairs(spark, pairs), 80).collect())
+    assert [row.is_alike for row in found] == [True, False, False, False, True]
+
+
+def test_a_pair_that_is_not_alike_is_judged_once(spark, monkeypatch):
+    lines, _ = lines_with_one_passage(4)
+    judged = []
+
+    def with_equal_simhashes(*arguments):
+        return fingerprints(*arguments).withColumns(dict.fromkeys(SIMHASHES, F.lit(7).cast("long")))
+
+    def noted(pairs, percent):
+        judged.extend(pairs.select("node", "other").collect())
+        return edit_similarity.with_verdict(pairs, percent)
+
+    monkeypatch.setattr(fuzzy_lines, "fingerprints", with_equal_simhashes)
+    monkeypatch.setattr(fuzzy_lines, "with_verdict", noted)
+    assert [row.text for row in sorted(dedup_lines(documents(spark, lines)).collect())] == lines
+    assert len(judged) == len(set(judged)) >= len(lines)
+
+
 def test_keys_and_pairs_in_several_passes_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "KEYS_PER_PRINT_AND_PASS", 11)
     monkeypatch.setattr(fuzzy_lines, "PAIRS_PER_PASS", 1)
