@@ -160,11 +160,19 @@ def build_serviced(
 
 
 def restate(
-    schedule: DataFrame, loans: DataFrame, pools: DataFrame, as_of: date, penalty_multiplier: Decimal
+    schedule: DataFrame,
+    loans: DataFrame,
+    pools: DataFrame,
+    as_of: date,
+    penalty_multiplier: Decimal,
+    hot_loans: HotKeys | None = None,
 ) -> DataFrame:
-    """Fill and age any schedule afresh, from its due dates and due amounts alone."""
+    """Fill and age any schedule afresh, from its due dates and due amounts alone.
+
+    Pass ``hot_loans`` if the schedule has been scanned for them already.
+    """
     unpaid = SCHEDULE.conform(schedule.select("loan_id", "installment_no", "due_date", "due_principal", "due_interest"))
-    hot_loans = HotKeys.find(schedule, "loan_id")
+    hot_loans = hot_loans or HotKeys.find(schedule, "loan_id")
     paid = allocate(unpaid, pools, hot_loans).withColumn("installment_settled_flag", is_paid_up())
     return SCHEDULE.conform(age(paid, loans, as_of, penalty_multiplier, hot_loans))
 

@@ -73,6 +73,10 @@ class Folder:
         _replacing(frame, "parquet").save(self.location(name))
         return self.read_like(name, frame)
 
+    def append(self, name: str, frame: DataFrame) -> None:
+        """Add rows to a table without rewriting those that it holds."""
+        frame.write.options(**PARQUET_OPTIONS).parquet(self.location(name), mode="append")
+
     def write_all(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time.
 

@@ -15,6 +15,7 @@ from loanloom.policy import DECLINING, IntakePolicy, ServicingPolicy
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import ACCOUNTS, BOARDED_LOANS, LEDGER, LOANS, OFFERS, PAYMENT_FEED, PAYMENTS, SCHEDULE
 from tests.books import CHART, installment, leg, loan, offer, payment, rows_of, write_book
+from tests.scans import ScanCounter
 
 
 def test_close_undoes_a_reversal_holds_what_is_unbalanced_and_posts_nothing_twice(spark, tmp_path, out):
@@ -99,6 +100,21 @@ def test_required_transactions_are_computed_once_and_held_by_their_whole_balance
     assert computed.value == len(rows)
 
 
+def test_the_close_scans_the_schedule_and_the_ledger_three_times_each(spark, tmp_path, out, monkeypatch):
+    tables = {
+        LOANS: [loan(1)],
+        SCHEDULE: [installment(name, 1, "2025-02-28", "365", "10") for name in ("LN1", "LN9", None)],
+        LEDGER: [leg("T1", "DR", 5, 0)] * 2 + [leg("T2", "DR", 5, 0, loan_id=None)],
+        ACCOUNTS: CHART,
+    }
+    data, counter = write_book(tmp_path / "data", tables), ScanCounter(spark)
+    counter.watch_folder(monkeypatch, data, SCHEDULE, LEDGER)
+    found = close_month(spark, data, out, date(2025, 3, 31))
+    assert rows_of(found.where("posted_amount != 0"), "transaction_id", "adjustment") == [("T1", "-10.00")]
+    assert Runs(spark, out).latest().read(SCHEDULE).count() == 3
+    assert counter.rows == {table.name: 3 * len(tables[table]) for table in (SCHEDULE, LEDGER)}
+
+
 def test_the_closed_ledger_is_stored_compactly_and_the_session_keeps_its_codec(spark, tmp_path, out):
     tables = {LOANS: [loan(1)], LEDGER: [leg("T1", "DR", 5, 0)], ACCOUNTS: CHART}
     close_month(spark, write_book(tmp_path / "data", tables), out, date(2025, 3, 31))

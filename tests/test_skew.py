@@ -11,6 +11,7 @@ from loanloom.operators.skew import HotKeys, running_totals
 from loanloom.streaming.payments import without_nearby_copies
 from tests.books import rows_of
 from tests.comparison import assert_matches_sql, queries_with_sql
+from tests.scans import ScanCounter
 
 
 def skewed(spark, size: int):
@@ -107,3 +108,18 @@ def test_aggregates_in_parts_are_the_plain_ones_and_no_task_holds_many_groups(sp
     found = skew.aggregate_in_parts(rows, keys, *aggregates).withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:-1] for row in found) == Counter(map(tuple, rows.groupBy(*keys).agg(*aggregates).collect()))
     assert max(Counter(row.task for row in found).values()) < 4400
+
+
+@pytest.mark.parametrize(("loan", "scans"), [("id", 2), ("IF(id % 5 = 0, NULL, id)", 3)], ids=["even", "hot null"])
+def test_aggregates_in_parts_scan_their_rows_once_for_the_plan_and_once_per_part(spark, monkeypatch, loan, scans):
+    monkeypatch.setattr(skew, "AGGREGATED_ROWS_PER_TASK", 200)
+    rows = spark.range(1000, numPartitions=2).selectExpr(f"{loan} AS loan", "nullif(id div 10, 0) AS event")
+    counter, keys = ScanCounter(spark), ["loan", "event"]
+    found = skew.aggregate_in_parts(counter.watch("rows", rows), keys, F.count("*")).collect()
+    assert Counter(map(tuple, found)) == Counter(map(tuple, rows.groupBy(*keys).count().collect()))
+    assert counter.rows["rows"] == scans * 1000
+
+
+def test_no_rows_give_no_aggregates_in_parts(spark):
+    for rows in (spark.range(0), spark.range(5).where("false"), spark.range(5).where("id > 5")):
+        assert skew.aggregate_in_parts(rows, ["id"], F.count("*")).collect() == []
