@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import text
 from loanloom.functions.labels import tags
+from loanloom.functions.money import or_zero
 from loanloom.operators.frames import any_of, failed_checks, stack
-from loanloom.operators.skew import HotKeys, join_short_list
+from loanloom.operators.skew import HotKeys, join_short_list, sift
 from loanloom.sources.schemas import LEDGER, LOAN_FIELDS, LOANS, PAYMENTS, SCHEDULE, TRANSFERS, Field, Table
 
 Book = Mapping[Table, DataFrame]
@@ -19,6 +20,9 @@ Check = tuple[Column, dict[str, str]]
 # Largest gap between a sale's stated discount and the one that its price implies.
 DISCOUNT_TOLERANCE = Decimal("0.0001")
 
+# A hash does not compress, so it is kept short. Among ten billion keys, under one in 25,000 shares it by chance.
+FINGERPRINT_BITS = 48
+
 CENSUS_CATEGORIES = {
     LOANS: "loan_status",
     SCHEDULE: "installment_overdue_flag",
@@ -67,12 +71,28 @@ def check_violations(book: Book) -> DataFrame:
     )
 
 
+def _suspect_keys(keys: DataFrame) -> DataFrame:
+    """All rows that have a copy, and few others. Only short fingerprints cross the shuffle that finds them.
+
+    Keys that end in a number, such as a loan's installments, share a fingerprint in blocks of 64. A block has a
+    repeat if it holds more rows than different numbers.
+    """
+    *leading, last = keys.columns
+    block, different = F.col(last), F.lit(1)
+    if dict(keys.dtypes)[last] == "int":
+        block, different = F.shiftright(last, 6), F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, {last} & 63)")))
+    marked = keys.withColumn("_print", F.shiftrightunsigned(F.xxhash64(*leading, block), 64 - FINGERPRINT_BITS))
+    # Null numbers set no bit, so they too make their block suspect.
+    crowded = marked.groupBy("_print").agg((F.count("*") > or_zero(different)).alias("is_crowded"))
+    return sift(marked, crowded.where("is_crowded"), "_print")[0].drop("_print")
+
+
 def repeated_keys(book: Book) -> DataFrame:
-    """The values of primary and unique keys that more than one row holds."""
+    """The values of primary and unique keys that more than one row holds. The values themselves are compared."""
 
     def repeats(table: Table, constraint: str, key: Sequence[str]) -> DataFrame:
         labels = tags(table_name=table.name, constraint_name=constraint)
-        repeated = book[table].groupBy(*key).count().where(F.col("count") > 1)
+        repeated = _suspect_keys(book[table].select(*key)).groupBy(*key).count().where(F.col("count") > 1)
         return repeated.select(*labels, key_text(key).alias("key_value"), F.col("count").alias("occurrence_count"))
 
     return stack(repeats(table, constraint, key) for table in book for constraint, key in table.keys.items())

@@ -19,10 +19,11 @@ NO_SCHEDULE = "the loan has no schedule"
 _LEG_KEY = ("transaction_id", "loan_id", "account_code")
 
 
-def reversed_payments(stored: DataFrame, merged: DataFrame) -> DataFrame:
-    """Each applicable stored payment that is not successful once merged: as stored, and with its ``new_status``."""
-    lapsed = merged.where(~payments.has_status(SUCCESSFUL)).selectExpr(PAYMENT_ID, "payment_status AS new_status")
-    return stored.where(payments.is_applicable()).distinct().join(lapsed, PAYMENT_ID)
+def reversed_payments(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each applicable stored payment that is not successful once updated: as stored, and with its ``new_status``."""
+    lapsed = updates.where(~payments.has_status(SUCCESSFUL)).selectExpr(PAYMENT_ID, "payment_status AS new_status")
+    near, _ = sift(stored.where(payments.is_applicable()), lapsed, PAYMENT_ID)
+    return near.distinct().join(lapsed, PAYMENT_ID)
 
 
 def by_loan(reversals: DataFrame, loans: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -40,15 +40,18 @@ def reverse_payments(
     loans, schedule, stored, ledger = map(Folder(spark, data_dir).read, (LOANS, SCHEDULE, PAYMENTS, LEDGER))
     valid = screened_feed(Folder(spark, feed_dir or data_dir), loans).where(F.isnull("reason"))
     touched, untouched = payments.split_for_merge(stored, valid)
-    merged = written(PAYMENTS.conform(payments.merge(touched, valid)))
-    lapsed = materialize(reversals.reversed_payments(sift(stored, valid, PAYMENT_ID)[0], merged))
+    merged = PAYMENTS.conform(payments.merge(touched, valid))
+    lapsed = materialize(reversals.reversed_payments(stored, valid))
 
-    screened = materialize(reversals.by_loan(lapsed, *(sift(rows, lapsed, "loan_id")[0] for rows in (loans, schedule))))
-    affected = screened.where(F.isnull("reason"))
-    lapsed = HotKeys.find(lapsed, "loan_id").join(lapsed, screened.select("loan_id", "reason"), "inner", [PAYMENT_ID])
+    # Only these installments are looked at again. The rest of the schedule is read once more, to be copied.
+    near_dues, far_dues = sift(schedule, lapsed, "loan_id")
+    near_dues = written(near_dues)
+    screened = materialize(reversals.by_loan(lapsed, sift(loans, lapsed, "loan_id")[0], near_dues))
+    affected, reasons = screened.where(F.isnull("reason")), screened.select("loan_id", "reason")
+    lapsed = materialize(HotKeys.find(lapsed, "loan_id").join(lapsed, reasons, "inner", [PAYMENT_ID]))
     taken_back = lapsed.where(F.isnull("reason"))
     own_loans, other_loans = split_by_keys(loans, affected, "loan_id")
-    own_dues, other_dues = split_by_keys(schedule, affected, "loan_id", ["installment_no"])
+    own_dues, other_dues = split_by_keys(near_dues, affected, "loan_id", ["installment_no"])
 
     with Runs(spark, output_dir).new() as run:
         current, own_loans, own_dues, balances = concurrently(
@@ -60,18 +63,19 @@ def reverse_payments(
                 lambda: materialize(reversals.posted_balances(taken_back, ledger)),
             ],
         )
+        counting = materialize(sift(current.where(payments.is_applicable()), affected, "loan_id")[0])
+        hot_loans = HotKeys.find(own_dues, "loan_id")
 
         def serviced(*received: DataFrame) -> DataFrame:
             pools = payments.pools(payments.applicable_amounts(stack(received)))
-            return materialize(schedules.restate(own_dues, own_loans, pools, as_of, policy.penalty_multiplier))
+            return materialize(schedules.restate(own_dues, own_loans, pools, as_of, policy.penalty_multiplier, hot_loans))
 
-        counting, _ = sift(current, affected, "loan_id")
         old, new = concurrently(spark, [lambda: serviced(counting, taken_back), lambda: serviced(counting)])
         states = (reversals.loan_state(installments, policy.charge_off_days) for installments in (old, new))
         effects = run.write(REVERSAL_EFFECTS, reversals.effects(affected, *states, balances))
         run.write_all(
             {
-                SCHEDULE.name: stack([other_dues, new]),
+                SCHEDULE.name: stack([far_dues, other_dues, new]),
                 LOANS.name: stack([other_loans, lifecycle.apply_changes(own_loans, effects)]),
                 LEDGER.name: stack([ledger, reversals.cancelling_entries(balances, as_of)]),
                 "quarantine": lapsed.where(F.isnotnull("reason")),

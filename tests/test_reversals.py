@@ -8,6 +8,7 @@ from loanloom.plans.reversals import reverse_payments
 from loanloom.sources.folders import Folder, Runs
 from loanloom.sources.schemas import LEDGER, LOANS, PAYMENT_FEED, PAYMENTS, SCHEDULE
 from tests.books import AS_OF, installment, leg, loan, payment, rows_of, write_book
+from tests.scans import ScanCounter
 
 PAID = payment("P1", "LN1", "365", "0")
 REVERSED = PAID | {"payment_status": "reversed"}
@@ -157,6 +158,25 @@ def test_the_job_reopens_restates_cancels_and_quarantines(spark, tmp_path, out,
     assert latest(spark, again, *tables) == latest(spark, out, *tables)
 
 
+def test_the_job_scans_the_schedule_twice_and_keeps_odd_rows(spark, tmp_path, out, reversal_book, monkeypatch):
+    nameless = [payment(None, "LN1", "1", "0"), payment("P7", None, "1", "0")]
+    disputed = [payment("P8", "LN3", "1", "0", payment_status=status) for status in ("failed", "successful")]
+    book = reversal_book | {
+        SCHEDULE: [*reversal_book[SCHEDULE], *[installment(None, 1, "2025-02-28", "1", "0")] * 2],
+        PAYMENTS: [*reversal_book[PAYMENTS], *nameless, *disputed],
+        PAYMENT_FEED: [*reversal_book[PAYMENT_FEED], payment("P7", "LN1", "1", "0", payment_status="reversed")],
+    }
+    data, counter = write_book(tmp_path / "data", book), ScanCounter(spark)
+    counter.watch_folder(monkeypatch, data, SCHEDULE)
+    assert rows_of(reverse_payments(spark, data, out, AS_OF), "loan_id", "reopened_principal") == [
+        ("LN1", "364.00"),
+        ("LN2", "0.00"),
+    ]
+    assert listed(spark, out, "quarantine", "repayment_transaction_id") == [("P4",), ("P5",), ("P7",)]
+    assert listed(spark, out, SCHEDULE.name, "loan_id") == [(None,), (None,), ("LN1",), ("LN2",), ("LN3",), ("LN5",)]
+    assert counter.rows[SCHEDULE.name] == 2 * len(book[SCHEDULE])
+
+
 def test_a_reversal_that_is_called_off_leaves_no_trace(spark, tmp_path, out, reversal_book, small_keys_are_hot):
     reverse_payments(spark, write_book(tmp_path / "first", reversal_book), out, AS_OF)
     later = write_book(tmp_path / "later", reversal_book | {PAYMENT_FEED: [PAID]})
